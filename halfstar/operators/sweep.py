@@ -37,7 +37,7 @@ _LEVEL_SUMS = (
     "fold int, effect string, level string, n_fit bigint, n_held bigint, n_cold bigint, "
     "fit_sums array<double>, held_sums array<double>"
 )
-_USER_SUMS = "block bigint, user_id bigint, fold int, n bigint, sums array<double>"
+_USER_SUMS = "block int, user_id bigint, fold int, n bigint, sums array<double>"
 
 
 class Penalties(NamedTuple):
@@ -211,14 +211,14 @@ def _level_sums(
 
     kernel = _Kernel(settings, folds, movies.measures["means"], later)
     if large_users.n_rows:
-        partial = materialize(blocks(marked.where("pieces > 1")).applyInArrow(kernel.user_sums, _USER_SUMS))
+        partial = materialize(blocks(marked.where("pieces > 1")).applyInArrow(lambda block: kernel.user_sums(block), _USER_SUMS))
         whole = (
             partial.select("user_id", "fold", "n", F.posexplode("sums").alias("setting", "total"))
             .groupBy("user_id", "fold", "setting")
             .agg(*_totals("n", "total"))
         )
         delivered = one_task_each(partial.select("block", "user_id").distinct().join(whole, "user_id"), "block", n_blocks)
-        sums = blocks(marked).cogroup(delivered).applyInArrow(kernel.level_sums, _LEVEL_SUMS)
+        sums = blocks(marked).cogroup(delivered).applyInArrow(lambda block, large: kernel.level_sums(block, large), _LEVEL_SUMS)
     else:
         sums = blocks(marked).applyInArrow(lambda block: kernel.level_sums(block, None), _LEVEL_SUMS)
 
@@ -247,7 +247,7 @@ class _Kernel:
         for fold, fit, _, after_movie in self._each_fold(block):
             sums = [np.bincount(user, after_movie(setting.movie) * fit) for setting in self.settings]
             columns = {
-                "block": np.full(len(users), block["block"][0].as_py()),
+                "block": np.full(len(users), block["block"][0].as_py(), np.int32),
                 "user_id": users,
                 "fold": np.full(len(users), fold, np.int32),
                 "n": np.bincount(user[fit], minlength=len(users)),

@@ -9,6 +9,22 @@ from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, MOVIE_USER, err
 from halfstar.plans.inputs import baseline_residuals, catalogue, model_rows, model_split
 from halfstar.plans.models import scored_test_rows
 
+__all__ = [
+    "lambda_sweep",
+    "separate_lambda_grid",
+    "cross_validate_lambda",
+    "effect_ablation",
+    "effect_order_comparison",
+    "yearly_backtest",
+    "model_smooth_time",
+    "error_by_support",
+    "largest_errors",
+    "prediction_calibration",
+    "model_gain_significance",
+    "bootstrap_rmse_interval",
+    "approx_residual_quantiles",
+]
+
 _HAS_PREDICTION = "prediction IS NOT NULL"
 
 

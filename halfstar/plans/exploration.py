@@ -8,6 +8,30 @@ from halfstar.operators import charts, profiles, reports, sketches, trend
 from halfstar.plans.inputs import catalogue, model_split, valid_ratings
 from halfstar.sources.scratch import output_folder
 
+__all__ = [
+    "rating_summary",
+    "ratings_within_sd",
+    "rating_histogram",
+    "half_star_share",
+    "distinct_level_counts",
+    "weekly_mean",
+    "rating_trend",
+    "rating_trend_band",
+    "approx_weekly_reach",
+    "genre_profile",
+    "popular_genre_profile",
+    "single_genre_profile",
+    "movie_rating_counts",
+    "movie_reception_drift",
+    "user_rating_profile",
+    "most_rated_at_level",
+    "approx_most_rated",
+    "top_movies",
+    "top_movies_regularized",
+    "top_movies_per_genre",
+    "exploration_report",
+]
+
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of the ratings, and the percentage within one standard deviation of the mean."""

@@ -13,6 +13,8 @@ from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import stacked, write_table
 from halfstar.sources.text import read_lines, read_numbered_lines
 
+__all__ = ["ingest_ratings", "ingest_movies", "load_rating_dataset"]
+
 RATINGS_FILE = "rating_lines.parquet"
 MOVIES_FILE = "movie_lines.parquet"
 

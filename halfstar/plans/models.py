@@ -17,6 +17,23 @@ from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, write_table
 
+__all__ = [
+    "model_mean",
+    "model_movie_user",
+    "model_week",
+    "model_genres",
+    "model_full",
+    "model_reg_movie_user",
+    "model_reg_genres",
+    "model_reg_week",
+    "model_reg_full",
+    "model_final",
+    "model_leaderboard",
+    "predict_ratings",
+    "fit_effects",
+    "score_with_saved_model",
+]
+
 
 def model_mean(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """The test error of always predicting the training mean: the mark for every other model to beat."""

@@ -14,6 +14,17 @@ from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import local_table, read_input, write_table
 
+__all__ = [
+    "rating_quality_audit",
+    "enrich_ratings",
+    "cold_start_status",
+    "stratified_split",
+    "approx_holdout_split",
+    "validation_split",
+    "development_split",
+    "split_balance",
+]
+
 
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the log's nulls, off-scale ratings, unlisted movies and repeats before anything is modelled."""

@@ -22,6 +22,8 @@ from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, read_table, write_table
 from halfstar.sources.text import read_numbered_lines
 
+__all__ = ["rating_study_end_to_end"]
+
 log = logging.getLogger(__name__)
 
 

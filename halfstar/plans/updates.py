@@ -12,6 +12,8 @@ from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, stream_input, write_table
 from halfstar.streaming.runner import Pace, run_batches
 
+__all__ = ["merge_rating_feed", "refresh_effects"]
+
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the stored table of each user's current rating per movie, and return that table.

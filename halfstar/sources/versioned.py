@@ -81,8 +81,9 @@ class VersionedTable:
 class UpsertTable(VersionedTable):
     """A table with one row per key: of all rows ever offered for it, the greatest in ``precedence``.
 
-    An upsert stores only the offered rows, and readers settle them against the rest. Every
-    ``compact_every`` upserts the settled table is written whole.
+    The columns in ``summed`` are instead added up over all those rows. An upsert stores only the
+    offered rows, and readers settle them against the rest. Every ``compact_every`` upserts the
+    settled table is written whole.
     """
 
     def __init__(
@@ -92,19 +93,21 @@ class UpsertTable(VersionedTable):
         schema: str,
         key: Sequence[str],
         precedence: Sequence[str],
+        summed: Sequence[str] = (),
         compact_every: int = 16,
     ):
         super().__init__(spark, folder, schema)
-        self._key, self._precedence, self._compact_every = list(key), list(precedence), compact_every
+        self._key, self._precedence, self._summed = list(key), list(precedence), list(summed)
+        self._compact_every = compact_every
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._settled()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Offer rows. Their order, their division into upserts and repeats make no difference."""
+        """Offer rows. Their order and their division into upserts make no difference."""
         if sum(not commit.is_whole for commit in self._live()) + 1 < self._compact_every:
-            self.append(rows, version)
+            self.append(self._winners(rows), version)
         else:
             self.replace(self._settled(rows), version)
 
@@ -124,6 +127,7 @@ class UpsertTable(VersionedTable):
         return stored.join(keys, self._key, "left_anti").unionByName(self._winners(contested)).select(*stored.columns)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        rest = [name for name in rows.columns if name not in self._key + self._precedence]
-        best = rows.groupBy(*self._key).agg(F.max(F.struct(*self._precedence, *rest)).alias("best"))
-        return best.select(*self._key, "best.*").select(*rows.columns)
+        rest = [name for name in rows.columns if name not in self._key + self._precedence + self._summed]
+        sums = (F.sum(name).alias(name) for name in self._summed)
+        best = rows.groupBy(*self._key).agg(F.max(F.struct(*self._precedence, *rest)).alias("best"), *sums)
+        return best.select(*self._key, "best.*", *self._summed).select(*rows.columns)

@@ -16,6 +16,15 @@ from halfstar.sources.text import stream_lines
 from halfstar.streaming.runner import Pace, run_batches
 from halfstar.streaming.tables import current_movie_effects, open_table
 
+__all__ = [
+    "stream_ingest_ratings",
+    "stream_enrich_feed",
+    "stream_weekly_mean",
+    "stream_movie_effects",
+    "stream_weekly_top_movies",
+    "stream_latest_ratings",
+]
+
 
 def valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The feed's valid events, each once. There is no watermark, as it would drop late events."""
@@ -108,11 +117,6 @@ def stream_latest_ratings(
     """Keep ``latest_ratings``, each user's latest rating per movie by event time, whatever order events come in."""
     folder = output_folder(spark, output_dir, "stream_latest_ratings")
     table = open_table(spark, folder, "latest_ratings")
-    latest = (
-        valid_events(spark, data_dir, pace)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("ts", "event_id", "rating")).alias("latest"), F.count("*").alias("n_events"))
-        .select("user_id", "movie_id", "latest.*", "n_events")
-    )
-    run_batches(latest, table.upsert, folder, pace, "update")
+    events = valid_events(spark, data_dir, pace).withColumn("n_events", F.lit(1).cast("bigint"))
+    run_batches(events, table.upsert, folder, pace)
     return table.read()

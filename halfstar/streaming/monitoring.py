@@ -19,6 +19,8 @@ from halfstar.streaming.feed import valid_events
 from halfstar.streaming.runner import Pace, run_batches
 from halfstar.streaming.tables import open_table
 
+__all__ = ["stream_model_error", "stream_request_outcomes"]
+
 
 def _predictor(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None):
     """A step that predicts rows with a user, a movie and a time; an unknown level adds nothing."""

@@ -28,10 +28,10 @@ _SCHEMAS = {
     ),
 }
 
-# Tables with one row per key. Counts only grow, so the row with the greatest count is the newest.
+# Tables with one row per key. A movie's count only grows, so its greatest count is the newest.
 _UPSERTED = {
     "movie_totals": {"key": ["movie_id"], "precedence": ["n"]},
-    "latest_ratings": {"key": ["user_id", "movie_id"], "precedence": ["n_events"]},
+    "latest_ratings": {"key": ["user_id", "movie_id"], "precedence": ["ts", "event_id"], "summed": ["n_events"]},
 }
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("ratings", "movies", "rating_feed", "score_requests", "rating_lines", "movie_lines")
 
@@ -52,3 +55,26 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
 def rows_of(table: DataFrame) -> list[tuple]:
     """A small result as sorted tuples, with nulls first."""
     return sorted(map(tuple, table.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
