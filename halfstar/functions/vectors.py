@@ -28,7 +28,7 @@ def random_vector(seed: int, key: str, width: int) -> Column:
 
 def dot(left: str, right: str, width: int) -> Column:
     """The dot product, written out term by term so that it stays in generated code."""
-    return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(width)))
+    return F.expr(" + ".join(f"double({left}[{index}]) * {right}[{index}]" for index in range(width)))
 
 
 def weighted_sum(vector: str, weight: str, width: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,18 +62,23 @@ class EffectModel:
             n_ratings, mean = rows.agg(count, F.expr(f"sum({weight} * rating) / sum({weight})")).first()
             return cls(mean if mu is None else mu, lam, n_ratings, {})
 
-        model = cls(mu, lam, 0, {})
-        for effect in effects:
+        tables = {}
+        for position, effect in enumerate(effects, 1):
             key = LEVEL_COLUMNS[effect]
-            left = " - ".join(["rating", *(f"b_{earlier}" for earlier in model.tables)])
-            sums = model.attach(rows).groupBy(key).agg(count, F.expr(f"sum({weight} * ({left})) AS total"))
+            sums = rows.groupBy(key).agg(count, F.expr(f"sum({weight} * rating) AS total"))
             levels = Lookup.store(sums, key, null_is_key=has_null_level(effect), n=F.sum("n"), total=F.sum("total"))
             n_ratings = levels.measures["n"] or 0
-            if model.mu is None and n_ratings:
-                model = replace(model, mu=levels.measures["total"] / n_ratings)
-            table = levels.select("n", shrunk_effect(model.mu, lam).alias("value"))
-            model = replace(model, n_ratings=n_ratings, tables={**model.tables, effect: table})
-        return model
+            if mu is None and n_ratings:
+                mu = levels.measures["total"] / n_ratings
+            tables[effect] = levels.select("n", shrunk_effect(mu, lam).alias("value"))
+
+            scans_left = len(effects) - position
+            if scans_left:
+                fitted = tables[effect].select(F.expr("value AS _fitted")).attach(rows)
+                rows = fitted.withColumn("rating", F.expr("rating - _fitted")).drop("_fitted")
+            if scans_left > 1 and not levels.is_small:
+                rows = materialize(rows)
+        return cls(mu, lam, n_ratings, tables)
 
     @property
     def mean(self) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -11,16 +12,18 @@ from pyspark.sql import functions as F
 from halfstar.operators.skew import find_hot_keys
 from halfstar.sources.scratch import materialize, materialize_measured
 
-BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# Spark holds its broadcast threshold against compressed file sizes; in memory the same rows take about this much more.
+_IN_MEMORY_FACTOR = 6
+_MAX_HASH_TABLE_BYTES = 32 * 2**20
+_ELEMENT_BYTES = {"array<double>": 8, "array<bigint>": 8, "array<float>": 4}
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key whose uncompressed size has been measured.
 
-    Up to ``spark.halfstar.broadcastBytes`` it is broadcast. Beyond that both sides are shuffled,
-    with the hot keys of the large side salted.
+    It is broadcast only within the limit that ``spark.sql.autoBroadcastJoinThreshold`` implies. Beyond
+    that both sides are shuffled, with the hot keys of the large side salted.
     """
 
     table: DataFrame
@@ -42,6 +45,12 @@ class Lookup:
         n_rows, n_bytes = table.agg(F.count("*"), total_bytes(table)).first()
         return cls(table, keys, n_rows, n_bytes, null_is_key)
 
+    @classmethod
+    def bounded(cls, table: DataFrame, *keys: str, max_rows: int) -> Lookup:
+        """For a table of plain numbers that is joined once. If its known bound is small, it isn't stored."""
+        lazy = cls(table, keys, max_rows, 8 * (len(table.columns) + 1) * max_rows)
+        return lazy if lazy.is_small else cls.store(table, *keys)
+
     def derive(self, table: DataFrame, added_bytes_per_row: int = 0) -> Lookup:
         """Another table over no more keys than this one, whose size therefore needs no new measuring."""
         return replace(self, table=table, n_bytes=self.n_bytes + added_bytes_per_row * self.n_rows)
@@ -61,18 +70,22 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        return self.n_bytes <= int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return self.n_bytes <= _IN_MEMORY_FACTOR * _parse_bytes(threshold)
 
     def attach(self, rows: DataFrame, how: str = "left", probe: DataFrame | None = None) -> DataFrame:
         """Join the table to the rows. ``probe`` is a cheaper stand-in for them in the search for hot keys."""
         if self.is_small:
             return self._join(rows, F.broadcast(self.table), self.keys, how)
         hot = find_hot_keys(rows if probe is None else probe, *self.keys)
+        # Hashing the table spares sorting the rows, but unlike a sort it can't spill.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if self.n_bytes <= partitions * _MAX_HASH_TABLE_BYTES else "merge"
         if not hot.pieces_by_hash:
-            return self._join(rows, self.table.hint("merge"), self.keys, how)
+            return self._join(rows, self.table.hint(strategy), self.keys, how)
         pieces = rows.withColumn("_piece", hot.piece_of(rows))
         copies = self.table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-        return self._join(pieces, copies.hint("merge"), (*self.keys, "_piece"), how).drop("_piece")
+        return self._join(pieces, copies.hint(strategy), (*self.keys, "_piece"), how).drop("_piece")
 
     def attach_once(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``attach`` for rows that are read many times: a join that needs a shuffle is stored."""
@@ -100,8 +113,14 @@ def total_bytes(table: DataFrame, where: str = "true") -> Column:
     for name, kind in table.dtypes:
         if kind == "string":
             sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif kind in ("array<double>", "array<bigint>", "array<int>"):
-            sizes.append(f"16 + 8 * greatest(size({name}), 0)")
+        elif kind in _ELEMENT_BYTES:
+            sizes.append(f"16 + {_ELEMENT_BYTES[kind]} * greatest(size({name}), 0)")
         elif "<" in kind:
             sizes.append(f"coalesce(8 * octet_length(to_json({name})), 0)")
     return F.expr(f"coalesce(sum(if({where}, {' + '.join(sizes)}, 0)), 0)")
+
+
+def _parse_bytes(setting: str) -> int:
+    """A size setting such as ``-1``, ``10485760b`` or ``10MB``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -24,10 +24,11 @@ from halfstar.functions.scale import LEVELS, level_counts
 
 
 class Draw(NamedTuple):
-    """A finished draw, as expressions over ``rating``, ``rating_id`` and the ticket column."""
+    """A finished draw: expressions over ``rating``, ``rating_id`` and the ticket, and the number of winners."""
 
     stratum: Column
     drawn: Column
+    size: int
 
 
 class _Search(NamedTuple):
@@ -94,7 +95,7 @@ class Lottery:
 
         tickets = rows.selectExpr(f"{stratum} AS stratum", f"{self.ticket} AS ticket", "rating_id")
         searches = {number: self._first_guess(n) for number, n in sizes.items() if n}
-        wins = {}
+        size, wins = sum(search.quota for search in searches.values()), {}
         while searches:
             for bucket in self._deciding_buckets(tickets, searches):
                 quota = searches.pop(bucket.stratum).quota
@@ -105,7 +106,7 @@ class Lottery:
                 else:
                     losers = ", ".join(map(str, self._tie_losers(tickets, bucket, bucket.through - quota)))
                     wins[bucket.stratum] = f"{self.ticket} <= {bucket.high} AND rating_id NOT IN ({losers})"
-        return Draw(F.expr(stratum), F.expr(_by_stratum(stratum, wins) if wins else "false"))
+        return Draw(F.expr(stratum), F.expr(_by_stratum(stratum, wins) if wins else "false"), size)
 
     def _first_guess(self, n: int) -> _Search:
         """Tickets are uniform, so the last winner all but surely lies within six deviations of the share."""

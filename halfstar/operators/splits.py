@@ -76,7 +76,8 @@ def hold_out(rows: DataFrame, counts: Sequence[int], lottery: Lottery) -> Holdou
     marked = rows.withColumns({"stratum": draw.stratum, "drawn": draw.drawn}).drop(lottery.ticket)
 
     def wholly_drawn(key: str) -> Lookup:
-        return Lookup.store(marked.groupBy(key).agg(F.bool_and("drawn").alias(f"lost_{key}")).where(f"lost_{key}"), key)
+        keys = marked.groupBy(key).agg(F.bool_and("drawn").alias(f"lost_{key}")).where(f"lost_{key}")
+        return Lookup.bounded(keys, key, max_rows=draw.size)
 
     lost = concurrently(rows.sparkSession, lambda: wholly_drawn("movie_id"), lambda: wholly_drawn("user_id"))
     undrawn = marked.where("NOT drawn").drop("drawn")

@@ -20,24 +20,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import from_matrix, to_matrix
+from halfstar.operators.blocks import BLOCK_ROWS, Blocks, large_keys, map_blocks
 from halfstar.operators.effects import LEVEL_COLUMNS, MOVIE_USER
 from halfstar.operators.lookup import Lookup
-from halfstar.operators.skew import one_task_each
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import stacked
 
-BLOCK_ROWS = 500_000
-
 _LEVEL_SUMS = (
     "fold int, effect string, level string, n_fit bigint, n_held bigint, n_cold bigint, "
     "fit_sums array<double>, held_sums array<double>"
 )
-_USER_SUMS = "block int, user_id bigint, fold int, n bigint, sums array<double>"
+_USER_SUMS = "block int, user_id bigint, sums array<double>"
 
 
 class Penalties(NamedTuple):
@@ -184,53 +182,51 @@ def _level_sums(
     rows: DataFrame, later: Sequence[str], settings: Sequence[Penalties], folds: Folds, block_rows: int
 ) -> Lookup:
     """What the movie and user effects leave, summed per fold, setting and level of each later effect."""
-    spark = rows.sparkSession
-    fitting = [F.when(folds.fits(F.col("fold"), fold), F.col("rating")) for fold in folds.held_out]
-    per_movie = rows.groupBy("movie_id").agg(
-        F.array(*(F.count(rating) for rating in fitting)).alias("movie_n"),
-        F.array(*(F.coalesce(F.sum(rating), F.lit(0.0)) for rating in fitting)).alias("movie_total"),
-    )
-    means = ", ".join(f"try_divide(sum(movie_total[{i}]), sum(movie_n[{i}]))" for i in range(len(fitting)))
-    piece_rows = max(block_rows // 8, 1)
-    pieces = rows.groupBy("user_id").agg(F.ceil(F.count("*") / piece_rows).alias("pieces")).where("pieces > 1")
-    movies, large_users, n_rows = concurrently(
-        spark,
-        lambda: Lookup.store(per_movie, "movie_id", means=F.expr(f"array({means})")),
-        lambda: Lookup.store(pieces, "user_id"),
-        rows.count,
+    per_fold, means = [], []
+    for index, fold in enumerate(folds.held_out):
+        rating = F.when(folds.fits(F.col("fold"), fold), F.col("rating"))
+        per_fold += [F.count(rating).alias(f"n_{index}"), F.zeroifnull(F.sum(rating)).alias(f"total_{index}")]
+        means.append(F.expr(f"try_divide(sum(total_{index}), sum(n_{index}))"))
+    per_movie = rows.groupBy("movie_id").agg(F.count("*").alias("n"), *per_fold)
+    per_user = rows.groupBy("user_id").agg(F.count("*").alias("n"))
+    movies, large_users = concurrently(
+        rows.sparkSession,
+        lambda: Lookup.store(per_movie, "movie_id", n=F.zeroifnull(F.sum("n")), means=F.array(*means)),
+        lambda: Lookup.store(large_keys(per_user, "user_id", block_rows), "user_id"),
     )
+    blocks = Blocks.deal(rows, movies.measures["n"], large_users, "rating_id", block_rows)
+    kernel = _Kernel(settings, folds, movies.measures["means"], later)
 
-    n_blocks = max(math.ceil(n_rows / block_rows), spark.sparkContext.defaultParallelism)
-    piece = "pmod(xxhash64(rating_id), pieces)" if large_users.n_rows else "NULL"
-    marked = large_users.attach(rows) if large_users.n_rows else rows
-    marked = marked.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id, {piece}), {n_blocks}))"))
-
-    def blocks(part: DataFrame) -> GroupedData:
-        joined = movies.attach(part, probe=rows).drop("rating_id", "movie_id", "pieces")
-        return one_task_each(joined, "block", n_blocks)
+    def with_movies(part: DataFrame) -> DataFrame:
+        return movies.attach(part, probe=rows).drop("rating_id", "movie_id", "pieces", "n")
 
-    kernel = _Kernel(settings, folds, movies.measures["means"], later)
+    inputs = with_movies(blocks.rows)
     if large_users.n_rows:
-        partial = materialize(blocks(marked.where("pieces > 1")).applyInArrow(lambda block: kernel.user_sums(block), _USER_SUMS))
-        whole = (
-            partial.select("user_id", "fold", "n", F.posexplode("sums").alias("setting", "total"))
-            .groupBy("user_id", "fold", "setting")
-            .agg(*_totals("n", "total"))
-        )
-        delivered = one_task_each(partial.select("block", "user_id").distinct().join(whole, "user_id"), "block", n_blocks)
-        sums = blocks(marked).cogroup(delivered).applyInArrow(lambda block, large: kernel.level_sums(block, large), _LEVEL_SUMS)
-    else:
-        sums = blocks(marked).applyInArrow(lambda block: kernel.level_sums(block, None), _LEVEL_SUMS)
-
-    long = sums.select("*", F.posexplode("fit_sums").alias("setting", "fit_sum"))
+        theirs = blocks.gather(with_movies(blocks.rows.where("pieces > 1")))
+        whole = _whole_user_sums(materialize(map_blocks(theirs, kernel.user_sums, _USER_SUMS)))
+        inputs = inputs.unionByName(whole, allowMissingColumns=True)
     totals = (
-        long.withColumn("held_sum", F.expr("held_sums[setting]"))
+        map_blocks(blocks.gather(inputs), kernel.level_sums, _LEVEL_SUMS)
+        .selectExpr("*", "posexplode(fit_sums) AS (setting, fit_sum)")
+        .withColumn("held_sum", F.expr("held_sums[setting]"))
         .groupBy("fold", "setting", "effect", "level")
         .agg(*_totals("n_fit", "n_held", "n_cold", "fit_sum", "held_sum"))
     )
     return Lookup.store(totals, "fold", "setting", "effect", "level")
 
 
+def _whole_user_sums(partial: DataFrame) -> DataFrame:
+    """For every block that has a piece of a large user: that user's sums over all pieces."""
+    whole = (
+        partial.select("user_id", F.posexplode("sums"))
+        .groupBy("user_id", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS whole_sums"))
+    )
+    return Lookup.store(whole, "user_id").attach(partial.select("block", "user_id"))
+
+
 @dataclass(frozen=True)
 class _Kernel:
     """The arithmetic on one block of users."""
@@ -240,48 +236,42 @@ class _Kernel:
     means: Sequence[float | None]
     later: Sequence[str]
 
-    def user_sums(self, block: pa.Table) -> pa.Table:
-        """Per user and fold: the fitting rows in this block, and what the movie effect leaves of them."""
+    def user_sums(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Per user, fold by fold: their fitting rows here, then what each setting's movie effect leaves of them."""
         users, user = np.unique(block["user_id"].to_numpy(), return_inverse=True)
-        tables = []
-        for fold, fit, _, after_movie in self._each_fold(block):
-            sums = [np.bincount(user, after_movie(setting.movie) * fit) for setting in self.settings]
-            columns = {
-                "block": np.full(len(users), block["block"][0].as_py(), np.int32),
-                "user_id": users,
-                "fold": np.full(len(users), fold, np.int32),
-                "n": np.bincount(user[fit], minlength=len(users)),
-                "sums": from_matrix(np.column_stack(sums)),
-            }
-            tables.append(pa.table(columns))
-        return pa.concat_tables(tables) if tables else pa.table({})
-
-    def level_sums(self, block: pa.Table, large_users: pa.Table | None) -> pa.Table:
+        sums = np.zeros((len(users), len(self.means), 1 + len(self.settings)))
+        for index, fold in self._fitted_folds(block):
+            sums[:, index, 0] = np.bincount(user, fold.fit)
+            for position, setting in enumerate(self.settings, 1):
+                sums[:, index, position] = np.bincount(user, fold.after_movie(setting.movie) * fold.fit)
+        number = pa.repeat(block["block"][0], len(users))
+        yield pa.record_batch({"block": number, "user_id": users, "sums": from_matrix(sums.reshape(len(users), -1))})
+
+    def level_sums(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
         """Per fold and level: row counts, and the residual sums of fitting and of held-out rows.
 
-        The one extra row with the effect ``user`` has the held-out rows' squared errors as its sums.
+        The one extra row with the effect ``user`` has sums of squared residuals instead.
         """
+        block, large_ids, whole = self._take_out_whole_sums(block)
         users, user = np.unique(block["user_id"].to_numpy(), return_inverse=True)
-        levels = {"user": (pa.nulls(1), np.zeros(len(block), np.intp))}
+        large = np.searchsorted(users, large_ids)
+        levels = {"user": (pa.nulls(1), 0)}
         for effect in self.later:
             encoded = block[LEVEL_COLUMNS[effect]].combine_chunks().dictionary_encode(null_encoding="encode")
-            levels[effect] = (encoded.dictionary, encoded.indices.to_numpy().astype(np.intp))
-
-        tables = []
-        for fold, fit, movie_seen, after_movie in self._each_fold(block):
-            held = block["fold"].to_numpy() == fold
-            large, large_n, large_sums = self._of_large_users(large_users, users, fold)
-            user_n = np.bincount(user[fit], minlength=len(users))
-            user_n[large] = large_n
+            levels[effect] = (encoded.dictionary, encoded.indices.to_numpy())
+
+        for index, fold in self._fitted_folds(block):
+            user_n = np.bincount(user, fold.fit)
+            user_n[large] = whole[:, index, 0]
             # Every level has four cells: unused rows, fitting rows, and held-out rows that are warm or cold.
-            role = fit + held * np.where(movie_seen & (user_n[user] > 0), 2, 3)
+            role = fold.fit + fold.held * np.where(fold.movie_seen & (user_n[user] > 0), 2, 3)
             cells = {effect: (4 * codes + role, 4 * len(names)) for effect, (names, codes) in levels.items()}
 
             sums = {effect: [] for effect in levels}
-            for position, setting in enumerate(self.settings):
-                left = after_movie(setting.movie)
-                user_total = np.bincount(user, left * fit)
-                user_total[large] = large_sums[:, position]
+            for position, setting in enumerate(self.settings, 1):
+                left = fold.after_movie(setting.movie)
+                user_total = np.bincount(user, left * fold.fit)
+                user_total[large] = whole[:, index, position]
                 left -= (user_total / (np.maximum(user_n, 1) + setting.user))[user]
                 for effect, (cell, size) in cells.items():
                     sums[effect].append(np.bincount(cell, left * left if effect == "user" else left, size))
@@ -289,38 +279,48 @@ class _Kernel:
             for effect, (cell, size) in cells.items():
                 n = np.bincount(cell, minlength=size).reshape(-1, 4)
                 total = np.column_stack(sums[effect]).reshape(len(n), 4, -1)
-                columns = {
-                    "fold": np.full(len(n), fold, np.int32),
-                    "effect": [effect] * len(n),
-                    "level": levels[effect][0].cast(pa.string()),
-                    "n_fit": n[:, 1],
-                    "n_held": n[:, 2] + n[:, 3],
-                    "n_cold": n[:, 3],
-                    "fit_sums": from_matrix(total[:, 1]),
-                    "held_sums": from_matrix(total[:, 2] + total[:, 3]),
-                }
-                tables.append(pa.table(columns))
-        return pa.concat_tables(tables) if tables else pa.table({})
-
-    def _each_fold(self, block: pa.Table) -> Iterator[tuple]:
-        """Per fold with a model: its fitting rows, the rows with a seen movie, and residuals by movie penalty."""
+                yield pa.record_batch(
+                    {
+                        "fold": np.full(len(n), self.folds.held_out[index], np.int32),
+                        "effect": [effect] * len(n),
+                        "level": levels[effect][0].cast(pa.string()),
+                        "n_fit": n[:, 1],
+                        "n_held": n[:, 2] + n[:, 3],
+                        "n_cold": n[:, 3],
+                        "fit_sums": from_matrix(total[:, 1]),
+                        "held_sums": from_matrix(total[:, 2] + total[:, 3]),
+                    }
+                )
+
+    def _fitted_folds(self, block: pa.Table) -> Iterator[tuple[int, _FoldRows]]:
+        """The block as each fold sees it, except for folds that have nothing to learn from."""
         rating, fold_of_row = block["rating"].to_numpy(), block["fold"].to_numpy()
-        counts, totals = (to_matrix(block[name], len(self.means)) for name in ("movie_n", "movie_total"))
-        for fold, mu, n, total in zip(self.folds.held_out, self.means, counts.T, totals.T):
+        for index, (fold, mu) in enumerate(zip(self.folds.held_out, self.means)):
             if mu is not None:
-                after_movie = functools.partial(_after_movie, rating - mu, total - n * mu, np.maximum(n, 1.0))
-                yield fold, self.folds.fits(fold_of_row, fold), n > 0, after_movie
-
-    def _of_large_users(self, table: pa.Table | None, users: np.ndarray, fold: int) -> tuple[np.ndarray, ...]:
-        """The positions in ``users`` of those who reach beyond this block, with their whole counts and sums."""
-        width = len(self.settings)
-        if table is None or not len(table):
-            return np.empty(0, np.intp), np.empty(0, np.intp), np.empty((0, width))
-        table = table.filter(table["fold"].to_numpy() == fold)
-        table = table.sort_by([("user_id", "ascending"), ("setting", "ascending")])
-        user_ids, n, total = (table[name].to_numpy().reshape(-1, width) for name in ("user_id", "n", "total"))
-        return np.searchsorted(users, user_ids[:, 0]), n[:, 0], total
-
-
-def _after_movie(centred: np.ndarray, movie_sum: np.ndarray, movie_n: np.ndarray, lam: float) -> np.ndarray:
-    return centred - movie_sum / (movie_n + lam)
+                n, total = block[f"n_{index}"].to_numpy(), block[f"total_{index}"].to_numpy()
+                fit, held = self.folds.fits(fold_of_row, fold), fold_of_row == fold
+                yield index, _FoldRows(fit, held, n > 0, rating - mu, total - n * mu, np.maximum(n, 1.0))
+
+    def _take_out_whole_sums(self, block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """The block's ratings, and apart from them its large users' ids and sums by fold and setting."""
+        shape = (len(self.means), 1 + len(self.settings))
+        if "whole_sums" not in block.column_names:
+            return block, np.empty(0, np.int64), np.empty((0, *shape))
+        large = block.filter(block["whole_sums"].is_valid())
+        whole = to_matrix(large["whole_sums"], math.prod(shape)).reshape(-1, *shape)
+        return block.filter(block["whole_sums"].is_null()), large["user_id"].to_numpy(), whole
+
+
+class _FoldRows(NamedTuple):
+    """For each row of a block: its role in one fold, its distance from that fold's mean, and its movie's totals."""
+
+    fit: np.ndarray
+    held: np.ndarray
+    movie_seen: np.ndarray
+    centred: np.ndarray
+    movie_sum: np.ndarray
+    movie_n: np.ndarray
+
+    def after_movie(self, lam: float) -> np.ndarray:
+        """What the movie effect leaves at this penalty."""
+        return self.centred - self.movie_sum / (self.movie_n + lam)

@@ -13,7 +13,7 @@ from halfstar.operators.ranking import top_counts_with_ties
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, stream_input
 from halfstar.sources.text import stream_lines
-from halfstar.streaming.runner import Pace, run_batches
+from halfstar.streaming.runner import Pace, run_batches, without_copies
 from halfstar.streaming.tables import current_movie_effects, open_table
 
 __all__ = [
@@ -27,9 +27,9 @@ __all__ = [
 
 
 def valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """The feed's valid events, each once. There is no watermark, as it would drop late events."""
+    """The feed's valid events, each once."""
     feed = stream_input(spark, data_dir, "rating_feed", pace.files_per_batch)
-    return feed.where(is_valid()).drop("received_at").dropDuplicates(["event_id"])
+    return without_copies(feed.where(is_valid()).drop("received_at"), "event_id")
 
 
 def stream_ingest_ratings(
@@ -67,7 +67,7 @@ def stream_enrich_feed(
         rejected.append(events.where(~is_valid()), number)
 
     feed = stream_input(spark, data_dir, "rating_feed", pace.files_per_batch)
-    run_batches(feed.dropDuplicates(["event_id"]), load, folder, pace)
+    run_batches(without_copies(feed, "event_id"), load, folder, pace)
     return enriched.read()
 
 

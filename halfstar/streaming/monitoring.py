@@ -16,7 +16,7 @@ from halfstar.plans.models import serving_model
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, stream_input
 from halfstar.streaming.feed import valid_events
-from halfstar.streaming.runner import Pace, run_batches
+from halfstar.streaming.runner import Pace, run_batches, without_copies
 from halfstar.streaming.tables import open_table
 
 __all__ = ["stream_model_error", "stream_request_outcomes"]
@@ -88,6 +88,6 @@ def stream_request_outcomes(
         table.append(outcomes, number)
 
     requests = stream_input(spark, data_dir, "score_requests", pace.files_per_batch)
-    matches = match_requests(requests.dropna().dropDuplicates(["request_id"]), valid_events(spark, data_dir, pace))
+    matches = match_requests(without_copies(requests.dropna(), "request_id"), valid_events(spark, data_dir, pace))
     run_batches(matches, add, folder, pace)
     return table.read()

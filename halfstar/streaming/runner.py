@@ -6,6 +6,8 @@ import contextlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Events may be late by any amount, so state is never expired and has to live on disk, not in the heap.
@@ -25,6 +27,20 @@ class Pace:
     poll_seconds: int | None = None
 
 
+def without_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """The first row of each id. There is no watermark, as it would drop late rows and let late copies in.
+
+    Streaming deduplication shuffles every row, so copies are thinned out where they are read. A storm
+    of retries then doesn't land in one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.plans.preparation import development_split
 from halfstar.session import build_session
 from tests import made_up
@@ -29,7 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every table as too large to broadcast, as on a large cluster."""
-    with session_settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

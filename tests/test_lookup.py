@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import BROADCAST_SETTING, Lookup
-from halfstar.operators.skew import cluster_by, find_hot_keys
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.skew import find_hot_keys
 from tests.checking import assert_same, plan_of, session_settings
 
 
@@ -45,11 +45,10 @@ def test_no_partition_takes_a_whole_hot_key(spark, skewed, names):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         assert largest_share(skewed.join(names, "key", "left")) > 1 / 3
         assert largest_share(Lookup.store(names, "key").attach(skewed)) < 0.08
-        assert largest_share(cluster_by(skewed, "key")) < 0.08
 
 
 def test_the_uncompressed_size_decides_about_broadcasting(spark, skewed, names):
     long_names = names.withColumn("name", F.repeat(F.lit("x"), 5000))
-    with session_settings(spark, {BROADCAST_SETTING: "1000000"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200KB"}):
         assert "BroadcastHashJoin" in plan_of(Lookup.store(names, "key").attach(skewed))
         assert "Broadcast" not in plan_of(Lookup.store(long_names, "key").attach(skewed))

@@ -86,6 +86,17 @@ def test_factors_beat_the_baseline_and_are_saved_with_it(spark, tastes, tmp_path
     assert_same(again.selectExpr("rating_id", "prediction + factor_shift AS prediction"), result.select("rating_id", "prediction"))
 
 
+def test_fitting_large_movies_in_pieces_loses_little_accuracy(spark, frame):
+    ratings = frame("ratings", made_up.numbered(made_up.planted_ratings(1500, 30, 0.9)))
+    baseline, test = fit_baseline(ratings.where("rating_id % 7 > 0")), ratings.where("rating_id % 7 = 0")
+
+    def error(**settings):
+        rows = baseline.attach(FactorModel.fit(baseline, FactorSettings(**settings)).adjust(test)).toPandas()
+        return brute_force.rmse(rows.assign(prediction=rows.baseline + rows.factor_shift), "prediction")
+
+    assert error(block_rows=6000) == pytest.approx(error(), rel=0.02)
+
+
 def test_the_blend_is_linear_and_as_good_as_its_best_member(spark, tastes, tmp_path):
     result = recommendation.blended_predictions(spark, output_dir=str(tmp_path), **tastes)
     rows = result.toPandas().assign(intercept=1.0)
