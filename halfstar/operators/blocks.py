@@ -36,7 +36,7 @@ class Blocks:
         """Deal rows to blocks by key. The rows of a large key are divided among its pieces by ``row_id``."""
         count = max(math.ceil(n_rows / block_rows), rows.sparkSession.sparkContext.defaultParallelism)
         marked = large.attach(rows) if large.n_rows else rows.withColumn("pieces", F.lit(None).cast("bigint"))
-        block = f"int(pmod(xxhash64({large.keys[0]}, pmod(xxhash64({row_id}), pieces)), {count}))"
+        block = f"int(pmod(hash({large.keys[0]}) + pmod(xxhash64({row_id}), coalesce(pieces, 1)), {count}))"
         return cls(marked.withColumn("block", F.expr(block)), count)
 
     def gather(self, rows: DataFrame) -> DataFrame:
