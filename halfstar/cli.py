@@ -9,14 +9,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from halfstar.plans import evaluation, exploration, ingest, models, preparation, recommendation, structure, study, updates
+from halfstar.plans import (
+    evaluation,
+    exploration,
+    ingest,
+    models,
+    preparation,
+    recommendation,
+    structure,
+    study,
+    updates,
+)
 from halfstar.session import build_session
 from halfstar.streaming import feed, monitoring
 from halfstar.streaming.runner import Pace
 
-_MODULES = (ingest, preparation, exploration, models, study, evaluation, recommendation, structure, updates, feed, monitoring)
+_BATCH = (ingest, preparation, exploration, models, study, evaluation, recommendation, structure, updates)
+_STREAMING = (feed, monitoring)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: getattr(module, name) for module in (*_BATCH, *_STREAMING) for name in module.__all__
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
             defaults |= vars(defaults.pop("pace"))
         for option, default in defaults.items():
             kind = int if option == "poll_seconds" else str if default is None else type(default)
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help="default: %(default)s")
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     return parser
 
 

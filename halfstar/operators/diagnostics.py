@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import midnight_seconds
 from halfstar.functions.hashing import uniform
-from halfstar.functions.metrics import highest_first, squared_error
+from halfstar.functions.metrics import TIE_DECIMALS, squared_error
 from halfstar.functions.scale import LEVELS
 from halfstar.operators.catalogue import describe
 from halfstar.operators.effects import DEFAULT_LAM, MOVIE_USER, EffectModel
@@ -47,7 +47,7 @@ def worst_misses(scored: DataFrame, movies: DataFrame, k: int = 100) -> DataFram
     errors = scored.selectExpr(
         "rating_id", "user_id", "movie_id", "rating", "prediction", "rating - prediction AS error", "n_movie AS n_train"
     )
-    worst = top_k(errors.withColumn("size", F.round(F.abs("error"), 9)), [highest_first("size"), "rating_id"], k)
+    worst = top_k(errors.withColumn("size", F.round(F.abs("error"), TIE_DECIMALS)), [F.desc("size"), "rating_id"], k)
     return describe(worst, movies, "title").select(
         "rank", "rating_id", "user_id", "movie_id", "title", "rating", "prediction", "error", "n_train"
     )
@@ -119,5 +119,6 @@ def smooth_time_predictions(train: DataFrame, rows: DataFrame, lam: float = DEFA
     return (
         Lookup.store(curve, "week")
         .attach(model.predict(rows), probe=rows)
-        .withColumns({"prediction": F.expr("prediction + b_time"), "n_unseen": F.expr("n_unseen + int(b_time IS NULL)")})
+        .withColumn("prediction", F.expr("prediction + b_time"))
+        .withColumn("n_unseen", F.expr("n_unseen + int(b_time IS NULL)"))
     )

@@ -30,11 +30,14 @@ class CurrentRatings:
 
     def merge_log(self, ratings: DataFrame) -> None:
         """Upsert valid rows of the rating log."""
-        self._table.upsert(ratings.selectExpr("*", "false AS from_feed", "rating_id AS row_id"), self._table.next_version)
+        self._merge(ratings.selectExpr("*", "false AS from_feed", "rating_id AS row_id"))
 
     def merge_feed(self, events: DataFrame) -> None:
         """Upsert valid feed events. An event that is older than the stored rating changes nothing."""
-        self._table.upsert(events.selectExpr("*", "true AS from_feed", "event_id AS row_id"), self._table.next_version)
+        self._merge(events.selectExpr("*", "true AS from_feed", "event_id AS row_id"))
+
+    def _merge(self, rows: DataFrame) -> None:
+        self._table.upsert(rows, self._table.next_version)
 
     def read(self) -> DataFrame:
         """The table as stored; ``source`` is ``log`` or ``feed``."""
@@ -52,7 +55,9 @@ class EffectState:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._pairs = VersionedTable(spark, f"{folder}/pairs", "user_id bigint, movie_id bigint, rating double, times bigint")
+        self._pairs = VersionedTable(
+            spark, f"{folder}/pairs", "user_id bigint, movie_id bigint, rating double, times bigint"
+        )
         self._events = VersionedTable(
             spark, f"{folder}/events", "event_id bigint, user_id bigint, movie_id bigint, rating double"
         )

@@ -17,6 +17,8 @@ from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize, materialize_measured
 from halfstar.sources.tables import stacked
 
+LIKED_FROM = 4.0
+
 # Places of the ranking per page; what a user has rated on a page is one 64-bit mask.
 _PAGE = 64
 
@@ -76,18 +78,19 @@ def best_unrated(model: EffectModel, ratings: DataFrame, movies: DataFrame, k: i
 
 
 def hit_rates(
-    movies: DataFrame, rankers: Mapping[str, Order], train: DataFrame, test: DataFrame, k: int = 10, liked_from: float = 4.0
+    movies: DataFrame, rankers: Mapping[str, Order], train: DataFrame, test: DataFrame, k: int = 10
 ) -> DataFrame:
     """Per ranker of ``movies``: how many of the new movies that users liked in ``test`` were on their lists."""
     pair = ["user_id", "movie_id"]
     seen = train.select(*pair)
-    liked = test.where(F.col("rating") >= liked_from).select(*pair).distinct()
+    liked = test.where(F.col("rating") >= LIKED_FROM).select(*pair).distinct()
     liked = materialize(liked.join(seen.distinct(), pair, "left_anti"))
     theirs = Lookup.store(liked.select("user_id").distinct(), "user_id").attach_once(seen, "left_semi")
 
     def measure(name: str, order: Order) -> DataFrame:
         lists = first_unrated(movies, order, theirs, k).select(*pair, "rank")
-        users = liked.join(lists, pair, "left").groupBy("user_id").agg(F.count("rank").alias("hits"), F.count("*").alias("n"))
+        listed = liked.join(lists, pair, "left")
+        users = listed.groupBy("user_id").agg(F.count("rank").alias("hits"), F.count("*").alias("n"))
         return users.selectExpr(
             f"'{name}' AS ranker",
             "count(*) AS n_users",

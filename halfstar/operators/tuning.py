@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ REGULARIZED_MODELS = (
 )
 
 
+class _Trial(NamedTuple):
+    effects: Sequence[str]
+    penalties: Penalties
+    labels: dict[str, str | float]
+
+
 def model_name(effects: Sequence[str]) -> str:
     """A model's effects in fitting order, such as ``movie+week``, or ``none``."""
     return "+".join(effects) or "none"
@@ -39,13 +46,13 @@ def is_best(error: str, tie_breakers: Sequence[str], within: Sequence[str] = ())
     return (F.row_number().over(order) == 1) & F.col(error).isNotNull()
 
 
-def _test_errors(train: DataFrame, test: DataFrame, trials: Sequence[tuple[Sequence[str], Penalties, dict]]):
-    """One row per (effects, penalties, labels) trial: its labels, ``n_test``, ``n_unscored`` and ``rmse``.
+def _test_errors(train: DataFrame, test: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
+    """One row per trial: its labels, ``n_test``, ``n_unscored`` and ``rmse``.
 
     ``rmse`` is null if there are no test rows or any of them has an unseen level.
     """
-    models = list(dict.fromkeys(tuple(effects) for effects, _, _ in trials))
-    settings = list(dict.fromkeys(penalties for _, penalties, _ in trials))
+    models = list(dict.fromkeys(tuple(trial.effects) for trial in trials))
+    settings = list(dict.fromkeys(trial.penalties for trial in trials))
     rows = train.withColumn("fold", F.lit(-1)).unionByName(test.withColumn("fold", F.lit(0)))
     errors = holdout_errors(rows, models, settings, Folds([0])).withColumnRenamed("model", "fitted")
     grid = [
@@ -56,7 +63,7 @@ def _test_errors(train: DataFrame, test: DataFrame, trials: Sequence[tuple[Seque
         local_table(train.sparkSession, grid)
         .join(errors, ["fitted", "setting"], "left")
         .selectExpr(
-            *trials[0][2],
+            *trials[0].labels,
             "coalesce(n_held, 0) AS n_test",
             "coalesce(n_unscored, 0) AS n_unscored",
             "if(n_unscored = 0, rmse, NULL) AS rmse",
@@ -72,7 +79,7 @@ def penalty_curves(
 ) -> DataFrame:
     """Per ``model`` and shared ``lam``: ``n_test``, ``n_unscored``, ``rmse`` and the model's ``is_best``."""
     trials = [
-        (effects, Penalties.shared(lam), {"model": model_name(effects), "lam": float(lam)})
+        _Trial(effects, Penalties.shared(lam), {"model": model_name(effects), "lam": float(lam)})
         for effects, lam in itertools.product(models, lams)
     ]
     return _test_errors(train, test, trials).withColumn("is_best", is_best("rmse", ["lam"], within=["model"]))
@@ -81,7 +88,7 @@ def penalty_curves(
 def separate_penalties(train: DataFrame, test: DataFrame, lams: Sequence[int] = range(11)) -> DataFrame:
     """The test error for every pair of a movie penalty and a user penalty."""
     trials = [
-        (MOVIE_USER, Penalties(lam_movie, lam_user, 0), {"lam_movie": lam_movie, "lam_user": lam_user})
+        _Trial(MOVIE_USER, Penalties(lam_movie, lam_user, 0), {"lam_movie": lam_movie, "lam_user": lam_user})
         for lam_movie, lam_user in itertools.product(lams, repeat=2)
     ]
     errors = _test_errors(train, test, trials)
@@ -95,7 +102,7 @@ def ablation(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> Dat
     for effects, use_movie, use_user in itertools.product(REGULARIZED_MODELS, (False, True), (False, True)):
         penalties = Penalties(lam if use_movie else math.inf, lam if use_user else math.inf, lam)
         subset = [*itertools.compress(MOVIE_USER, (use_movie, use_user)), *effects[2:]]
-        trials.append((effects, penalties, {"model": model_name(subset)}))
+        trials.append(_Trial(effects, penalties, {"model": model_name(subset)}))
     return _test_errors(train, test, trials).selectExpr(
         "model", "rmse", "max(if(model = 'none', rmse, NULL)) OVER () - rmse AS gain"
     )

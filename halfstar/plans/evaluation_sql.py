@@ -36,7 +36,8 @@ LEFT JOIN (SELECT lam, trial, {RMSE} AS rmse FROM scored GROUP BY lam, trial) US
 CROSS_VALIDATE_LAMBDA = f"""
 WITH {RATED},
 folded AS (
-    SELECT user_id, movie_id, week, genres, rating, ('0x' || md5('fold:1:' || rating_id)[:8])::BIGINT % 5 AS fold, {LAMS} AS lam
+    SELECT user_id, movie_id, week, genres, rating,
+        ('0x' || md5('fold:1:' || rating_id)[:8])::BIGINT % 5 AS fold, {LAMS} AS lam
     FROM rated),
 trials AS (SELECT *, unnest(range(5)) AS trial FROM folded),
 {model("FROM trials WHERE fold <> trial", "FROM trials WHERE fold = trial", list(LEVELS))},

@@ -126,7 +126,8 @@ FROM (SELECT *, avg(rating) OVER (PARTITION BY movie_id) AS movie_mean FROM rate
 
 _SCORES = f"""{RATED},
 scores AS (
-    SELECT movie_id, title, genres, count(*) AS n, mu + sum(rating - mu) / (n + 5) AS score, sum(rating) / n AS mean_rating
+    SELECT movie_id, title, genres, count(*) AS n, mu + sum(rating - mu) / (n + 5) AS score,
+        sum(rating) / n AS mean_rating
     FROM (SELECT *, avg(rating) OVER () AS mu FROM rated) GROUP BY movie_id, title, genres, mu)"""
 
 TOP_MOVIES_REGULARIZED = f"""

@@ -15,7 +15,8 @@ IS_VALID = """(user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
     AND coalesce(rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5), false))"""
 WEEK = "(DATE '1970-01-04' + (7 * floor((ts - 259200) / 604800 + 0.5))::INTEGER)"
 YEAR = "year(make_timestamp(ts * 1000000))::INTEGER"
-SINGLE_GENRES = "unnest(list_distinct([trim(name, ' ') FOR name IN string_split(genres, '|') IF trim(name, ' ') <> '']))"
+SINGLE_GENRES = """unnest(list_distinct(
+    [trim(name, ' ') FOR name IN string_split(genres, '|') IF trim(name, ' ') <> '']))"""
 
 RATED = f"""rated AS MATERIALIZED (
     SELECT ratings.*, title, genres, {WEEK} AS week, {YEAR} AS year
@@ -84,7 +85,8 @@ def model(
         )
         steps += [
             f"""{table} AS MATERIALIZED (
-                SELECT trial, lam, {LEVELS[effect]} AS level, count(*) AS n, sum(residual) / (count(*) + {penalty}) AS value
+                SELECT trial, lam, {LEVELS[effect]} AS level, count(*) AS n,
+                    sum(residual) / (count(*) + {penalty}) AS value
                 FROM left_{index} GROUP BY trial, lam, level)""",
             f"left_{index + 1} AS (SELECT r.* REPLACE (residual - value AS residual) FROM left_{index} r {join})",
         ]
@@ -120,5 +122,6 @@ moments AS (
         s2 * s4 - s3 * s3 AS c0, s2 * s3 - s1 * s4 AS c1, s1 * s3 - s2 * s2 AS c2
     FROM near GROUP BY g HAVING count(*) >= 3),
 smoother_weights AS (
-    SELECT g, x, y, w * (c0 + c1 * u + c2 * u * u) / (s0 * c0 + s1 * c1 + s2 * c2) AS l FROM near JOIN moments USING (g)),
+    SELECT g, x, y, w * (c0 + c1 * u + c2 * u * u) / (s0 * c0 + s1 * c1 + s2 * c2) AS l
+    FROM near JOIN moments USING (g)),
 smoothed AS (SELECT g, sum(l * y) AS trend, sum(l * l) AS l_squares FROM smoother_weights GROUP BY g)"""

@@ -203,6 +203,7 @@ def score_with_saved_model(
     """
     folder = output_folder(spark, output_dir, "score_with_saved_model")
     model = serving_model(spark, data_dir, folder, model_dir)
-    requests = level_adder(spark, data_dir, list(model.tables))(read_input(spark, data_dir, "score_requests").distinct())
+    add_levels = level_adder(spark, data_dir, list(model.tables))
+    requests = add_levels(read_input(spark, data_dir, "score_requests").distinct())
     answers = model.predict(requests, unseen_as_zero=True).select("request_id", "prediction", "n_unseen")
     return write_table(answers, folder, "predictions")

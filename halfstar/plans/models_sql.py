@@ -10,7 +10,8 @@ def curve(effects: str, lams: str = LAMS) -> str:
 WITH {model(trial("train", lams), trial("test", lams), names)}
 SELECT lam::DOUBLE AS lam, coalesce(n_test, 0) AS n_test, coalesce(n_unscored, 0) AS n_unscored, rmse
 FROM (SELECT {lams} AS lam)
-LEFT JOIN (SELECT lam, count(*) AS n_test, {N_UNSCORED} AS n_unscored, {RMSE} AS rmse FROM scored GROUP BY lam) USING (lam)"""
+LEFT JOIN (SELECT lam, count(*) AS n_test, {N_UNSCORED} AS n_unscored, {RMSE} AS rmse FROM scored GROUP BY lam)
+USING (lam)"""
 
 
 def _plain(method: str, effects: str) -> str:
@@ -82,7 +83,8 @@ UNION ALL SELECT 'week', level::VARCHAR, n, value FROM week_effects
 UNION ALL SELECT 'genres', level, n, value FROM genres_effects"""
 
 SCORED_REQUESTS = f"""{RATED},
-requests AS (SELECT DISTINCT score_requests.*, genres, {WEEK} AS week FROM score_requests LEFT JOIN movies USING (movie_id)),
+requests AS (
+    SELECT DISTINCT score_requests.*, genres, {WEEK} AS week FROM score_requests LEFT JOIN movies USING (movie_id)),
 {model(trial("rated"), trial("requests"), list(LEVELS))}"""
 
 SCORE_WITH_SAVED_MODEL = f"WITH {SCORED_REQUESTS} SELECT request_id, fallback AS prediction, n_unseen FROM scored"

@@ -26,7 +26,8 @@ FROM ratings LEFT JOIN movies USING (movie_id)"""
 COLD_START_STATUS = f"""
 WITH {RATED}, {EVENTS}
 SELECT event_id, user_id, movie_id, ['new_both', 'new_user', 'new_movie', 'known'][
-    1 + (movie_id IN (SELECT movie_id FROM rated))::INTEGER + 2 * (user_id IN (SELECT user_id FROM rated))::INTEGER] AS status
+    1 + (movie_id IN (SELECT movie_id FROM rated))::INTEGER
+    + 2 * (user_id IN (SELECT user_id FROM rated))::INTEGER] AS status
 FROM feed"""
 
 STRATIFIED_SPLIT = f"""
@@ -35,7 +36,8 @@ SELECT rating_id, stratum, drawn AS held_out FROM holdout_draw"""
 
 VALIDATION_SPLIT = f"""
 WITH {RATED}, {draw("outer", "rated", 10)}
-SELECT rating_id, stratum, if(covered, 'validation', 'dev') AS side, drawn AND NOT covered AS returned FROM outer_draw"""
+SELECT rating_id, stratum, if(covered, 'validation', 'dev') AS side, drawn AND NOT covered AS returned
+FROM outer_draw"""
 
 DEVELOPMENT_SPLIT = f"WITH {SPLIT} SELECT rating_id, user_id, movie_id, rating, ts, side FROM sides"
 

@@ -43,6 +43,7 @@ pairs AS (
         sum(a.r * b.r) / sqrt(sum(a.r * a.r) * sum(b.r * b.r)) AS similarity
     FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY a.movie_id, b.movie_id
     HAVING n_common >= 20 AND sum(a.r * a.r) >= 1e-12 AND sum(b.r * b.r) >= 1e-12)
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id)::INTEGER AS rank,
+SELECT movie_id,
+    row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id)::INTEGER AS rank,
     similar_id, n_common, similarity
 FROM pairs QUALIFY rank <= 10"""

@@ -13,7 +13,8 @@ SELECT * EXCLUDE (id) FROM everything
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, source, id DESC) = 1"""
 
 _EFFECTS = """
-SELECT 'movie' AS effect, level AS id, n, value FROM movie_effects UNION ALL SELECT 'user', level, n, value FROM user_effects"""
+SELECT 'movie' AS effect, level AS id, n, value FROM movie_effects
+UNION ALL SELECT 'user', level, n, value FROM user_effects"""
 
 REFRESH_EFFECTS = f"""
 SELECT effect, id, later.n, later.value, later.value - earlier.value AS shift

@@ -8,7 +8,8 @@ STREAM_WEEKLY_MEAN = f"WITH {EVENTS} SELECT week, count(*) AS n, avg(rating) AS
 
 STREAM_MOVIE_EFFECTS = f"""
 WITH {EVENTS}
-SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, sum(rating - (SELECT avg(rating) FROM feed)) / (n + 5) AS effect
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating,
+    sum(rating - (SELECT avg(rating) FROM feed)) / (n + 5) AS effect
 FROM feed GROUP BY movie_id"""
 
 STREAM_WEEKLY_TOP_MOVIES = f"""

@@ -6,6 +6,8 @@ log, and every later run loads that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ from halfstar.streaming.tables import open_table
 __all__ = ["stream_model_error", "stream_request_outcomes"]
 
 
-def _predictor(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None):
+def _predictor(
+    spark: SparkSession, data_dir: str, folder: str, model_dir: str | None
+) -> Callable[[DataFrame], DataFrame]:
     """A step that predicts rows with a user, a movie and a time; an unknown level adds nothing."""
     model = serving_model(spark, data_dir, folder, model_dir)
     genres = catalogue_lookup(read_input(spark, data_dir, "movies"), "genres")
@@ -65,9 +69,13 @@ def match_requests(requests: DataFrame, events: DataFrame, max_wait: int = WEEK)
     A much asked pair is thus spread over its periods and never compared across its whole history.
     """
     offered = requests.withColumn("period", F.expr(f"explode(array(ts div {max_wait}, ts div {max_wait} + 1))"))
-    answers = events.selectExpr("event_id", "user_id", "movie_id", "rating", "ts AS rated_ts", f"ts div {max_wait} AS period")
-    matches = offered.join(answers, ["user_id", "movie_id", "period"]).withColumn("wait_seconds", F.expr("rated_ts - ts"))
-    return matches.where(F.col("wait_seconds").between(0, max_wait)).drop("period", "rated_ts")
+    answers = events.withColumn("period", F.expr(f"ts div {max_wait}")).withColumnRenamed("ts", "rated_ts")
+    return (
+        offered.join(answers, ["user_id", "movie_id", "period"])
+        .withColumn("wait_seconds", F.expr("rated_ts - ts"))
+        .where(F.col("wait_seconds").between(0, max_wait))
+        .drop("period", "rated_ts")
+    )
 
 
 def stream_request_outcomes(

@@ -34,8 +34,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(plain))
+    without_zones = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.column_names, without_zones)))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
@@ -47,7 +47,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
         found, wanted = actual[name], expected[name]
         assert pc.is_null(found).equals(pc.is_null(wanted)), f"{name} has other nulls"
         if pa.types.is_floating(found.type):
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=tolerance, err_msg=name)
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
         else:
             assert found.equals(wanted), f"{name} differs"
 

@@ -89,10 +89,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     broken = [(None, 0, 3.0, SUNDAY), (0, None, 3.0, SUNDAY), (0, 0, None, SUNDAY), (0, 0, 3.0, None), (None,) * 4]
     broken += [(0, 0, rating, SUNDAY) for rating in (0.0, -1.0, 3.7, 99.0, float("nan"), float("inf"))]
 
-    later = [
-        (user(int(u)), movie(int(m)), star(), SUNDAY + int(day) * DAY // 2)
-        for u, m, day in zip(random.integers(390, 410, 400), random.integers(120, 135, 400), random.integers(-8, 60, 400))
-    ]
+    picks = random.integers((390, 120, -8), (410, 135, 60), (400, 3)).tolist()
+    later = [(user(u), movie(m), star(), SUNDAY + half_days * DAY // 2) for u, m, half_days in picks]
     events = [(*event, 0) for event in numbered(later + later[:30] + broken)]
     waits = itertools.cycle([0, 1, -1, WEEK, WEEK + 1, DAY])
     asked = [(u, m, ts - wait) for (u, m, _, ts), wait in zip(later[:120], waits)]
@@ -108,7 +106,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     return {
         "ratings": shuffled(numbered(rows + broken, start=-100)),
-        "movies": [(movie(m), None if m % 17 == 0 else f"Film {m % 50}", GENRES[m % len(GENRES)]) for m in range(2, 125)],
+        "movies": [(movie(m), f"Film {m % 50}" if m % 17 else None, GENRES[m % len(GENRES)]) for m in range(2, 125)],
         "rating_feed": shuffled(events + events[::7]),
         "score_requests": shuffled(requests + requests[::9]),
         "rating_lines": shuffled(numbered(zip(lines))),

@@ -71,7 +71,8 @@ def test_equal_errors_choose_the_smallest_penalty(train, test):
 
 def test_cutting_large_users_into_pieces_changes_no_error(spark, awkward_dir):
     rows = model_rows(spark, awkward_dir).withColumn("fold", F.pmod("rating_id", 3))
-    sweep = [ALL_EFFECTS, ("movie", "user", "genres", "week")], [Penalties.shared(0), Penalties(2, 7, 3)], Folds(range(3))
+    orders = [ALL_EFFECTS, ("movie", "user", "genres", "week")]
+    sweep = orders, [Penalties.shared(0), Penalties(2, 7, 3)], Folds(range(3))
     assert_same(holdout_errors(rows, *sweep, block_rows=320), holdout_errors(rows, *sweep))
 
 

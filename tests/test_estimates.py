@@ -64,7 +64,8 @@ def test_residual_quantiles(spark, long_tail_dir, exact):
     for year, pct, n, estimate in found:
         residuals = exact.residual[exact.year == year]
         assert n == len(residuals)
-        assert (residuals < estimate - 1e-9).mean() - 0.001 <= pct / 100 <= (residuals <= estimate + 1e-9).mean() + 0.001
+        assert (residuals < estimate - 1e-9).mean() <= pct / 100 + 0.001
+        assert (residuals <= estimate + 1e-9).mean() >= pct / 100 - 0.001
 
 
 def test_the_bootstrap_interval_agrees_with_the_delta_method(spark, awkward_dir, awkward_split):

@@ -36,7 +36,8 @@ def test_single_genres_are_trimmed_distinct_and_keep_their_case(spark):
 
 def test_validity_is_never_null(frame):
     ratings = [0.5, 5.0, 0.0, 5.5, 3.7, float("nan"), None]
-    rows = [(1, 1, 1, rating, 0) for rating in ratings] + [(1, None, 1, 3.0, 0), (1, 1, None, 3.0, 0), (1, 1, 1, 3.0, None)]
+    rows = [(1, 1, 1, rating, 0) for rating in ratings]
+    rows += [(1, None, 1, 3.0, 0), (1, 1, None, 3.0, 0), (1, 1, 1, 3.0, None)]
     assert [row[0] for row in frame("ratings", rows).select(is_valid()).collect()] == [True, True] + [False] * 8
 
 

@@ -12,7 +12,9 @@ from tests.checking import assert_same, run_sql
 
 def _statement(job) -> str | None:
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 STATED = {name: sql for name, job in JOBS.items() if (sql := _statement(job))}
@@ -41,7 +43,8 @@ def test_when_nothing_may_be_broadcast(spark, awkward_dir, awkward_split, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["exploration_report", "model_leaderboard", "rating_quality_audit", "score_with_saved_model", "yearly_backtest"]
+    "name",
+    ["exploration_report", "model_leaderboard", "rating_quality_audit", "score_with_saved_model", "yearly_backtest"],
 )
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
@@ -49,5 +52,5 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 def test_when_test_weeks_are_missing_from_train(spark, tmp_path):
     planted = made_up.planted_ratings(20, 20, 0.9)
-    one_week_each = [(user, movie, rating, week * made_up.WEEK) for week, (user, movie, rating, _) in enumerate(planted)]
+    one_week_each = [(*rated, week * made_up.WEEK) for week, (*rated, _) in enumerate(planted)]
     check(spark, "model_leaderboard", made_up.write_folder(tmp_path, ratings=made_up.numbered(one_week_each)))

@@ -9,7 +9,8 @@ from tests.checking import assert_same, plan_of, session_settings
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 7 and a sixth have none."""
-    return spark.range(30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 <> 1 THEN id % 1000 END AS key")
+    key = F.expr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 <> 1 THEN id % 1000 END")
+    return spark.range(30_000).withColumn("key", key)
 
 
 @pytest.fixture

@@ -5,7 +5,8 @@ from tests.checking import plan_of, rows_of, session_settings
 
 
 def test_ties_are_kept_by_one_chart_and_cut_by_the_other(spark):
-    counts = spark.createDataFrame([("a", *row) for row in enumerate([9, 8, 7, 7, 5, 5, 4])], "level string, id int, n int")
+    rows = [("a", *row) for row in enumerate([9, 8, 7, 7, 5, 5, 4])]
+    counts = spark.createDataFrame(rows, "level string, id int, n int")
     assert rows_of(top_counts_with_ties(counts, "level", 5).select("id", "rank")) == list(enumerate([1, 2, 3, 3, 5, 5]))
     assert rows_of(top_k(counts, [F.desc("n"), "id"], 5).select("id", "rank")) == list(enumerate([1, 2, 3, 4, 5]))
 

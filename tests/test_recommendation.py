@@ -7,7 +7,7 @@ from halfstar.operators.effects import EffectModel, fit_baseline
 from halfstar.operators.factors import FactorModel, FactorSettings
 from halfstar.operators.recommend import first_unrated
 from halfstar.operators.retrieval import best_by_factors
-from halfstar.operators.similarity import movie_similarities
+from halfstar.operators.similarity import Tiling, movie_similarities
 from halfstar.operators.splits import Split
 from halfstar.plans import recommendation
 from halfstar.plans.inputs import valid_ratings
@@ -41,18 +41,19 @@ def assert_baseline_is_right(result, data_dir, side):
 
 def test_users_who_rated_the_top_of_the_ranking_still_get_full_lists(spark):
     seen = {1: {5}, 2: set(range(128)), 3: set(range(200)) - {3, 70, 199}, 4: set(range(200)), 5: set(range(1, 60))}
-    rated = spark.createDataFrame([(user, movie) for user in seen for movie in seen[user]] * 2, "user_id long, movie_id long")
+    pairs = [(user, movie) for user in seen for movie in seen[user]]
+    rated = spark.createDataFrame(pairs * 2, "user_id long, movie_id long")
     lists = first_unrated(spark.range(200).toDF("movie_id"), ["movie_id"], rated).select("user_id", "rank", "movie_id")
     unseen = {user: sorted(set(range(200)) - movies)[:10] for user, movies in seen.items()}
     assert rows_of(lists) == [(user, *entry) for user in seen for entry in enumerate(unseen[user], 1)]
 
 
 @pytest.mark.parametrize(
-    "limits",
-    [{"tile_work": 4000}, {"segment_length": 50}, {"tile_work": 4000, "segment_length": 16}],
+    "tiling",
+    [Tiling(tile_work=4000), Tiling(segment_length=50), Tiling(tile_work=4000, segment_length=16)],
     ids=["split owners", "a few skipped raters", "both, with many long lists"],
 )
-def test_similarities_equal_a_self_join_however_the_work_is_cut(baseline, limits):
+def test_similarities_equal_a_self_join_however_the_work_is_cut(baseline, tiling):
     cells = baseline.cells.table
     expected = (
         cells.join(cells.toDF("user_id", "similar_id", "other"), "user_id")
@@ -63,7 +64,7 @@ def test_similarities_equal_a_self_join_however_the_work_is_cut(baseline, limits
             F.expr("sum(residual * other) / sqrt(sum(residual * residual) * sum(other * other)) AS similarity"),
         )
     )
-    assert_same(movie_similarities(cells, 20, **limits), expected.where("n_common >= 20"))
+    assert_same(movie_similarities(cells, 20, tiling), expected.where("n_common >= 20"))
 
 
 def test_neighbours_beat_the_baseline(spark, tastes):
@@ -83,7 +84,8 @@ def test_factors_beat_the_baseline_and_are_saved_with_it(spark, tastes, tmp_path
 
     effects, factors = (kind.load(spark, f"{tmp_path}/model") for kind in (EffectModel, FactorModel))
     again = factors.adjust(effects.predict(Split.load(spark, tastes["split_dir"]).test))
-    assert_same(again.selectExpr("rating_id", "prediction + factor_shift AS prediction"), result.select("rating_id", "prediction"))
+    again = again.selectExpr("rating_id", "prediction + factor_shift AS prediction")
+    assert_same(again, result.select(again.columns))
 
 
 def test_fitting_large_movies_in_pieces_loses_little_accuracy(spark, frame):
@@ -117,7 +119,8 @@ def test_pruned_retrieval_equals_scoring_every_movie(baseline):
         for side, vectors in (("user", factors.users), ("movie", factors.movies))
     )
     products = np.stack(users.user_factors) @ np.stack(movies.movie_factors).T
-    scores = (pd.DataFrame(products, users.index, movies.index) + movies.value).add(users.value + baseline.model.mu, axis=0)
+    scores = pd.DataFrame(products + baseline.model.mu, users.index, movies.index)
+    scores = scores.add(movies.value, axis="columns").add(users.value, axis="index")
     unrated = scores.stack().drop(rated.collect()).rename("prediction").reset_index()
     expected = unrated.sort_values(["user_id", "prediction"], ascending=[True, False]).groupby("user_id").head(10)
     np.testing.assert_array_equal(found.user_id, expected.user_id)

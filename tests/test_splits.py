@@ -47,7 +47,8 @@ def test_the_quota_is_exact_when_the_hashes_are_far_from_uniform(frame):
 
 
 def test_a_draw_needs_no_shuffle_of_the_rows(spark, awkward_dir):
-    assert "Exchange" not in plan_of(stratified_holdout(valid_ratings(spark, awkward_dir), Lottery("draw", Fraction(1, 5))))
+    drawn = stratified_holdout(valid_ratings(spark, awkward_dir), Lottery("draw", Fraction(1, 5)))
+    assert "Exchange" not in plan_of(drawn)
 
 
 def test_row_order_and_partitioning_do_not_matter(spark, awkward_dir, awkward_split):

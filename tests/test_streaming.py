@@ -98,7 +98,10 @@ def test_text_files_are_loaded_exactly_once(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(updates.merge_rating_feed, updates_sql.MERGE_RATING_FEED), (updates.refresh_effects, updates_sql.REFRESH_EFFECTS)],
+    [
+        (updates.merge_rating_feed, updates_sql.MERGE_RATING_FEED),
+        (updates.refresh_effects, updates_sql.REFRESH_EFFECTS),
+    ],
     ids=["merge", "refresh"],
 )
 def test_updating_in_two_runs_equals_updating_once(spark, tmp_path, job, sql):
