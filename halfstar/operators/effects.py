@@ -19,7 +19,7 @@ from halfstar.functions.metrics import rmse, shrunk_effect
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.session import concurrently
 from halfstar.sources import files
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import discard, materialize
 from halfstar.sources.tables import read_table, stacked, write_table
 
 # The column that holds each effect's level, in the usual fitting order.
@@ -58,27 +58,33 @@ class EffectModel:
         ``mu`` defaults to the mean of the rows. ``weight`` names a column that says how many ratings a
         row stands for. A null ``lam``, left by a tuning run without a winner, gives null effects.
         """
-        count = F.expr(f"coalesce(sum({weight}), 0) AS n")
+        # From here on a row stands for n ratings, and total is what the effects so far leave of their sum.
+        rows = rows.withColumns({"n": F.expr(weight), "total": F.expr(f"{weight} * rating")})
+        sums = F.sum("n").alias("n"), F.sum("total").alias("total")
         if not effects:
-            n_ratings, mean = rows.agg(count, F.expr(f"sum({weight} * rating) / sum({weight})")).first()
+            n_ratings, mean = rows.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
             return cls(mean if mu is None else mu, lam, n_ratings, {})
 
-        tables = {}
+        tables, interim = {}, []
         for position, effect in enumerate(effects, 1):
             key = LEVEL_COLUMNS[effect]
-            sums = rows.groupBy(key).agg(count, F.expr(f"sum({weight} * rating) AS total"))
-            levels = Lookup.store(sums, key, null_is_key=has_null_level(effect), n=F.sum("n"), total=F.sum("total"))
+            grouped = rows.groupBy(key).agg(*sums)
+            levels = Lookup.store(grouped, key, null_is_key=has_null_level(effect), n=F.sum("n"), total=F.sum("total"))
             n_ratings = levels.measures["n"] or 0
             if mu is None and n_ratings:
                 mu = levels.measures["total"] / n_ratings
             tables[effect] = levels.select("n", shrunk_effect(mu, lam).alias("value"))
 
-            scans_left = len(effects) - position
-            if scans_left:
+            later = effects[position:]
+            if later:
                 fitted = tables[effect].select(F.expr("value AS _fitted")).attach(rows)
-                rows = fitted.withColumn("rating", F.expr("rating - _fitted")).drop("_fitted")
-            if scans_left > 1 and not levels.is_small:
-                rows = materialize(rows)
+                rows = fitted.withColumn("total", F.expr("total - n * _fitted")).drop("_fitted")
+            # Weeks and genres need only their joint sums, and no shuffle should be repeated for each scan.
+            only_coarse = set(later) == {"week", "genres"}
+            if only_coarse or (len(later) > 1 and not levels.is_small):
+                rows = materialize(rows.groupBy("week", "genres").agg(*sums) if only_coarse else rows)
+                interim.append(rows)
+        discard(*interim)
         return cls(mu, lam, n_ratings, tables)
 
     @property

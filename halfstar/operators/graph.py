@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.hashing import uniform
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.scratch import discard, materialize, materialize_measured
 
 
 def dense_core(ratings: DataFrame, min_degree: int = 20) -> DataFrame:
@@ -31,7 +31,10 @@ def dense_core(ratings: DataFrame, min_degree: int = 20) -> DataFrame:
             break
         n_left = alive[kind].measures["n_links"] or 0
         if 2 * n_left < n_links:
-            links, n_links = materialize(alive[kind].select().attach(remaining, "left_semi", probe=links)), n_left
+            fewer = materialize(alive[kind].select().attach(remaining, "left_semi", probe=links))
+            discard(links)
+            links, n_links = fewer, n_left
+    discard(links)
 
     users, movies = (
         members.table.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "degree") for kind, members in alive.items()

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import LEVELS, level_counts
+from halfstar.operators.effects import EffectModel
 from halfstar.operators.lookup import Lookup, attach_all
-from halfstar.operators.sampling import Lottery
+from halfstar.operators.sampling import Draw, Lottery
 from halfstar.operators.skew import spread
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize_measured
+from halfstar.sources.scratch import discard, materialize, materialize_measured
 from halfstar.sources.tables import read_table, stacked, write_table
 
 VALIDATION_SHARE = Fraction(1, 10)
@@ -25,68 +26,82 @@ SIDES = ("train", "test", "dropped", "validation")
 
 @dataclass(frozen=True)
 class Split:
-    """Four disjoint sides that together hold every valid rating."""
+    """Every valid rating with its ``side``, one of ``SIDES``."""
 
-    train: DataFrame
-    test: DataFrame
-    dropped: DataFrame
-    validation: DataFrame
+    rows: DataFrame
+
+    def of(self, *sides: str) -> DataFrame:
+        """The rows of some sides."""
+        return self.rows.where(F.col("side").isin(*sides))
+
+    @property
+    def train(self) -> DataFrame:
+        """What models learn from while they are developed."""
+        return self.of("train").drop("side")
+
+    @property
+    def test(self) -> DataFrame:
+        """What models are compared and tuned on."""
+        return self.of("test").drop("side")
 
     @property
     def dev(self) -> DataFrame:
-        """Everything but validation: what the final model is fitted on."""
-        return self.train.unionByName(self.test).unionByName(self.dropped)
+        """Everything but validation: what the final model learns from."""
+        return self.of("train", "test", "dropped").drop("side")
 
-    def map(self, step: Callable[[DataFrame], DataFrame]) -> Split:
-        """Apply one transformation to every side."""
-        return Split(*(step(getattr(self, side)) for side in SIDES))
+    @property
+    def validation(self) -> DataFrame:
+        """What the final model is scored on, once."""
+        return self.of("validation").drop("side")
 
-    def labelled(self, sides: Sequence[str] = SIDES) -> DataFrame:
-        """The rows of the given sides in one table, with a ``side`` column."""
-        return stacked(getattr(self, side).withColumn("side", F.lit(side)) for side in sides)
+    @functools.cached_property
+    def mean_model(self) -> EffectModel:
+        """The model that knows only the size and the mean of train."""
+        return EffectModel.fit(self.train, effects=())
 
-    def save(self, folder: str) -> Split:
-        """Write a table for each side and one for ``dev``, and return the split as stored."""
-        writes = (functools.partial(write_table, getattr(self, name), folder, name) for name in (*SIDES, "dev"))
-        return Split(*concurrently(self.train.sparkSession, *writes)[: len(SIDES)])
+    def save(self, folder: str) -> None:
+        """Write a table for each side and one for ``dev``."""
+        tables = {side: self.of(side).drop("side") for side in SIDES} | {"dev": self.dev}
+        writes = (functools.partial(write_table, rows, folder, name) for name, rows in tables.items())
+        concurrently(self.rows.sparkSession, *writes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Split:
         """A split that ``save`` wrote."""
-        return cls(*concurrently(spark, *(functools.partial(read_table, spark, folder, side) for side in SIDES)))
+        tables = concurrently(spark, *(functools.partial(read_table, spark, folder, side) for side in SIDES))
+        return cls(stacked(table.withColumn("side", F.lit(side)) for side, table in zip(SIDES, tables)))
 
 
-@dataclass(frozen=True)
-class Holdout:
-    """The outcome of one draw. Every table has the rows' ``stratum``."""
+def split_validation(ratings: DataFrame, seed: int = 1) -> DataFrame:
+    """Add ``stratum``, ``side`` (dev or validation) and ``returned`` to valid ratings.
 
-    undrawn: DataFrame
-    covered: DataFrame
-    uncovered: DataFrame
-    covered_counts: Sequence[int]
+    A tenth of each stratum is drawn. A drawn row that no model could score is returned to dev.
+    """
+    lottery = Lottery("outer", VALIDATION_SHARE, seed)
+    return _set_validation_aside(*_with_tickets(ratings, lottery), lottery)[0]
 
 
-def hold_out(rows: DataFrame, counts: Sequence[int], lottery: Lottery) -> Holdout:
-    """Draw rows, and tell those whose user and movie both occur among the undrawn from the others.
+def split_development(ratings: DataFrame, seed: int = 1) -> Split:
+    """Set validation aside as ``split_validation`` does, then draw a fifth of dev as the test side.
 
-    Few users and movies lose all their rows to a draw, so the drawn rows are joined with just those.
-    The undrawn rows are never shuffled.
+    In this second draw, rows that no model could score are dropped instead of returned.
     """
-    draw = lottery.draw(rows, counts)
-    marked = rows.withColumns({"stratum": draw.stratum, "drawn": draw.drawn}).drop(lottery.ticket)
-
-    def wholly_drawn(key: str) -> Lookup:
-        keys = marked.groupBy(key).agg(F.bool_and("drawn").alias(f"lost_{key}")).where(f"lost_{key}")
-        return Lookup.bounded(keys, key, max_rows=draw.size)
-
-    lost = concurrently(rows.sparkSession, lambda: wholly_drawn("movie_id"), lambda: wholly_drawn("user_id"))
-    undrawn = marked.where("NOT drawn").drop("drawn")
-    drawn = attach_all(marked.where("drawn"), *lost).selectExpr(
-        *undrawn.columns, "lost_movie_id IS NULL AND lost_user_id IS NULL AS covered"
-    )
-    drawn, found = materialize_measured(drawn, covered=level_counts(where="covered"))
-    covered, uncovered = (drawn.where(condition).drop("covered") for condition in ("covered", "NOT covered"))
-    return Holdout(undrawn, covered, uncovered, found["covered"])
+    outer, inner = Lottery("outer", VALIDATION_SHARE, seed), Lottery("inner", TEST_SHARE, seed)
+    ticketed, counts = _with_tickets(ratings, outer, inner)
+    rows, dev_counts = _set_validation_aside(ticketed, counts, outer)
+    in_dev = F.col("side") == "dev"
+    draw = inner.draw(rows.where(in_dev), dev_counts)
+    rows = rows.withColumn("drawn", in_dev & draw.drawn)
+    lost = _lost_keys(rows.where(in_dev), draw)
+    if all(keys.is_small for keys in lost):
+        rows = attach_all(rows, *lost)
+    else:
+        # Only the drawn rows need the answer, so only they are shuffled for it.
+        rows = rows.where("NOT drawn").unionByName(attach_all(rows.where("drawn"), *lost), allowMissingColumns=True)
+    side = F.when(~in_dev, "validation").when(~F.col("drawn"), "train").when(_is_covered(), "test").otherwise("dropped")
+    split = Split(materialize(rows.select(*ratings.columns, side.alias("side"))))
+    discard(ticketed)
+    return split
 
 
 def _with_tickets(ratings: DataFrame, *lotteries: Lottery) -> tuple[DataFrame, list[int]]:
@@ -98,47 +113,43 @@ def _with_tickets(ratings: DataFrame, *lotteries: Lottery) -> tuple[DataFrame, l
     return rows, found["counts"]
 
 
-def split_validation(ratings: DataFrame, seed: int = 1) -> DataFrame:
-    """Add ``stratum``, ``side`` (dev or validation) and ``returned`` to valid ratings.
-
-    A tenth of each stratum is drawn. A drawn row that no model could score is returned to dev.
-    """
-    lottery = Lottery("outer", VALIDATION_SHARE, seed)
-    outer = hold_out(*_with_tickets(ratings, lottery), lottery)
-    return (
-        outer.undrawn.selectExpr("*", "'dev' AS side", "false AS returned")
-        .unionByName(outer.uncovered.selectExpr("*", "'dev' AS side", "true AS returned"))
-        .unionByName(outer.covered.selectExpr("*", "'validation' AS side", "false AS returned"))
+def _set_validation_aside(rows: DataFrame, counts: Sequence[int], lottery: Lottery) -> tuple[DataFrame, list[int]]:
+    """The result of ``split_validation`` and dev's count of each rating level. Only drawn rows are written."""
+    draw = lottery.draw(rows, counts)
+    rows = rows.withColumns({"stratum": draw.stratum, "drawn": draw.drawn}).drop(lottery.ticket)
+    columns = rows.drop("drawn").columns
+    drawn = attach_all(rows.where("drawn"), *_lost_keys(rows, draw)).select(
+        *columns, F.when(_is_covered(), "validation").otherwise("dev").alias("side"), (~_is_covered()).alias("returned")
     )
+    drawn, found = materialize_measured(drawn, held=level_counts(where="NOT returned"))
+    undrawn = rows.where("NOT drawn").selectExpr(*columns, "'dev' AS side", "false AS returned")
+    return undrawn.unionByName(drawn), [n - held for n, held in zip(counts, found["held"])]
 
 
-def split_development(ratings: DataFrame, seed: int = 1) -> Split:
-    """Set validation aside as ``split_validation`` does, then draw a fifth of dev as the test side.
+def _lost_keys(rows: DataFrame, draw: Draw) -> list[Lookup]:
+    """The movies and the users whose rows are all ``drawn``. They are far fewer than those who keep one."""
 
-    In this second draw, rows that no model could score are dropped instead of returned.
-    """
-    first, second = Lottery("outer", VALIDATION_SHARE, seed), Lottery("inner", TEST_SHARE, seed)
-    rows, counts = _with_tickets(ratings, first, second)
-    outer = hold_out(rows, counts, first)
-    dev_counts = [n - held for n, held in zip(counts, outer.covered_counts)]
-    inner = hold_out(outer.undrawn.unionByName(outer.uncovered), dev_counts, second)
-    split = Split(train=inner.undrawn, test=inner.covered, dropped=inner.uncovered, validation=outer.covered)
-    return split.map(lambda side: side.select(*ratings.columns))
+    def lost(key: str) -> Lookup:
+        keys = rows.groupBy(key).agg(F.bool_and("drawn").alias(f"lost_{key}")).where(f"lost_{key}")
+        return Lookup.bounded(keys, key, max_rows=draw.size)
+
+    return concurrently(rows.sparkSession, lambda: lost("movie_id"), lambda: lost("user_id"))
+
+
+def _is_covered() -> Column:
+    """After a join with ``_lost_keys``: whether a row's user and movie both occur among the undrawn rows."""
+    return F.expr("lost_movie_id IS NULL AND lost_user_id IS NULL")
 
 
 def side_balance(split: Split) -> DataFrame:
     """Per side: its size, reach, mean and spread, and how far its rating mix is from the whole's."""
-    sides = (
-        split.labelled()
-        .groupBy("side")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg("rating").alias("mean_rating"),
-            F.stddev_pop("rating").alias("sd"),
-            level_counts().alias("counts"),
-        )
+    sides = split.rows.groupBy("side").agg(
+        F.count("*").alias("n"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.avg("rating").alias("mean_rating"),
+        F.stddev_pop("rating").alias("sd"),
+        level_counts().alias("counts"),
     )
     gaps = (F.expr(f"abs(counts[{i}] / n - sum(counts[{i}]) OVER () / sum(n) OVER ())") for i in range(len(LEVELS)))
     return sides.select(

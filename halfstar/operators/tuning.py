@@ -14,6 +14,7 @@ from halfstar.functions.dates import utc_year
 from halfstar.functions.hashing import md5_number
 from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, MOVIE_USER, TIMELESS_EFFECTS
 from halfstar.operators.family import ModelFamily, variant_of
+from halfstar.operators.splits import Split
 from halfstar.operators.sweep import Folds, Penalties, holdout_errors
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import local_table
@@ -46,21 +47,21 @@ def is_best(error: str, tie_breakers: Sequence[str], within: Sequence[str] = ())
     return (F.row_number().over(order) == 1) & F.col(error).isNotNull()
 
 
-def _test_errors(train: DataFrame, test: DataFrame, trials: Sequence[_Trial]) -> DataFrame:
+def _test_errors(split: Split, trials: Sequence[_Trial]) -> DataFrame:
     """One row per trial: its labels, ``n_test``, ``n_unscored`` and ``rmse``.
 
     ``rmse`` is null if there are no test rows or any of them has an unseen level.
     """
     models = list(dict.fromkeys(tuple(trial.effects) for trial in trials))
     settings = list(dict.fromkeys(trial.penalties for trial in trials))
-    rows = train.withColumn("fold", F.lit(-1)).unionByName(test.withColumn("fold", F.lit(0)))
-    errors = holdout_errors(rows, models, settings, Folds([0])).withColumnRenamed("model", "fitted")
+    rows = split.of("train", "test").withColumn("fold", F.expr("int(side = 'test')"))
+    errors = holdout_errors(rows, models, settings, Folds([1])).withColumnRenamed("model", "fitted")
     grid = [
         {"fitted": model_name(effects), "setting": settings.index(penalties), **labels}
         for effects, penalties, labels in trials
     ]
     return (
-        local_table(train.sparkSession, grid)
+        local_table(rows.sparkSession, grid)
         .join(errors, ["fitted", "setting"], "left")
         .selectExpr(
             *trials[0].labels,
@@ -72,46 +73,43 @@ def _test_errors(train: DataFrame, test: DataFrame, trials: Sequence[_Trial]) ->
 
 
 def penalty_curves(
-    train: DataFrame,
-    test: DataFrame,
-    models: Sequence[Sequence[str]] = REGULARIZED_MODELS,
-    lams: Sequence[float] = LAM_GRID,
+    split: Split, models: Sequence[Sequence[str]] = REGULARIZED_MODELS, lams: Sequence[float] = LAM_GRID
 ) -> DataFrame:
     """Per ``model`` and shared ``lam``: ``n_test``, ``n_unscored``, ``rmse`` and the model's ``is_best``."""
     trials = [
         _Trial(effects, Penalties.shared(lam), {"model": model_name(effects), "lam": float(lam)})
         for effects, lam in itertools.product(models, lams)
     ]
-    return _test_errors(train, test, trials).withColumn("is_best", is_best("rmse", ["lam"], within=["model"]))
+    return _test_errors(split, trials).withColumn("is_best", is_best("rmse", ["lam"], within=["model"]))
 
 
-def separate_penalties(train: DataFrame, test: DataFrame, lams: Sequence[int] = range(11)) -> DataFrame:
+def separate_penalties(split: Split, lams: Sequence[int] = range(11)) -> DataFrame:
     """The test error for every pair of a movie penalty and a user penalty."""
     trials = [
         _Trial(MOVIE_USER, Penalties(lam_movie, lam_user, 0), {"lam_movie": lam_movie, "lam_user": lam_user})
         for lam_movie, lam_user in itertools.product(lams, repeat=2)
     ]
-    errors = _test_errors(train, test, trials)
+    errors = _test_errors(split, trials)
     grid = errors.selectExpr("int(lam_movie) AS lam_movie", "int(lam_user) AS lam_user", "rmse")
     return grid.withColumn("is_best", is_best("rmse", ["lam_movie", "lam_user"]))
 
 
-def ablation(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
+def ablation(split: Split, lam: float = DEFAULT_LAM) -> DataFrame:
     """The test error of every subset of the effects, and its ``gain`` over the plain mean."""
     trials = []
     for effects, use_movie, use_user in itertools.product(REGULARIZED_MODELS, (False, True), (False, True)):
         penalties = Penalties(lam if use_movie else math.inf, lam if use_user else math.inf, lam)
         subset = [*itertools.compress(MOVIE_USER, (use_movie, use_user)), *effects[2:]]
         trials.append(_Trial(effects, penalties, {"model": model_name(subset)}))
-    return _test_errors(train, test, trials).selectExpr(
+    return _test_errors(split, trials).selectExpr(
         "model", "rmse", "max(if(model = 'none', rmse, NULL)) OVER () - rmse AS gain"
     )
 
 
-def order_comparison(train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
+def order_comparison(split: Split, lam: float = DEFAULT_LAM) -> DataFrame:
     """The test error of every order in which the four effects can be fitted."""
     orders = {model_name(order): variant_of(order, lam) for order in itertools.permutations(ALL_EFFECTS)}
-    return ModelFamily(train, orders.values()).score(test, orders)
+    return ModelFamily(split.train, orders.values()).score(split.test, orders)
 
 
 def cross_validation(rows: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds: int = 5, seed: int = 1) -> DataFrame:

@@ -30,14 +30,12 @@ _HAS_PREDICTION = "prediction IS NOT NULL"
 
 def lambda_sweep(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """The test error of the four regularized models at every penalty from 0 to 10, with each one's best."""
-    split = model_split(spark, data_dir, split_dir)
-    return tuning.penalty_curves(split.train, split.test).select("model", "lam", "rmse", "is_best")
+    return tuning.penalty_curves(model_split(spark, data_dir, split_dir)).select("model", "lam", "rmse", "is_best")
 
 
 def separate_lambda_grid(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """The test error when movies and users each get their own penalty from 0 to 10."""
-    split = model_split(spark, data_dir, split_dir, MOVIE_USER)
-    return tuning.separate_penalties(split.train, split.test)
+    return tuning.separate_penalties(model_split(spark, data_dir, split_dir, MOVIE_USER))
 
 
 def cross_validate_lambda(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
@@ -49,16 +47,14 @@ def effect_ablation(
     spark: SparkSession, data_dir: str, split_dir: str | None = None, lam: float = DEFAULT_LAM
 ) -> DataFrame:
     """The test error of all 16 subsets of the effects, which shows what each is worth by itself."""
-    split = model_split(spark, data_dir, split_dir)
-    return tuning.ablation(split.train, split.test, lam)
+    return tuning.ablation(model_split(spark, data_dir, split_dir), lam)
 
 
 def effect_order_comparison(
     spark: SparkSession, data_dir: str, split_dir: str | None = None, lam: float = DEFAULT_LAM
 ) -> DataFrame:
     """The test error of all 24 orders of fitting the effects."""
-    split = model_split(spark, data_dir, split_dir)
-    return tuning.order_comparison(split.train, split.test, lam)
+    return tuning.order_comparison(model_split(spark, data_dir, split_dir), lam)
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:

@@ -46,7 +46,7 @@ def model_split(
         lambda: Split.load(spark, split_dir) if split_dir else split_development(valid_ratings(spark, data_dir)),
         lambda: level_adder(spark, data_dir, effects),
     )
-    return split.map(add_levels)
+    return Split(add_levels(split.rows))
 
 
 def baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def _tuned(
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, "tuned_model")
     split = model_split(spark, data_dir, split_dir, effects)
-    curve = write_table(penalty_curves(split.train, split.test, [effects]), folder, "tuning_curves")
+    curve = write_table(penalty_curves(split, [effects]), folder, "tuning_curves")
     EffectModel.fit(split.train, effects, comparison.chosen_lam(curve, effects)).save(f"{folder}/model")
     method = F.lit(comparison.TUNED_METHODS[model_name(effects)]).alias("method")
     return comparison.curve_summaries(curve).select(method, "lam", "n_test", "n_unscored", "rmse")
@@ -134,7 +134,7 @@ def model_final(
     Writes ``model`` and ``validation_predictions``.
     """
     split = model_split(spark, data_dir, split_dir)
-    curves = penalty_curves(split.train, split.test, [ALL_EFFECTS])
+    curves = penalty_curves(split, [ALL_EFFECTS])
     return deliver_final_model(split, curves, output_folder(spark, output_dir, "model_final"))
 
 
@@ -150,7 +150,7 @@ def model_leaderboard(
     mean, curves = concurrently(
         spark,
         lambda: comparison.mean_score(split),
-        lambda: write_table(penalty_curves(split.train, split.test), folder, "tuning_curves"),
+        lambda: write_table(penalty_curves(split), folder, "tuning_curves"),
     )
     final = deliver_final_model(split, curves, folder)
     return write_table(comparison.leaderboard(mean, curves, final), folder, "results")

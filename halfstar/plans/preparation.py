@@ -83,8 +83,9 @@ def development_split(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes a table for each side and for ``dev``. Pass the folder to later jobs as ``split_dir``.
     """
-    folder = output_folder(spark, output_dir, "development_split")
-    return splits.split_development(valid_ratings(spark, data_dir), seed).save(folder).labelled()
+    split = splits.split_development(valid_ratings(spark, data_dir), seed)
+    split.save(output_folder(spark, output_dir, "development_split"))
+    return split.rows
 
 
 def split_balance(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:

@@ -86,7 +86,7 @@ def rating_study_end_to_end(
         progress.run("reports", lambda: write_reports(split.train, movies, f"{folder}/reports"))
 
     def model() -> None:
-        progress.run("tuning", lambda: write_table(penalty_curves(split.train, split.test), folder, "tuning_curves"))
+        progress.run("tuning", lambda: write_table(penalty_curves(split), folder, "tuning_curves"))
         curves = read_table(spark, folder, "tuning_curves")
         progress.run("final_model", lambda: deliver_final_model(split, curves, folder))
         progress.run("results", lambda: _write_results(split, curves, folder))

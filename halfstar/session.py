@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import contextlib
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,11 +11,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These settings only affect speed: every job gives the same result in any session.
+QUERY_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs repeat their stages under new ids, and can then reuse the compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Arrow batches are limited by rows. Measuring their bytes after every row makes the transfer five times slower.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 SETTINGS = {
+    **QUERY_SETTINGS,
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,8 +32,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+@contextlib.contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of the settings that the session's owner has left open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that small ones don't leave the cluster idle in turn."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with ThreadPoolExecutor(max(len(others), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in futures)]

@@ -12,13 +12,17 @@ import re
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from halfstar.session import QUERY_SETTINGS, defaults
 from halfstar.sources import files
 
 log = logging.getLogger(__name__)
 
+_folders: WeakKeyDictionary[DataFrame, files.NewFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -47,13 +51,16 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, which lasts until the application ends."""
+    """Compute the rows once into a scratch table, which lasts until ``discard`` or the application's end."""
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = files.NewFolder(spark, _scratch_folder(spark, shared_folder(spark)), "table")
     # Ids, hashes and residuals hardly repeat, so a dictionary pays only for text.
     encoding = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
-    rows.write.option("parquet.enable.dictionary", False).options(**encoding).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with defaults(spark, QUERY_SETTINGS):
+        rows.write.mode("append").option("parquet.enable.dictionary", False).options(**encoding).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -61,3 +68,10 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *(column.alias(name) for name, column in measures.items())))
     return stored, observation.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing reads any more. Any DataFrame that ``materialize`` didn't return is ignored."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).remove()

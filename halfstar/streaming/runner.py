@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import contextlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from halfstar.session import QUERY_SETTINGS, defaults
 
 # Events may be late by any amount, so state is never expired and has to live on disk, not in the heap.
-_STATE_DEFAULTS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -67,19 +68,6 @@ def run_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    with _state_defaults(stream.sparkSession):
+    with defaults(stream.sparkSession, QUERY_SETTINGS | _STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{folder}/_progress").start()
     query.awaitTermination()
-
-
-@contextlib.contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query starts and copies them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.effects import ALL_EFFECTS, EffectModel, error_summary
+from halfstar.operators.splits import Split
 from halfstar.operators.sweep import Folds, Penalties, holdout_errors
 from halfstar.operators.tuning import penalty_curves
 from halfstar.plans import models, models_sql
@@ -41,6 +42,10 @@ def test(spark):
     return spark.createDataFrame(made_up.numbered(rows, start=7), SCHEMA)
 
 
+def as_split(train, test):
+    return Split(train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test"))))
+
+
 @pytest.mark.parametrize("lam", BY_HAND)
 def test_effects_match_a_hand_calculation(train, test, lam):
     *effects, error = BY_HAND[lam]
@@ -52,7 +57,8 @@ def test_effects_match_a_hand_calculation(train, test, lam):
 
 
 def test_the_sweep_matches_the_hand_calculation(train, test):
-    curve = penalty_curves(train, test, [ALL_EFFECTS], lams=[0, 1]).select("lam", F.round("rmse", 6), "is_best")
+    curve = penalty_curves(as_split(train, test), [ALL_EFFECTS], lams=[0, 1])
+    curve = curve.select("lam", F.round("rmse", 6), "is_best")
     assert rows_of(curve) == [(0, BY_HAND[0][-1], False), (1, BY_HAND[1][-1], True)]
 
 
@@ -66,7 +72,8 @@ def test_an_unseen_week_leaves_its_row_unscored(spark, train, test):
 
 def test_equal_errors_choose_the_smallest_penalty(train, test):
     flat = [rows.withColumn("rating", F.lit(3.5)) for rows in (train, test)]
-    assert rows_of(penalty_curves(*flat, [ALL_EFFECTS]).where("is_best").select("lam", "rmse")) == [(0.0, 0.0)]
+    curve = penalty_curves(as_split(*flat), [ALL_EFFECTS])
+    assert rows_of(curve.where("is_best").select("lam", "rmse")) == [(0.0, 0.0)]
 
 
 def test_cutting_large_users_into_pieces_changes_no_error(spark, awkward_dir):

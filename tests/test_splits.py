@@ -53,14 +53,14 @@ def test_a_draw_needs_no_shuffle_of_the_rows(spark, awkward_dir):
 
 def test_row_order_and_partitioning_do_not_matter(spark, awkward_dir, awkward_split):
     reordered = valid_ratings(spark, awkward_dir).repartition(7, "movie_id").sortWithinPartitions(F.desc("ts"))
-    assert_same(split_development(reordered).labelled(), Split.load(spark, awkward_split).labelled())
+    assert_same(split_development(reordered).rows, Split.load(spark, awkward_split).rows)
 
 
 def test_the_stored_sides_lose_nothing_and_cover_the_held_out_rows(spark, awkward_dir, awkward_split):
     split = Split.load(spark, awkward_split)
-    assert_same(split.labelled().drop("side"), valid_ratings(spark, awkward_dir))
+    assert_same(split.rows.drop("side"), valid_ratings(spark, awkward_dir))
     assert_same(read_table(spark, awkward_split, "dev"), split.dev)
-    assert not split.dropped.isEmpty()
+    assert not split.of("dropped").isEmpty()
     for key in ("user_id", "movie_id"):
         assert split.test.join(split.train, key, "left_anti").isEmpty()
         assert split.validation.join(split.dev, key, "left_anti").isEmpty()

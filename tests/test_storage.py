@@ -1,10 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from halfstar.sources.scratch import materialize, shared_folder
+from halfstar.session import defaults
+from halfstar.sources.scratch import discard, materialize, shared_folder
+from halfstar.sources.tables import write_table
 from halfstar.sources.versioned import UpsertTable, VersionedTable
 from tests.checking import rows_of
 
@@ -17,6 +21,20 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    scratch, kept = materialize(spark.range(5)), write_table(spark.range(5), str(tmp_path), "kept")
+    paths = [Path(urlparse(table.inputFiles()[0]).path) for table in (scratch, kept)]
+    discard(scratch, kept)
+    assert [path.exists() for path in paths] == [False, True]
+
+
+def test_a_callers_settings_are_respected_and_restored(spark):
+    with defaults(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") != "99"
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
