@@ -1,4 +1,4 @@
-"""Lists of the best and the most rated movies."""
+"""Lists of the best and the most rated movies. ``per_movie`` is the output of ``profiles.movie_moments``."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from halfstar.functions.genres import single_genres
 from halfstar.functions.metrics import highest_first, mean_rating, shrunk_effect
 from halfstar.operators.catalogue import describe
 from halfstar.operators.effects import DEFAULT_LAM
-from halfstar.operators.profiles import movie_moments
 from halfstar.operators.ranking import top_counts_with_ties, top_k, top_k_per_group
 from halfstar.sources.scratch import materialize, materialize_measured
 
@@ -24,22 +23,22 @@ def most_rated_at(ratings: DataFrame, movies: DataFrame, levels: Sequence[float]
     return describe(chart, movies, "title").select("level", "movie_id", "title", "n", "rank")
 
 
-def best_by_mean(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+def best_by_mean(per_movie: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The k movies with the highest plain mean, however few ratings they have."""
-    best = top_k(movie_moments(ratings).withColumn("rating", mean_rating()), [F.desc("rating"), "movie_id"], k)
+    best = top_k(per_movie.withColumn("rating", mean_rating()), [F.desc("rating"), "movie_id"], k)
     return describe(best, movies, "title").select("rank", "movie_id", "title", "rating", "n")
 
 
-def _shrunk_scores(ratings: DataFrame, lam: float) -> DataFrame:
+def _shrunk_scores(per_movie: DataFrame, lam: float) -> DataFrame:
     """Per movie: ``n``, ``mean_rating`` and ``score``, the overall mean plus the shrunk effect."""
-    per_movie, found = materialize_measured(movie_moments(ratings), mu=F.expr("sum(total) / sum(n)"))
+    per_movie, found = materialize_measured(per_movie, mu=F.expr("sum(total) / sum(n)"))
     score = shrunk_effect(found["mu"], lam) + F.lit(found["mu"])
     return per_movie.select("movie_id", "n", score.alias("score"), mean_rating().alias("mean_rating"))
 
 
-def best_by_score(ratings: DataFrame, movies: DataFrame, k: int = 10, lam: float = DEFAULT_LAM) -> DataFrame:
+def best_by_score(per_movie: DataFrame, movies: DataFrame, k: int = 10, lam: float = DEFAULT_LAM) -> DataFrame:
     """The k movies with the highest shrunk score, and ``plain_rank``, their place by plain mean."""
-    scores = _shrunk_scores(ratings, lam)
+    scores = _shrunk_scores(per_movie, lam)
     best = top_k(scores, [highest_first("score"), "movie_id"], k)
     means = best.agg(F.collect_set("mean_rating")).first()[0]
     higher = scores.agg(F.array(*(F.count_if(F.col("mean_rating") > mean) for mean in means))).first()[0]
@@ -49,9 +48,9 @@ def best_by_score(ratings: DataFrame, movies: DataFrame, k: int = 10, lam: float
     )
 
 
-def best_per_genre(ratings: DataFrame, movies: DataFrame, k: int = 10, lam: float = DEFAULT_LAM) -> DataFrame:
+def best_per_genre(per_movie: DataFrame, movies: DataFrame, k: int = 10, lam: float = DEFAULT_LAM) -> DataFrame:
     """The k movies of each single genre with the highest shrunk score."""
-    listed = describe(_shrunk_scores(ratings, lam), movies, "title", "genres")
+    listed = describe(_shrunk_scores(per_movie, lam), movies, "title", "genres")
     entries = listed.withColumn("genre", F.explode(single_genres()))
     best = top_k_per_group(entries, ["genre"], [highest_first("score"), "movie_id"], k)
     return best.select("genre", "rank", "movie_id", "title", "n", "score")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import midnight_seconds
+from halfstar.functions.genres import single_genres
 from halfstar.functions.hashing import uniform
 from halfstar.functions.metrics import TIE_DECIMALS, squared_error
 from halfstar.functions.scale import LEVELS
@@ -53,6 +54,25 @@ def worst_misses(scored: DataFrame, movies: DataFrame, k: int = 100) -> DataFram
     )
 
 
+def genre_errors(scored: DataFrame) -> DataFrame:
+    """Per single genre: ``n``, ``bias`` (the mean of rating minus prediction) and ``rmse``."""
+    return (
+        scored.groupBy("genres")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(F.col("rating") - F.col("prediction")).alias("total"),
+            F.sum(squared_error()).alias("squares"),
+        )
+        .withColumn("genre", F.explode(single_genres()))
+        .groupBy("genre")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(total) / sum(n) AS bias"),
+            F.expr("sqrt(sum(squares) / sum(n)) AS rmse"),
+        )
+    )
+
+
 def calibration(scored: DataFrame) -> DataFrame:
     """Per half-star bin of the prediction: mean prediction, mean rating and predictions off the scale."""
     bins = binned(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.lines import EPOCH_PATTERN, ID_PATTERN, RATING_PATTERN, has_fields, split_fixed
+from halfstar.functions.lines import EPOCH_PATTERN, ID_PATTERN, RATING_PATTERN, SEPARATOR, has_fields, split_fixed
 
 # The fields of a rating line, in order: name, type and allowed form.
 RATING_FIELDS = (
@@ -34,6 +34,22 @@ def parse_ratings(lines: DataFrame) -> ParsedRatings:
     return ParsedRatings(lines.where(is_good).withColumns(typed).drop("line"), lines.where(~is_good))
 
 
+def rejection_reasons(rejected: DataFrame) -> DataFrame:
+    """Per ``reason``, the first thing wrong with a numbered line: ``n``, and the first such line as an example."""
+    line = F.col("line")
+    n_fields = F.size(F.split(line, SEPARATOR))
+    reason = (
+        F.when(F.trim(line) == "", "blank")
+        .when(n_fields < len(RATING_FIELDS), "too_few_fields")
+        .when(n_fields > len(RATING_FIELDS), "too_many_fields")
+    )
+    for (name, _, pattern), text in zip(RATING_FIELDS, split_fixed(line, len(RATING_FIELDS))):
+        reason = reason.when(~has_fields(text, [pattern]), f"bad_{name}")
+    return rejected.groupBy(reason.alias("reason")).agg(
+        F.count("*").alias("n"), F.min("line_no").alias("first_line_no"), F.min_by("line", "line_no").alias("example")
+    )
+
+
 def parse_movies(lines: DataFrame) -> DataFrame:
     """``movie_id``, ``title`` and ``genres`` for every ``line``. No text is lost; an unreadable id is null."""
     movie_id, title, genres = split_fixed(F.col("line"), 3)

@@ -84,10 +84,10 @@ def _error_bars() -> list[Column]:
     return [mean.alias("mean_rating"), se.alias("se"), (mean - 2 * se).alias("low"), (mean + 2 * se).alias("high")]
 
 
-def combination_profile(ratings: DataFrame, movies: DataFrame, min_ratings: int = 1) -> DataFrame:
-    """Per genre combination with enough ratings: the mean, two standard errors around it, and its rank."""
+def combination_profile(per_movie: DataFrame, movies: DataFrame, min_ratings: int = 1) -> DataFrame:
+    """From ``movie_moments``, per genre combination with enough ratings: its mean, error bars and rank."""
     profile = (
-        describe(movie_moments(ratings), movies, "genres")
+        describe(per_movie, movies, "genres")
         .groupBy("genres")
         .agg(*merged_moments())
         .where(F.col("n") >= min_ratings)
@@ -97,10 +97,10 @@ def combination_profile(ratings: DataFrame, movies: DataFrame, min_ratings: int
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def genre_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per single genre: its ratings, rated movies, mean and error bars."""
+def genre_means(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """From ``movie_moments``, per single genre: its ratings, rated movies, mean and error bars."""
     return (
-        describe(movie_moments(ratings), movies, "genres")
+        describe(per_movie, movies, "genres")
         .withColumn("genre", F.explode(single_genres()))
         .groupBy("genre")
         .agg(*merged_moments(), F.count("*").alias("n_movies"))
@@ -108,10 +108,9 @@ def genre_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def movie_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per rated movie: its title, ``n`` and ``mean_rating``."""
-    per_movie = describe(movie_moments(ratings), movies, "title")
-    return per_movie.select("movie_id", "title", "n", mean_rating().alias("mean_rating"))
+def movie_means(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """From ``movie_moments``, per rated movie: its title, ``n`` and ``mean_rating``."""
+    return describe(per_movie, movies, "title").select("movie_id", "title", "n", mean_rating().alias("mean_rating"))
 
 
 def distinct_levels(ratings: DataFrame, movies: DataFrame) -> DataFrame:

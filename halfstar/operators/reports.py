@@ -3,49 +3,51 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from halfstar.operators import charts, profiles, trend
 from halfstar.session import concurrently
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import stacked, write_table
 
 POPULAR_FROM = 1000
 
-
-class Report(NamedTuple):
-    """How to build a report from (ratings, movies), and SQL for its headline figures as label and value."""
-
-    build: Callable[[DataFrame, DataFrame], DataFrame]
-    figures: Mapping[str, str]
-
-
-REPORTS = {
-    "rating_summary": Report(
-        lambda ratings, _: profiles.summary(ratings),
-        {f"'{name}'": name for name in ("mean_rating", "sd", "low", "high", "pct_within")},
-    ),
-    "distinct_level_counts": Report(profiles.distinct_levels, {"'n_genres'": "n_genres"}),
-    "rating_histogram": Report(lambda ratings, _: profiles.binned(ratings, "rating"), {"bin": "n"}),
-    "most_rated_at_level": Report(charts.most_rated_at, {"concat(level, ':', movie_id)": "n"}),
-    "weekly_mean": Report(lambda ratings, _: profiles.weekly_means(ratings), {"week": "mean_rating"}),
-    "rating_trend": Report(lambda ratings, _: trend.trend_curve(profiles.weekly_means(ratings)), {"point": "trend"}),
-    "genre_profile": Report(profiles.combination_profile, {"genres": "mean_rating"}),
-    "popular_genre_profile": Report(
-        functools.partial(profiles.combination_profile, min_ratings=POPULAR_FROM), {"genres": "mean_rating"}
-    ),
-    "top_movies": Report(charts.best_by_mean, {"movie_id": "rating"}),
+# Each report's headline figures, as SQL for a label and SQL for its value.
+FIGURES = {
+    "rating_summary": {f"'{name}'": name for name in ("mean_rating", "sd", "low", "high", "pct_within")},
+    "distinct_level_counts": {"'n_genres'": "n_genres"},
+    "rating_histogram": {"bin": "n"},
+    "most_rated_at_level": {"concat(level, ':', movie_id)": "n"},
+    "weekly_mean": {"week": "mean_rating"},
+    "rating_trend": {"point": "trend"},
+    "genre_profile": {"genres": "mean_rating"},
+    "popular_genre_profile": {"genres": "mean_rating"},
+    "top_movies": {"movie_id": "rating"},
 }
 
 
 def write_reports(ratings: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Write every report as a table of its own, and return their figures as ``section``, ``label`` and ``value``."""
-
-    def write(name: str, report: Report) -> DataFrame:
-        entries = ", ".join(f"string({label}), double({value})" for label, value in report.figures.items())
-        table = write_table(report.build(ratings, movies), folder, name)
-        return table.selectExpr(f"'{name}' AS section", f"stack({len(report.figures)}, {entries}) AS (label, value)")
-
-    return stacked(concurrently(ratings.sparkSession, *(functools.partial(write, *entry) for entry in REPORTS.items())))
+    spark = ratings.sparkSession
+    per_movie, weekly = concurrently(
+        spark, lambda: materialize(profiles.movie_moments(ratings)), lambda: materialize(profiles.weekly_means(ratings))
+    )
+    builders = {
+        "rating_summary": lambda: profiles.summary(ratings),
+        "distinct_level_counts": lambda: profiles.distinct_levels(ratings, movies),
+        "rating_histogram": lambda: profiles.binned(ratings, "rating"),
+        "most_rated_at_level": lambda: charts.most_rated_at(ratings, movies),
+        "weekly_mean": lambda: weekly,
+        "rating_trend": lambda: trend.trend_curve(weekly),
+        "genre_profile": lambda: profiles.combination_profile(per_movie, movies),
+        "popular_genre_profile": lambda: profiles.combination_profile(per_movie, movies, POPULAR_FROM),
+        "top_movies": lambda: charts.best_by_mean(per_movie, movies),
+    }
+
+    def write(name: str) -> DataFrame:
+        entries = ", ".join(f"string({label}), double({value})" for label, value in FIGURES[name].items())
+        table = write_table(builders[name](), folder, name)
+        return table.selectExpr(f"'{name}' AS section", f"stack({len(FIGURES[name])}, {entries}) AS (label, value)")
+
+    return stacked(concurrently(spark, *(functools.partial(write, name) for name in builders)))

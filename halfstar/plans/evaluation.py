@@ -18,6 +18,7 @@ __all__ = [
     "yearly_backtest",
     "model_smooth_time",
     "error_by_support",
+    "error_by_genre",
     "largest_errors",
     "prediction_calibration",
     "model_gain_significance",
@@ -79,6 +80,14 @@ def error_by_support(
     return diagnostics.support_errors(split.train, split.test, lam)
 
 
+def error_by_genre(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
+    """The four-effect model's test error and bias in each single genre, which shows whom it serves badly."""
+    _, rows = scored_test_rows(spark, data_dir, split_dir, lam)
+    return diagnostics.genre_errors(rows.where(_HAS_PREDICTION))
+
+
 def largest_errors(
     spark: SparkSession, data_dir: str, split_dir: str | None = None, lam: float = DEFAULT_LAM, k: int = 100
 ) -> DataFrame:

@@ -3,7 +3,18 @@
 import itertools
 from collections.abc import Iterable, Sequence
 
-from halfstar.plans.inputs_sql import FULL_ON_TEST, LAMS, LEVELS, RATED, RMSE, SPLIT, model, smoother, trial
+from halfstar.plans.inputs_sql import (
+    FULL_ON_TEST,
+    LAMS,
+    LEVELS,
+    RATED,
+    RMSE,
+    SINGLE_GENRES,
+    SPLIT,
+    model,
+    smoother,
+    trial,
+)
 from halfstar.plans.models_sql import curve
 
 
@@ -67,6 +78,11 @@ SELECT dimension, (2 ^ floor(log2(n_train + 0.5)))::BIGINT AS support, count(*)
 FROM (SELECT *, unnest(['movie', 'user']) AS dimension, unnest([n_movie, n_user]) AS n_train FROM scored)
 GROUP BY dimension, support"""
 
+ERROR_BY_GENRE = f"""
+WITH {FULL_ON_TEST}
+SELECT genre, count(*) AS n, avg(rating - prediction) AS bias, {RMSE} AS rmse
+FROM (SELECT *, {SINGLE_GENRES} AS genre FROM scored WHERE prediction IS NOT NULL) GROUP BY genre"""
+
 LARGEST_ERRORS = f"""
 WITH {FULL_ON_TEST}
 SELECT row_number() OVER (ORDER BY round(abs(rating - prediction), 9) DESC, rating_id)::INTEGER AS rank,

@@ -33,6 +33,10 @@ __all__ = [
 ]
 
 
+def _per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.movie_moments(valid_ratings(spark, data_dir))
+
+
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of the ratings, and the percentage within one standard deviation of the mean."""
     return profiles.summary(valid_ratings(spark, data_dir))
@@ -81,22 +85,22 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre combination's mean rating with error bars, ranked from the lowest mean."""
-    return profiles.combination_profile(valid_ratings(spark, data_dir), catalogue(spark, data_dir))
+    return profiles.combination_profile(_per_movie(spark, data_dir), catalogue(spark, data_dir))
 
 
 def popular_genre_profile(spark: SparkSession, data_dir: str, min_ratings: int = reports.POPULAR_FROM) -> DataFrame:
     """The genre profile of the often rated combinations only, ranked among themselves."""
-    return profiles.combination_profile(valid_ratings(spark, data_dir), catalogue(spark, data_dir), min_ratings)
+    return profiles.combination_profile(_per_movie(spark, data_dir), catalogue(spark, data_dir), min_ratings)
 
 
 def single_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single genre's mean rating with error bars; a rating counts under each genre of its movie."""
-    return profiles.genre_means(valid_ratings(spark, data_dir), catalogue(spark, data_dir))
+    return profiles.genre_means(_per_movie(spark, data_dir), catalogue(spark, data_dir))
 
 
 def movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated movie with its title, number of ratings and mean."""
-    return profiles.movie_means(valid_ratings(spark, data_dir), catalogue(spark, data_dir))
+    return profiles.movie_means(_per_movie(spark, data_dir), catalogue(spark, data_dir))
 
 
 def movie_reception_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,17 +125,17 @@ def approx_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The movies with the highest plain mean. Their tiny counts are the case for shrinking effects."""
-    return charts.best_by_mean(valid_ratings(spark, data_dir), catalogue(spark, data_dir), k)
+    return charts.best_by_mean(_per_movie(spark, data_dir), catalogue(spark, data_dir), k)
 
 
 def top_movies_regularized(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best movies after shrinkage, and the places that they have without it."""
-    return charts.best_by_score(valid_ratings(spark, data_dir), catalogue(spark, data_dir), k)
+    return charts.best_by_score(_per_movie(spark, data_dir), catalogue(spark, data_dir), k)
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best movies of every single genre after shrinkage."""
-    return charts.best_per_genre(valid_ratings(spark, data_dir), catalogue(spark, data_dir), k)
+    return charts.best_per_genre(_per_movie(spark, data_dir), catalogue(spark, data_dir), k)
 
 
 def exploration_report(

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalogue import enrich
-from halfstar.operators.parsing import first_listings, parse_movies, parse_ratings
+from halfstar.operators.parsing import first_listings, parse_movies, parse_ratings, rejection_reasons
 from halfstar.session import concurrently
 from halfstar.sources import files
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import stacked, write_table
 from halfstar.sources.text import read_lines, read_numbered_lines
 
-__all__ = ["ingest_ratings", "ingest_movies", "load_rating_dataset"]
+__all__ = ["ingest_ratings", "ingest_movies", "load_rating_dataset", "rejected_line_reasons"]
 
 RATINGS_FILE = "rating_lines.parquet"
 MOVIES_FILE = "movie_lines.parquet"
@@ -81,3 +81,8 @@ def load_rating_dataset(
     report = stacked(rows.agg(F.lit(name).alias("item"), F.count("*").alias("n")) for name, rows in counted.items())
     write_table(report, folder, "load_report")
     return ratings.withColumnRenamed("rating_id", "line_no")
+
+
+def rejected_line_reasons(spark: SparkSession, data_dir: str, ratings_file: str = RATINGS_FILE) -> DataFrame:
+    """Count why lines of the raw rating file are rejected, with an example of each, so the export can be fixed."""
+    return rejection_reasons(parse_ratings(read_numbered_lines(spark, f"{data_dir}/{ratings_file}")).rejected)

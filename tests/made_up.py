@@ -33,7 +33,7 @@ BAD_RATING_LINES = (
     *("", " ", "user::movie::stars::time", "1::2::3", "1::2::3::4::", "1::2::3::4::5", "1:::2::3::4", "1,2,3,4"),
     *("-1::2::3::4", '"1"::2::3::4', "1::2::3,5::4", "1::2::NA::4", "1::2::４::4", "1::2::3.7::4", "1::2::0::4"),
     *("1::2::5.5::4", "1::2::3.::4", "1::2::.5::4", "1::2::3e0::4", "1::2::3::15969312000", "1::2::3::4\t"),
-    *("1::2::3::4 ", "﻿1::2::3::4", "1" * 19 + "::2::3::4", "1::2::3::4" * 500),
+    *("1::2::3::4\u2028", "\ufeff1::2::3::4", "1" * 19 + "::2::3::4", "1::2::3::4" * 500),
 )
 
 

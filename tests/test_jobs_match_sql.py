@@ -54,3 +54,7 @@ def test_when_test_weeks_are_missing_from_train(spark, tmp_path):
     planted = made_up.planted_ratings(20, 20, 0.9)
     one_week_each = [(*rated, week * made_up.WEEK) for week, (*rated, _) in enumerate(planted)]
     check(spark, "model_leaderboard", made_up.write_folder(tmp_path, ratings=made_up.numbered(one_week_each)))
+
+
+def test_when_nothing_is_left_to_train_on(spark, tmp_path):
+    check(spark, "model_final", made_up.write_folder(tmp_path, ratings=made_up.numbered([(1, 1, 3.0, 0)] * 2)))

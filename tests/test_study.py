@@ -1,7 +1,7 @@
 import pytest
 
 from halfstar.operators.effects import EffectModel
-from halfstar.operators.reports import REPORTS
+from halfstar.operators.reports import FIGURES
 from halfstar.plans import study, study_sql
 from halfstar.sources.tables import read_table
 from tests import made_up
@@ -36,7 +36,7 @@ def test_a_stopped_study_goes_on_and_other_input_starts_anew(spark, awkward_dir,
     final = read_table(spark, output, "final_score").first()
     assert final.meets_target == (final.rmse < 0.8649)
     assert EffectModel.load(spark, f"{output}/model").lam == final.lam
-    assert {path.stem for path in (output / "reports").iterdir()} == set(REPORTS)
+    assert {path.stem for path in (output / "reports").iterdir()} == set(FIGURES)
 
     study.rating_study_end_to_end(spark, awkward_dir, str(output))
     assert data_files(output) == finished
