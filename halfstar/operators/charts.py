@@ -19,14 +19,14 @@ def most_rated_at(ratings: DataFrame, movies: DataFrame, levels: Sequence[float]
     """Per rating level: the k movies that were given it most often, and all that tie with them."""
     at_levels = ratings.where(F.col("rating").isin(*levels))
     counts = materialize(at_levels.groupBy(F.col("rating").alias("level"), "movie_id").agg(F.count("*").alias("n")))
-    chart = top_counts_with_ties(counts, "level", k)
-    return describe(chart, movies, "title").select("level", "movie_id", "title", "n", "rank")
+    chart = describe(top_counts_with_ties(counts, "level", k), movies, "title")
+    return chart.select("level", "movie_id", "title", "n", "rank").orderBy("level", "rank", "movie_id")
 
 
 def best_by_mean(per_movie: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The k movies with the highest plain mean, however few ratings they have."""
-    best = top_k(per_movie.withColumn("rating", mean_rating()), [F.desc("rating"), "movie_id"], k)
-    return describe(best, movies, "title").select("rank", "movie_id", "title", "rating", "n")
+    means = describe(per_movie, movies, "title").withColumn("rating", mean_rating())
+    return top_k(means, [F.desc("rating"), "movie_id"], k).select("rank", "movie_id", "title", "rating", "n")
 
 
 def _shrunk_scores(per_movie: DataFrame, lam: float) -> DataFrame:
@@ -38,12 +38,11 @@ def _shrunk_scores(per_movie: DataFrame, lam: float) -> DataFrame:
 
 def best_by_score(per_movie: DataFrame, movies: DataFrame, k: int = 10, lam: float = DEFAULT_LAM) -> DataFrame:
     """The k movies with the highest shrunk score, and ``plain_rank``, their place by plain mean."""
-    scores = _shrunk_scores(per_movie, lam)
-    best = top_k(scores, [highest_first("score"), "movie_id"], k)
-    means = best.agg(F.collect_set("mean_rating")).first()[0]
+    scores, order = _shrunk_scores(per_movie, lam), [highest_first("score"), "movie_id"]
+    means = top_k(scores, order, k).agg(F.collect_set("mean_rating")).first()[0]
     higher = scores.agg(F.array(*(F.count_if(F.col("mean_rating") > mean) for mean in means))).first()[0]
     places = F.map_from_arrays(F.lit(means).cast("array<double>"), F.lit(higher).cast("array<bigint>"))
-    return describe(best, movies, "title").select(
+    return top_k(describe(scores, movies, "title"), order, k).select(
         "rank", "movie_id", "title", "n", "score", "mean_rating", (places[F.col("mean_rating")] + 1).alias("plain_rank")
     )
 

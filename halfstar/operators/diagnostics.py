@@ -49,8 +49,10 @@ def worst_misses(scored: DataFrame, movies: DataFrame, k: int = 100) -> DataFram
         "rating_id", "user_id", "movie_id", "rating", "prediction", "rating - prediction AS error", "n_movie AS n_train"
     )
     worst = top_k(errors.withColumn("size", F.round(F.abs("error"), TIE_DECIMALS)), [F.desc("size"), "rating_id"], k)
-    return describe(worst, movies, "title").select(
-        "rank", "rating_id", "user_id", "movie_id", "title", "rating", "prediction", "error", "n_train"
+    return (
+        describe(worst, movies, "title")
+        .select("rank", "rating_id", "user_id", "movie_id", "title", "rating", "prediction", "error", "n_train")
+        .orderBy("rank")
     )
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import highest_first
 from halfstar.operators.catalogue import describe
 from halfstar.operators.effects import EffectModel
-from halfstar.operators.lookup import Lookup
+from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.operators.ranking import Order, number_rows, top_k_per_group
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize, materialize_measured
@@ -23,43 +23,51 @@ LIKED_FROM = 4.0
 _PAGE = 64
 
 
-def first_unrated(movies: DataFrame, order: Order, rated: DataFrame, k: int = 10) -> DataFrame:
-    """For every user in ``rated``: the first k of the ordered ``movies`` that they have no row for, with ``rank``.
+def first_unrated(users: Lookup, movies: DataFrame, order: Order, rated: DataFrame, k: int = 10) -> DataFrame:
+    """For each user: the first k of the ordered ``movies`` that they have no row for in ``rated``, with ``rank``.
+
+    Every user must have rated something. The columns of ``users`` and ``movies`` are passed on.
 
     Nearly all users find their k on the first page of the ranking, which takes one aggregation to one
     number per user. Only for the others are the further pages masked. No list of a user's movies is built.
     """
     if k > _PAGE:
         raise ValueError(f"At most {_PAGE} recommendations per user are supported.")
+    rated = rated.select("user_id", "movie_id")
     ranking = Lookup.store(number_rows(movies, order, "place").withColumn("place", F.col("place") - 1), "movie_id")
-    places = ranking.select("place")
-    mask = F.expr(f"coalesce(bit_or(shiftleft(1L, int(place % {_PAGE}))), 0L) AS mask")
+    first_page = F.broadcast(ranking.table.where(F.col("place") < _PAGE))
 
-    first_page = places.table.where(F.col("place") < _PAGE)
-    pages = rated.join(F.broadcast(first_page), "movie_id", "left").groupBy("user_id").agg(F.lit(0).alias("page"), mask)
+    pages = rated.join(first_page, "movie_id", "left").groupBy("user_id").agg(F.lit(0).alias("page"), _mask())
     is_full = F.bit_count("mask") > _PAGE - k
-    pages, found = materialize_measured(pages, n_full=F.count_if(is_full))
-    top_movies = ranking.table.where(F.col("place") < _PAGE)
-    lists = _free_places(pages.where(~is_full), k).join(F.broadcast(top_movies), "place")
-
+    pages, found = materialize_measured(users.attach(pages, "inner", probe=users.table), n_full=F.count_if(is_full))
+    lists = _free_places(pages.where(~is_full), k).join(first_page, "place")
     if found["n_full"]:
-        keen = Lookup.of(pages.where(is_full).select("user_id"), "user_id").attach(rated, "left_semi")
-        # A user's free places lie on the pages that they touched, or on the page after one.
-        touched = places.attach(keen, "inner", probe=rated).selectExpr(
-            "user_id", f"stack(2, place div {_PAGE}, place, place div {_PAGE} + 1, NULL) AS (page, place)"
-        )
-        free = _free_places(touched.groupBy("user_id", "page").agg(mask), k)
-        further = top_k_per_group(free, ["user_id"], ["place"], k)
-        lists = lists.unionByName(ranking.keyed_by("place").attach(further, "inner"))
+        keen = Lookup.of(pages.where(is_full).drop("page", "mask"), "user_id")
+        lists = lists.unionByName(_from_all_pages(keen, ranking, rated, k))
     return lists.drop("place")
 
 
+def _from_all_pages(users: Lookup, ranking: Lookup, rated: DataFrame, k: int) -> DataFrame:
+    """The lists of users who filled the first page. Their free places lie on a page they touched, or the next."""
+    touched = attach_all(rated, users.select(), ranking.select("place"), how="inner").selectExpr(
+        "user_id", f"stack(2, place div {_PAGE}, place, place div {_PAGE} + 1, NULL) AS (page, place)"
+    )
+    free = _free_places(touched.groupBy("user_id", "page").agg(_mask()), k)
+    first = top_k_per_group(free, ["user_id"], ["place"], k)
+    return attach_all(materialize(first), users, ranking.keyed_by("place"), how="inner")
+
+
+def _mask() -> Column:
+    """Aggregate: one bit for each ``place`` on a page."""
+    return F.expr(f"coalesce(bit_or(shiftleft(1L, int(place % {_PAGE}))), 0L) AS mask")
+
+
 def _free_places(pages: DataFrame, k: int) -> DataFrame:
     """The first k places of each page that aren't masked, with their ``rank`` on the page."""
     bits = f"sequence(0, least(bit_count(mask) + {k}, {_PAGE}) - 1)"
     free = f"slice(filter({bits}, bit -> bit_get(mask, bit) = 0), 1, {k})"
-    return pages.selectExpr("user_id", "page", f"posexplode({free}) AS (before, bit)").selectExpr(
-        "user_id", "before + 1 AS rank", f"bigint(page) * {_PAGE} + bit AS place"
+    return pages.selectExpr("*", f"posexplode({free}) AS (before, bit)").selectExpr(
+        "* EXCEPT (page, mask, before, bit)", "before + 1 AS rank", f"bigint(page) * {_PAGE} + bit AS place"
     )
 
 
@@ -70,9 +78,8 @@ def best_unrated(model: EffectModel, ratings: DataFrame, movies: DataFrame, k: i
     """
     listed = describe(model.tables["movie"].table.selectExpr("movie_id", "value AS b_movie"), movies, "genres")
     appeal = model.tables["genres"].select("value").attach(listed).selectExpr("movie_id", "b_movie + value AS appeal")
-    lists = first_unrated(appeal, [highest_first("appeal"), "movie_id"], ratings.select("user_id", "movie_id"), k)
     users = model.tables["user"].select("value")
-    return users.attach(lists, probe=users.table).select(
+    return first_unrated(users, appeal, [highest_first("appeal"), "movie_id"], ratings, k).select(
         "user_id", "rank", "movie_id", (model.mean + F.col("appeal") + F.col("value")).alias("prediction")
     )
 
@@ -82,13 +89,12 @@ def hit_rates(
 ) -> DataFrame:
     """Per ranker of ``movies``: how many of the new movies that users liked in ``test`` were on their lists."""
     pair = ["user_id", "movie_id"]
-    seen = train.select(*pair)
     liked = test.where(F.col("rating") >= LIKED_FROM).select(*pair).distinct()
-    liked = materialize(liked.join(seen.distinct(), pair, "left_anti"))
-    theirs = Lookup.store(liked.select("user_id").distinct(), "user_id").attach_once(seen, "left_semi")
+    liked = materialize(liked.join(train.select(*pair).distinct(), pair, "left_anti"))
+    likers = Lookup.store(liked.select("user_id").distinct(), "user_id")
 
     def measure(name: str, order: Order) -> DataFrame:
-        lists = first_unrated(movies, order, theirs, k).select(*pair, "rank")
+        lists = first_unrated(likers, movies, order, train, k).select(*pair, "rank")
         listed = liked.join(lists, pair, "left")
         users = listed.groupBy("user_id").agg(F.count("rank").alias("hits"), F.count("*").alias("n"))
         return users.selectExpr(

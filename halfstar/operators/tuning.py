@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.functions.hashing import md5_number
-from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, MOVIE_USER, TIMELESS_EFFECTS
+from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, LEVEL_COLUMNS, MOVIE_USER, TIMELESS_EFFECTS
 from halfstar.operators.family import ModelFamily, variant_of
 from halfstar.operators.splits import Split
 from halfstar.operators.sweep import Folds, Penalties, holdout_errors
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import discard, materialize
 from halfstar.sources.tables import local_table
 
 # The penalties that a sweep tries: 0, 0.25, ..., 10.
@@ -114,8 +114,10 @@ def order_comparison(split: Split, lam: float = DEFAULT_LAM) -> DataFrame:
 
 def cross_validation(rows: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds: int = 5, seed: int = 1) -> DataFrame:
     """Per ``lam``: the mean and spread of the four-effect model's error over hashed folds."""
-    rows = materialize(rows.withColumn("fold", (md5_number(f"fold:{seed}:", "rating_id") % n_folds).cast("int")))
+    fold = (md5_number(f"fold:{seed}:", "rating_id") % n_folds).cast("int")
+    rows = materialize(rows.select("rating_id", "rating", *LEVEL_COLUMNS.values(), fold.alias("fold")))
     errors = holdout_errors(rows, [ALL_EFFECTS], [Penalties.shared(lam) for lam in lams], Folds(range(n_folds)))
+    discard(rows)
     spread = errors.groupBy("setting").agg(F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"))
     grid = local_table(rows.sparkSession, [{"setting": index, "lam": float(lam)} for index, lam in enumerate(lams)])
     return grid.join(spread, "setting", "left").select(

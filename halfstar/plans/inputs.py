@@ -25,11 +25,11 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_adder(spark: SparkSession, data_dir: str, effects: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A step that gives rows their ``week`` and, if these effects need it, their ``genres``."""
+    """A step that gives rows their ``week`` and, if these effects need it and they lack it, their ``genres``."""
     if "genres" not in effects:
         return with_week
     genres = catalogue_lookup(catalogue(spark, data_dir), "genres")
-    return lambda rows: with_week(genres.attach_once(rows))
+    return lambda rows: with_week(rows if "genres" in rows.columns else genres.attach_once(rows))
 
 
 def model_rows(spark: SparkSession, data_dir: str, effects: Sequence[str] = ALL_EFFECTS) -> DataFrame:

@@ -29,7 +29,7 @@ def test_unknown_and_empty_genres_are_two_levels(frame):
     ratings = frame("ratings", made_up.numbered((1, movie, 3.0, 0) for movie in range(4)))
     movies = frame("movies", [(0, "a", ""), (1, "b", None), (2, "c", "Road"), (9, "never rated", "Heist")])
     assert profiles.distinct_levels(ratings, movies).first().n_genres == 3
-    profile = profiles.combination_profile(ratings, movies).select("rank", "genres", "n", "se")
+    profile = profiles.combination_profile(profiles.movie_moments(ratings), movies).select("rank", "genres", "n", "se")
     assert rows_of(profile) == [(1, "", 1, None), (2, "Road", 1, None), (3, None, 2, 0.0)]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.effects import EffectModel, fit_baseline
 from halfstar.operators.factors import FactorModel, FactorSettings
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.recommend import first_unrated
 from halfstar.operators.retrieval import best_by_factors
 from halfstar.operators.similarity import Tiling, movie_similarities
@@ -43,7 +44,9 @@ def test_users_who_rated_the_top_of_the_ranking_still_get_full_lists(spark):
     seen = {1: {5}, 2: set(range(128)), 3: set(range(200)) - {3, 70, 199}, 4: set(range(200)), 5: set(range(1, 60))}
     pairs = [(user, movie) for user in seen for movie in seen[user]]
     rated = spark.createDataFrame(pairs * 2, "user_id long, movie_id long")
-    lists = first_unrated(spark.range(200).toDF("movie_id"), ["movie_id"], rated).select("user_id", "rank", "movie_id")
+    users = Lookup.of(spark.range(1, 6).toDF("user_id"), "user_id")
+    lists = first_unrated(users, spark.range(200).toDF("movie_id"), ["movie_id"], rated)
+    lists = lists.select("user_id", "rank", "movie_id")
     unseen = {user: sorted(set(range(200)) - movies)[:10] for user, movies in seen.items()}
     assert rows_of(lists) == [(user, *entry) for user in seen for entry in enumerate(unseen[user], 1)]
 

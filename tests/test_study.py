@@ -2,7 +2,7 @@ import pytest
 
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.reports import FIGURES
-from halfstar.plans import study, study_sql
+from halfstar.plans import models, study, study_sql
 from halfstar.sources.tables import read_table
 from tests import made_up
 from tests.checking import assert_same, run_sql
@@ -38,6 +38,9 @@ def test_a_stopped_study_goes_on_and_other_input_starts_anew(spark, awkward_dir,
     assert EffectModel.load(spark, f"{output}/model").lam == final.lam
     assert {path.stem for path in (output / "reports").iterdir()} == set(FIGURES)
 
+    later_job = models.model_genres(spark, f"{output}/dataset", split_dir=f"{output}/split").first()
+    assert later_job.rmse == pytest.approx(results.where("step = 4").first().rmse)
+
     study.rating_study_end_to_end(spark, awkward_dir, str(output))
     assert data_files(output) == finished
 
