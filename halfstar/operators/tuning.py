@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.functions.hashing import md5_number
-from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, LEVEL_COLUMNS, MOVIE_USER, TIMELESS_EFFECTS
+from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, LEVEL_COLUMNS, MOVIE_USER, TIMELESS_EFFECTS, model_name
 from halfstar.operators.family import ModelFamily, variant_of
+from halfstar.operators.residual_sums import Folds, Penalties
 from halfstar.operators.splits import Split
-from halfstar.operators.sweep import Folds, Penalties, holdout_errors
+from halfstar.operators.sweep import holdout_errors
 from halfstar.sources.scratch import discard, materialize
 from halfstar.sources.tables import local_table
 
@@ -36,11 +37,6 @@ class _Trial(NamedTuple):
     labels: dict[str, str | float]
 
 
-def model_name(effects: Sequence[str]) -> str:
-    """A model's effects in fitting order, such as ``movie+week``, or ``none``."""
-    return "+".join(effects) or "none"
-
-
 def is_best(error: str, tie_breakers: Sequence[str], within: Sequence[str] = ()) -> Column:
     """Marks the lowest non-null error of a grid of settings, the first by ``tie_breakers`` on ties."""
     order = Window.partitionBy(*within).orderBy(F.asc_nulls_last(error), *tie_breakers)
@@ -130,6 +126,7 @@ def backtest(rows: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     rows = rows.withColumn("fold", utc_year())
     years = sorted(rows.agg(F.collect_set("fold")).first()[0])
     settings = [Penalties.shared(lam), Penalties.shared(math.inf)]
+    # With under two years there is nothing to predict; the empty year 0 then gives an empty result.
     errors = holdout_errors(rows, [TIMELESS_EFFECTS], settings, Folds(years[1:] or [0], forward=True))
     return errors.groupBy(F.col("fold").alias("year")).agg(
         F.max("n_fit").alias("n_fit"),

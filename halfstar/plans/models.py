@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import squared_error
 from halfstar.operators import comparison
-from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, MOVIE_USER, EffectModel
+from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, MOVIE_USER, EffectModel, model_name
 from halfstar.operators.splits import Split
-from halfstar.operators.tuning import model_name, penalty_curves
+from halfstar.operators.tuning import penalty_curves
 from halfstar.plans.inputs import level_adder, model_rows, model_split
 from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder

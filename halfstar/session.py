@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These settings only affect speed: every job gives the same result in any session.
+# No result depends on these settings. The first group can also be applied to a running session.
 QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs repeat their stages under new ids, and can then reuse the compiled code.
@@ -21,6 +21,8 @@ QUERY_SETTINGS = {
 SETTINGS = {
     **QUERY_SETTINGS,
     "spark.ui.enabled": "false",
+    # Measurements of written tables arrive as listener events, which a busy cluster must not drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

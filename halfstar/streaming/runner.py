@@ -68,6 +68,9 @@ def run_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    with defaults(stream.sparkSession, QUERY_SETTINGS | _STATE_SETTINGS):
+    spark = stream.sparkSession
+    # The number of state partitions is fixed by a query's first run, and adaptive execution can't mend it.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, QUERY_SETTINGS | _STATE_SETTINGS | partitions):
         query = writer.option("checkpointLocation", f"{folder}/_progress").start()
     query.awaitTermination()

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.effects import ALL_EFFECTS, EffectModel, error_summary
+from halfstar.operators.residual_sums import Folds, Penalties
 from halfstar.operators.splits import Split
-from halfstar.operators.sweep import Folds, Penalties, holdout_errors
+from halfstar.operators.sweep import holdout_errors
 from halfstar.operators.tuning import penalty_curves
 from halfstar.plans import models, models_sql
 from halfstar.plans.inputs import model_rows, model_split

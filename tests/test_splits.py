@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import LEVELS
@@ -56,6 +57,17 @@ def test_row_order_and_partitioning_do_not_matter(spark, awkward_dir, awkward_sp
     assert_same(split_development(reordered).rows, Split.load(spark, awkward_split).rows)
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, awkward_dir, awkward_split):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    ratings = valid_ratings(spark, awkward_dir).repartition(4, "rating_id")
+    flaky = ratings.mapInArrow(fail_at_first_attempt, ratings.schema)
+    assert_same(split_development(flaky).rows, Split.load(spark, awkward_split).rows)
+
+
 def test_the_stored_sides_lose_nothing_and_cover_the_held_out_rows(spark, awkward_dir, awkward_split):
     split = Split.load(spark, awkward_split)
     assert_same(split.rows.drop("side"), valid_ratings(spark, awkward_dir))
