@@ -1,5 +1,7 @@
 """Jobs that follow a feed give the same tables however it is cut into batches and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -9,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.operators.incremental import EffectState
 from halfstar.plans import models, updates, updates_sql
+from halfstar.plans.inputs_sql import IS_VALID
 from halfstar.sources import files
+from halfstar.sources.tables import read_table
 from halfstar.streaming import feed, feed_sql, monitoring, monitoring_sql
 from halfstar.streaming.runner import Pace
-from halfstar.streaming.tables import open_table
+from halfstar.streaming.tables import current_movie_effects, open_table
 from tests import made_up
 from tests.checking import assert_same, rows_of, run_sql
 
@@ -33,7 +37,9 @@ class Arrivals:
             target = self.folder / f"{name}.parquet"
             target.mkdir(exist_ok=True)
             for part in parts:
-                pq.write_table(made_up.table(name, self._tables[name][part::3]), target / f"{part}.parquet")
+                # Spark ignores names with a leading underscore, so it never sees half a file.
+                pq.write_table(made_up.table(name, self._tables[name][part::3]), target / "_arriving")
+                (target / "_arriving").rename(target / f"{part}.parquet")
         return str(self.folder)
 
 
@@ -83,6 +89,33 @@ def test_a_stopped_stream_resumes(spark, tmp_path, monkeypatch, model_dir, job,
     assert_same(job(spark, data_dir, **options), run_sql(data_dir, sql))
 
 
+def test_a_running_stream_can_be_read_after_each_batch(spark, tmp_path):
+    arrivals, output = Arrivals(tmp_path / "data"), str(tmp_path / "output")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(feed.stream_movie_effects, spark, arrivals.deliver(), output, Pace(poll_seconds=1))
+        try:
+            for part in range(2):
+                data_dir, deadline = arrivals.deliver(part), time.monotonic() + 120
+                while open_table(spark, output, "movie_totals").next_version <= part:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+                assert_same(current_movie_effects(spark, output), run_sql(data_dir, feed_sql.STREAM_MOVIE_EFFECTS))
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        assert not running.result().isEmpty()
+
+
+def test_invalid_events_are_quarantined(spark, awkward_dir, tmp_path):
+    feed.stream_enrich_feed(spark, awkward_dir, str(tmp_path / "enriched"))
+    updates.merge_rating_feed(spark, awkward_dir, str(tmp_path / "merged"))
+    invalid = run_sql(awkward_dir, f"SELECT DISTINCT * FROM rating_feed WHERE NOT {IS_VALID}")
+    assert len(invalid) == 11
+    assert_same(open_table(spark, str(tmp_path / "enriched"), "rejected_events").read(), invalid)
+    assert_same(read_table(spark, str(tmp_path / "merged"), "rejected_events").distinct(), invalid)
+
+
 def test_text_files_are_loaded_exactly_once(spark, tmp_path, monkeypatch):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
