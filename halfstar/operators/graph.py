@@ -51,14 +51,13 @@ def connected_groups(ratings: DataFrame, seed: int = 1) -> DataFrame:
     """
     spark = ratings.sparkSession
     movies = Lookup.store(ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings")), "movie_id")
-    links = ratings.select("user_id", "movie_id")
-    homes = movies.attach(links).groupBy("user_id").agg(F.max_by("movie_id", "n_ratings").alias("home"))
+    homes = movies.attach(ratings).groupBy("user_id").agg(F.max_by("movie_id", "n_ratings").alias("home"))
     homes = Lookup.store(homes, "user_id")
 
     nodes = movies.table.selectExpr("movie_id AS node", "movie_id AS group_id", "1L AS n_movies", "n_ratings")
     residents = homes.table.groupBy(F.col("home").alias("node")).agg(F.count("*").alias("n_users"))
     nodes = nodes.unionByName(residents, allowMissingColumns=True)
-    edges, n_edges = _both_ways(homes.attach(links), "movie_id", "home")
+    edges, n_edges = _both_ways(homes.attach(ratings), "movie_id", "home")
     step = 0
     while n_edges:
         step += 1

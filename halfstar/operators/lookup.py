@@ -87,9 +87,9 @@ class Lookup:
         copies = self.table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
         return self._join(pieces, copies.hint(strategy), (*self.keys, "_piece"), how).drop("_piece")
 
-    def attach_once(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach_once(self, rows: DataFrame) -> DataFrame:
         """``attach`` for rows that are read many times: a join that needs a shuffle is stored."""
-        joined = self.attach(rows, how)
+        joined = self.attach(rows)
         return joined if self.is_small else materialize(joined)
 
     def _join(self, rows: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:

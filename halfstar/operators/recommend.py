@@ -33,7 +33,6 @@ def first_unrated(users: Lookup, movies: DataFrame, order: Order, rated: DataFra
     """
     if k > _PAGE:
         raise ValueError(f"At most {_PAGE} recommendations per user are supported.")
-    rated = rated.select("user_id", "movie_id")
     ranking = Lookup.store(number_rows(movies, order, "place").withColumn("place", F.col("place") - 1), "movie_id")
     first_page = F.broadcast(ranking.table.where(F.col("place") < _PAGE))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _KEYS_WATCHED = 100
 _PIECES_PER_PARTITION = 8
 _RUN_LENGTH = 4096
+_ROW_IDS = ("rating_id", "event_id", "request_id")
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,10 @@ class HotKeys:
         return F.expr(f"CASE xxhash64({', '.join(self.keys)}) {cases} ELSE 1 END" if cases else "1")
 
     def piece_of(self, rows: DataFrame) -> Column:
-        """A row's piece. It is a hash of the row's ids and times, so a retried task picks the same one."""
-        identity = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "date")]
-        return F.pmod(F.hash(*self.keys, *identity), self.pieces())
+        """A row's piece: a hash of its id, or else of all its whole numbers, so a retried task picks the same one."""
+        row_ids = [name for name in rows.columns if name in _ROW_IDS]
+        numbers = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "date")]
+        return F.pmod(F.hash(*self.keys, *(row_ids or numbers)), self.pieces())
 
 
 @functools.lru_cache(maxsize=16)

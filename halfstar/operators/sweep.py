@@ -49,7 +49,7 @@ def holdout_errors(
         *(functools.partial(_overlap, rows, *pair, folds) for pair in pairs),
     )
     lams = ", ".join(f"double('{setting.later}')" for setting in settings)
-    sums = sums.derive(sums.table.withColumn("lam", F.expr(f"array({lams})[setting]")))
+    value = F.expr(f"if(n_fit > 0, fit_sum / (n_fit + array({lams})[setting]), 0D) AS value")
 
     # A model's error is the sum of the terms of all the effect sequences that it starts with.
     terms = {
@@ -57,8 +57,10 @@ def holdout_errors(
             "fold", "setting", "n_fit", "n_held", "n_cold AS n_unscored", "held_sum AS squares"
         )
     }
-    terms |= {(*MOVIE_USER, effect): _change(_levels(sums, effect)) for effect in later}
-    terms |= {(*MOVIE_USER, *pair): _change(_after(sums, overlap, *pair)) for pair, overlap in zip(pairs, overlaps)}
+    for effect in later:
+        terms[(*MOVIE_USER, effect)] = _change(_levels(sums, effect), value)
+    for pair, overlap in zip(pairs, overlaps):
+        terms[(*MOVIE_USER, *pair)] = _change(_after(sums, overlap, *pair, value), value)
     parts = []
     for start, term in terms.items():
         if names := [model_name(model) for model in models if tuple(model[: len(start)]) == start]:
@@ -76,17 +78,12 @@ def _levels(sums: Lookup, effect: str) -> DataFrame:
     return sums.table.where(F.col("effect") == effect)
 
 
-def _value() -> Column:
-    """A level's effect; 0 if it is unseen."""
-    return F.expr("if(n_fit > 0, fit_sum / (n_fit + lam), 0D)")
-
-
-def _change(levels: DataFrame) -> DataFrame:
-    """What each level's effect adds to the squared error, and to the rows that can't be scored.
+def _change(levels: DataFrame, value: Column) -> DataFrame:
+    """What each level's effect, ``value``, adds to the squared error, and to the rows that can't be scored.
 
     Genres belong to the movie, so a row whose movie is seen can lack at most one level, its week.
     """
-    return levels.withColumn("value", _value()).selectExpr(
+    return levels.select("*", value).selectExpr(
         "fold",
         "setting",
         "0L AS n_fit",
@@ -111,22 +108,22 @@ def _overlap(rows: DataFrame, first: str, second: str, folds: Folds) -> DataFram
     return cells.selectExpr("string(earlier) AS earlier", "string(level) AS level", "inline(counts)")
 
 
-def _after(sums: Lookup, overlap: DataFrame, first: str, second: str) -> DataFrame:
+def _after(sums: Lookup, overlap: DataFrame, first: str, second: str, value: Column) -> DataFrame:
     """The sums of the second effect's levels once the first effect is taken off their rows."""
     values = (
         _levels(sums, first)
         .groupBy("fold", F.col("level").alias("earlier"))
-        .agg(F.collect_list(F.struct("setting", "lam", _value().alias("value"))).alias("values"))
+        .agg(F.collect_list(F.struct("setting", value)).alias("values"))
     )
     taken = (
         Lookup(values, ("fold", "earlier"), sums.n_rows, sums.n_bytes, null_is_key=True)
         .attach(overlap, "inner")
         .selectExpr("fold", "level", "n_fit", "n_held", "inline(values)")
-        .selectExpr("fold", "setting", "lam", "level", "-n_fit * value AS fit_sum", "-n_held * value AS held_sum")
+        .selectExpr("fold", "setting", "level", "-n_fit * value AS fit_sum", "-n_held * value AS held_sum")
     )
     return (
         _levels(sums, second)
         .unionByName(taken, allowMissingColumns=True)
-        .groupBy("fold", "setting", "lam", "level")
+        .groupBy("fold", "setting", "level")
         .agg(*(F.sum(name).alias(name) for name in SUM_COLUMNS))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import diagnostics, sketches, tuning
 from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, MOVIE_USER, error_summary
-from halfstar.plans.inputs import baseline_residuals, catalogue, model_rows, model_split
+from halfstar.operators.skew import spread
+from halfstar.plans.inputs import baseline_residuals, catalogue, level_adder, model_rows, model_split, valid_ratings
 from halfstar.plans.models import scored_test_rows
 
 __all__ = [
@@ -41,7 +42,8 @@ def separate_lambda_grid(spark: SparkSession, data_dir: str, split_dir: str | No
 
 def cross_validate_lambda(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """The four-effect model's cross-validated error at every penalty, which no single holdout can skew."""
-    return tuning.cross_validation(model_rows(spark, data_dir), n_folds=n_folds)
+    rows = level_adder(spark, data_dir, ALL_EFFECTS)(spread(valid_ratings(spark, data_dir), "rating_id"))
+    return tuning.cross_validation(rows, n_folds=n_folds)
 
 
 def effect_ablation(

@@ -60,11 +60,16 @@ def load_rating_dataset(
     folder = output_folder(spark, output_dir, "load_rating_dataset")
     if files.qualified(spark, folder) == files.qualified(spark, data_dir):
         raise ValueError("The output folder must differ from the data folder, whose tables it could replace.")
-    parsed = parse_ratings(read_numbered_lines(spark, f"{data_dir}/{ratings_file}"))
-    listings = parse_movies(read_numbered_lines(spark, f"{data_dir}/{movies_file}"))
+    raw = (read_numbered_lines(spark, f"{data_dir}/{name}") for name in (ratings_file, movies_file))
+    return write_dataset(*raw, folder).withColumnRenamed("rating_id", "line_no")
+
+
+def write_dataset(rating_lines: DataFrame, movie_lines: DataFrame, folder: str) -> DataFrame:
+    """Write the tables of ``load_rating_dataset`` from numbered lines, and return its ``ratings``."""
+    spark, parsed = rating_lines.sparkSession, parse_ratings(rating_lines)
     movies, rejected = concurrently(
         spark,
-        lambda: write_table(first_listings(listings), folder, "movies"),
+        lambda: write_table(first_listings(parse_movies(movie_lines)), folder, "movies"),
         lambda: write_table(parsed.rejected, folder, "rejected_lines"),
     )
     ratings, repeated = concurrently(
@@ -80,7 +85,7 @@ def load_rating_dataset(
     }
     report = stacked(rows.agg(F.lit(name).alias("item"), F.count("*").alias("n")) for name, rows in counted.items())
     write_table(report, folder, "load_report")
-    return ratings.withColumnRenamed("rating_id", "line_no")
+    return ratings
 
 
 def rejected_line_reasons(spark: SparkSession, data_dir: str, ratings_file: str = RATINGS_FILE) -> DataFrame:

@@ -153,7 +153,7 @@ def model_leaderboard(
         lambda: write_table(penalty_curves(split), folder, "tuning_curves"),
     )
     final = deliver_final_model(split, curves, folder)
-    return write_table(comparison.leaderboard(mean, curves, final), folder, "results")
+    return write_table(comparison.leaderboard(mean, curves, final), folder, "results").orderBy("step")
 
 
 def scored_test_rows(
@@ -186,13 +186,6 @@ def fit_effects(
     return model.to_table()
 
 
-def serving_model(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> EffectModel:
-    """The model in ``model_dir``, or else the one in the job's folder, which the first run fits on the log."""
-    if not model_dir and not EffectModel.is_saved(spark, f"{folder}/model"):
-        fit_effects(spark, data_dir, folder)
-    return EffectModel.load(spark, model_dir or f"{folder}/model")
-
-
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -202,7 +195,9 @@ def score_with_saved_model(
     fitted and saved first.
     """
     folder = output_folder(spark, output_dir, "score_with_saved_model")
-    model = serving_model(spark, data_dir, folder, model_dir)
+    if not model_dir:
+        fit_effects(spark, data_dir, folder)
+    model = EffectModel.load(spark, model_dir or f"{folder}/model")
     add_levels = level_adder(spark, data_dir, list(model.tables))
     requests = add_levels(read_input(spark, data_dir, "score_requests").distinct())
     answers = model.predict(requests, unseen_as_zero=True).select("request_id", "prediction", "n_unseen")

@@ -14,7 +14,7 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.reports import write_reports
 from halfstar.operators.splits import Split, split_development
 from halfstar.operators.tuning import penalty_curves
-from halfstar.plans.ingest import MOVIES_FILE, RATINGS_FILE, load_rating_dataset
+from halfstar.plans.ingest import MOVIES_FILE, RATINGS_FILE, write_dataset
 from halfstar.plans.models import deliver_final_model
 from halfstar.session import concurrently
 from halfstar.sources import files
@@ -47,9 +47,8 @@ class _Progress:
         files.write_note(self.spark, marker, self.fingerprint)
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
+def _fingerprint(lines: DataFrame) -> str:
     """A digest of a raw file's content, which no renaming, copying or touching of the file changes."""
-    lines = read_numbered_lines(spark, path)
     n_lines, checksum = lines.selectExpr("count(*)", "bit_xor(xxhash64(line_no, line))").first()
     return f"{n_lines}:{checksum}"
 
@@ -69,15 +68,11 @@ def rating_study_end_to_end(
     finished, unless the input has changed.
     """
     folder = output_folder(spark, output_dir, "rating_study")
-    digests = concurrently(
-        spark,
-        lambda: _fingerprint(spark, f"{data_dir}/{ratings_file}"),
-        lambda: _fingerprint(spark, f"{data_dir}/{movies_file}"),
-    )
-    progress = _Progress(spark, folder, " ".join([__version__, *digests]))
+    raw = [read_numbered_lines(spark, f"{data_dir}/{name}") for name in (ratings_file, movies_file)]
+    progress = _Progress(spark, folder, " ".join([__version__, *map(_fingerprint, raw)]))
     dataset = f"{folder}/dataset"
 
-    progress.run("dataset", lambda: load_rating_dataset(spark, data_dir, dataset, ratings_file, movies_file))
+    progress.run("dataset", lambda: write_dataset(*raw, dataset))
     progress.run("split", lambda: split_development(read_table(spark, dataset, "ratings")).save(f"{folder}/split"))
     split = Split.load(spark, f"{folder}/split")
 
@@ -94,7 +89,7 @@ def rating_study_end_to_end(
     concurrently(spark, describe, model)
     final = read_table(spark, folder, "final_score").first()
     log.info("Final RMSE %s, target %s, met: %s", final.rmse, comparison.TARGET_RMSE, final.meets_target)
-    return read_table(spark, folder, "results")
+    return read_table(spark, folder, "results").orderBy("step")
 
 
 def _write_results(split: Split, curves: DataFrame, folder: str) -> None:

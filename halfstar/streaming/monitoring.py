@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import WEEK
 from halfstar.operators.catalogue import catalogue_lookup, with_week
 from halfstar.operators.comparison import TARGET_RMSE
-from halfstar.plans.models import serving_model
+from halfstar.operators.effects import EffectModel
+from halfstar.plans.models import fit_effects
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, stream_input
 from halfstar.streaming.feed import valid_events
@@ -28,7 +29,9 @@ def _predictor(
     spark: SparkSession, data_dir: str, folder: str, model_dir: str | None
 ) -> Callable[[DataFrame], DataFrame]:
     """A step that predicts rows with a user, a movie and a time; an unknown level adds nothing."""
-    model = serving_model(spark, data_dir, folder, model_dir)
+    if not model_dir and not EffectModel.is_saved(spark, f"{folder}/model"):
+        fit_effects(spark, data_dir, folder)
+    model = EffectModel.load(spark, model_dir or f"{folder}/model")
     genres = catalogue_lookup(read_input(spark, data_dir, "movies"), "genres")
     return lambda rows: model.predict(with_week(genres.attach(rows)), unseen_as_zero=True)
 
