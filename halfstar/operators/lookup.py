@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from halfstar.operators.skew import find_hot_keys
 from halfstar.sources.scratch import materialize, materialize_measured
@@ -15,15 +16,14 @@ from halfstar.sources.scratch import materialize, materialize_measured
 # Spark holds its broadcast threshold against compressed file sizes; in memory the same rows take about this much more.
 _IN_MEMORY_FACTOR = 6
 _MAX_HASH_TABLE_BYTES = 32 * 2**20
-_ELEMENT_BYTES = {"array<double>": 8, "array<bigint>": 8, "array<float>": 4}
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key whose uncompressed size has been measured.
 
-    It is broadcast only within the limit that ``spark.sql.autoBroadcastJoinThreshold`` implies. Beyond
-    that both sides are shuffled, with the hot keys of the large side salted.
+    It is broadcast only within ``broadcast_bytes``, or else the limit that ``spark.sql.autoBroadcastJoinThreshold``
+    implies. Beyond that both sides are shuffled, with the hot keys of the large side salted.
     """
 
     table: DataFrame
@@ -32,6 +32,7 @@ class Lookup:
     n_bytes: int
     null_is_key: bool = False
     measures: dict[str, Any] = field(default_factory=dict)
+    broadcast_bytes: int | None = None
 
     @classmethod
     def store(cls, table: DataFrame, *keys: str, null_is_key: bool = False, **measures: Column) -> Lookup:
@@ -70,8 +71,10 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
+        if self.broadcast_bytes is not None:
+            return self.n_bytes <= self.broadcast_bytes
         threshold = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return self.n_bytes <= _IN_MEMORY_FACTOR * _parse_bytes(threshold)
+        return self.n_bytes <= _IN_MEMORY_FACTOR * parse_bytes(threshold)
 
     def attach(self, rows: DataFrame, how: str = "left", probe: DataFrame | None = None) -> DataFrame:
         """Join the table to the rows. ``probe`` is a cheaper stand-in for them in the search for hot keys."""
@@ -109,18 +112,27 @@ def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFram
 
 def total_bytes(table: DataFrame, where: str = "true") -> Column:
     """Aggregate: the matching rows' size in memory, at eight bytes a field plus text and array contents."""
-    sizes = [f"{8 * (len(table.columns) + 1)}L"]
-    for name, kind in table.dtypes:
-        if kind == "string":
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif kind in _ELEMENT_BYTES:
-            sizes.append(f"16 + {_ELEMENT_BYTES[kind]} * greatest(size({name}), 0)")
-        elif "<" in kind:
-            sizes.append(f"coalesce(8 * octet_length(to_json({name})), 0)")
-    return F.expr(f"coalesce(sum(if({where}, {' + '.join(sizes)}, 0)), 0)")
-
-
-def _parse_bytes(setting: str) -> int:
+    sizes = [f"{8 * (len(table.columns) + 1)}L", *(_content_bytes(one.name, one.dataType) for one in table.schema)]
+    return F.expr(f"coalesce(sum(if({where}, {' + '.join(filter(None, sizes))}, 0)), 0)")
+
+
+def _content_bytes(value: str, kind: T.DataType) -> str | None:
+    """SQL for the bytes that a value takes beyond its field, or None for a type of fixed width."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        contents = (_content_bytes(f"{value}.{one.name}", one.dataType) for one in kind)
+        return " + ".join([str(8 * (len(kind) + 1)), *filter(None, contents)])
+    if isinstance(kind, T.MapType):
+        return f"coalesce(8 * octet_length(to_json({value})), 0)"
+    if not isinstance(kind, T.ArrayType):
+        return None
+    if content := _content_bytes("element", kind.elementType):
+        return f"coalesce(aggregate({value}, 16L, (total, element) -> total + 8 + {content}), 0)"
+    return f"16 + {4 if isinstance(kind.elementType, T.FloatType | T.IntegerType) else 8} * greatest(size({value}), 0)"
+
+
+def parse_bytes(setting: str) -> int:
     """A size setting such as ``-1``, ``10485760b`` or ``10MB``."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")

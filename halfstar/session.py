@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextlib
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -27,6 +29,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -36,15 +41,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextlib.contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, fill in those of the settings that the session's owner has left open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """For the length of a block, fill in those of the settings that the session's owner has left open.
+
+    Blocks may overlap, also in different threads. A setting stays until the last block that relies on it ends.
+    """
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _holders[spark, key]:
+                spark.conf.set(key, settings[key])
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:

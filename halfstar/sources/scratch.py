@@ -10,6 +10,7 @@ import functools
 import logging
 import re
 import tempfile
+import threading
 import uuid
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -21,6 +22,8 @@ from halfstar.sources import files
 
 log = logging.getLogger(__name__)
 
+_OBSERVATION_SECONDS = 30
+
 _folders: WeakKeyDictionary[DataFrame, files.NewFolder] = WeakKeyDictionary()
 
 
@@ -64,10 +67,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and take named aggregates of the rows on the way instead of in a second scan."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(column.alias(name) for name, column in measures.items())))
-    return stored, observation.get
+    """``materialize``, and take named aggregates of the rows on the way instead of in a second scan.
+
+    They arrive as a listener event. Should a busy cluster drop it, the stored table is scanned after all.
+    """
+    observation, found = Observation(), {}
+    aggregates = [column.alias(name) for name, column in measures.items()]
+    stored = materialize(rows.observe(observation, *aggregates))
+    listener = threading.Thread(target=lambda: found.update(observation.get), daemon=True)
+    listener.start()
+    listener.join(_OBSERVATION_SECONDS)
+    return stored, found or stored.agg(*aggregates).first().asDict()
 
 
 def discard(*tables: DataFrame) -> None:

@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.session import QUERY_SETTINGS, defaults
 from halfstar.sources import files
 
 # The tables that jobs expect in a data folder.
@@ -49,7 +50,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table in place of any earlier one of that name, and return it as stored."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    with defaults(rows.sparkSession, QUERY_SETTINGS):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
