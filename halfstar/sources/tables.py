@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.session import QUERY_SETTINGS, defaults
 from halfstar.sources import files
@@ -33,13 +34,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. Left to itself, Spark skips those dated a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One of the input tables as a stream, in which every file is read once."""
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

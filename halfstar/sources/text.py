@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.ranking import number_blocks
+from halfstar.sources.tables import file_stream
 
 NUMBERED_LINES = "line_no bigint, line string"
 
@@ -16,7 +17,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Every ``line`` of the text files that land in a folder, each file once."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(folder)).toDF("line")
+    return file_stream(spark, files_per_batch).text(str(folder)).toDF("line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
