@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,15 +27,14 @@ from halfstar.streaming.runner import Pace
 _BATCH = (ingest, preparation, exploration, models, study, evaluation, recommendation, structure, updates)
 _STREAMING = (feed, monitoring)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in (*_BATCH, *_STREAMING) for name in module.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+JOBS: Jobs = {name: getattr(module, name) for module in (*_BATCH, *_STREAMING) for name in module.__all__}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description="Star-rating analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="the folder with the job's input")
@@ -45,22 +44,24 @@ def _parser() -> argparse.ArgumentParser:
         if "pace" in defaults:
             defaults |= vars(defaults.pop("pace"))
         for option, default in defaults.items():
-            kind = int if option == "poll_seconds" else str if default is None else type(default)
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            is_list = isinstance(default, tuple)
+            example = default[0] if is_list else default
+            kind = int if option == "poll_seconds" else str if example is None else type(example)
+            flag, n_values = f"--{option.replace('_', '-')}", "+" if is_list else None
+            command.add_argument(flag, type=kind, nargs=n_values, default=default, help="default: %(default)s")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, settings: Mapping[str, str] | None = None) -> None:
     """Run one job, and show or write its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, master, result_path = JOBS[options.pop("job")], options.pop("master"), options.pop("result")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, master, result_path = jobs[options.pop("job")], options.pop("master"), options.pop("result")
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
 
-    result = job(build_session(master), **options)
+    result = job(build_session(master, settings), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
