@@ -16,6 +16,7 @@ from halfstar.plans import (
     models,
     preparation,
     recommendation,
+    serving,
     structure,
     study,
     updates,
@@ -24,7 +25,7 @@ from halfstar.session import build_session
 from halfstar.streaming import feed, monitoring
 from halfstar.streaming.runner import Pace
 
-_BATCH = (ingest, preparation, exploration, models, study, evaluation, recommendation, structure, updates)
+_BATCH = (ingest, preparation, exploration, models, study, evaluation, recommendation, serving, structure, updates)
 _STREAMING = (feed, monitoring)
 
 Jobs = Mapping[str, Callable[..., DataFrame]]

@@ -14,6 +14,11 @@ def md5_number(salt: str, key: str, digits: int = 8) -> Column:
     return F.conv(F.substring(salted_md5(salt, key), 1, digits), 16, 10).cast("bigint")
 
 
+def hashed_fold(key: str, n_folds: int = 5, seed: int = 1) -> Column:
+    """The fold, from 0, of the rows with an id."""
+    return (md5_number(f"fold:{seed}:", key) % n_folds).cast("int")
+
+
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A double that is spread evenly over [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)

@@ -26,9 +26,9 @@ def random_vector(seed: int, key: str, width: int) -> Column:
     return F.array(*(uniform(seed, key, F.lit(index)) - 0.5 for index in range(width)))
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product, written out term by term so that it stays in generated code."""
-    return F.expr(" + ".join(f"double({left}[{index}]) * {right}[{index}]" for index in range(width)))
+def dot(left: str, right: str, width: int, skipped: int = 0) -> Column:
+    """The dot product without the first ``skipped`` terms, written out so that it stays in generated code."""
+    return F.expr(" + ".join(f"double({left}[{index}]) * {right}[{index}]" for index in range(skipped, width)))
 
 
 def weighted_sum(vector: str, weight: str, width: int) -> Column:

@@ -14,8 +14,12 @@ from halfstar.operators.effects import DEFAULT_LAM
 from halfstar.operators.ranking import top_counts_with_ties, top_k, top_k_per_group
 from halfstar.sources.scratch import materialize, materialize_measured
 
+CHARTED_LEVELS = (2.5, 4.5)
 
-def most_rated_at(ratings: DataFrame, movies: DataFrame, levels: Sequence[float] = (2.5, 4.5), k: int = 5) -> DataFrame:
+
+def most_rated_at(
+    ratings: DataFrame, movies: DataFrame, levels: Sequence[float] = CHARTED_LEVELS, k: int = 5
+) -> DataFrame:
     """Per rating level: the k movies that were given it most often, and all that tie with them."""
     at_levels = ratings.where(F.col("rating").isin(*levels))
     counts = materialize(at_levels.groupBy(F.col("rating").alias("level"), "movie_id").agg(F.count("*").alias("n")))

@@ -145,10 +145,7 @@ class EffectModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> EffectModel:
         """A model that ``save`` wrote."""
-        text = files.read_note(spark, f"{folder}/model.json")
-        if not text:
-            raise FileNotFoundError(f"No complete model is saved in {folder}.")
-        manifest = json.loads(text)
+        manifest = files.read_manifest(spark, f"{folder}/model.json")
         sizes = manifest["effects"]
         stored = concurrently(spark, *(functools.partial(read_table, spark, folder, effect) for effect in sizes))
         tables = {
@@ -169,7 +166,7 @@ def error_summary(predictions: DataFrame) -> DataFrame:
 class Baseline:
     """Shrunk movie and user effects, and the sparse matrix of what they leave, which finer models learn from.
 
-    ``cells`` has one ``residual`` per user and movie; a pair that was rated again holds its mean.
+    ``cells`` has one ``residual`` per user and movie; a pair that was rated several ``times`` holds its mean.
     """
 
     model: EffectModel
@@ -183,5 +180,11 @@ class Baseline:
 def fit_baseline(ratings: DataFrame, lam: float = DEFAULT_LAM) -> Baseline:
     """Fit the baseline on valid ratings."""
     model = EffectModel.fit(ratings, MOVIE_USER, lam)
-    cells = model.residuals(ratings).groupBy("user_id", "movie_id").agg(F.avg("residual").alias("residual"))
-    return Baseline(model, Lookup.store(cells, "user_id", "movie_id"))
+    return Baseline(model, residual_cells(model, ratings))
+
+
+def residual_cells(model: EffectModel, ratings: DataFrame) -> Lookup:
+    """Per user and movie: how many ``times`` they were rated and the mean ``residual``. Unknown levels add nothing."""
+    pairs = model.predict(ratings, unseen_as_zero=True).groupBy("user_id", "movie_id")
+    cells = pairs.agg(F.expr("avg(rating - prediction) AS residual"), F.expr("count(*) AS times"))
+    return Lookup.store(cells, "user_id", "movie_id")

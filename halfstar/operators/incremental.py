@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import is_valid
 from halfstar.operators.effects import DEFAULT_LAM, MOVIE_USER, EffectModel
+from halfstar.sources.scratch import materialize_measured
 from halfstar.sources.versioned import UpsertTable, VersionedTable
 
 
@@ -20,7 +24,6 @@ class CurrentRatings:
             "user_id bigint, movie_id bigint, rating double, ts bigint, from_feed boolean, row_id bigint",
             key=["user_id", "movie_id"],
             precedence=["ts", "from_feed", "row_id"],
-            compact_every=1,
         )
 
     @property
@@ -46,6 +49,24 @@ class CurrentRatings:
         )
 
 
+class FileLog:
+    """The input files that a job has dealt with, by path, size and time, so that a replaced file is a new one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "file_path string, file_size bigint, file_modification_time timestamp"
+        self._table = VersionedTable(spark, folder, schema)
+
+    @contextlib.contextmanager
+    def new_rows(self, source: DataFrame) -> Iterator[DataFrame | None]:
+        """The rows of a file source's new files, if any. The files count as done once the block has succeeded."""
+        done = self._table.read()
+        listed = source.select(*(f"_metadata.{name}" for name in done.columns)).distinct()
+        new, found = materialize_measured(listed.subtract(done), paths=F.collect_list("file_path"))
+        yield source.where(F.col("_metadata.file_path").isin(*found["paths"])) if found["paths"] else None
+        if found["paths"]:
+            self._table.append(new, self._table.next_version)
+
+
 class EffectState:
     """What movie and user effects need to follow new ratings exactly.
 
@@ -73,9 +94,16 @@ class EffectState:
         self._pairs.replace(pairs, version=0)
 
     def apply(self, batch: DataFrame) -> None:
-        """Add the valid events of a feed batch that haven't been applied before."""
-        events = batch.where(is_valid()).select("event_id", "user_id", "movie_id", "rating").distinct()
-        unseen = events.join(self._events.read().select("event_id"), "event_id", "left_anti")
+        """Add the valid events of a feed batch that haven't been applied before.
+
+        Ids mostly rise with time, so the batch's range of ids lets the scan skip most stored events.
+        """
+        events = batch.where(is_valid()).select("event_id", "user_id", "movie_id", "rating")
+        low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
+        if low is None:
+            return
+        applied = self._events.read().select("event_id").where(F.col("event_id").between(low, high))
+        unseen = events.distinct().join(applied, "event_id", "left_anti")
         self._events.append(unseen, self._events.next_version)
 
     def model(self, lam: float = DEFAULT_LAM, with_events: bool = True) -> EffectModel:

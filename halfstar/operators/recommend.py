@@ -31,8 +31,6 @@ def first_unrated(users: Lookup, movies: DataFrame, order: Order, rated: DataFra
     Nearly all users find their k on the first page of the ranking, which takes one aggregation to one
     number per user. Only for the others are the further pages masked. No list of a user's movies is built.
     """
-    if k > _PAGE:
-        raise ValueError(f"At most {_PAGE} recommendations per user are supported.")
     ranking = Lookup.store(number_rows(movies, order, "place").withColumn("place", F.col("place") - 1), "movie_id")
     first_page = F.broadcast(ranking.table.where(F.col("place") < _PAGE))
 
@@ -47,11 +45,13 @@ def first_unrated(users: Lookup, movies: DataFrame, order: Order, rated: DataFra
 
 
 def _from_all_pages(users: Lookup, ranking: Lookup, rated: DataFrame, k: int) -> DataFrame:
-    """The lists of users who filled the first page. Their free places lie on a page they touched, or the next."""
-    touched = attach_all(rated, users.select(), ranking.select("place"), how="inner").selectExpr(
-        "user_id", f"stack(2, place div {_PAGE}, place, place div {_PAGE} + 1, NULL) AS (page, place)"
-    )
-    free = _free_places(touched.groupBy("user_id", "page").agg(_mask()), k)
+    """The lists that the first page can't fill. Their places lie at the start, or soon after a touched page."""
+    places = attach_all(rated, users.select(), ranking.select("place"), how="inner")
+    touched = places.groupBy("user_id", F.expr(f"place div {_PAGE} AS page")).agg(_mask())
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(-(-k // _PAGE))))
+    pages = touched.unionByName(users.table.selectExpr("user_id", "0L AS page", "0L AS mask"))
+    pages = pages.withColumn("ahead", ahead).groupBy("user_id", F.expr("page + ahead AS page"))
+    free = _free_places(pages.agg(F.expr("bit_or(if(ahead = 0, mask, 0)) AS mask")), k)
     first = top_k_per_group(free, ["user_id"], ["place"], k)
     return attach_all(materialize(first), users, ranking.keyed_by("place"), how="inner")
 

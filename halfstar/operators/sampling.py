@@ -24,11 +24,10 @@ from halfstar.functions.scale import LEVELS, level_counts
 
 
 class Draw(NamedTuple):
-    """A finished draw: expressions over ``rating``, ``rating_id`` and the ticket, and the number of winners."""
+    """A finished draw: expressions over ``rating``, ``rating_id`` and the ticket."""
 
     stratum: Column
     drawn: Column
-    size: int
 
 
 class _Search(NamedTuple):
@@ -95,7 +94,7 @@ class Lottery:
 
         tickets = rows.selectExpr(f"{stratum} AS stratum", f"{self.ticket} AS ticket", "rating_id")
         searches = {number: self._first_guess(n) for number, n in sizes.items() if n}
-        size, wins = sum(search.quota for search in searches.values()), {}
+        wins = {}
         while searches:
             for bucket in self._deciding_buckets(tickets, searches):
                 quota = searches.pop(bucket.stratum).quota
@@ -106,11 +105,11 @@ class Lottery:
                 else:
                     losers = ", ".join(map(str, self._tie_losers(tickets, bucket, bucket.through - quota)))
                     wins[bucket.stratum] = f"{self.ticket} <= {bucket.high} AND rating_id NOT IN ({losers})"
-        return Draw(F.expr(stratum), F.expr(_by_stratum(stratum, wins) if wins else "false"), size)
+        return Draw(F.expr(stratum), F.expr(_by_stratum(stratum, wins) if wins else "false"))
 
     def _first_guess(self, n: int) -> _Search:
         """Tickets are uniform, so the last winner all but surely lies within six deviations of the share."""
-        quota = math.ceil(n * self.share)
+        quota = math.ceil(n * Fraction(str(self.share)))
         margin = 3 / math.sqrt(n)
         low, high = (int((quota / n + offset) * 16**self.digits) for offset in (-margin, margin))
         return _Search(quota, max(low, 0), high)

@@ -15,14 +15,16 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.operators.sampling import Draw, Lottery
 from halfstar.operators.skew import spread
-from halfstar.session import concurrently
+from halfstar.sources import files
 from halfstar.sources.scratch import discard, materialize, materialize_measured
-from halfstar.sources.tables import read_table, stacked, write_table
+from halfstar.sources.tables import table_path, write_table
 
 VALIDATION_SHARE = Fraction(1, 10)
 TEST_SHARE = Fraction(1, 5)
 SIDES = ("train", "test", "dropped", "validation")
 
+_PARTITIONS = ("part", "side")
+
 
 @dataclass(frozen=True)
 class Split:
@@ -59,47 +61,65 @@ class Split:
         """The model that knows only the size and the mean of train."""
         return EffectModel.fit(self.train, effects=())
 
-    def save(self, folder: str) -> None:
-        """Write a table for each side and one for ``dev``."""
-        tables = {side: self.of(side).drop("side") for side in SIDES} | {"dev": self.dev}
-        writes = (functools.partial(write_table, rows, folder, name) for name, rows in tables.items())
-        concurrently(self.rows.sparkSession, *writes)
+    @classmethod
+    def store(cls, rows: DataFrame, folder: str | None = None) -> Split:
+        """Write rows once, as the table ``sides`` of a folder or else as a scratch table.
+
+        Its subfolders ``part=dev`` and ``part=validation``, and ``side=...`` within them, are tables in
+        their own right. Reading one side never touches another.
+        """
+        rows = rows.withColumn("part", F.expr("if(side = 'validation', side, 'dev')"))
+        if not folder:
+            return cls(materialize(rows, _PARTITIONS).drop("part"))
+        stored = write_table(rows, folder, "sides", _PARTITIONS)
+        # An empty partitioned table has no file to tell its columns.
+        files.write_note(rows.sparkSession, f"{table_path(folder, 'sides')}/_columns", stored.schema.toDDL())
+        return cls(stored.drop("part"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Split:
-        """A split that ``save`` wrote."""
-        tables = concurrently(spark, *(functools.partial(read_table, spark, folder, side) for side in SIDES))
-        return cls(stacked(table.withColumn("side", F.lit(side)) for side, table in zip(SIDES, tables)))
+        """A split that ``store`` wrote to a folder."""
+        path = table_path(folder, "sides")
+        columns = files.read_note(spark, f"{path}/_columns")
+        if not columns:
+            raise FileNotFoundError(f"No complete split is saved in {folder}.")
+        return cls(spark.read.schema(columns).parquet(path).drop("part"))
 
 
-def split_validation(ratings: DataFrame, seed: int = 1) -> DataFrame:
+def split_validation(ratings: DataFrame, seed: int = 1, share: Fraction = VALIDATION_SHARE) -> DataFrame:
     """Add ``stratum``, ``side`` (dev or validation) and ``returned`` to valid ratings.
 
-    A tenth of each stratum is drawn. A drawn row that no model could score is returned to dev.
+    That share of each stratum is drawn. A drawn row that no model could score is returned to dev.
     """
-    lottery = Lottery("outer", VALIDATION_SHARE, seed)
+    lottery = Lottery("outer", share, seed)
     return _set_validation_aside(*_with_tickets(ratings, lottery), lottery)[0]
 
 
-def split_development(ratings: DataFrame, seed: int = 1) -> Split:
-    """Set validation aside as ``split_validation`` does, then draw a fifth of dev as the test side.
+def split_development(
+    ratings: DataFrame,
+    seed: int = 1,
+    validation_share: Fraction = VALIDATION_SHARE,
+    test_share: Fraction = TEST_SHARE,
+    folder: str | None = None,
+) -> Split:
+    """Set validation aside as ``split_validation`` does, then draw the test side from dev, and store it all.
 
     In this second draw, rows that no model could score are dropped instead of returned.
     """
-    outer, inner = Lottery("outer", VALIDATION_SHARE, seed), Lottery("inner", TEST_SHARE, seed)
+    outer, inner = Lottery("outer", validation_share, seed), Lottery("inner", test_share, seed)
     ticketed, counts = _with_tickets(ratings, outer, inner)
     rows, dev_counts = _set_validation_aside(ticketed, counts, outer)
     in_dev = F.col("side") == "dev"
     draw = inner.draw(rows.where(in_dev), dev_counts)
     rows = rows.withColumn("drawn", in_dev & draw.drawn)
-    lost = _lost_keys(rows.where(in_dev), draw)
+    lost = _lost_keys(rows.where(in_dev))
     if all(keys.is_small for keys in lost):
         rows = attach_all(rows, *lost)
     else:
         # Only the drawn rows need the answer, so only they are shuffled for it.
         rows = rows.where("NOT drawn").unionByName(attach_all(rows.where("drawn"), *lost), allowMissingColumns=True)
     side = F.when(~in_dev, "validation").when(~F.col("drawn"), "train").when(_is_covered(), "test").otherwise("dropped")
-    split = Split(materialize(rows.select(*ratings.columns, side.alias("side"))))
+    split = Split.store(rows.select(*ratings.columns, side.alias("side")), folder)
     discard(ticketed)
     return split
 
@@ -118,7 +138,7 @@ def _set_validation_aside(rows: DataFrame, counts: Sequence[int], lottery: Lotte
     draw = lottery.draw(rows, counts)
     rows = rows.withColumns({"stratum": draw.stratum, "drawn": draw.drawn}).drop(lottery.ticket)
     columns = rows.drop("drawn").columns
-    drawn = attach_all(rows.where("drawn"), *_lost_keys(rows, draw)).select(
+    drawn = attach_all(rows.where("drawn"), *_lost_keys(rows)).select(
         *columns, F.when(_is_covered(), "validation").otherwise("dev").alias("side"), (~_is_covered()).alias("returned")
     )
     drawn, found = materialize_measured(drawn, held=level_counts(where="NOT returned"))
@@ -126,14 +146,14 @@ def _set_validation_aside(rows: DataFrame, counts: Sequence[int], lottery: Lotte
     return undrawn.unionByName(drawn), [n - held for n, held in zip(counts, found["held"])]
 
 
-def _lost_keys(rows: DataFrame, draw: Draw) -> list[Lookup]:
-    """The movies and the users whose rows are all ``drawn``. They are far fewer than those who keep one."""
-
-    def lost(key: str) -> Lookup:
-        keys = rows.groupBy(key).agg(F.bool_and("drawn").alias(f"lost_{key}")).where(f"lost_{key}")
-        return Lookup.bounded(keys, key, max_rows=draw.size)
-
-    return concurrently(rows.sparkSession, lambda: lost("movie_id"), lambda: lost("user_id"))
+def _lost_keys(rows: DataFrame) -> list[Lookup]:
+    """The movies and the users whose rows are all ``drawn``, from one scan. Far more keep a row than lose all."""
+    keys = rows.selectExpr("stack(2, 0, movie_id, 1, user_id) AS (kind, id)", "drawn")
+    lost = Lookup.store(keys.groupBy("kind", "id").agg(F.bool_and("drawn").alias("is_lost")).where("is_lost"), "id")
+    return [
+        lost.derive(lost.table.where(F.col("kind") == kind).selectExpr("id", f"is_lost AS lost_{key}")).keyed_as(key)
+        for kind, key in enumerate(["movie_id", "user_id"])
+    ]
 
 
 def _is_covered() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.hashing import md5_number
+from halfstar.functions.hashing import hashed_fold
 from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, LEVEL_COLUMNS, MOVIE_USER, TIMELESS_EFFECTS, model_name
 from halfstar.operators.family import ModelFamily, variant_of
 from halfstar.operators.residual_sums import Folds, Penalties
@@ -110,7 +110,7 @@ def order_comparison(split: Split, lam: float = DEFAULT_LAM) -> DataFrame:
 
 def cross_validation(rows: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds: int = 5, seed: int = 1) -> DataFrame:
     """Per ``lam``: the mean and spread of the four-effect model's error over hashed folds."""
-    fold = (md5_number(f"fold:{seed}:", "rating_id") % n_folds).cast("int")
+    fold = hashed_fold("rating_id", n_folds, seed)
     rows = materialize(rows.select("rating_id", "rating", *LEVEL_COLUMNS.values(), fold.alias("fold")))
     errors = holdout_errors(rows, [ALL_EFFECTS], [Penalties.shared(lam) for lam in lams], Folds(range(n_folds)))
     discard(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import diagnostics, sketches, tuning
@@ -30,9 +32,12 @@ __all__ = [
 _HAS_PREDICTION = "prediction IS NOT NULL"
 
 
-def lambda_sweep(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
-    """The test error of the four regularized models at every penalty from 0 to 10, with each one's best."""
-    return tuning.penalty_curves(model_split(spark, data_dir, split_dir)).select("model", "lam", "rmse", "is_best")
+def lambda_sweep(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None, lams: Sequence[float] = tuning.LAM_GRID
+) -> DataFrame:
+    """The test error of the four regularized models at every penalty, by default 0 to 10, with each one's best."""
+    curves = tuning.penalty_curves(model_split(spark, data_dir, split_dir), lams=lams)
+    return curves.select("model", "lam", "rmse", "is_best")
 
 
 def separate_lambda_grid(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
@@ -40,10 +45,12 @@ def separate_lambda_grid(spark: SparkSession, data_dir: str, split_dir: str | No
     return tuning.separate_penalties(model_split(spark, data_dir, split_dir, MOVIE_USER))
 
 
-def cross_validate_lambda(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+def cross_validate_lambda(
+    spark: SparkSession, data_dir: str, n_folds: int = 5, lams: Sequence[float] = tuning.LAM_GRID
+) -> DataFrame:
     """The four-effect model's cross-validated error at every penalty, which no single holdout can skew."""
     rows = level_adder(spark, data_dir, ALL_EFFECTS)(spread(valid_ratings(spark, data_dir), "rating_id"))
-    return tuning.cross_validation(rows, n_folds=n_folds)
+    return tuning.cross_validation(rows, lams, n_folds)
 
 
 def effect_ablation(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.functions.scale import STEP
 from halfstar.operators import charts, profiles, reports, sketches, trend
 from halfstar.plans.inputs import catalogue, model_split, valid_ratings
 from halfstar.sources.scratch import output_folder
@@ -48,9 +51,9 @@ def ratings_within_sd(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("rating_id", "user_id", "movie_id", "rating", "centered")
 
 
-def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of ratings in each half-star bin, with 0 for gaps inside the range."""
-    return profiles.binned(valid_ratings(spark, data_dir), "rating")
+def rating_histogram(spark: SparkSession, data_dir: str, bin_width: float = STEP) -> DataFrame:
+    """The number of ratings in each bin, by default of half a star, with 0 for gaps inside the range."""
+    return profiles.binned(valid_ratings(spark, data_dir), "rating", width=bin_width)
 
 
 def half_star_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +116,11 @@ def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_profiles(valid_ratings(spark, data_dir))
 
 
-def most_rated_at_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five movies most often given 2.5 stars and the five most often given 4.5, with ties."""
-    return charts.most_rated_at(valid_ratings(spark, data_dir), catalogue(spark, data_dir))
+def most_rated_at_level(
+    spark: SparkSession, data_dir: str, levels: Sequence[float] = charts.CHARTED_LEVELS, k: int = 5
+) -> DataFrame:
+    """For each of some rating levels, the k movies that were most often given it, with ties."""
+    return charts.most_rated_at(valid_ratings(spark, data_dir), catalogue(spark, data_dir), levels, k)
 
 
 def approx_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import squared_error
 from halfstar.operators import comparison
 from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, MOVIE_USER, EffectModel, model_name
+from halfstar.operators.registry import serving_model
 from halfstar.operators.splits import Split
-from halfstar.operators.tuning import penalty_curves
+from halfstar.operators.tuning import LAM_GRID, penalty_curves
 from halfstar.plans.inputs import level_adder, model_rows, model_split
 from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder
@@ -65,54 +66,75 @@ def model_full(spark: SparkSession, data_dir: str, split_dir: str | None = None)
 
 
 def _tuned(
-    spark: SparkSession, data_dir: str, output_dir: str | None, split_dir: str | None, effects: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    split_dir: str | None,
+    lams: Sequence[float],
+    effects: Sequence[str],
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, "tuned_model")
     split = model_split(spark, data_dir, split_dir, effects)
-    curve = write_table(penalty_curves(split, [effects]), folder, "tuning_curves")
+    curve = write_table(penalty_curves(split, [effects], lams), folder, "tuning_curves")
     EffectModel.fit(split.train, effects, comparison.chosen_lam(curve, effects)).save(f"{folder}/model")
     method = F.lit(comparison.TUNED_METHODS[model_name(effects)]).alias("method")
     return comparison.curve_summaries(curve).select(method, "lam", "n_test", "n_unscored", "rmse")
 
 
 def model_reg_movie_user(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_dir: str | None = None,
+    lams: Sequence[float] = LAM_GRID,
 ) -> DataFrame:
     """The best shared penalty for movie and user effects, and its test error.
 
     Writes ``tuning_curves`` and the ``model`` at that penalty.
     """
-    return _tuned(spark, data_dir, output_dir, split_dir, MOVIE_USER)
+    return _tuned(spark, data_dir, output_dir, split_dir, lams, MOVIE_USER)
 
 
 def model_reg_genres(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_dir: str | None = None,
+    lams: Sequence[float] = LAM_GRID,
 ) -> DataFrame:
     """The best shared penalty for movie, user and genres effects, and its test error.
 
     Writes ``tuning_curves`` and the ``model`` at that penalty.
     """
-    return _tuned(spark, data_dir, output_dir, split_dir, (*MOVIE_USER, "genres"))
+    return _tuned(spark, data_dir, output_dir, split_dir, lams, (*MOVIE_USER, "genres"))
 
 
 def model_reg_week(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_dir: str | None = None,
+    lams: Sequence[float] = LAM_GRID,
 ) -> DataFrame:
     """The best shared penalty for movie, user and week effects, and its test error.
 
     Writes ``tuning_curves`` and the ``model`` at that penalty.
     """
-    return _tuned(spark, data_dir, output_dir, split_dir, (*MOVIE_USER, "week"))
+    return _tuned(spark, data_dir, output_dir, split_dir, lams, (*MOVIE_USER, "week"))
 
 
 def model_reg_full(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_dir: str | None = None,
+    lams: Sequence[float] = LAM_GRID,
 ) -> DataFrame:
     """The best shared penalty for all four effects, and its test error.
 
     Writes ``tuning_curves`` and the ``model`` at that penalty.
     """
-    return _tuned(spark, data_dir, output_dir, split_dir, ALL_EFFECTS)
+    return _tuned(spark, data_dir, output_dir, split_dir, lams, ALL_EFFECTS)
 
 
 def deliver_final_model(split: Split, curves: DataFrame, folder: str) -> DataFrame:
@@ -127,19 +149,27 @@ def deliver_final_model(split: Split, curves: DataFrame, folder: str) -> DataFra
 
 
 def model_final(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_dir: str | None = None,
+    lams: Sequence[float] = LAM_GRID,
 ) -> DataFrame:
     """Tune the four-effect model, refit it on all development rows and hold its validation error to the target.
 
     Writes ``model`` and ``validation_predictions``.
     """
     split = model_split(spark, data_dir, split_dir)
-    curves = penalty_curves(split, [ALL_EFFECTS])
+    curves = penalty_curves(split, [ALL_EFFECTS], lams)
     return deliver_final_model(split, curves, output_folder(spark, output_dir, "model_final"))
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_dir: str | None = None,
+    lams: Sequence[float] = LAM_GRID,
 ) -> DataFrame:
     """The errors of all ten predictors side by side, from the mean to the final model.
 
@@ -150,7 +180,7 @@ def model_leaderboard(
     mean, curves = concurrently(
         spark,
         lambda: comparison.mean_score(split),
-        lambda: write_table(penalty_curves(split), folder, "tuning_curves"),
+        lambda: write_table(comparison.all_curves(split, lams), folder, "tuning_curves"),
     )
     final = deliver_final_model(split, curves, folder)
     return write_table(comparison.leaderboard(mean, curves, final), folder, "results").orderBy("step")
@@ -191,13 +221,13 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Answer every score request from a saved model; an unknown user, movie or week adds nothing.
 
-    Writes ``predictions``. With ``model_dir`` the log isn't read at all; without it, ``model`` is
-    fitted and saved first.
+    Writes ``predictions``. With ``model_dir``, a model or a registry, the log isn't read at all;
+    without it, ``model`` is fitted and saved first.
     """
     folder = output_folder(spark, output_dir, "score_with_saved_model")
     if not model_dir:
         fit_effects(spark, data_dir, folder)
-    model = EffectModel.load(spark, model_dir or f"{folder}/model")
+    model = serving_model(spark, model_dir or f"{folder}/model")
     add_levels = level_adder(spark, data_dir, list(model.tables))
     requests = add_levels(read_input(spark, data_dir, "score_requests").distinct())
     answers = model.predict(requests, unseen_as_zero=True).select("request_id", "prediction", "n_unseen")

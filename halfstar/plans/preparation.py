@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,11 @@ def cold_start_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cold_start(events, valid_ratings(spark, data_dir))
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """Hold out exactly a fifth, rounded up, of each quartile interval of the ratings."""
-    lottery = Lottery("holdout", splits.TEST_SHARE, seed)
+def stratified_split(
+    spark: SparkSession, data_dir: str, seed: int = 1, share: Fraction = splits.TEST_SHARE
+) -> DataFrame:
+    """Hold out an exact share, rounded up, of each quartile interval of the ratings."""
+    lottery = Lottery("holdout", share, seed)
     return stratified_holdout(valid_ratings(spark, data_dir), lottery).select("rating_id", "stratum", "held_out")
 
 
@@ -56,14 +60,20 @@ def approx_holdout_split(spark: SparkSession, data_dir: str, seed: int = 1) -> D
     return sketches.hashed_holdout(valid_ratings(spark, data_dir), seed=seed).select("rating_id", "held_out")
 
 
-def validation_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1) -> DataFrame:
-    """Set a stratified tenth aside for the final check, keeping in dev any row that could not be scored.
+def validation_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    validation_share: Fraction = splits.VALIDATION_SHARE,
+) -> DataFrame:
+    """Set a stratified share aside for the final check, keeping in dev any row that could not be scored.
 
     Writes ``dev``, ``validation``, ``invalid_ratings`` and their ``row_counts``.
     """
     folder = output_folder(spark, output_dir, "validation_split")
     log = read_input(spark, data_dir, "ratings")
-    sides = splits.split_validation(log.where(is_valid()), seed)
+    sides = splits.split_validation(log.where(is_valid()), seed, validation_share)
 
     def write(rows: DataFrame, name: str) -> dict:
         return {"name": name, "n": write_table(rows.select(*log.columns), folder, name).count()}
@@ -78,14 +88,21 @@ def validation_split(spark: SparkSession, data_dir: str, output_dir: str | None
     return sides.select("rating_id", "stratum", "side", "returned")
 
 
-def development_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1) -> DataFrame:
+def development_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    validation_share: Fraction = splits.VALIDATION_SHARE,
+    test_share: Fraction = splits.TEST_SHARE,
+) -> DataFrame:
     """Give every valid rating its side: train, test, dropped or validation.
 
-    Writes a table for each side and for ``dev``. Pass the folder to later jobs as ``split_dir``.
+    Writes ``sides``, whose subfolders are the tables of dev and of each side. Pass the output folder to
+    later jobs as ``split_dir``.
     """
-    split = splits.split_development(valid_ratings(spark, data_dir), seed)
-    split.save(output_folder(spark, output_dir, "development_split"))
-    return split.rows
+    folder = output_folder(spark, output_dir, "development_split")
+    return splits.split_development(valid_ratings(spark, data_dir), seed, validation_share, test_share, folder).rows
 
 
 def split_balance(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:

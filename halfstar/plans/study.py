@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +14,15 @@ from halfstar import __version__
 from halfstar.operators import comparison
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.reports import write_reports
-from halfstar.operators.splits import Split, split_development
-from halfstar.operators.tuning import penalty_curves
+from halfstar.operators.splits import TEST_SHARE, VALIDATION_SHARE, Split, split_development
+from halfstar.operators.tuning import LAM_GRID
 from halfstar.plans.ingest import MOVIES_FILE, RATINGS_FILE, write_dataset
 from halfstar.plans.models import deliver_final_model
 from halfstar.session import concurrently
 from halfstar.sources import files
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, read_table, write_table
-from halfstar.sources.text import read_numbered_lines
+from halfstar.sources.text import fingerprint_lines, read_numbered_lines
 
 __all__ = ["rating_study_end_to_end"]
 
@@ -46,11 +48,9 @@ class _Progress:
         work()
         files.write_note(self.spark, marker, self.fingerprint)
 
-
-def _fingerprint(lines: DataFrame) -> str:
-    """A digest of a raw file's content, which no renaming, copying or touching of the file changes."""
-    n_lines, checksum = lines.selectExpr("count(*)", "bit_xor(xxhash64(line_no, line))").first()
-    return f"{n_lines}:{checksum}"
+    def given(self, *settings: object) -> _Progress:
+        """The progress of later stages, whose outputs also depend on these settings."""
+        return replace(self, fingerprint=" ".join([self.fingerprint, *map(str, settings)]))
 
 
 def rating_study_end_to_end(
@@ -59,21 +59,30 @@ def rating_study_end_to_end(
     output_dir: str | None = None,
     ratings_file: str = RATINGS_FILE,
     movies_file: str = MOVIES_FILE,
+    seed: int = 1,
+    validation_share: Fraction = VALIDATION_SHARE,
+    test_share: Fraction = TEST_SHARE,
+    lams: Sequence[float] = LAM_GRID,
 ) -> DataFrame:
     """Parse, split, describe, tune and score, and return the errors of all ten predictors.
 
     Writes the folders ``dataset``, ``split``, ``reports`` and ``model``, and the tables
     ``tuning_curves``, ``validation_predictions``, ``results`` and ``final_score``, which says whether
     the target error is met. Started again on the same output folder, it skips the stages that are
-    finished, unless the input has changed.
+    finished, unless their input or their settings have changed.
     """
     folder = output_folder(spark, output_dir, "rating_study")
-    raw = [read_numbered_lines(spark, f"{data_dir}/{name}") for name in (ratings_file, movies_file)]
-    progress = _Progress(spark, folder, " ".join([__version__, *map(_fingerprint, raw)]))
-    dataset = f"{folder}/dataset"
+    raw, dataset = [f"{data_dir}/{name}" for name in (ratings_file, movies_file)], f"{folder}/dataset"
+    digests = concurrently(spark, *(functools.partial(fingerprint_lines, spark, path) for path in raw))
+    loading = _Progress(spark, folder, __version__).given(*digests)
+    loading.run("dataset", lambda: write_dataset(*(read_numbered_lines(spark, path) for path in raw), dataset))
+
+    def draw() -> None:
+        ratings = read_table(spark, dataset, "ratings").drop("title")
+        split_development(ratings, seed, validation_share, test_share, f"{folder}/split")
 
-    progress.run("dataset", lambda: write_dataset(*raw, dataset))
-    progress.run("split", lambda: split_development(read_table(spark, dataset, "ratings")).save(f"{folder}/split"))
+    progress = loading.given(seed, validation_share, test_share)
+    progress.run("split", draw)
     split = Split.load(spark, f"{folder}/split")
 
     def describe() -> None:
@@ -81,10 +90,11 @@ def rating_study_end_to_end(
         progress.run("reports", lambda: write_reports(split.train, movies, f"{folder}/reports"))
 
     def model() -> None:
-        progress.run("tuning", lambda: write_table(penalty_curves(split), folder, "tuning_curves"))
+        tuned = progress.given(*lams)
+        tuned.run("tuning", lambda: write_table(comparison.all_curves(split, lams), folder, "tuning_curves"))
         curves = read_table(spark, folder, "tuning_curves")
-        progress.run("final_model", lambda: deliver_final_model(split, curves, folder))
-        progress.run("results", lambda: _write_results(split, curves, folder))
+        tuned.run("final_model", lambda: deliver_final_model(split, curves, folder))
+        tuned.run("results", lambda: _write_results(split, curves, folder))
 
     concurrently(spark, describe, model)
     final = read_table(spark, folder, "final_score").first()

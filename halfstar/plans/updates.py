@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.scale import is_valid
-from halfstar.operators.incremental import CurrentRatings, EffectState, effect_shifts
+from halfstar.operators.incremental import CurrentRatings, EffectState, FileLog, effect_shifts
 from halfstar.plans.inputs import valid_ratings
 from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.tables import read_input, stream_input, write_table
+from halfstar.sources.tables import SCHEMAS, read_input, stream_input
+from halfstar.sources.versioned import UpsertTable
 from halfstar.streaming.runner import Pace, run_batches
 
 __all__ = ["merge_rating_feed", "refresh_effects"]
@@ -18,22 +19,28 @@ __all__ = ["merge_rating_feed", "refresh_effects"]
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the stored table of each user's current rating per movie, and return that table.
 
-    The first run starts ``current_ratings`` from the log; later ones don't read the log again.
-    Invalid feed rows go to ``rejected_events``.
+    The first run starts ``current_ratings`` from the log. Later ones read only the feed files that are
+    new or changed, and store only their rows. Invalid events go to ``rejected_events``, each once.
     """
     folder = output_folder(spark, output_dir, "merge_rating_feed")
-    feed = read_input(spark, data_dir, "rating_feed")
-    current = CurrentRatings(spark, f"{folder}/current_ratings")
+    current, rejected = CurrentRatings(spark, f"{folder}/current_ratings"), rejected_events(spark, folder)
     if not current.is_started:
         current.merge_log(valid_ratings(spark, data_dir))
-    concurrently(
-        spark,
-        lambda: current.merge_feed(feed.where(is_valid())),
-        lambda: write_table(feed.where(~is_valid()), folder, "rejected_events"),
-    )
+    with FileLog(spark, f"{folder}/merged_files").new_rows(read_input(spark, data_dir, "rating_feed")) as feed:
+        if feed is not None:
+            concurrently(
+                spark,
+                lambda: current.merge_feed(feed.where(is_valid())),
+                lambda: rejected.upsert(feed.where(~is_valid()), rejected.next_version),
+            )
     return current.read()
 
 
+def rejected_events(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """The quarantine of ``merge_rating_feed``."""
+    return UpsertTable(spark, f"{output_dir}/rejected_events", SCHEMAS["rating_feed"], ["event_id"], ["received_at"])
+
+
 def refresh_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = Pace.files_per_batch
 ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file, such as the marker of a finished step."""
     system, location = _locate(spark, path)
@@ -55,6 +63,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The JSON note that a model writes last. It is empty while the model is being replaced."""
+    text = read_note(spark, path)
+    if not text:
+        raise FileNotFoundError(f"No complete model is saved with {path}.")
+    return json.loads(text)
+
+
 class NewFolder:
     """A folder that is made here and now. Nothing else is ever removed."""
 
@@ -63,9 +79,17 @@ class NewFolder:
         self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
+        self._spark, self._marker = spark, None
+
+    def mark_in(self, folder: str) -> None:
+        """Write an empty file of this folder's name elsewhere, to say that it is complete."""
+        self._marker = f"{folder}/{self.name}"
+        write_note(self._spark, self._marker)
 
     def remove(self) -> None:
-        """Remove the folder with its contents."""
+        """Remove the folder with its contents and its marker."""
+        if self._marker:
+            self._system.delete(_locate(self._spark, self._marker)[1], False)
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:

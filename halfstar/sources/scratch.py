@@ -12,6 +12,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -53,14 +54,15 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table, which lasts until ``discard`` or the application's end."""
     spark = rows.sparkSession
     folder = files.NewFolder(spark, _scratch_folder(spark, shared_folder(spark)), "table")
     # Ids, hashes and residuals hardly repeat, so a dictionary pays only for text.
     encoding = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
     with defaults(spark, QUERY_SETTINGS):
-        rows.write.mode("append").option("parquet.enable.dictionary", False).options(**encoding).parquet(folder.path)
+        writer = rows.write.mode("append").option("parquet.enable.dictionary", False).options(**encoding)
+        writer.parquet(folder.path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[stored] = folder
     return stored

@@ -53,11 +53,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of any earlier one of that name, and return it as stored."""
     path = table_path(folder, name)
     with defaults(rows.sparkSession, QUERY_SETTINGS):
-        rows.write.mode("overwrite").parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -66,6 +67,10 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda rows, more: rows.unionByName(more), tables)
 
 
-def local_table(spark: SparkSession, records: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """A few records, such as settings or labels, as a DataFrame that needs no Python worker."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(records)))
+def local_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], **types: str) -> DataFrame:
+    """A few records, such as settings or labels, as a DataFrame that needs no Python worker.
+
+    ``types`` are for columns whose values don't show theirs.
+    """
+    table = spark.createDataFrame(pa.Table.from_pylist(list(records)))
+    return table.withColumns({name: table[name].cast(kind) for name, kind in types.items()}) if types else table

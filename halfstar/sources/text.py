@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import number_blocks
 from halfstar.sources.tables import file_stream
 
 NUMBERED_LINES = "line_no bigint, line string"
+_SPLIT = ("file_path", "file_block_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +27,31 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Text lines are numbered from 1 through the files in name order, however Spark splits them.
     """
-    if str(path).rstrip("/").endswith(".parquet"):
+    if _is_numbered(path):
         return spark.read.schema(NUMBERED_LINES).parquet(str(path))
-    lines = read_lines(spark, path).selectExpr("line", "_metadata.file_path", "_metadata.file_block_start")
-    return number_blocks(lines, ["file_path", "file_block_start"], "line_no").select("line_no", "line")
+    return number_blocks(_lines_by_split(spark, path), _SPLIT, "line_no").select("line_no", "line")
+
+
+def fingerprint_lines(spark: SparkSession, path: str) -> str:
+    """A digest of what ``read_numbered_lines`` would give, from one scan that writes nothing.
+
+    It is the sum of each line's hash times its number. A file split sums by its own count of lines, and is
+    corrected for the lines before it. No renaming, copying or touching of the file changes the digest.
+    """
+    digest = "cast(hash(line) AS decimal(10)) AS digest"
+    if _is_numbered(path):
+        lines = read_numbered_lines(spark, path).selectExpr("line_no", digest)
+        return "{}:{}".format(*lines.selectExpr("sum(1)", "sum(digest * line_no)").first())
+    lines = _lines_by_split(spark, path).selectExpr(*_SPLIT, digest, "monotonically_increasing_id() AS counter")
+    totals = ("count(*) AS n", "max(counter) AS last", "sum(digest) AS plain", "sum(digest * counter) AS weighted")
+    splits = lines.groupBy(*_SPLIT).agg(*map(F.expr, totals))
+    shifted = splits.withColumn("shift", F.sum("n").over(Window.orderBy(*_SPLIT)) - F.col("last"))
+    return "{}:{}".format(*shifted.selectExpr("sum(n)", "sum(weighted + plain * shift)").first())
+
+
+def _is_numbered(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
+
+
+def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
+    return read_lines(spark, path).select("line", *(f"_metadata.{name}" for name in _SPLIT))

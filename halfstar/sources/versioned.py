@@ -3,6 +3,10 @@
 Every version is written to a new folder, and counts only once an empty marker file names it. A writer
 that is stopped therefore leaves the table as it was, and a version that is offered again is ignored.
 A table has one writer at a time.
+
+When a table consists of many folders, the newest are merged into one, as far back as they outweigh
+the folder before them. A row is thus rewritten a logarithmic number of times, and small additions
+never rewrite a large table.
 """
 
 from __future__ import annotations
@@ -15,25 +19,35 @@ from pyspark.sql import functions as F
 
 from halfstar.sources import files
 
+# The folders that this run has written, by path. It removes no others.
+_written: dict[str, files.NewFolder] = {}
+
 
 class _Commit(NamedTuple):
+    """A folder that stands for the last ``n_versions`` up to ``version``."""
+
     version: int
+    n_versions: int
     is_whole: bool
     folder: str
 
     @classmethod
     def parse(cls, folder: str) -> _Commit:
         version, kind, _ = folder.split("-")
-        return cls(int(version), kind == "whole", folder)
+        n_versions = {"whole": int(version) + 1, "added": 1}.get(kind) or int(kind.removeprefix("merged"))
+        return cls(int(version), n_versions, kind == "whole", folder)
+
+    @property
+    def first(self) -> int:
+        return self.version - self.n_versions + 1
 
 
 class VersionedTable:
     """A table whose versions either replace it or add to it. It shows what was committed when it was opened."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark, self._folder, self._schema = spark, folder, schema
+    def __init__(self, spark: SparkSession, folder: str, schema: str, compact_every: int = 16):
+        self._spark, self._folder, self._schema, self._compact_every = spark, folder, schema, compact_every
         self._commits = sorted(map(_Commit.parse, files.list_names(spark, f"{folder}/_commits")))
-        self._written: dict[int, files.NewFolder] = {}
 
     @property
     def next_version(self) -> int:
@@ -42,48 +56,76 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self._live())
+        return self._combined(self._live())
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows."""
-        self._commit(rows, version, "added")
+        if version >= self.next_version:
+            self._commit(rows, version, "added" if self._commits else "whole")
+            if len(self._live()) >= self._compact_every:
+                self._compact()
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make these rows the whole table.
+        """Make these rows the whole table."""
+        if version >= self.next_version:
+            self._supersede(rows, version, "whole")
+
+    def superseded(self) -> list[str]:
+        """The markers and folders that the table no longer needs, for the owner to delete once old readers are done.
 
-        What it replaces is kept for readers who are still at it. Anything older is removed if this
-        writer made it.
+        A run clears away its own as it goes, but never those of an earlier run.
         """
-        replaced = self._live()
-        if self._commit(rows, version, "whole") and replaced:
-            for old in [number for number in self._written if number < replaced[0].version]:
-                self._written.pop(old).remove()
+        old = sorted(set(self._commits) - set(self._live()))
+        return [path for commit in old for path in (f"{self._folder}/_commits/{commit.folder}", self._path(commit))]
 
     def _live(self) -> list[_Commit]:
-        """The last whole version, if there is one, and everything added since."""
-        start = max((index for index, commit in enumerate(self._commits) if commit.is_whole), default=0)
-        return self._commits[start:]
+        """The fewest folders that together stand for every version."""
+        live: list[_Commit] = []
+        for commit in reversed(self._commits):
+            if not live or commit.version < live[-1].first:
+                live.append(commit)
+        return live[::-1]
+
+    def _path(self, commit: _Commit) -> str:
+        return f"{self._folder}/{commit.folder}"
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{commit.folder}" for commit in commits))
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, commits))
+
+    def _combined(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows that some consecutive folders amount to."""
+        return self._scan(commits)
+
+    def _compact(self) -> None:
+        live = self._live()
+        sizes = [files.total_size(self._spark, self._path(commit)) for commit in live]
+        start = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), None)
+        if start is not None:
+            kind = f"merged{self.next_version - live[start].first}" if start else "whole"
+            self._supersede(self._combined(live[start:]), live[-1].version, kind)
+
+    def _supersede(self, rows: DataFrame, version: int, kind: str) -> None:
+        """What these rows replace is kept for readers who are still at it. Anything older goes if this run made it."""
+        replaced = self._live()
+        self._commit(rows, version, kind)
+        for commit in self._commits[:-1]:
+            if commit not in replaced and self._path(commit) in _written:
+                _written.pop(self._path(commit)).remove()
+                self._commits.remove(commit)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> bool:
-        if version < self.next_version:
-            return False
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = files.NewFolder(self._spark, self._folder, f"{version:010d}-{kind}")
         rows.write.mode("append").parquet(folder.path)
-        files.write_note(self._spark, f"{self._folder}/_commits/{folder.name}")
+        folder.mark_in(f"{self._folder}/_commits")
         self._commits.append(_Commit.parse(folder.name))
-        self._written[version] = folder
-        return True
+        _written[folder.path] = folder
 
 
 class UpsertTable(VersionedTable):
     """A table with one row per key: of all rows ever offered for it, the greatest in ``precedence``.
 
     The columns in ``summed`` are instead added up over all those rows. An upsert stores only the
-    offered rows, and readers settle them against the rest. Every ``compact_every`` upserts the
-    settled table is written whole.
+    offered rows, and readers settle them against the rest.
     """
 
     def __init__(
@@ -96,32 +138,18 @@ class UpsertTable(VersionedTable):
         summed: Sequence[str] = (),
         compact_every: int = 16,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, compact_every)
         self._key, self._precedence, self._summed = list(key), list(precedence), list(summed)
-        self._compact_every = compact_every
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._settled()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Offer rows. Their order and their division into upserts make no difference."""
-        if sum(not commit.is_whole for commit in self._live()) + 1 < self._compact_every:
-            self.append(self._winners(rows), version)
-        else:
-            self.replace(self._settled(rows), version)
+        self.append(self._winners(rows.select(*self._scan([]).columns)), version)
 
-    def _settled(self, more: DataFrame | None = None) -> DataFrame:
+    def _combined(self, commits: Sequence[_Commit]) -> DataFrame:
         """Only the keys with offered rows are aggregated; the bulk of the table is merely filtered."""
-        whole = [commit for commit in self._live() if commit.is_whole]
-        added = [commit for commit in self._live() if not commit.is_whole]
-        stored, offered = self._scan(whole), self._scan(added)
-        if more is not None:
-            offered = more.select(*offered.columns).unionByName(offered)
-        elif not added:
+        stored, offered = self._scan(commits[:1]), self._scan(commits[1:])
+        if len(commits) < 2:
             return stored
-        if not whole:
-            return self._winners(offered)
         keys = offered.select(*self._key).distinct()
         contested = stored.join(keys, self._key, "left_semi").unionByName(offered)
         return stored.join(keys, self._key, "left_anti").unionByName(self._winners(contested)).select(*stored.columns)

@@ -15,6 +15,7 @@ from halfstar.functions.dates import WEEK
 from halfstar.operators.catalogue import catalogue_lookup, with_week
 from halfstar.operators.comparison import TARGET_RMSE
 from halfstar.operators.effects import EffectModel
+from halfstar.operators.registry import serving_model
 from halfstar.plans.models import fit_effects
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import read_input, stream_input
@@ -31,7 +32,7 @@ def _predictor(
     """A step that predicts rows with a user, a movie and a time; an unknown level adds nothing."""
     if not model_dir and not EffectModel.is_saved(spark, f"{folder}/model"):
         fit_effects(spark, data_dir, folder)
-    model = EffectModel.load(spark, model_dir or f"{folder}/model")
+    model = serving_model(spark, model_dir or f"{folder}/model")
     genres = catalogue_lookup(read_input(spark, data_dir, "movies"), "genres")
     return lambda rows: model.predict(with_week(genres.attach(rows)), unseen_as_zero=True)
 
@@ -65,19 +66,22 @@ def stream_model_error(
     return table.read()
 
 
-def match_requests(requests: DataFrame, events: DataFrame, max_wait: int = WEEK) -> DataFrame:
+def match_requests(requests: DataFrame, events: DataFrame, max_wait: int = WEEK, n_pieces: int = 4) -> DataFrame:
     """Pair each request with the ratings of its user and movie that follow within ``max_wait`` seconds.
 
     Time is cut into periods of that length, and a request is offered to its own period and the next.
     A much asked pair is thus spread over its periods and never compared across its whole history.
+    Within a period its requests are dealt to ``n_pieces`` tasks, each of which gets a copy of the events.
     """
     offered = requests.withColumn("period", F.expr(f"explode(array(ts div {max_wait}, ts div {max_wait} + 1))"))
     answers = events.withColumn("period", F.expr(f"ts div {max_wait}")).withColumnRenamed("ts", "rated_ts")
+    offered = offered.withColumn("piece", F.expr(f"pmod(hash(request_id), {n_pieces})"))
+    answers = answers.withColumn("piece", F.expr(f"explode(sequence(0, {n_pieces - 1}))"))
     return (
-        offered.join(answers, ["user_id", "movie_id", "period"])
+        offered.join(answers, ["user_id", "movie_id", "period", "piece"])
         .withColumn("wait_seconds", F.expr("rated_ts - ts"))
         .where(F.col("wait_seconds").between(0, max_wait))
-        .drop("period", "rated_ts")
+        .drop("period", "piece", "rated_ts")
     )
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from halfstar.plans import exploration, preparation
+from halfstar.plans import exploration, models, preparation
 from tests.checking import plan_of
 
 
@@ -29,3 +29,8 @@ def test_a_top_list_needs_no_full_sort(spark, awkward_dir):
 def test_a_large_catalogue_is_joined_on_salted_keys(spark, awkward_dir):
     plan = plan_of(preparation.enrich_ratings(spark, awkward_dir))
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(movie_id#\w+, _piece", plan)
+
+
+def test_the_movie_and_user_model_sends_no_row_to_python(spark, awkward_dir, awkward_split, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", None)
+    assert "Python" not in plan_of(models.model_movie_user(spark, awkward_dir, awkward_split))

@@ -3,20 +3,25 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import highest_first
+from halfstar.operators import similarity
 from halfstar.operators.effects import EffectModel, fit_baseline
-from halfstar.operators.factors import FactorModel, FactorSettings
+from halfstar.operators.factors import FactorModel, Sweeps
+from halfstar.operators.least_squares import FactorSettings, SideSolver
 from halfstar.operators.lookup import Lookup
+from halfstar.operators.ranking import top_k_per_group
 from halfstar.operators.recommend import first_unrated
-from halfstar.operators.retrieval import best_by_factors
-from halfstar.operators.similarity import Tiling, movie_similarities
+from halfstar.operators.retrieval import Paging, best_by_factors, reachable
+from halfstar.operators.similarity import Ranking, Tiling, most_similar
 from halfstar.operators.splits import Split
 from halfstar.plans import recommendation
 from halfstar.plans.inputs import valid_ratings
 from halfstar.plans.inputs_sql import SPLIT, model, trial
 from halfstar.plans.preparation import development_split
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table
 from tests import brute_force, made_up
-from tests.checking import assert_same, rows_of, run_sql
+from tests.checking import assert_same, plan_of, rows_of, run_sql, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -25,13 +30,15 @@ def baseline(spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def tastes(spark, tmp_path_factory):
-    """A data folder with planted tastes, some one-off users and a broken row, and its stored split."""
-    rows = made_up.planted_ratings(200, 80, 0.5) + [(2**50 + user, 1, 3.0, 0) for user in range(30)] * 2 + [(None,) * 4]
-    folder = tmp_path_factory.mktemp("tastes")
-    data_dir = made_up.write_folder(folder / "data", ratings=made_up.numbered(rows))
-    development_split(spark, data_dir, str(folder / "split"))
-    return {"data_dir": data_dir, "split_dir": str(folder / "split")}
+def factors(baseline):
+    return FactorModel.fit(baseline, FactorSettings(rank=3), Sweeps(limit=2))
+
+
+def with_reversed_ratings(spark, tastes, folder, *sides):
+    """The same split, with the ratings of some sides turned upside down."""
+    rating = F.when(F.col("side").isin(*sides), 5.5 - F.col("rating")).otherwise(F.col("rating"))
+    Split.store(Split.load(spark, tastes["split_dir"]).rows.withColumn("rating", rating), str(folder))
+    return {**tastes, "split_dir": str(folder)}
 
 
 def assert_baseline_is_right(result, data_dir, side):
@@ -40,37 +47,65 @@ def assert_baseline_is_right(result, data_dir, side):
     assert_same(result.select("rating_id", "rating", "baseline"), expected)
 
 
-def test_users_who_rated_the_top_of_the_ranking_still_get_full_lists(spark):
-    seen = {1: {5}, 2: set(range(128)), 3: set(range(200)) - {3, 70, 199}, 4: set(range(200)), 5: set(range(1, 60))}
+@pytest.mark.parametrize("k", [10, 100])
+def test_users_who_rated_the_top_of_the_ranking_still_get_full_lists(spark, k):
+    seen = {1: {195}, 2: set(range(128)), 3: set(range(200)) - {3, 70, 199}, 4: set(range(200)), 5: set(range(1, 60))}
     pairs = [(user, movie) for user in seen for movie in seen[user]]
     rated = spark.createDataFrame(pairs * 2, "user_id long, movie_id long")
     users = Lookup.of(spark.range(1, 6).toDF("user_id"), "user_id")
-    lists = first_unrated(users, spark.range(200).toDF("movie_id"), ["movie_id"], rated)
+    lists = first_unrated(users, spark.range(200).toDF("movie_id"), ["movie_id"], rated, k)
     lists = lists.select("user_id", "rank", "movie_id")
-    unseen = {user: sorted(set(range(200)) - movies)[:10] for user, movies in seen.items()}
+    unseen = {user: sorted(set(range(200)) - movies)[:k] for user, movies in seen.items()}
     assert rows_of(lists) == [(user, *entry) for user in seen for entry in enumerate(unseen[user], 1)]
 
 
-@pytest.mark.parametrize(
-    "tiling",
-    [Tiling(tile_work=4000), Tiling(segment_length=50), Tiling(tile_work=4000, segment_length=16)],
-    ids=["split owners", "a few skipped raters", "both, with many long lists"],
-)
-def test_similarities_equal_a_self_join_however_the_work_is_cut(baseline, tiling):
-    cells = baseline.cells.table
-    expected = (
-        cells.join(cells.toDF("user_id", "similar_id", "other"), "user_id")
+def self_join(cells, ranking):
+    strength = F.abs("weight") if ranking.either_sign else F.col("weight")
+    pairs = (
+        cells.join(cells.selectExpr("user_id", "movie_id AS similar_id", "residual AS other"), "user_id")
         .where("movie_id <> similar_id")
         .groupBy("movie_id", "similar_id")
         .agg(
             F.expr("count(*) AS n_common"),
             F.expr("sum(residual * other) / sqrt(sum(residual * residual) * sum(other * other)) AS similarity"),
         )
+        .where("n_common >= 20")
+        .withColumn("weight", F.col("similarity") * F.col("n_common") / (F.col("n_common") + ranking.shrinkage))
     )
-    assert_same(movie_similarities(cells, 20, tiling), expected.where("n_common >= 20"))
+    best = top_k_per_group(pairs, ["movie_id"], [highest_first(strength), "similar_id"], ranking.k)
+    return best.select("movie_id", "rank", "similar_id", "n_common", "similarity", "weight")
+
+
+@pytest.mark.parametrize(
+    ("tiling", "ranking"),
+    [
+        (Tiling(tile_work=4000), Ranking(1000)),
+        (Tiling(segment_length=50), Ranking(1000)),
+        (Tiling(tile_work=4000, segment_length=16), Ranking(1000)),
+        (Tiling(tile_work=7500, segment_length=45), Ranking(4, shrinkage=25, either_sign=True)),
+    ],
+    ids=["split owners", "a few skipped raters", "many long lists", "a mix, cut to the best"],
+)
+def test_similarities_equal_a_self_join_however_the_work_is_cut(baseline, tiling, ranking):
+    cells = baseline.cells.table
+    assert_same(most_similar(cells, 20, ranking, tiling), self_join(cells, ranking))
+
 
+def test_users_who_rated_everything_do_not_get_all_pairs_stored(spark, monkeypatch):
+    sizes = []
 
-def test_neighbours_beat_the_baseline(spark, tastes):
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    cells = spark.range(25 * 200).selectExpr("id % 25 AS user_id", "id div 25 AS movie_id", "sin(id * id) AS residual")
+    assert_same(most_similar(cells, 20, Ranking(3), Tiling(segment_length=64)), self_join(cells, Ranking(3)))
+    assert max(sizes) == 3 * 200
+
+
+def test_neighbours_beat_the_baseline_and_learn_only_from_train(spark, tastes, tmp_path):
     result = recommendation.neighbour_predictions(spark, **tastes)
     rows = result.toPandas()
     alone = rows[rows.n_neighbours == 0]
@@ -78,6 +113,9 @@ def test_neighbours_beat_the_baseline(spark, tastes):
     assert len(alone) and (alone.prediction == alone.baseline).all()
     assert_baseline_is_right(result, tastes["data_dir"], "test")
 
+    changed = with_reversed_ratings(spark, tastes, tmp_path, "test", "dropped", "validation")
+    assert_same(recommendation.neighbour_predictions(spark, **changed).drop("rating"), result.drop("rating"))
+
 
 def test_factors_beat_the_baseline_and_are_saved_with_it(spark, tastes, tmp_path):
     result = recommendation.factor_model_predictions(spark, output_dir=str(tmp_path), **tastes)
@@ -90,16 +128,34 @@ def test_factors_beat_the_baseline_and_are_saved_with_it(spark, tastes, tmp_path
     again = again.selectExpr("rating_id", "prediction + factor_shift AS prediction")
     assert_same(again, result.select(again.columns))
 
+    changed = with_reversed_ratings(spark, tastes, tmp_path, "test", "dropped", "validation")
+    assert_same(recommendation.factor_model_predictions(spark, **changed).drop("rating"), result.drop("rating"), 1e-5)
+    assert factors.convergence.converged and factors.convergence.improvement <= Sweeps.tolerance
+
+
+def test_movie_vectors_solve_their_normal_equations_and_a_short_fit_says_so(baseline, factors):
+    cells = baseline.cells.table.join(factors.users.table, "user_id").toPandas()
+    found = dict(factors.movies.table.collect())
+    for movie_id, own in cells.groupby("movie_id"):
+        x, times = np.stack(own.user_factors).astype(float), own.times.to_numpy()
+        gram = x.T @ (x * times[:, None]) + (6 + 0.04 * times.sum()) * np.eye(3)
+        np.testing.assert_allclose(found[movie_id], np.linalg.solve(gram, x.T @ (times * own.residual)), atol=1e-6)
+    assert factors.convergence[:2] == (False, 2)
 
-def test_fitting_large_movies_in_pieces_loses_little_accuracy(spark, frame):
-    ratings = frame("ratings", made_up.numbered(made_up.planted_ratings(1500, 30, 0.9)))
-    baseline, test = fit_baseline(ratings.where("rating_id % 7 > 0")), ratings.where("rating_id % 7 = 0")
 
-    def error(**settings):
-        rows = baseline.attach(FactorModel.fit(baseline, FactorSettings(**settings)).adjust(test)).toPandas()
-        return brute_force.rmse(rows.assign(prediction=rows.baseline + rows.factor_shift), "prediction")
+@pytest.mark.usefixtures("no_broadcasts")
+def test_factors_do_not_depend_on_blocks_files_or_broadcasts(spark, baseline, factors):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "200"}):
+        in_pieces = FactorModel.fit(baseline, FactorSettings(rank=3), Sweeps(limit=2, block_rows=400))
+    assert_same(in_pieces.adjust(baseline.cells.table), factors.adjust(baseline.cells.table), 1e-6)
 
-    assert error(block_rows=6000) == pytest.approx(error(), rel=0.02)
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_step_of_the_fit_shuffles_no_cell(baseline, factors):
+    solver = SideSolver.of(baseline.cells, "user_id", "movie_id")
+    plan = plan_of(solver.plan(factors.movies.select(F.expr("movie_factors AS vector")), [factors.settings]))
+    solver.release()
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
 def test_the_blend_is_linear_and_as_good_as_its_best_member(spark, tastes, tmp_path):
@@ -111,17 +167,32 @@ def test_the_blend_is_linear_and_as_good_as_its_best_member(spark, tastes, tmp_p
     assert brute_force.rmse(rows, "prediction") <= 1.005 * best
     assert_baseline_is_right(result, tastes["data_dir"], "validation")
 
+    changed = with_reversed_ratings(spark, tastes, tmp_path, "validation")
+    assert_same(recommendation.blended_predictions(spark, **changed).drop("rating"), result.drop("rating"), 1e-5)
+
+
+def test_a_tenfold_catalogue_needs_far_fewer_than_tenfold_scores():
+    def scores_per_user(n_movies):
+        chance = np.random.default_rng(0)
+        tastes, points = chance.normal(size=(100, 3)), chance.normal(size=(n_movies, 4))
+        bars = np.sort(tastes @ points[:, :3].T + points[:, 3])[:, -10]
+        points = np.column_stack([points, np.linalg.norm(points[:, :3], axis=1)])
+        pages = reachable(tastes, bars, points, points, [np.arange(n_movies)], 64)
+        return sum(len(users) * len(page) for users, page in pages) / len(tastes)
+
+    assert scores_per_user(50_000) < 2 * scores_per_user(5000) < 2500
+
 
-def test_pruned_retrieval_equals_scoring_every_movie(baseline):
-    factors = FactorModel.fit(baseline, FactorSettings(rank=3, iterations=2))
+@pytest.mark.parametrize("paging", [Paging(page_size=2), Paging(7, 3)], ids=["one chapter", "three tiers"])
+def test_pruned_retrieval_equals_scoring_every_movie(baseline, factors, paging):
     rated = baseline.cells.select().table
-    found = best_by_factors(baseline.model, factors, rated, page_size=8).toPandas().sort_values(["user_id", "rank"])
+    found = best_by_factors(baseline.model, factors, rated, paging=paging).toPandas().sort_values(["user_id", "rank"])
 
     users, movies = (
         vectors.table.join(baseline.model.tables[side].table, f"{side}_id").toPandas().set_index(f"{side}_id")
         for side, vectors in (("user", factors.users), ("movie", factors.movies))
     )
-    products = np.stack(users.user_factors) @ np.stack(movies.movie_factors).T
+    products = np.stack(users.user_factors).astype(float) @ np.stack(movies.movie_factors).T
     scores = pd.DataFrame(products + baseline.model.mu, users.index, movies.index)
     scores = scores.add(movies.value, axis="columns").add(users.value, axis="index")
     unrated = scores.stack().drop(rated.collect()).rename("prediction").reset_index()

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -71,7 +72,8 @@ def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, awkward_d
 def test_the_stored_sides_lose_nothing_and_cover_the_held_out_rows(spark, awkward_dir, awkward_split):
     split = Split.load(spark, awkward_split)
     assert_same(split.rows.drop("side"), valid_ratings(spark, awkward_dir))
-    assert_same(read_table(spark, awkward_split, "dev"), split.dev)
+    assert_same(spark.read.parquet(f"{awkward_split}/sides.parquet/part=dev").drop("side"), split.dev)
+    assert re.search(r"PartitionFilters: .*side#\d+ = test", plan_of(split.test))
     assert not split.of("dropped").isEmpty()
     for key in ("user_id", "movie_id"):
         assert split.test.join(split.train, key, "left_anti").isEmpty()

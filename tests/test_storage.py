@@ -1,12 +1,17 @@
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from halfstar.operators.incremental import CurrentRatings, FileLog
 from halfstar.session import defaults
+from halfstar.sources import files, scratch
 from halfstar.sources.scratch import discard, materialize, shared_folder
 from halfstar.sources.tables import write_table
 from halfstar.sources.versioned import UpsertTable, VersionedTable
@@ -35,6 +40,21 @@ def test_a_callers_settings_are_respected_and_restored(spark):
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
 
 
+def test_a_setting_stays_until_the_last_overlapping_block_ends(spark):
+    first, second = (defaults(spark, {"spark.sql.files.maxRecordsPerFile": "5"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
+
+
+def test_measures_are_taken_from_the_stored_table_if_their_event_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr(scratch.Observation, "get", property(lambda _: threading.Event().wait()))
+    assert scratch.materialize_measured(spark.range(5), n=F.count("*"))[1] == {"n": 5}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -51,13 +71,49 @@ def test_failed_and_repeated_versions_leave_no_trace(spark, tmp_path):
     assert rows_of(VersionedTable(spark, str(tmp_path), "id bigint").read()) == [(0,), (1,)]
 
 
-def test_a_writer_removes_only_old_versions_that_it_made_itself(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), 0)
+def test_a_run_removes_its_own_old_versions_and_only_lists_those_of_earlier_runs(spark, tmp_path):
+    earlier = ["_commits/0000000000-whole-earlier", "0000000000-whole-earlier"]
+    spark.range(1).write.parquet(str(tmp_path / earlier[1]))
+    files.write_note(spark, str(tmp_path / earlier[0]))
+    for version in range(1, 6):
+        VersionedTable(spark, str(tmp_path), "id bigint").replace(spark.range(version), version)
     table = VersionedTable(spark, str(tmp_path), "id bigint")
-    for version in range(1, 5):
-        table.replace(spark.range(version), version)
-    assert version_folders(tmp_path) == [0, 3, 4]
-    assert table.read().count() == 4
+    assert version_folders(tmp_path) == version_folders(tmp_path / "_commits") == [0, 4, 5]
+    assert table.read().count() == 5
+    assert table.superseded()[:2] == [str(tmp_path / name) for name in earlier] and len(table.superseded()) == 4
+
+
+def test_small_additions_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    def opened():
+        return VersionedTable(spark, str(tmp_path), "id bigint", compact_every=4)
+
+    opened().append(spark.range(-100_000, 1), 0)
+    large = set(opened().read().inputFiles())
+    for version in range(1, 10):
+        opened().append(spark.range(version, version + 1), version)
+    used = set(opened().read().inputFiles())
+    assert large < used and len({Path(path).parent for path in used}) < 4
+    assert opened().read().selectExpr("count(*)", "count(DISTINCT id)").first() == (100_010, 100_010)
+
+
+def test_merging_small_feeds_stores_the_table_once(spark, frame, tmp_path):
+    CurrentRatings(spark, str(tmp_path)).merge_log(frame("ratings", [(user, user, 1, 3.0, 5) for user in range(500)]))
+    for run in range(5):
+        CurrentRatings(spark, str(tmp_path)).merge_feed(frame("rating_feed", [(run, run, 1, 5.0, 3 + run, 0)]))
+    assert len(list(tmp_path.glob("*-whole-*"))) == 1
+    assert rows_of(CurrentRatings(spark, str(tmp_path)).read().groupBy("source").count()) == [("feed", 3), ("log", 497)]
+
+
+def test_only_new_or_changed_files_are_read_again(spark, tmp_path):
+    def new_ids():
+        with FileLog(spark, str(tmp_path / "log")).new_rows(spark.read.parquet(str(tmp_path / "a feed"))) as rows:
+            return None if rows is None else rows_of(rows)
+
+    (tmp_path / "a feed").mkdir()
+    for name, ids in [("first", [1]), ("second", [2]), ("first", [3, 4])]:
+        pq.write_table(pa.table({"id": ids}), tmp_path / "a feed" / name)
+        assert new_ids() == list(zip(ids))
+    assert new_ids() is None
 
 
 def test_upserts_give_the_same_rows_before_and_after_compaction(spark, tmp_path):

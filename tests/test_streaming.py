@@ -1,5 +1,6 @@
 """Jobs that follow a feed give the same tables however it is cut into batches and wherever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -13,7 +14,6 @@ from halfstar.operators.incremental import EffectState
 from halfstar.plans import models, updates, updates_sql
 from halfstar.plans.inputs_sql import IS_VALID
 from halfstar.sources import files
-from halfstar.sources.tables import read_table
 from halfstar.streaming import feed, feed_sql, monitoring, monitoring_sql
 from halfstar.streaming.runner import Pace
 from halfstar.streaming.tables import current_movie_effects, open_table
@@ -23,11 +23,16 @@ from tests.checking import assert_same, rows_of, run_sql
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
+def backdate(path: Path, years: int) -> None:
+    """Make a file look like a backfill that was copied in with its old time."""
+    os.utime(path, (time.time() - years * 365 * made_up.DAY,) * 2)
+
+
 class Arrivals:
-    """A data folder whose feed and requests arrive in three parts, in no order of time."""
+    """A data folder whose feed and requests arrive in three parts, each delivery dated a year before the last."""
 
     def __init__(self, folder: Path):
-        self.folder, self._tables = folder, made_up.awkward_tables()
+        self.folder, self._tables, self._n_deliveries = folder, made_up.awkward_tables(), 0
         folder.mkdir()
         for name in ("ratings", "movies"):
             pq.write_table(made_up.table(name, self._tables[name]), folder / f"{name}.parquet")
@@ -39,7 +44,9 @@ class Arrivals:
             for part in parts:
                 # Spark ignores names with a leading underscore, so it never sees half a file.
                 pq.write_table(made_up.table(name, self._tables[name][part::3]), target / "_arriving")
+                backdate(target / "_arriving", self._n_deliveries)
                 (target / "_arriving").rename(target / f"{part}.parquet")
+        self._n_deliveries += 1
         return str(self.folder)
 
 
@@ -113,7 +120,7 @@ def test_invalid_events_are_quarantined(spark, awkward_dir, tmp_path):
     invalid = run_sql(awkward_dir, f"SELECT DISTINCT * FROM rating_feed WHERE NOT {IS_VALID}")
     assert len(invalid) == 11
     assert_same(open_table(spark, str(tmp_path / "enriched"), "rejected_events").read(), invalid)
-    assert_same(read_table(spark, str(tmp_path / "merged"), "rejected_events").distinct(), invalid)
+    assert_same(updates.rejected_events(spark, str(tmp_path / "merged")).read(), invalid)
 
 
 def test_text_files_are_loaded_exactly_once(spark, tmp_path, monkeypatch):
@@ -125,6 +132,7 @@ def test_text_files_are_loaded_exactly_once(spark, tmp_path, monkeypatch):
         stop_at_second_batch(patch, after_commit=True)
         feed.stream_ingest_ratings(spark, str(landing), output, FILE_BY_FILE)
     (landing / "c").write_text("1::2::3::4")
+    backdate(landing / "c", years=1)
     assert rows_of(feed.stream_ingest_ratings(spark, str(landing), output)) == [(1, 2, 3.0, 4, date(1970, 1, 4))] * 3
     assert rows_of(open_table(spark, output, "rejected_lines").read()) == [("not a rating",)] * 2
 

@@ -1,11 +1,14 @@
+from pathlib import Path
+
 import pytest
 
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.reports import FIGURES
 from halfstar.plans import models, study, study_sql
 from halfstar.sources.tables import read_table
+from halfstar.sources.text import fingerprint_lines
 from tests import made_up
-from tests.checking import assert_same, run_sql
+from tests.checking import assert_same, run_sql, session_settings
 
 
 class Stopped(Exception):
@@ -47,3 +50,16 @@ def test_a_stopped_study_goes_on_and_other_input_starts_anew(spark, awkward_dir,
     other_dir = made_up.write_folder(tmp_path / "other", rating_lines=made_up.awkward_tables()["rating_lines"][:700])
     other = study.rating_study_end_to_end(spark, other_dir, str(output))
     assert_same(other, run_sql(other_dir, study_sql.RATING_STUDY_END_TO_END))
+
+
+def test_text_is_fingerprinted_by_content_and_order_without_a_copy(spark, tmp_path):
+    lines = [f"line {number % 70}" for number in range(300)]
+    (tmp_path / "a.txt").write_text("\n".join(lines))
+    (tmp_path / "b.txt").write_text("\n".join([lines[1], lines[0], *lines[2:]]))
+    made_up.write_folder(tmp_path, rating_lines=made_up.numbered(zip(lines)))
+    scratch_files = data_files(Path(spark.conf.get("spark.checkpoint.dir")))
+
+    digest = fingerprint_lines(spark, tmp_path / "rating_lines.parquet")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert fingerprint_lines(spark, tmp_path / "a.txt") == digest != fingerprint_lines(spark, tmp_path / "b.txt")
+    assert data_files(Path(spark.conf.get("spark.checkpoint.dir"))) == scratch_files
