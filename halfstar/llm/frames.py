@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that uses it many times, such as for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def row_key() -> dict[str, Column]:
     """Two numbers that order documents by id, and tell them apart even where ids are null or repeated."""
     return {"doc_key": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)), "text_key": F.xxhash64(utf8("text"))}

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.frames import boxed, fields_of, lookup, store
+from halfstar.llm.frames import boxed, fields_of, let, lookup, store
 from halfstar.sources.scratch import discard
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -76,17 +76,12 @@ def text_measures(text: Column) -> Column:
             F.size(words),
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit(_SYMBOL)),
-            _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+            let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
             _n_repeat_words(words),
         )
         return F.struct(*(count.cast("bigint").alias(name) for name, count in zip(MEASURES, counts)))
 
-    return _let(F.regexp_extract_all(text, F.lit(_WORD), 0), measures)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for an expression that uses it many times, such as for every element of an array."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), measures)
 
 
 def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
@@ -98,7 +93,7 @@ def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return _let(F.sort_array(values), with_twin)
+    return let(F.sort_array(values), with_twin)
 
 
 def _n_repeat_words(words: Column) -> Column:
@@ -149,4 +144,4 @@ def _without_lines(text: Column, positions: Column) -> Column:
             kept_text.alias("kept_text"),
         )
 
-    return _let(F.when(positions.isNull(), text).otherwise(_let(F.split(text, "\n"), rejoined)), outcome)
+    return let(F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), rejoined)), outcome)

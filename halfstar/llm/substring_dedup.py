@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from halfstar.llm.anchors import segments
 from halfstar.llm.batches import map_texts, text_blocks, whole_groups
-from halfstar.llm.frames import ROW_KEY, boxed, fields_of, lookup, row_key, store, utf8
+from halfstar.llm.frames import ROW_KEY, boxed, fields_of, let, lookup, row_key, store, utf8
 from halfstar.llm.suffix_array import SuffixArray
 from halfstar.sources.scratch import discard
 from halfstar.sources.tables import stacked
@@ -168,9 +168,12 @@ def _fetch(rivals: DataFrame, passages: DataFrame, max_group: int) -> DataFrame:
     request = F.struct("anchor", "start", "end", (F.col("n_rivals") > max_group).alias("is_crowded"))
     requests = rivals.groupBy(*ROW_KEY, "origin").agg(F.collect_list(request).alias("requests"))
     asked = lookup(requests, *ROW_KEY, "origin").attach(passages, "inner")
-    answers = asked.select(*passages.columns, F.inline("requests"))
-    data = F.expr("substring(data, start - origin + 1, end - start)")
-    return answers.select("anchor", *ROW_KEY, "start", "is_crowded", data.alias("data")).distinct()
+
+    def answer(data: Column, own: Column) -> Column:
+        return own.withField("data", F.substring(data, own["start"] - F.col("origin") + 1, own["end"] - own["start"]))
+
+    answers = let(F.col("data"), lambda data: F.transform("requests", lambda own: answer(data, own)))
+    return asked.select(*ROW_KEY, F.inline(answers)).drop("end").distinct()
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
