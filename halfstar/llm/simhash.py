@@ -7,6 +7,7 @@ grouped by each block, each group is joined with itself on a trie, and the group
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,7 +23,9 @@ from halfstar.llm.trie_join import Trie
 from halfstar.sources.tables import stacked
 
 _SEED = 42
-_SHINGLES_AT_ONCE = 2**15
+_SPACE = re.compile(rb"\s")
+# A stretch has too few words for its votes to overflow 16 bits.
+_STRETCH_BYTES = 2**16
 _BLOCK_ROWS = 8192
 
 
@@ -34,14 +37,12 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     """
 
     def fingerprint(data: bytes) -> bytes:
-        words = data.lower().split()
-        shifted = (itertools.islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED)), "<u8")
-        votes = np.zeros(64, np.int64)
-        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * votes > len(hashes)).tobytes()
+        votes, n_shingles = np.zeros(64, np.int64), 0
+        for shingles in _shingles(data, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, itertools.repeat(_SEED)), "<u8")
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+            n_shingles += len(hashes)
+        return np.packbits(2 * votes > n_shingles).tobytes()
 
     def work(texts: pa.Array) -> pa.Array:
         return pa.array(np.frombuffer(b"".join(map(fingerprint, texts.to_pylist())), "<i8"))
@@ -49,6 +50,20 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return map_texts(work, "bigint", text)
 
 
+def _shingles(data: bytes, n_words: int) -> Iterator[Iterable[bytes]]:
+    """A text's shingles, a stretch at a time, so that a long text is never held as one list of words."""
+    start, carried, is_short = 0, [], True
+    while start < len(data):
+        gap = _SPACE.search(data, start + _STRETCH_BYTES)
+        end = gap.end() if gap else len(data)
+        words = carried + data[start:end].lower().split()
+        yield map(b" ".join, zip(*(words[skipped:] for skipped in range(n_words))))
+        is_short &= len(words) < n_words
+        start, carried = end, words[max(len(words) - n_words + 1, 0) :]
+    if is_short and carried:
+        yield [b" ".join(carried)]
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that links reach.
 
