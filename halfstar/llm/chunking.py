@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
@@ -62,6 +62,17 @@ class Chunker:
 
         return map_texts(work, "array<bigint>", text)
 
+    def compare(self, docs: DataFrame, *others: str) -> DataFrame:
+        """Add each ``text``'s ``fingerprint``, and compare it with some other columns of text.
+
+        Each of those gives ``<name>_fingerprint`` and ``near_<name>``, the ``containment`` of the text in it.
+        Rows don't influence each other, so null and repeated ids make no difference.
+        """
+        texts = {"fingerprint": "text", **{f"{name}_fingerprint": name for name in others}}
+        prints = docs.withColumns({name: self.fingerprint(text) for name, text in texts.items()})
+        shares = {f"near_{name}": containment("fingerprint", f"{name}_fingerprint") for name in others}
+        return prints.withColumns(shares)
+
     def _digests(self, data: bytes) -> list[int]:
         chunks = itertools.pairwise([0, *self._ends(data)])
         return sorted({xxh3_64_intdigest(data[start:end]) & _DIGEST_MASK | end - start for start, end in chunks})
