@@ -9,21 +9,22 @@ from __future__ import annotations
 
 import bisect
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.batches import text_blocks
 from halfstar.llm.frames import lookup, utf8
-from halfstar.llm.vocabulary import WORD_BLOCK_BYTES
 from halfstar.sources.tables import stacked
 
+_BLOCK_BYTES = 8 * 2**20
 _ID_BYTES = 4
 _LAST_CLASS = 64
 _SEQUENCES_PER_TASK = 2**28
@@ -98,10 +99,12 @@ def pack_documents(
     if leftovers_per_task < 2 * sum(capacity // width for width in classes.widths):
         raise ValueError("A task must take at least twice as many leftover pieces as it can leave.")
     end = end_id.to_bytes(_ID_BYTES, "little")
+    # A worker keeps a broadcast between tasks, and with it whatever the tokenizer remembers.
+    encoder = docs.sparkSession.sparkContext.broadcast(_ByValue(encode))
 
     def cut_texts(batch: pa.RecordBatch) -> Iterator[_Piece]:
-        for block in text_blocks(batch["data"], WORD_BLOCK_BYTES):
-            for doc_id, ids in zip(batch["doc_id"][block].to_pylist(), encode(batch["data"][block])):
+        for block in text_blocks(batch["data"], _BLOCK_BYTES):
+            for doc_id, ids in zip(batch["doc_id"][block].to_pylist(), encoder.value(batch["data"][block])):
                 data, n_ids = ids.values.to_numpy().astype("<u4").tobytes() + end, len(ids) + 1
                 for start, length in classes.cut(n_ids, max_padding):
                     yield _Piece(doc_id, start, length, n_ids, data[_ID_BYTES * start : _ID_BYTES * (start + length)])
@@ -165,6 +168,16 @@ class _Packer:
             yield shared
 
 
+@dataclass(frozen=True)
+class _ByValue:
+    """Unpickles as the wrapped object. Its code travels too, as a task's does and a broadcast's otherwise doesn't."""
+
+    wrapped: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.wrapped),)
+
+
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECES)))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -40,11 +39,17 @@ def encode_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArra
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
-@dataclass(frozen=True)
 class JsonTokenizer:
-    """A tokenizer of the ``tokenizers`` library, as a function from texts to ids. It adds no special tokens."""
+    """A tokenizer of the ``tokenizers`` library, as a function from texts to ids. It adds no special tokens.
 
-    definition: str
+    If it drops white space, words are encoded apart, and the ids of up to ``memory_bytes`` of them are
+    remembered from call to call. That changes no result.
+    """
+
+    def __init__(self, definition: str, memory_bytes: int = 64 * 2**20):
+        self._definition, self._memory_bytes = definition, memory_bytes
+        self._tokenizer: Tokenizer | None = None
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def load(cls, path: str | Path) -> JsonTokenizer:
@@ -52,21 +57,34 @@ class JsonTokenizer:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of whole UTF-8 texts. A tokenizer that drops white space sees each distinct word once."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(parts: pa.Array) -> pa.ListArray:
-            ids = [pa.array([], pa.list_(pa.int32()))]
-            for block in text_blocks(parts, _CALL_BYTES):
-                strings = [part.decode(errors="replace") for part in parts[block].cast(pa.binary()).to_pylist()]
-                found = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-                lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(strings))
-                ids.append(lists_of(np.array(found.ids, np.int32), lengths))
-            return pa.concat_arrays(ids)
-
-        whole, *words = encode(pa.array([_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])).to_pylist()
+        """The ids of whole UTF-8 texts."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        whole, *words = self._encode(pa.array([_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])).to_pylist()
         if whole != list(itertools.chain.from_iterable(words)):
-            return encode(texts)
-        return encode_by_word(pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False)), encode)
+            return self._encode(texts)
+        return encode_by_word(pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False)), self._recall)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A full memory starts again from just these."""
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._encode(new)])
+        ids = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
+            self._words, self._ids = words, ids
+        return ids
+
+    def _encode(self, parts: pa.Array) -> pa.ListArray:
+        ids = [self._ids[:0]]
+        for block in text_blocks(parts, _CALL_BYTES):
+            strings = [part.decode(errors="replace") for part in parts[block].cast(pa.binary()).to_pylist()]
+            found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(strings))
+            ids.append(lists_of(np.array(found.ids, np.int32), lengths))
+        return pa.concat_arrays(ids)

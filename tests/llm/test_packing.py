@@ -31,6 +31,14 @@ def test_encoding_in_blocks_equals_encoding_each_whole_text(name):
     assert found.to_pylist() == library_ids(name, texts)
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 20_000, 2**20])
+def test_remembered_and_forgotten_words_get_the_same_ids(memory_bytes):
+    tokenizer = JsonTokenizer(tokenizer_file("word_bpe_49k.json").read_text(), memory_bytes)
+    texts = [corpus.prose(500, seed % 4) for seed in range(6)]
+    found = [tokenizer(pa.array([text.encode()]))[0].as_py() for text in texts]
+    assert found == library_ids("word_bpe_49k.json", texts)
+
+
 @settings(database=None, deadline=None)
 @given(st.integers(1, 9000), st.sampled_from([1, 7, 100, 2048]))
 def test_pieces_cover_a_document_and_nearly_fill_their_slots(n_ids, capacity):
