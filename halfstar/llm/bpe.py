@@ -2,7 +2,8 @@
 
 Every byte of a word starts as a row with its position, its token and the token after it. A recursive
 query joins those rows to the merge table and contracts each word's leftmost pair of lowest rank, until
-no pair is left. The ids are those that the tiktoken library gives without special tokens.
+no pair is left. The ids are those that the tiktoken library gives without special tokens, as far as
+it and the ``regex`` package know the same Unicode letters and digits.
 """
 
 from __future__ import annotations

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import from_matrix, to_matrix
 from halfstar.llm.batches import map_texts
+from halfstar.llm.frames import store
 from halfstar.sources import files
+from halfstar.sources.scratch import discard
 
 CHUNK_BYTES = 256
 CHUNK_STRIDE = 240
@@ -29,7 +31,6 @@ _FILTER_BYTES = 5
 _N_FILTERS = 32
 _N_HIDDEN = 32
 _CHUNKS_AT_ONCE = 16
-_TRAINING_CHUNKS = 4
 _BATCH_DOCS = 32
 _LEARNING_RATE = 0.02
 
@@ -44,25 +45,6 @@ class ByteNetwork:
     output: np.ndarray
     output_bias: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, label: str, max_examples: int = 8000, steps: int = 400, seed: int = 1
-    ) -> ByteNetwork:
-        """Learn a label from the texts of at most ``max_examples`` documents, drawn by a hash of their ids.
-
-        Each example is four chunks spread evenly over its text, so the sample takes 2 KB an example
-        however long the texts are. Labels other than 0 and 1 and null ids are ignored; a document with
-        both labels is an example of each. Without any example, every score is 0.5.
-        """
-        known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-        known = known.select("doc_id", F.col(label).cast("double").alias("label")).distinct()
-        order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label"]
-        chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(*order).limit(max_examples)), "doc_id")
-        examples = chosen.withColumn("chunks", map_texts(_spread_chunks, "array<smallint>", "text")).drop("text")
-        sample = examples.orderBy(*order, "chunks").limit(max_examples).toArrow()
-        chunks = to_matrix(sample["chunks"], _TRAINING_CHUNKS * CHUNK_BYTES).reshape(-1, _TRAINING_CHUNKS, CHUNK_BYTES)
-        return _train(chunks, sample["label"].to_numpy(), steps, np.random.default_rng(seed))
-
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from every byte of a text and nothing else. Null and empty are all padding."""
         return map_texts(self._score, "double", text)
@@ -121,6 +103,33 @@ class ByteNetwork:
         return pa.array(_sigmoid(np.add.reduceat(log_odds, np.cumsum(n_chunks) - n_chunks) / n_chunks))
 
 
+def fit_network(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_examples: int = 8000,
+    example_chunks: int = 4,
+    steps: int = 400,
+    seed: int = 1,
+) -> ByteNetwork:
+    """Learn a label from the texts of at most ``max_examples`` documents, drawn by a hash of their ids.
+
+    An example is ``example_chunks`` chunks spread evenly over its text, so the sample's size is fixed
+    (16 MB by default) however long the texts are. Labels other than 0 and 1 and null ids are ignored;
+    a document with both labels is an example of each. Without any example, every score is 0.5.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+    known = known.select("doc_id", F.col(label).cast("double").alias("label")).distinct()
+    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label"]
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(*order).limit(max_examples)), "doc_id")
+    spread = map_texts(lambda texts: _spread_chunks(texts, example_chunks), "array<smallint>", "text")
+    examples = store(chosen.select("doc_id", "label", spread.alias("chunks")))
+    sample = examples.orderBy(*order, "chunks").limit(max_examples).toArrow()
+    discard(examples)
+    chunks = to_matrix(sample["chunks"], example_chunks * CHUNK_BYTES).reshape(-1, example_chunks, CHUNK_BYTES)
+    return _train(chunks, sample["label"].to_numpy(), steps, np.random.default_rng(seed))
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
@@ -143,9 +152,9 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return sliding_window_view(symbols, CHUNK_BYTES), np.array(starts), np.array(n_chunks)
 
 
-def _spread_chunks(texts: pa.Array) -> pa.Array:
+def _spread_chunks(texts: pa.Array, n_taken: int) -> pa.Array:
     windows, starts, n_chunks = _chunks(texts)
-    places = np.outer(n_chunks, (np.arange(_TRAINING_CHUNKS) + 0.5) / _TRAINING_CHUNKS).astype(int)
+    places = np.outer(n_chunks, (np.arange(n_taken) + 0.5) / n_taken).astype(int)
     return from_matrix(windows[starts[(np.cumsum(n_chunks) - n_chunks)[:, None] + places]].reshape(len(texts), -1))
 
 

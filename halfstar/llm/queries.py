@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.bpe import BytePairCodec
-from halfstar.llm.classifier import ByteNetwork
+from halfstar.llm.classifier import fit_network
 from halfstar.llm.frames import store, utf8
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.packing import pack_documents
@@ -110,7 +110,7 @@ def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = 8000)
     """Score every text with a network that learns ``labels.quality``. A third of the ids are held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = _texts(spark, data_dir)
-    network = ByteNetwork.fit(docs, read_table(spark, data_dir, "labels").where(~held_out), "quality", max_examples)
+    network = fit_network(docs, read_table(spark, data_dir, "labels").where(~held_out), "quality", max_examples)
     scored = docs.select("doc_id", held_out.alias("held_out"), network.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar.llm.classifier import ByteNetwork
+from halfstar.llm.classifier import ByteNetwork, fit_network
 from halfstar.llm.queries import quality_scores
 from tests.llm import corpus
 
@@ -56,7 +56,7 @@ def test_gradients_equal_finite_differences():
 def test_without_usable_labels_every_score_is_even(spark):
     docs = corpus.documents(spark, [(1, "a"), (2, None), (None, "b")], "label", "chunks")
     labels = spark.createDataFrame([(1, None), (2, 7), (None, 1), (9, 0)], "doc_id long, good int")
-    assert docs.select(ByteNetwork.fit(docs, labels, "good").score("text")).collect() == [(0.5,)] * 3
+    assert docs.select(fit_network(docs, labels, "good").score("text")).collect() == [(0.5,)] * 3
 
 
 def test_held_out_junk_is_found_and_its_labels_are_never_learned(spark, tmp_path):
