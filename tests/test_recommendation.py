@@ -138,7 +138,8 @@ def test_movie_vectors_solve_their_normal_equations_and_a_short_fit_says_so(base
     found = dict(factors.movies.table.collect())
     for movie_id, own in cells.groupby("movie_id"):
         x, times = np.stack(own.user_factors).astype(float), own.times.to_numpy()
-        gram = x.T @ (x * times[:, None]) + (6 + 0.04 * times.sum()) * np.eye(3)
+        penalty = factors.settings.penalty + factors.settings.penalty_per_rating * times.sum()
+        gram = x.T @ (x * times[:, None]) + penalty * np.eye(3)
         np.testing.assert_allclose(found[movie_id], np.linalg.solve(gram, x.T @ (times * own.residual)), atol=1e-6)
     assert factors.convergence[:2] == (False, 2)
 
