@@ -24,6 +24,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand for a text in shuffles."""
+    return F.unhex(F.md5(utf8(text)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once for an expression that uses it many times, such as for every element of an array."""
     return F.transform(F.array(value), body)[0]
@@ -37,10 +42,12 @@ def row_key() -> dict[str, Column]:
 def boxed(docs: DataFrame, outputs: Iterable[str], **columns: Column) -> DataFrame:
     """Working columns beside one struct ``doc`` of the input's own, so that no names can clash.
 
-    Columns named in ``outputs`` are left out of the struct; ``select("doc.*", ...)`` unpacks it.
+    Columns named in ``outputs`` are left out of the struct; ``select("doc.*", ...)`` unpacks it. A
+    ``salt`` from the input's whole numbers, such as its ids, lets a join spread the rows of a hot key.
     """
     named = (column.alias(name) for name, column in columns.items())
-    return docs.select(F.struct(*_other_columns(docs, outputs)).alias("doc"), *named)
+    salt = F.xxhash64(F.lit(0), *(_column(name) for name, kind in docs.dtypes if kind in ("bigint", "int")))
+    return docs.select(F.struct(*_other_columns(docs, outputs)).alias("doc"), salt.alias("salt"), *named)
 
 
 def fields_of(struct: Column) -> Column:
@@ -54,7 +61,11 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
 
 
 def _other_columns(docs: DataFrame, names: Iterable[str]) -> list[Column]:
-    return [F.col(f"`{name.replace('`', '``')}`") for name in docs.drop(*names).columns]
+    return [_column(name) for name in docs.drop(*names).columns]
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.frames import boxed, fields_of, let, lookup, store
+from halfstar.llm.frames import boxed, digest, fields_of, let, lookup, store
 from halfstar.sources.scratch import discard
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -48,8 +48,7 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     letters is never frequent. Null hosts are one host. Equal texts on a host count as one document,
     so copies and repeated rows don't condemn each other.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = boxed(docs, _OUTPUTS, host=F.xxhash64(host), digest=F.unhex(F.md5(text)), salt=F.xxhash64("doc_id"))
+    rows = boxed(docs, _OUTPUTS, host=F.xxhash64(host), digest=digest("text"))
     text = F.coalesce("doc.text", F.lit(""))
     texts = store(rows.select("host", "digest", _line_hashes(text).alias("lines")).distinct())
     removals = lookup(_frequent_positions(texts, rules), "host", "digest")

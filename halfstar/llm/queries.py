@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.bpe import BytePairCodec
 from halfstar.llm.classifier import fit_network
-from halfstar.llm.frames import store, utf8
+from halfstar.llm.frames import digest, store, utf8
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality_rules import MEASURES, judge_documents
@@ -60,7 +60,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
         "doc_id",
         (F.length(data).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(data).alias("text_crc32"),
-        F.unhex(F.md5(data)).alias("digest"),
+        digest("text").alias("digest"),
     )
     sharded = assign_shards(store(records), F.col("size"), F.col("digest"), n_shards=n_shards)
     return number_slots(sharded.drop("digest")).selectExpr(

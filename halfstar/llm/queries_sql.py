@@ -77,7 +77,8 @@ REPEATED_PASSAGE_REPORT = f"""
 WITH {_TEXTS},
 coded AS (SELECT doc_id, encode(text) AS data, strlen(text) AS n_bytes FROM texts),
 windows AS (
-    SELECT doc_id, unnest(starts) AS start, unnest([md5_number(data[first + 1 : first + 400]) FOR first IN starts]) AS key
+    SELECT doc_id, unnest(starts) AS start,
+           unnest([md5_number(data[first + 1 : first + 400]) FOR first IN starts]) AS key
     FROM (SELECT *, range(n_bytes - 399) AS starts FROM coded)
 ),
 repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY key) > 1),

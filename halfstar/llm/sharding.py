@@ -34,7 +34,7 @@ def assign_shards(
     """
     if (n_shards is None) == (capacity is None) or (n_shards or capacity or 0) < 1:
         raise ValueError("Give either n_shards or capacity, as a positive number.")
-    keyed = boxed(rows, ["shard"], key=group, size=F.greatest(size.cast("bigint"), F.lit(1)), salt=F.xxhash64("doc_id"))
+    keyed = boxed(rows, ["shard"], key=group, size=F.greatest(size.cast("bigint"), F.lit(1)))
     groups = store(keyed.groupBy("key").agg(_rounded_up(F.sum("size")).alias("size")))
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
     runs = fit_into(histogram, n_shards) if n_shards else best_fit_decreasing(histogram, capacity)

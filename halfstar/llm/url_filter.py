@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.frames import boxed, lookup, store
+from halfstar.llm.frames import boxed, digest, lookup, store
 from halfstar.operators.lookup import Lookup
 from halfstar.sources.scratch import discard
 
@@ -95,9 +95,8 @@ class UrlModel:
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Add each ``url``'s ``log_ratio`` per character and its ``allow_probability``. A null URL is an empty one."""
-        url = F.coalesce("url", F.lit(""))
-        digest = F.unhex(F.md5(url))
-        urls = store(pages.select(url.alias("url")).distinct().withColumn("digest", digest))
+        urls = pages.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
+        urls = store(urls.withColumn("digest", digest("url")))
         gram = F.explode(_grams("url", self.order))
         grams = urls.select("digest", F.xxhash64("digest").alias("salt"), gram.alias("gram"))
         ratios = lookup(self._log_ratios(store(grams.select("gram").distinct())), "gram")
@@ -105,8 +104,7 @@ class UrlModel:
         scores = lookup(ratios.attach(grams).groupBy("digest").agg(mean.alias("log_ratio")), "digest")
         discard(urls, ratios.table)
 
-        salt = F.xxhash64(F.lit(0), *(name for name in pages.columns if name == "page_id"))
-        rows = scores.attach(boxed(pages, ["log_ratio", "allow_probability"], digest=digest, salt=salt))
+        rows = scores.attach(boxed(pages, ["log_ratio", "allow_probability"], digest=digest("url")))
         probability = (1 + F.tanh(self.slope * (F.col("log_ratio") - self.threshold) / 2)) / 2
         return rows.select("doc.*", "log_ratio", probability.alias("allow_probability"))
 

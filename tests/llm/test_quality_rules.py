@@ -28,7 +28,7 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_with_it(spark):
 
     rows = [(number, page(number, 400), None) for number in range(6)] + [(None, page(6, 60), None)]
     rows += [(10 + number, page(number, 60), "small") for number in range(5)]
-    rows += [(20, corpus.prose(80, 20), "mirror")] * 4 + [(21 + copy, corpus.prose(80, 20), "mirror") for copy in range(6)]
+    rows += [(doc_id, corpus.prose(80, 20), "mirror") for doc_id in (20, 20, 20, *range(20, 27))]
     rows += [(30, None, None), (31, corpus.prose(49, 31)), (32, corpus.prose(50, 32)), (33, "buy it now " * 30)]
     judged = judge_documents(corpus.documents(spark, rows, "kept", "N_WORDS", "host", "lines"))
     found = corpus.checked_rows(judged)

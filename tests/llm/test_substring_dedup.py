@@ -68,8 +68,9 @@ def test_every_window_is_in_one_segment_and_fixes_its_anchor(data, anchor_bytes,
 def test_later_copies_go_and_the_first_stays(spark):
     exactly, one_short = "".join(f"{number:03d}," for number in range(100)), "".join(map(str, range(100, 233)))
     rows = corpus.awkward_rows()
-    rows += [(1, f"a{exactly}b{one_short}c"), (2, f"d{exactly}e{one_short}f"), (3, one_short[:200]), (4, one_short[200:])]
-    rows += [(None, corpus.prose(150, 1002)), (5, corpus.prose(30_000, 1001)[100_000:]), *[(6, corpus.prose(200, 6))] * 2]
+    rows += [(1, f"a{exactly}b{one_short}c"), (2, f"d{exactly}e{one_short}f"), (3, exactly[:200]), (4, exactly[200:])]
+    rows += [(None, corpus.prose(150, 1002)), (5, corpus.prose(30_000, 1001)[100_000:])]
+    rows += [(6, corpus.prose(200, 6))] * 2
     assert_equals_brute_force(spark, rows, 400, keep_first=True)
 
 

@@ -73,7 +73,8 @@ def test_scores_and_calibration_equal_plain_counting(spark):
     urls = [None, "", "🎬Ä🎬", "HTTPS://kalo.example/wiki", "twice", "twice", "http://win/" + "x1" * 20_000]
     found = corpus.checked_rows(model.score(pages(spark, urls, "log_ratio", "gram")))
     assert [row["log_ratio"] for row in found] == pytest.approx([ratio(row["url"]) for row in found], abs=1e-8)
-    means = [np.mean([ratio(url) for url, kind in examples if kind == side and url in held_out]) for side in (ALLOW, BLOCK)]
+    calibrating = [(url, kind) for url, kind in examples if url in held_out]
+    means = [np.mean([ratio(url) for url, kind in calibrating if kind == side]) for side in (ALLOW, BLOCK)]
     assert len(found) == len(urls) and model.threshold == pytest.approx(np.mean(means))
 
 
