@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return documents again. Every result is written as Parquet to the shared checkpoint folder, so
-a lost executor never repeats an earlier stage.
+the last return documents again. Every result is written as Parquet to a shared folder, so a
+lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.frames import store
+from halfstar.llm.frames import TEXT_SETTINGS, store
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.quality_rules import judge_documents
 from halfstar.llm.queries import packed_pieces
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.substring_dedup import dedup_substrings
+from halfstar.session import defaults
 from halfstar.sources.scratch import discard
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_table, write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,10 +63,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. The result lasts as long as the application."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``.
+
+    With ``output_dir`` every stage's result is kept there under its name. Without, only the last one is
+    kept, and only for as long as the application runs.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        before, docs = docs, store(stage(spark, docs, sf_dir))
-        discard(before)
+    with defaults(spark, TEXT_SETTINGS):
+        for name, stage in STAGES:
+            before, result = docs, stage(spark, docs, sf_dir)
+            docs = write_table(result, output_dir, name) if output_dir else store(result)
+            discard(before)
     return docs
