@@ -17,7 +17,6 @@ from halfstar.operators.splits import Split
 from halfstar.plans import recommendation
 from halfstar.plans.inputs import valid_ratings
 from halfstar.plans.inputs_sql import SPLIT, model, trial
-from halfstar.plans.preparation import development_split
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_table
 from tests import brute_force, made_up
