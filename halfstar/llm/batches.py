@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from halfstar.llm.frames import utf8
 
 BLOCK_BYTES = 2**20
 
+_Batch = TypeVar("_Batch")
+
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items. A run exceeds ``limit`` by less than the size of its last item."""
@@ -28,6 +31,13 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
     return runs_of(pc.binary_length(texts).to_numpy(), block_bytes)
 
 
+def releasing(batches: Iterable[_Batch]) -> Iterator[_Batch]:
+    """Hand freed Arrow memory back to the system after each batch. Workers outlive their tasks and would keep it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     work: Callable[..., pa.Array], returns: str, text: Column | str, *more: Column | str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
@@ -35,7 +45,7 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def in_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             columns = batch if isinstance(batch, tuple) else (batch,)
             for block in text_blocks(columns[0], block_bytes):
                 yield work(*(column[block] for column in columns))
@@ -46,7 +56,7 @@ def map_texts(
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, block_rows: int) -> Iterator[pa.Table]:
     """Cut rows that are sorted by a number into blocks of about ``block_rows``, never inside a group."""
     unfinished: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
+    for batch in filter(len, releasing(batches)):
         rows = pa.Table.from_batches([*unfinished, batch])
         starts = group_starts(rows[key].to_numpy())
         for groups in runs_of(np.diff(starts), block_rows):

@@ -13,7 +13,7 @@ from halfstar.session import defaults
 from halfstar.sources.scratch import materialize
 
 # Texts can be of any length, so the batches that go to Python are limited by bytes as well as by rows.
-TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(32 * 2**20)}
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 BROADCAST_SETTING = "spark.halfstar.corpus.broadcastLimit"
 NULL_ID = -(2**63)
 ROW_KEY = ("doc_key", "text_key")

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.batches import text_blocks
+from halfstar.llm.batches import releasing, text_blocks
 from halfstar.llm.frames import lookup, utf8
 from halfstar.sources.tables import stacked
 
-_BLOCK_BYTES = 8 * 2**20
+_BLOCK_BYTES = 4 * 2**20
 _ID_BYTES = 4
 _LAST_CLASS = 64
 _SEQUENCES_PER_TASK = 2**28
@@ -153,7 +153,7 @@ class _Packer:
         yield _as_batch(rows + [(*piece, None, None) for pieces in still_open.values() for piece in pieces])
 
     def _sequences(self, batches: Iterable[pa.RecordBatch], still_open: dict) -> Iterator[list[_Piece]]:
-        for batch in batches:
+        for batch in releasing(batches):
             for piece in self.read(batch):
                 width = self.classes.width_for(piece.length)
                 still_open.setdefault(width, []).append(piece)

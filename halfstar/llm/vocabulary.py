@@ -46,7 +46,7 @@ class JsonTokenizer:
     remembered from call to call. That changes no result.
     """
 
-    def __init__(self, definition: str, memory_bytes: int = 64 * 2**20):
+    def __init__(self, definition: str, memory_bytes: int = 32 * 2**20):
         self._definition, self._memory_bytes = definition, memory_bytes
         self._tokenizer: Tokenizer | None = None
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
@@ -68,7 +68,7 @@ class JsonTokenizer:
         return encode_by_word(pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False)), self._recall)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. A full memory starts again from just these."""
+        """The ids of distinct words. A full memory keeps its older half, as common words are met first."""
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
@@ -77,7 +77,7 @@ class JsonTokenizer:
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._encode(new)])
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._words, self._ids = words, ids
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         return ids
 
     def _encode(self, parts: pa.Array) -> pa.ListArray:
