@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm.queries import URL_RULES
+from halfstar.llm.queries import URL_RULES, url_verdicts
 from halfstar.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, apply_rules, filter_urls
-from tests.checking import plan_of
+from tests.checking import plan_of, run_sql
 from tests.llm import corpus
 
 
@@ -92,3 +92,12 @@ def test_urls_beyond_the_rules_follow_those_that_they_resemble(spark):
 def test_without_rejected_examples_only_rules_could_block(spark):
     judged = filter_urls(pages(spark, ["http://a.org/x", "http://b.org/y", "http://c.net/zzz", None]), URL_RULES)
     assert judged.select("verdict", "allow_probability").distinct().collect() == [(ALLOW, 0.5)]
+
+
+def test_the_report_gives_every_page_its_rules_verdict_or_the_models(spark, sample_dir):
+    found = url_verdicts(spark, sample_dir).toPandas()
+    by_rule = found.rule.map({rule.host + rule.path: rule.verdict for rule in URL_RULES})
+    by_model = np.where(found.allow_probability >= 0.5, ALLOW, BLOCK)
+    assert sorted(found.page_id) == run_sql(sample_dir, "SELECT page_id FROM pages ORDER BY 1")[0].to_pylist()
+    assert 0 < by_rule.count() < len(found)
+    assert found.verdict.tolist() == by_rule.where(by_rule.notna(), by_model).tolist()
