@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -49,6 +50,7 @@ class JsonTokenizer:
     def __init__(self, definition: str, memory_bytes: int = 32 * 2**20):
         self._definition, self._memory_bytes = definition, memory_bytes
         self._tokenizer: Tokenizer | None = None
+        self._drops_spacing = self._passes_plain_words = False
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
@@ -59,27 +61,44 @@ class JsonTokenizer:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole UTF-8 texts."""
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        whole, *words = self._encode(pa.array([_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])).to_pylist()
-        if whole != list(itertools.chain.from_iterable(words)):
+            self._start()
+        if not self._drops_spacing:
             return self._encode(texts)
         return encode_by_word(pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False)), self._recall)
 
+    def _start(self) -> None:
+        """Build the tokenizer where it is used, and find out from samples which shortcuts it allows."""
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        sample = " ".join([_SPACING_SAMPLE, *added])
+        whole, *words = self._encode(pa.array([sample, *sample.split()])).to_pylist()
+        self._drops_spacing = whole == list(itertools.chain.from_iterable(words))
+        plain = pa.array([string.ascii_lowercase, *filter(str.isalpha, map(str.lower, added))])
+        self._passes_plain_words = self._encode_plain(plain).equals(self._encode(plain))
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full memory keeps its older half, as common words are met first."""
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._encode(new)])
+        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False) & self._passes_plain_words
+        plain, others = np.flatnonzero((places < 0) & is_plain), np.flatnonzero((places < 0) & ~is_plain)
+        places[np.concatenate([plain, others])] = len(self._words) + np.arange(len(plain) + len(others))
+        plain, others = words.take(plain), words.take(others)
+        self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), self._encode(others)])
+        self._words = pa.concat_arrays([self._words, plain, others])
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         return ids
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Words that normalizing and splitting would leave as they are go straight to the model, which is faster."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words.to_pylist()], self._ids.type)
+
     def _encode(self, parts: pa.Array) -> pa.ListArray:
         ids = [self._ids[:0]]
         for block in text_blocks(parts, _CALL_BYTES):
