@@ -39,6 +39,10 @@ class QualityRules:
     max_line_share: float = 0.01
     min_kept_share: float = 0.5
 
+    def __post_init__(self) -> None:
+        if self.max_line_share <= 0:
+            raise ValueError("max_line_share must be positive, as it bounds a host's list of frequent lines.")
+
 
 def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """Add ``text_measures``, ``base_failed``, ``kept``, ``n_frequent_lines``, ``kept_share`` and ``kept_text``.
@@ -47,19 +51,23 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     compared by their letters in lower case, ignoring digits, punctuation and spacing; one without
     letters is never frequent. Null hosts are one host. Equal texts on a host count as one document,
     so copies and repeated rows don't condemn each other.
+
+    Only line hashes are shuffled for the counts. The texts then meet one short list per host, so they
+    stay where they are unless the hosts are too many for a broadcast.
     """
-    rows = boxed(docs, _OUTPUTS, host=F.xxhash64(host), digest=digest("text"))
+    rows = boxed(docs, _OUTPUTS, host=F.xxhash64(host), text_salt=F.xxhash64("text"))
     text = F.coalesce("doc.text", F.lit(""))
-    texts = store(rows.select("host", "digest", _line_hashes(text).alias("lines")).distinct())
-    removals = lookup(_frequent_positions(texts, rules), "host", "digest")
+    hashed = rows.select("host", digest(text).alias("digest"), _line_hashes(text).alias("lines"))
+    texts = store(hashed.distinct().drop("digest"))
+    boilerplate = lookup(_frequent_lines(texts, rules), "host")
     discard(texts)
 
-    measured = removals.attach(rows).select("doc", "positions", fields_of(text_measures(text)))
-    cleaned = measured.select("*", fields_of(_without_lines(text, F.col("positions"))))
+    cleaned = boilerplate.attach(rows).select("doc", fields_of(_without_lines(text, F.col("frequent"))))
+    measured = cleaned.select("*", fields_of(text_measures(text)))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | is_repetitive
     kept = ~base_failed & (F.col("kept_share") >= rules.min_kept_share)
-    return cleaned.withColumns({"base_failed": base_failed, "kept": kept}).select("doc.*", *_OUTPUTS)
+    return measured.withColumns({"base_failed": base_failed, "kept": kept}).select("doc.*", *_OUTPUTS)
 
 
 def text_measures(text: Column) -> Column:
@@ -118,29 +126,46 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _frequent_positions(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``positions`` of the frequent lines in each text that has any. All counts are summed in the tasks first."""
+def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each host's ascending ``frequent`` hashes. All counts are summed in the tasks first.
+
+    However many texts a host has, its list is shorter than their mean number of lines over ``max_line_share``.
+    """
     uses = texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     counts = uses.groupBy("host", "line").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > rules.max_line_docs)
     sizes = texts.groupBy("host").agg(F.count("*").alias("host_docs")).where(F.col("host_docs") > rules.max_line_docs)
     shares = lookup(sizes, "host").attach(counts, "inner", probe=texts)
-    frequent = shares.where(F.col("n_docs") > rules.max_line_share * F.col("host_docs")).select("host", "line")
+    frequent = shares.where(F.col("n_docs") > rules.max_line_share * F.col("host_docs"))
+    return frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+
 
-    lines = texts.selectExpr("host", "digest", "xxhash64(digest) AS salt", "posexplode(lines) AS (position, line)")
-    found = lookup(frequent, "host", "line").attach(lines.where("line IS NOT NULL"), "left_semi")
-    return found.groupBy("host", "digest").agg(F.collect_list("position").alias("positions"))
+def _without_lines(text: Column, frequent: Column) -> Column:
+    """A struct of what is left of a text without the lines of some hashes, which may be null."""
+    lines = F.split(text, "\n")
 
+    def spared(hashes: Column) -> Column:
+        def but_for(own: Column) -> Column:
+            return F.when(F.size(own) == 0, lines).otherwise(F.filter(lines, lambda _, at: ~_is_among(hashes[at], own)))
 
-def _without_lines(text: Column, positions: Column) -> Column:
-    def rejoined(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
-        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+        return let(F.sort_array(F.array_intersect(frequent, hashes)), but_for)
 
-    def outcome(kept_text: Column) -> Column:
+    def outcome(kept: Column) -> Column:
+        kept_text = F.array_join(kept, "\n")
         return F.struct(
-            F.coalesce(F.array_size(positions), F.lit(0)).cast("bigint").alias("n_frequent_lines"),
+            (F.size(lines) - F.size(kept)).cast("bigint").alias("n_frequent_lines"),
             F.coalesce(F.try_divide(F.length(kept_text), F.length(text)), F.lit(1.0)).alias("kept_share"),
             kept_text.alias("kept_text"),
         )
 
-    return let(F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), rejoined)), outcome)
+    return let(F.when(frequent.isNull(), lines).otherwise(let(_line_hashes(text), spared)), outcome)
+
+
+def _is_among(value: Column, ascending: Column) -> Column:
+    """A binary search. With ``array_contains``, a long text of frequent lines would take quadratic time."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.length(F.bin(F.size(ascending))) - 1, F.lit(0))
+    return F.coalesce(F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == value, F.lit(False))

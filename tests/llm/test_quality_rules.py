@@ -48,3 +48,17 @@ def test_a_line_in_a_small_share_of_a_large_host_stays(spark):
     rows = [(number, corpus.prose(60, number) + f"\n{MENU}" * (number < 8)) for number in range(40)]
     judged = judge_documents(corpus.documents(spark, rows), rules=QualityRules(max_line_share=0.2))
     assert judged.where("NOT kept OR kept_text <> text").isEmpty()
+
+
+def test_long_texts_lose_exactly_their_frequent_lines(spark):
+    shared = corpus.prose(120_000, 0, line_words=6).split("\n")
+    own = {number: corpus.prose(60, 1 + number) for number in range(12)}
+    n_shared = [len(shared)] * 6 + [1, 2, 3, 4, 7, 8]
+    rows = [(number, "\n".join([*shared[:n], own[number], shared[0]])) for number, n in enumerate(n_shared)]
+    found = judge_documents(corpus.documents(spark, rows)).select("doc_id", "kept_text", "n_frequent_lines")
+    assert sorted(found.collect()) == [(number, own[number], n + 1) for number, n in enumerate(n_shared)]
+
+
+def test_the_share_that_bounds_a_hosts_list_is_required():
+    with pytest.raises(ValueError, match="max_line_share"):
+        QualityRules(max_line_share=0)
