@@ -2,8 +2,7 @@
 
 Every byte of a word starts as a row with its position, its token and the token after it. A recursive
 query joins those rows to the merge table and contracts each word's leftmost pair of lowest rank, until
-no pair is left. The ids are those that the tiktoken library gives without special tokens, as far as
-it and the ``regex`` package know the same Unicode letters and digits.
+no pair is left. The ids are those that the tiktoken library gives without special tokens.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import lists_of, map_texts, text_blocks
 from halfstar.llm.frames import with_fields
-from halfstar.llm.vocabulary import WORD_BLOCK_BYTES, encode_by_word
+from halfstar.llm.vocabulary import WORD_BLOCK_BYTES, encode_by_word, newer_characters
 
 # How byte-level vocabularies of the GPT-2 kind cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,6 +70,7 @@ class BytePairCodec:
     vocabulary: pa.Table
     merges: pa.Table
     pattern: str
+    newer: str = field(default_factory=newer_characters, repr=False)
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -117,15 +117,23 @@ class BytePairCodec:
         return with_fields(docs, both)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.pattern).findall
-        words = pa.concat_arrays(
-            [
-                pa.array([split(text.decode(errors="replace")) for text in texts[block].to_pylist()], _WORD_LISTS)
-                for block in text_blocks(texts)
-            ]
-        )
+        words = pa.concat_arrays([self._split(texts[block]) for block in text_blocks(texts)])
         return encode_by_word(words, self._encode_words)
 
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's words. As in tiktoken, a ``newer`` character is neither a letter nor a digit."""
+        pattern = regex.compile(self.pattern)
+
+        def words(data: bytes, has_newer: bool) -> list[str]:
+            text = data.decode(errors="replace")
+            if not has_newer:
+                return pattern.findall(text)
+            masked = regex.sub(self.newer, "\N{REPLACEMENT CHARACTER}", text)
+            return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+        have_newer = pc.match_substring_regex(texts.cast(pa.string(), safe=False), self.newer)
+        return pa.array(map(words, texts.to_pylist(), have_newer.to_pylist()), _WORD_LISTS)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. One that is itself a token is taken as it is."""
         words = words.cast(pa.binary())

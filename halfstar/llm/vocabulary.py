@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import string
+import sys
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 from halfstar.llm.batches import lists_of, text_blocks
@@ -33,6 +37,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+@functools.cache
+def newer_characters() -> str:
+    """A character class of U+FFFD and the letters and digits that ``regex`` knows but tiktoken doesn't yet."""
+    letter_or_digit, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    known = "".join(regex.findall(letter_or_digit, "".join(map(chr, range(sys.maxunicode + 1)))))
+    matcher = tiktoken.Encoding("letters", pat_str=letter_or_digit, mergeable_ranks=single_bytes, special_tokens={})
+    newer = set(known) - set(matcher.decode(matcher.encode_ordinary(known)))
+    codes = np.array(sorted(map(ord, newer | {"\N{REPLACEMENT CHARACTER}"})))
+    ranges = (f"{chr(run[0])}-{chr(run[-1])}" for run in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1))
+    return f"[{''.join(ranges)}]"
+
+
 def encode_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """The ids of each list of words. ``encode`` is asked for the ids of the distinct words."""
     coded = words.flatten().dictionary_encode()

@@ -39,6 +39,14 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, codec):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_the_characters_of_all_scripts_are_split_as_in_tiktoken(spark, codec):
+    # An apostrophe goes with a symbol before it, but after a letter or a digit it starts a contraction.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(code)}'s" for code in codes[start : start + 4096]) for start in range(0, len(codes), 4096)]
+    found = corpus.documents(spark, enumerate(texts)).select("text", codec.encode("text").alias("ids")).toArrow()
+    assert found["ids"].to_pylist() == list(map(library_encoder(codec), found["text"].to_pylist()))
+
+
 def test_ranks_in_any_order_merge_as_in_tiktoken(spark):
     tokens = ["".join(letters).encode() for length in (2, 3, 4) for letters in itertools.product("ab", repeat=length)]
     tokens = [bytes([byte]) for byte in range(256)] + random.Random(1).sample(tokens, 18)
