@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
@@ -27,6 +27,7 @@ from xxhash import xxh3_64_intdigest
 from halfstar.llm.anchors import segments
 from halfstar.llm.batches import map_texts, text_blocks, whole_groups
 from halfstar.llm.frames import ROW_KEY, boxed, fields_of, let, lookup, row_key, store, utf8
+from halfstar.llm.sieve import attach_findings
 from halfstar.llm.suffix_array import SuffixArray
 from halfstar.sources.scratch import discard
 from halfstar.sources.tables import stacked
@@ -70,7 +71,7 @@ def dedup_substrings(
     removals = lookup(_maximal_runs(stacked(found)), *ROW_KEY)
     discard(*scratch)
 
-    rows = removals.attach(boxed(docs, _OUTPUTS, **row_key()))
+    rows = attach_findings(removals, boxed(docs, _OUTPUTS, **row_key()))
     rows = rows.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     n_removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
     kept = map_texts(_cut_out, "kept_bytes binary, kept_text string", "doc.text", "removed_spans")
@@ -167,7 +168,7 @@ def _fetch(rivals: DataFrame, passages: DataFrame, max_group: int) -> DataFrame:
     """The ``data`` of segments, each once."""
     request = F.struct("anchor", "start", "end", (F.col("n_rivals") > max_group).alias("is_crowded"))
     requests = rivals.groupBy(*ROW_KEY, "origin").agg(F.collect_list(request).alias("requests"))
-    asked = lookup(requests, *ROW_KEY, "origin").attach(passages, "inner")
+    asked = attach_findings(lookup(requests, *ROW_KEY, "origin"), passages, "inner")
 
     def answer(data: Column, own: Column) -> Column:
         return own.withField("data", F.substring(data, own["start"] - F.col("origin") + 1, own["end"] - own["start"]))
