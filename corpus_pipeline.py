@@ -21,6 +21,8 @@ from halfstar.sources.scratch import discard
 from halfstar.sources.tables import read_table, write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Fifty words of prose take about 300 bytes, and this many even if they average only three letters.
+PASSAGE_BYTES = 200
 
 
 def _edited(docs: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first copy of every passage of 400 bytes. Every row stays; a null text is emptied."""
-    return _edited(dedup_substrings(docs, min_bytes=400, keep_first=True))
+    """Keep only the first copy of every passage of ``PASSAGE_BYTES``. Every row stays; a null text is emptied."""
+    return _edited(dedup_substrings(docs, min_bytes=PASSAGE_BYTES, keep_first=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
