@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -70,7 +70,7 @@ class BytePairCodec:
     vocabulary: pa.Table
     merges: pa.Table
     pattern: str
-    newer: str = field(default_factory=newer_characters, repr=False)
+    newer: str
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -91,7 +91,7 @@ class BytePairCodec:
         ]
         vocabulary = pa.table({"bytes": list(ranks), "token": pa.array(ranks.values(), pa.int32())})
         columns = np.array(merges, np.int32).reshape(-1, 3).T
-        return cls(vocabulary, pa.table(list(columns), ["token", "successor", "merged"]), pattern)
+        return cls(vocabulary, pa.table(list(columns), ["token", "successor", "merged"]), pattern, newer_characters())
 
     def encode(self, text: Column | str) -> Column:
         """A text's ids; none if it is null or empty. They depend on that text alone."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import string
@@ -37,7 +36,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-@functools.cache
 def newer_characters() -> str:
     """A character class of U+FFFD and the letters and digits that ``regex`` knows but tiktoken doesn't yet."""
     letter_or_digit, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}

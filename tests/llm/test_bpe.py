@@ -1,9 +1,12 @@
 import hashlib
 import itertools
 import random
+import subprocess
+import sys
 
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from halfstar.llm.bpe import SPLIT_PATTERN, BytePairCodec
@@ -72,3 +75,8 @@ def test_the_report_has_the_digests_of_ids_and_text(spark, codec, awkward_corpus
     encoded = [(doc_id, text or "", encode(text or "")) for doc_id, text, _ in corpus.awkward_rows()]
     expected = [(doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text)) for doc_id, text, ids in encoded]
     assert rows_of(byte_pair_report(spark, awkward_corpus)) == expected
+
+
+def test_the_codec_reaches_a_worker_that_lacks_the_library(codec):
+    worker = "import pickle, sys; sys.modules['halfstar'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(codec), check=True, timeout=60)
