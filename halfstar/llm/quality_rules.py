@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import boxed, digest, fields_of, let, lookup, store
+from halfstar.llm.sieve import attach_findings
+from halfstar.operators.lookup import Lookup
 from halfstar.sources.scratch import discard
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -29,19 +31,23 @@ class QualityRules:
 
     A text fails outright with under ``min_words`` words, or with over ``max_repeat_percent`` of them
     in repeated three-word windows. A line is frequent if over ``max_line_docs`` of its host's
-    documents hold it, and also over ``max_line_share`` of them, so that chance repeats on a large host
-    are spared. A document is depleted if under ``min_kept_share`` of its characters are left without them.
+    documents hold it, however large the host is. A document is depleted if under ``min_kept_share`` of its
+    characters are left without such lines.
+
+    No line is spared unless asked for: those of under ``min_line_letters`` letters, which may repeat by
+    chance, or those in at most ``max_line_share`` of their host's documents.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_docs: int = 5
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_kept_share: float = 0.5
+    min_line_letters: int = 1
 
     def __post_init__(self) -> None:
-        if self.max_line_share <= 0:
-            raise ValueError("max_line_share must be positive, as it bounds a host's list of frequent lines.")
+        if self.max_line_share < 0:
+            raise ValueError("max_line_share must not be negative.")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -52,17 +58,17 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     letters is never frequent. Null hosts are one host. Equal texts on a host count as one document,
     so copies and repeated rows don't condemn each other.
 
-    Only line hashes are shuffled for the counts. The texts then meet one short list per host, so they
-    stay where they are unless the hosts are too many for a broadcast.
+    Frequent lines are counted and located by their hashes alone. Each text then meets only its own positions,
+    so its cost doesn't grow with the number of frequent lines on its host.
     """
-    rows = boxed(docs, _OUTPUTS, host=F.xxhash64(host), text_salt=F.xxhash64("text"))
+    rows = boxed(docs, _OUTPUTS, host=F.xxhash64(host), digest=digest("text"))
     text = F.coalesce("doc.text", F.lit(""))
-    hashed = rows.select("host", digest(text).alias("digest"), _line_hashes(text).alias("lines"))
-    texts = store(hashed.distinct().drop("digest"))
-    boilerplate = lookup(_frequent_lines(texts, rules), "host")
-    discard(texts)
+    texts = store(rows.select("host", "digest", _line_hashes(text, rules.min_line_letters).alias("lines")).distinct())
+    frequent = lookup(_frequent_lines(texts, rules), "host", "line")
+    removals = lookup(_positions_of(frequent, texts), "host", "digest")
+    discard(texts, frequent.table)
 
-    cleaned = boilerplate.attach(rows).select("doc", fields_of(_without_lines(text, F.col("frequent"))))
+    cleaned = attach_findings(removals, rows).select("doc", fields_of(_without_lines(text, F.col("positions"))))
     measured = cleaned.select("*", fields_of(text_measures(text)))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | is_repetitive
@@ -121,51 +127,41 @@ def _n_repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(covered))
 
 
-def _line_hashes(text: Column) -> Column:
+def _line_hashes(text: Column, min_letters: int) -> Column:
     lines = F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\n]+", "")), "\n")
-    return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
+    return F.transform(lines, lambda line: F.when(F.length(line) >= max(min_letters, 1), F.xxhash64(line)))
 
 
 def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each host's ascending ``frequent`` hashes. All counts are summed in the tasks first.
-
-    However many texts a host has, its list is shorter than their mean number of lines over ``max_line_share``.
-    """
+    """One row for each ``host`` and frequent ``line``. All counts are summed in the tasks first."""
     uses = texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     counts = uses.groupBy("host", "line").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > rules.max_line_docs)
+    if not rules.max_line_share:
+        return counts.select("host", "line")
     sizes = texts.groupBy("host").agg(F.count("*").alias("host_docs")).where(F.col("host_docs") > rules.max_line_docs)
     shares = lookup(sizes, "host").attach(counts, "inner", probe=texts)
-    frequent = shares.where(F.col("n_docs") > rules.max_line_share * F.col("host_docs"))
-    return frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+    return shares.where(F.col("n_docs") > rules.max_line_share * F.col("host_docs")).select("host", "line")
+
 
+def _positions_of(frequent: Lookup, texts: DataFrame) -> DataFrame:
+    """The ``positions`` of the frequent lines in each text that has any."""
+    lines = texts.selectExpr("host", "digest", "xxhash64(digest) AS salt", "posexplode(lines) AS (position, line)")
+    found = attach_findings(frequent, lines.where("line IS NOT NULL"), "inner")
+    return found.groupBy("host", "digest").agg(F.collect_list("position").alias("positions"))
 
-def _without_lines(text: Column, frequent: Column) -> Column:
-    """A struct of what is left of a text without the lines of some hashes, which may be null."""
-    lines = F.split(text, "\n")
 
-    def spared(hashes: Column) -> Column:
-        def but_for(own: Column) -> Column:
-            return F.when(F.size(own) == 0, lines).otherwise(F.filter(lines, lambda _, at: ~_is_among(hashes[at], own)))
+def _without_lines(text: Column, positions: Column) -> Column:
+    """A struct of what is left of a text without the lines at some positions, which may be null."""
 
-        return let(F.sort_array(F.array_intersect(frequent, hashes)), but_for)
+    def rejoined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
-    def outcome(kept: Column) -> Column:
-        kept_text = F.array_join(kept, "\n")
+    def outcome(kept_text: Column) -> Column:
         return F.struct(
-            (F.size(lines) - F.size(kept)).cast("bigint").alias("n_frequent_lines"),
+            F.coalesce(F.array_size(positions), F.lit(0)).cast("bigint").alias("n_frequent_lines"),
             F.coalesce(F.try_divide(F.length(kept_text), F.length(text)), F.lit(1.0)).alias("kept_share"),
             kept_text.alias("kept_text"),
         )
 
-    return let(F.when(frequent.isNull(), lines).otherwise(let(_line_hashes(text), spared)), outcome)
-
-
-def _is_among(value: Column, ascending: Column) -> Column:
-    """A binary search. With ``array_contains``, a long text of frequent lines would take quadratic time."""
-
-    def advance(at: Column, bit: Column) -> Column:
-        further = at + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
-
-    bits = F.sequence(F.length(F.bin(F.size(ascending))) - 1, F.lit(0))
-    return F.coalesce(F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == value, F.lit(False))
+    return let(F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), rejoined)), outcome)

@@ -47,10 +47,9 @@ keyed AS (
     SELECT lines.*, [source] AS host, digest, lower(regexp_replace(line, '\PL', '', 'g')) AS key
     FROM lines JOIN (SELECT doc_id, source, md5(text) AS digest FROM texts) USING (doc_id)
 ),
-hosts AS (SELECT host, count(DISTINCT digest) AS n_texts FROM keyed GROUP BY host),
 frequent AS (
-    SELECT host, key, true AS is_frequent FROM keyed JOIN hosts USING (host) WHERE key <> ''
-    GROUP BY host, key, n_texts HAVING count(DISTINCT digest) > greatest(5, 0.01 * n_texts)
+    SELECT host, key, true AS is_frequent FROM keyed WHERE key <> ''
+    GROUP BY host, key HAVING count(DISTINCT digest) > 5
 ),
 cleaned AS (
     SELECT doc_id, count(is_frequent) AS n_frequent_lines,

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm.frames import BROADCAST_SETTING
 from halfstar.llm.quality_rules import QualityRules, judge_documents, text_measures
-from tests.checking import plan_of
+from tests.checking import plan_of, session_settings
 from tests.llm import corpus
 
 MENU = corpus.prose(120, 999)
@@ -59,6 +60,27 @@ def test_long_texts_lose_exactly_their_frequent_lines(spark):
     assert sorted(found.collect()) == [(number, own[number], n + 1) for number, n in enumerate(n_shared)]
 
 
-def test_the_share_that_bounds_a_hosts_list_is_required():
+@pytest.mark.parametrize("limit", ["32m", "480", "-1"], ids=["broadcast", "sifted", "shuffled"])
+def test_a_hot_host_loses_every_line_that_six_documents_hold(spark, limit):
+    footers = [*corpus.prose(600, 2000).split("\n"), "Home"]
+    own = [corpus.prose(60, number) + "\nOnly five pages say this" * (number < 5) for number in range(1000)]
+    added = [f"\n{footer}" for footer in footers * 6] + ["\nBack to top"] * 500
+    added += [""] * (len(own) - len(added))
+    docs = corpus.documents(spark, enumerate(text + footer for text, footer in zip(own, added)))
+    with session_settings(spark, {BROADCAST_SETTING: limit}):
+        judged = corpus.checked_rows(judge_documents(docs))
+    found = sorted((row["doc_id"], row["kept_text"], row["n_frequent_lines"]) for row in judged)
+    assert found == [(number, text, added[number].count("\n")) for number, text in enumerate(own)]
+
+
+def test_short_lines_are_spared_on_request(spark):
+    own = [f"{corpus.prose(60, number)}\nYes." for number in range(6)]
+    docs = corpus.documents(spark, enumerate(f"{text}\nHome" for text in own))
+    judged = judge_documents(docs, rules=QualityRules(min_line_letters=4))
+    assert sorted(judged.select("doc_id", "kept_text").collect()) == list(enumerate(own))
+
+
+def test_the_share_may_be_zero_but_not_negative():
+    assert QualityRules(max_line_share=0) == QualityRules()
     with pytest.raises(ValueError, match="max_line_share"):
-        QualityRules(max_line_share=0)
+        QualityRules(max_line_share=-0.01)
