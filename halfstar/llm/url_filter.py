@@ -60,7 +60,8 @@ class UrlModel:
 
     For every run of up to ``order`` characters that was seen, ``weights`` has under each verdict the
     ``share`` that its last character gets after the others, and the ``escape`` share that the whole
-    run, as a context, leaves to shorter contexts.
+    run, as a context, leaves to shorter contexts. Any keys before ``run`` tell several pairs of models apart;
+    the pages to score then have those columns too, with equal values for equal URLs.
     """
 
     weights: Lookup
@@ -70,23 +71,28 @@ class UrlModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, order: int = 5) -> UrlModel:
-        """Learn from the distinct pairs of ``url`` and ``verdict``. A fifth of them calibrate the others' counts.
+        """Learn from all distinct pairs of ``url`` and ``verdict``.
 
-        The threshold lies midway between the two verdicts' mean held-out scores, and the slope is that
-        of two equally likely normal distributions. If those scores don't separate the verdicts, the plain
-        ratio decides. If either verdict has no counted example, all odds are even.
+        For calibration, each fifth of them is scored by the others' counts. The threshold lies midway
+        between the two verdicts' mean held-out scores, and the slope is that of two equally likely normal
+        distributions. If a verdict lies in one fifth only, or those scores don't separate the verdicts, the
+        plain ratio decides. If either verdict has no example at all, all odds are even.
         """
         known = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
         known = store(known.select(F.coalesce("url", F.lit("")).alias("url"), "verdict").distinct())
-        is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-        model = cls(lookup(_weights(known.where(~is_held_out), order), "run"), order)
-        if known.where(~is_held_out).select("verdict").distinct().count() < 2:
+        fold = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)).cast("int")
+        model = cls(lookup(_weights(known, order), "run"), order)
+        n_folds = [n for _, n in known.groupBy("verdict").agg(F.count_distinct(fold)).collect()]
+        if len(n_folds) < 2:
             return replace(model, slope=0.0)
+        if min(n_folds) < 2:
+            return model
 
-        scored = model.score(known.where(is_held_out)).groupBy("verdict")
+        others = known.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(_CALIBRATION_FOLDS))), fold)))
+        trial = cls(lookup(_weights(others, order, "fold"), "fold", "run"), order)
+        scored = trial.score(known.withColumn("fold", fold)).groupBy("verdict")
         found = scored.agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()
-        if len(found) < 2:
-            return model
+        discard(trial.weights.table)
         (_, allow_mean, allow_variance), (_, block_mean, block_variance) = sorted(found)
         if allow_mean <= block_mean:
             return model
@@ -95,11 +101,12 @@ class UrlModel:
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Add each ``url``'s ``log_ratio`` per character and its ``allow_probability``. A null URL is an empty one."""
-        urls = pages.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
+        by = self.weights.keys[:-1]
+        urls = pages.select(*by, F.coalesce("url", F.lit("")).alias("url")).distinct()
         urls = store(urls.withColumn("digest", digest("url")))
         gram = F.explode(_grams("url", self.order))
-        grams = urls.select("digest", F.xxhash64("digest").alias("salt"), gram.alias("gram"))
-        ratios = lookup(self._log_ratios(store(grams.select("gram").distinct())), "gram")
+        grams = urls.select(*by, "digest", F.xxhash64("digest").alias("salt"), gram.alias("gram"))
+        ratios = lookup(self._log_ratios(store(grams.select(*by, "gram").distinct())), *by, "gram")
         mean = F.sum("units") * _UNIT / F.count("*")
         scores = lookup(ratios.attach(grams).groupBy("digest").agg(mean.alias("log_ratio")), "digest")
         discard(urls, ratios.table)
@@ -110,8 +117,10 @@ class UrlModel:
 
     def _log_ratios(self, grams: DataFrame) -> DataFrame:
         """For each ``gram``, the log ratio of the two probabilities of its last character, in ``units``."""
+        by = self.weights.keys[:-1]
         shares = self.weights.select(*(f"{verdict}_share" for verdict in (ALLOW, BLOCK)))
-        escapes = self.weights.select(*(f"{verdict}_escape" for verdict in (ALLOW, BLOCK))).keyed_as("context")
+        escapes = self.weights.select(*(f"{verdict}_escape" for verdict in (ALLOW, BLOCK)))
+        escapes = escapes.derive(escapes.table.withColumnRenamed("run", "context")).keyed_by(*by, "context")
         endings = _endings(grams, self.order).withColumn("salt", F.xxhash64("gram"))
         levels = escapes.attach(shares.attach(endings), probe=endings)
 
@@ -125,7 +134,7 @@ class UrlModel:
             return mixed
 
         units = F.round(F.log(probability(ALLOW) / probability(BLOCK)) / _UNIT).cast("bigint")
-        return levels.groupBy("gram").agg(units.alias("units"))
+        return levels.groupBy(*by, "gram").agg(units.alias("units"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 5, min_probability: float = 0.5) -> DataFrame:
@@ -151,15 +160,15 @@ def _endings(grams: DataFrame, order: int) -> DataFrame:
     return runs.withColumn("run", F.right("gram", "length")).withColumn("context", F.expr("left(run, length - 1)"))
 
 
-def _weights(examples: DataFrame, order: int) -> DataFrame:
+def _weights(examples: DataFrame, order: int, *by: str) -> DataFrame:
     """Only the longest runs are counted in the URLs; the shorter ones are summed from those counts."""
     verdicts = (ALLOW, BLOCK)
-    grams = examples.select("verdict", F.explode(_grams("url", order)).alias("gram"))
-    counts = grams.groupBy("gram").agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts))
-    runs = _endings(counts, order).groupBy("context", "run").agg(*(F.sum(name).alias(name) for name in verdicts))
+    grams = examples.select(*by, "verdict", F.explode(_grams("url", order)).alias("gram"))
+    counts = grams.groupBy(*by, "gram").agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts))
+    runs = _endings(counts, order).groupBy(*by, "context", "run").agg(*(F.sum(name).alias(name) for name in verdicts))
 
     # A context has at most one row per character of the alphabet.
-    context = Window.partitionBy("context")
+    context = Window.partitionBy(*by, "context")
     as_run, as_context = [F.col("run")], [F.col("context").alias("run")]
     for name in verdicts:
         n_kinds = F.count_if(F.col(name) > 0).over(context)
@@ -168,5 +177,5 @@ def _weights(examples: DataFrame, order: int) -> DataFrame:
         runs = runs.withColumns({share: F.try_divide(name, total), escape: F.try_divide(n_kinds, total)})
         as_run += [F.col(share), F.lit(None).cast("double").alias(escape)]
         as_context += [F.lit(None).cast("double").alias(share), F.col(escape)]
-    both = runs.select(F.inline(F.array(F.struct(*as_run), F.struct(*as_context))))
-    return both.groupBy("run").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    both = runs.select(*by, F.inline(F.array(F.struct(*as_run), F.struct(*as_context))))
+    return both.groupBy(*by, "run").agg(*(F.max(name).alias(name) for name in both.drop(*by, "run").columns))

@@ -63,18 +63,18 @@ def test_scores_and_calibration_equal_plain_counting(spark):
     examples += [(f"http://win-{word}.example/{len(word)}", BLOCK) for word in words]
     known = spark.createDataFrame([*examples, *examples[:9], ("x", None)], "url string, verdict string")
     model = UrlModel.fit(known, order=3)
-    held_out = {url for (url,) in known.where("pmod(xxhash64(url), 5) = 0").select("url").collect()}
+    fold = dict(known.selectExpr("url", "pmod(xxhash64(url), 5)").collect())
 
-    def ratio(url):
-        counted = ([own for own, kind in examples if kind == side and own not in held_out] for side in (ALLOW, BLOCK))
+    def ratio(url, left_out=None):
+        others = [(own, kind) for own, kind in examples if fold[own] != left_out]
+        counted = ([own for own, kind in others if kind == side] for side in (ALLOW, BLOCK))
         accepted, rejected = (mean_log_likelihood(urls, url or "", 3) for urls in counted)
         return accepted - rejected
 
     urls = [None, "", "🎬Ä🎬", "HTTPS://kalo.example/wiki", "twice", "twice", "http://win/" + "x1" * 20_000]
     found = corpus.checked_rows(model.score(pages(spark, urls, "log_ratio", "gram")))
     assert [row["log_ratio"] for row in found] == pytest.approx([ratio(row["url"]) for row in found], abs=1e-8)
-    calibrating = [(url, kind) for url, kind in examples if url in held_out]
-    means = [np.mean([ratio(url) for url, kind in calibrating if kind == side]) for side in (ALLOW, BLOCK)]
+    means = [np.mean([ratio(url, fold[url]) for url, kind in examples if kind == side]) for side in (ALLOW, BLOCK)]
     assert len(found) == len(urls) and model.threshold == pytest.approx(np.mean(means))
 
 
@@ -89,6 +89,15 @@ def test_urls_beyond_the_rules_follow_those_that_they_resemble(spark):
     assert "Python" not in plan_of(judged)
 
 
+def test_a_verdict_seen_in_one_calibration_fold_only_is_learned(spark):
+    spam = pages(spark, [f"http://casino{number}.spam/bonus777" for number in range(40)])
+    urls = [url for (url,) in spam.where("pmod(xxhash64(url), 5) = 0").select("url").collect()]
+    urls += [f"https://library{number}.fine/essay" for number in range(10)]
+    unruled = {"http://casino.other/bonus777": BLOCK, "https://library.other/essay": ALLOW}
+    judged = filter_urls(pages(spark, [*urls, *unruled]), [Rule(ALLOW, "fine", "/"), Rule(BLOCK, "spam", "/")])
+    assert dict(judged.where("rule IS NULL").select("url", "verdict").collect()) == unruled
+
+
 def test_without_rejected_examples_only_rules_could_block(spark):
     judged = filter_urls(pages(spark, ["http://a.org/x", "http://b.org/y", "http://c.net/zzz", None]), URL_RULES)
     assert judged.select("verdict", "allow_probability").distinct().collect() == [(ALLOW, 0.5)]
