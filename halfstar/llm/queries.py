@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.bpe import BytePairCodec
 from halfstar.llm.classifier import fit_network
-from halfstar.llm.frames import digest, store, utf8
+from halfstar.llm.collocations import mine_collocations
+from halfstar.llm.frames import digest, lookup, store, utf8
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality_rules import MEASURES, judge_documents
@@ -19,6 +20,7 @@ from halfstar.llm.sharding import assign_shards, number_slots
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.substring_dedup import dedup_substrings
 from halfstar.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from halfstar.llm.vector_codes import fit_codebooks
 from halfstar.llm.vocabulary import JsonTokenizer, tokenizer_file
 from halfstar.sources.tables import read_table
 
@@ -32,6 +34,8 @@ __all__ = [
     "url_verdicts",
     "simhash_groups",
     "repeated_passage_report",
+    "top_collocations",
+    "vector_code_report",
 ]
 
 # What a shard stores beside each text.
@@ -136,3 +140,18 @@ def repeated_passage_report(spark: SparkSession, data_dir: str, min_bytes: int =
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str, min_count: int = 30, per_lang: int = 2000) -> DataFrame:
+    """List each language's frequent phrases of two to four words whose parts most belong together."""
+    return mine_collocations(_texts(spark, data_dir, "lang"), min_count, per_lang=per_lang)
+
+
+def vector_code_report(spark: SparkSession, data_dir: str, n_parts: int = 4, rounds: int = 4) -> DataFrame:
+    """Compress every usable vector of ``embeddings`` to a byte per part, with the error of each row and label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors, n_parts, rounds=rounds)
+    coded = store(books.encode(vectors).drop("embedding"))
+    by_label = lookup(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label", null_is_key=True)
+    report = by_label.attach(coded).selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error")
+    return report.withColumn("codebooks_sha256", F.lit(books.sha256()))

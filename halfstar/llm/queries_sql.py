@@ -94,3 +94,48 @@ kept AS (
 )
 SELECT doc_id, n_bytes, n_bytes - octet_length(rest) AS n_removed, n_spans, sha256(rest) AS kept_sha256 FROM kept
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+),
+sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS a
+    FROM (
+        SELECT lang, unnest(flatten([
+            [words[first : first + more] FOR first IN generate_series(1, len(words) - more)] FOR more IN range(4)
+        ])) AS words
+        FROM pieces
+    )
+    GROUP BY ALL HAVING a >= 30
+),
+cuts AS (
+    SELECT whole.*, head.a AS l, tail.a AS r, (2000000::HUGEINT * whole.a // (head.a + tail.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
+    JOIN counts AS head ON (head.lang, head.words) = (whole.lang, whole.words[:k])
+    JOIN counts AS tail ON (tail.lang, tail.words) = (whole.lang, whole.words[k + 1:])
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+),
+held AS (
+    SELECT lang, part AS words, max(a) AS longer
+    FROM (
+        SELECT *, unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS part FROM counts
+    )
+    WHERE len(part) < len(words) GROUP BY lang, part
+),
+kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts LEFT JOIN held USING (lang, words)
+    WHERE 100 * coalesce(longer, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN sizes USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -10,8 +10,10 @@ from tests.llm import corpus
 def _write_folder(folder, rows):
     ids = pa.array([doc_id for doc_id, *_ in rows], pa.int64())
     urls = pa.array([None] * len(rows), pa.string())
+    labels, vectors = pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.list_(pa.float32()))
     pq.write_table(corpus.table(rows), folder / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": ids, "quality": pa.nulls(len(ids), pa.int32())}), folder / "labels.parquet")
+    pq.write_table(pa.table({"doc_id": ids, "quality": labels, "toxic": labels}), folder / "labels.parquet")
+    pq.write_table(pa.table({"vec_id": ids, "embedding": vectors, "label": labels}), folder / "embeddings.parquet")
     pq.write_table(pa.table({"page_id": ids, "url": urls}), folder / "pages.parquet")
     return str(folder)
 
