@@ -19,6 +19,7 @@ from halfstar.llm.quality_rules import MEASURES, judge_documents
 from halfstar.llm.sharding import assign_shards, number_slots
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.substring_dedup import dedup_substrings
+from halfstar.llm.toxicity import ToxicityModel
 from halfstar.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from halfstar.llm.vector_codes import fit_codebooks
 from halfstar.llm.vocabulary import JsonTokenizer, tokenizer_file
@@ -35,6 +36,7 @@ __all__ = [
     "simhash_groups",
     "repeated_passage_report",
     "top_collocations",
+    "toxicity_scores",
     "vector_code_report",
 ]
 
@@ -147,6 +149,16 @@ def top_collocations(spark: SparkSession, data_dir: str, min_count: int = 30, pe
     return mine_collocations(_texts(spark, data_dir, "lang"), min_count, per_lang=per_lang)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:
+    """Score every text by its abusive clauses, learning from ``labels.toxic``. A fifth of the ids are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _texts(spark, data_dir)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out), "toxic", max_examples)
+    return model.score(docs.withColumn("held_out", held_out)).selectExpr(
+        "doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "size(toxic_clauses) AS n_clauses"
+    )
+
+
 def vector_code_report(spark: SparkSession, data_dir: str, n_parts: int = 4, rounds: int = 4) -> DataFrame:
     """Compress every usable vector of ``embeddings`` to a byte per part, with the error of each row and label."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
