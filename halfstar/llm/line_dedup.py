@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from halfstar.llm.aligned import attach_in_place
 from halfstar.llm.batches import map_texts
 from halfstar.llm.frames import ROW_KEY, boxed, fields_of, lookup, row_key, with_fields
 from halfstar.llm.perfect_hash import PerfectHash
-from halfstar.llm.sieve import attach_findings
 from halfstar.operators.lookup import Lookup
 from halfstar.sources.scratch import discard
 
@@ -98,7 +98,7 @@ class LineIndex:
             pairs = zip(texts.to_pylist(), lost.to_pylist())
             return pa.array([_without(text, _hashes(text, min_chars), set(own or ())) for text, own in pairs], _RESULT)
 
-        rows = attach_findings(losses, boxed(docs, _RESULT.names, **row_key()))
+        rows = attach_in_place(losses, boxed(docs, _RESULT.names, **row_key()))
         return rows.select("doc.*", fields_of(map_texts(work, _RESULT_COLUMNS, "doc.text", "lost")))
 
     def _probe_in_place(self, min_docs: int) -> Column:

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from halfstar.llm.aligned import attach_in_place
 from halfstar.llm.batches import group_starts, map_texts, whole_groups
 from halfstar.llm.clusters import component_roots
 from halfstar.llm.frames import ROW_KEY, boxed, lookup, row_key, store
-from halfstar.llm.sieve import attach_findings
 from halfstar.llm.trie_join import Trie
 from halfstar.sources.tables import stacked
 
@@ -85,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     surplus = rivals.groupBy(*ROW_KEY, "is_first").count().where("NOT is_first OR count > 1").drop("count")
     surplus = lookup(surplus, *ROW_KEY, n_repeated=F.count_if("is_first"))
 
-    rows = attach_findings(surplus, boxed(docs, [], **row_key()), probe=members)
+    rows = attach_in_place(surplus, boxed(docs, [], **row_key()), probe=members)
     kept = rows.where("is_first IS NULL")
     if surplus.measures["n_repeated"]:
         kept = kept.unionByName(rows.where("is_first").dropDuplicates(list(ROW_KEY)))

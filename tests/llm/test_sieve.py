@@ -35,7 +35,7 @@ def test_sifting_changes_no_operators_result(spark, operator):
         return sorted(corpus.checked_rows(result), key=repr)
 
     rows = corpus.awkward_rows()
-    docs = store(corpus.documents(spark, [*rows, rows[-1], (None, rows[-2][1])]))
+    docs = store(corpus.documents(spark, [*rows, rows[-1], (None, rows[-2][1])])).repartition(3)
     with session_settings(spark, {BROADCAST_SETTING: "240"}):
         sifted = operator(docs)
     assert "_bits" in plan_of(sifted)
