@@ -18,7 +18,7 @@ from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality_rules import MEASURES, judge_documents
 from halfstar.llm.sharding import assign_shards, number_slots
 from halfstar.llm.simhash import near_duplicate_groups
-from halfstar.llm.substring_dedup import dedup_substrings
+from halfstar.llm.substring_dedup import Repeats, bytes_without, mark_repeats, text_without, total_length
 from halfstar.llm.toxicity import ToxicityModel
 from halfstar.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from halfstar.llm.vector_codes import fit_codebooks
@@ -43,6 +43,8 @@ __all__ = [
 # What a shard stores beside each text.
 RECORD_OVERHEAD_BYTES = 8
 END_OF_DOCUMENT_ID = 1
+# Fifty words of prose take about 300 bytes, and this many even if they average only three letters.
+PASSAGE_BYTES = 200
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -133,14 +135,24 @@ def simhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4, m
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def repeated_passage_report(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """Measure how much of each text lies in passages that occur more than once, first copies included."""
-    return dedup_substrings(_texts(spark, data_dir), min_bytes, keep_first=False).select(
+def repeated_passage_report(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, cut_bytes: int = PASSAGE_BYTES
+) -> DataFrame:
+    """Measure how much of each text lies in long passages that occur more than once, and deduplicate it.
+
+    The measures cover all copies of ``min_bytes``, the first included. ``deduped_text`` is the text to train on.
+    It keeps first copies, and lacks the ``n_deduped`` bytes of all later copies of ``cut_bytes``.
+    """
+    wanted = {"all_copies": Repeats(min_bytes, keep_first=False), "later_copies": Repeats(cut_bytes, keep_first=True)}
+    text, all_copies, later_copies = map(F.col, ["text", *wanted])
+    return mark_repeats(_texts(spark, data_dir), wanted).select(
         "doc_id",
-        (F.length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
-        "n_removed",
-        F.size("removed_spans").cast("bigint").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.length(utf8(text)).cast("bigint").alias("n_bytes"),
+        total_length(all_copies).alias("n_removed"),
+        F.size(all_copies).cast("bigint").alias("n_spans"),
+        F.sha2(bytes_without(text, all_copies), 256).alias("kept_sha256"),
+        total_length(later_copies).alias("n_deduped"),
+        text_without(text, later_copies).alias("deduped_text"),
     )
 
 

@@ -76,23 +76,38 @@ REPEATED_PASSAGE_REPORT = f"""
 WITH {_TEXTS},
 coded AS (SELECT doc_id, encode(text) AS data, strlen(text) AS n_bytes FROM texts),
 windows AS (
-    SELECT doc_id, unnest(starts) AS start,
-           unnest([md5_number(data[first + 1 : first + 400]) FOR first IN starts]) AS key
-    FROM (SELECT *, range(n_bytes - 399) AS starts FROM coded)
+    SELECT width, doc_id, unnest(starts) AS start,
+           unnest([md5_number(data[first + 1 : first + width]) FOR first IN starts]) AS key
+    FROM (SELECT *, range(n_bytes - width + 1) AS starts FROM (SELECT *, unnest([400, 200]) AS width FROM coded))
+),
+repeated AS (
+    SELECT width, doc_id, start FROM windows
+    QUALIFY 1 < if(
+        width = 400, count(*) OVER (PARTITION BY key), row_number() OVER (PARTITION BY key ORDER BY doc_id, start)
+    )
 ),
-repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY key) > 1),
 gaps AS (
-    SELECT *, lag(start + 400) OVER (PARTITION BY doc_id ORDER BY start) AS reach
-    FROM (SELECT *, true AS is_window FROM repeated UNION ALL SELECT doc_id, n_bytes, false FROM coded)
+    SELECT *, lag(start + width) OVER (PARTITION BY width, doc_id ORDER BY start) AS reach
+    FROM (
+        SELECT *, true AS is_window FROM repeated UNION ALL SELECT unnest([400, 200]), doc_id, n_bytes, false FROM coded
+    )
     QUALIFY reach IS NULL OR reach < start
 ),
 kept AS (
-    SELECT doc_id, n_bytes, count(*) FILTER (is_window) AS n_spans,
-           unhex(string_agg(hex(data[coalesce(reach, 0) + 1 : start]), '' ORDER BY start)) AS rest
+    SELECT width, doc_id, n_bytes, count(*) FILTER (is_window) AS n_spans,
+           list(hex(data[coalesce(reach, 0) + 1 : start]) ORDER BY start) AS parts,
+           unhex(array_to_string(parts, '')) AS rest, n_bytes - octet_length(rest) AS n_removed
     FROM gaps JOIN coded USING (doc_id)
-    GROUP BY doc_id, n_bytes
+    GROUP BY width, doc_id, n_bytes
+),
+deduped AS (
+    SELECT doc_id, n_removed AS n_deduped, decode(unhex(array_to_string(
+        [regexp_extract(part, '^(?:[89AB].)*((?:[0-7].|[CD].{{3}}|E.{{5}}|F.{{7}})*)', 1) FOR part IN parts], ''
+    ))) AS deduped_text
+    FROM kept WHERE width = 200
 )
-SELECT doc_id, n_bytes, n_bytes - octet_length(rest) AS n_removed, n_spans, sha256(rest) AS kept_sha256 FROM kept
+SELECT doc_id, n_bytes, n_removed, n_spans, sha256(rest) AS kept_sha256, n_deduped, deduped_text
+FROM kept JOIN deduped USING (doc_id) WHERE width = 400
 """
 
 TOP_COLLOCATIONS = r"""

@@ -14,8 +14,9 @@ by the anchor of their first ``min_bytes`` bytes, which keeps all that match so
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +25,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
+from halfstar.llm.aligned import attach_in_place
 from halfstar.llm.anchors import segments
-from halfstar.llm.batches import map_texts, text_blocks, whole_groups
-from halfstar.llm.frames import ROW_KEY, boxed, fields_of, let, lookup, row_key, store, utf8
-from halfstar.llm.sieve import attach_findings
+from halfstar.llm.batches import text_blocks, whole_groups
+from halfstar.llm.frames import ROW_KEY, boxed, let, lookup, row_key, store, utf8
 from halfstar.llm.suffix_array import SuffixArray
+from halfstar.operators.lookup import Lookup, total_bytes
 from halfstar.sources.scratch import discard
 from halfstar.sources.tables import stacked
 
 _SPANS = pa.schema({"doc_key": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 _MARKS = pa.schema([*_SPANS, ("origin", pa.int32()), ("anchor", pa.int64()), ("digest", pa.int64())])
-_OUTPUTS = ("removed_spans", "n_removed", "kept_bytes", "kept_text")
 _BLOCK_SEGMENTS = 100
+_TASK_BYTES = 4 * 2**20
+_TASKS_PER_PARTITION = 16
+_LONGEST_CHARACTER = 4
+
+
+class Repeats(NamedTuple):
+    """The strings of ``min_bytes`` that also start earlier or, without ``keep_first``, anywhere else."""
+
+    min_bytes: int
+    keep_first: bool
 
 
 def dedup_substrings(
@@ -54,6 +65,57 @@ def dedup_substrings(
 
     No suffix array holds more than ``max_group`` segments of one anchor. The result doesn't depend on it.
     """
+    marked = mark_repeats(docs, {"removed_spans": Repeats(min_bytes, keep_first)}, max_group)
+    text, spans = F.col("text"), F.col("removed_spans")
+    cut = {"n_removed": total_length(spans), "kept_bytes": bytes_without(text, spans)}
+    return marked.withColumns(cut | {"kept_text": text_without(text, spans)})
+
+
+def mark_repeats(docs: DataFrame, wanted: Mapping[str, Repeats], max_group: int = 2048) -> DataFrame:
+    """Add a column for each name, with the maximal runs of bytes that those repeats cover in the row's text."""
+    found = [_find_spans(docs, repeats, max_group, name) for name, repeats in wanted.items()]
+    spans = found[0]
+    for more in found[1:]:
+        parts = spans.table, more.table
+        spans = lookup(spans.table.join(more.table, list(ROW_KEY), "full"), *ROW_KEY)
+        discard(*parts)
+    rows = attach_in_place(spans, boxed(docs, wanted, **row_key()))
+    return rows.select("doc.*", *(F.coalesce(name, F.array()).alias(name) for name in wanted))
+
+
+def total_length(spans: Column) -> Column:
+    """How many bytes some spans cover."""
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+
+
+def bytes_without(text: Column, spans: Column) -> Column:
+    """A text's bytes outside some ascending spans."""
+    return let(utf8(text), lambda data: _between(data, spans["start"], spans["end"])).cast("binary")
+
+
+def text_without(text: Column, spans: Column) -> Column:
+    """A text without the characters that have a byte in any of some ascending spans."""
+
+    def cut(data: Column) -> Column:
+        def border(offset: Column, step: int) -> Column:
+            places = (offset + step * distance for distance in range(_LONGEST_CHARACTER))
+            is_inside = ((place, F.substring(data, place + 1, 1).between(b"\x80", b"\xbf")) for place in places)
+            return F.coalesce(*(F.when(~inside, place) for place, inside in is_inside), offset)
+
+        starts = F.transform(spans["start"], lambda offset: border(offset, -1))
+        return _between(data, starts, F.transform(spans["end"], lambda offset: border(offset, 1)))
+
+    return let(utf8(text), cut)
+
+
+def _between(data: Column, starts: Column, ends: Column) -> Column:
+    froms, tos = F.array_prepend(ends, 0), F.array_append(starts, F.length(data))
+    return F.array_join(F.zip_with(froms, tos, lambda at, to: F.substring(data, at + 1, to - at).cast("string")), "")
+
+
+def _find_spans(docs: DataFrame, repeats: Repeats, max_group: int, name: str) -> Lookup:
+    """For each document that has any, the spans of some repeats under a name."""
+    min_bytes, keep_first = repeats
     if min_bytes < 1 or max_group < 1:
         raise ValueError("min_bytes and max_group must be positive.")
     texts = docs.select("doc_id", "text").withColumns(row_key())
@@ -62,20 +124,15 @@ def dedup_substrings(
     for anchor_bytes in sorted({-(-min_bytes // 3), min_bytes - min_bytes // 16, min_bytes}):
         search = _Search(min_bytes, anchor_bytes, keep_first)
         copies, rivals = _combine_copies(passages, search)
-        fetched = lookup(_fetch(rivals, passages, max_group), n_crowded=F.count_if("is_crowded"))
-        found += [copies, _match_suffixes(fetched.table.where("NOT is_crowded"), search)]
+        fetched = _fetch(rivals, passages, max_group)
+        found += [copies, _match_suffixes(fetched, search)]
         scratch += [copies, rivals, fetched.table]
         if not fetched.measures["n_crowded"]:
             break
         passages = fetched.table.where("is_crowded").select(*ROW_KEY, F.col("start").alias("origin"), "data")
-    removals = lookup(_maximal_runs(stacked(found)), *ROW_KEY)
+    spans = lookup(_maximal_runs(stacked(found), name), *ROW_KEY)
     discard(*scratch)
-
-    rows = attach_findings(removals, boxed(docs, _OUTPUTS, **row_key()))
-    rows = rows.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    n_removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
-    kept = map_texts(_cut_out, "kept_bytes binary, kept_text string", "doc.text", "removed_spans")
-    return rows.select("doc.*", "removed_spans", n_removed.alias("n_removed"), fields_of(kept))
+    return spans
 
 
 @dataclass(frozen=True)
@@ -120,7 +177,7 @@ class _Search:
         """The repeated spans in segments that come by anchor and then in corpus order."""
         for block in whole_groups(batches, "anchor", _BLOCK_SEGMENTS):
             texts = block["data"].to_pylist()
-            suffixes = SuffixArray(texts)
+            suffixes = SuffixArray(texts, self.min_bytes)
             starts_window = np.zeros(len(suffixes.order), bool)
             for start, text in zip(suffixes.starts, texts):
                 starts_window[start : start + len(text) - self.min_bytes + 1] = True
@@ -158,39 +215,40 @@ def _combine_copies(passages: DataFrame, search: _Search) -> tuple[DataFrame, Da
     return copies, rivals
 
 
-def _match_suffixes(fetched: DataFrame, search: _Search) -> DataFrame:
-    """The spans that go because different segments of an anchor have windows in common."""
-    ordered = fetched.drop("is_crowded").repartition("anchor").sortWithinPartitions("anchor", *ROW_KEY, "start")
+def _match_suffixes(fetched: Lookup, search: _Search) -> DataFrame:
+    """The spans that go because different segments of an anchor have windows in common.
+
+    Sorting suffixes costs far more than the segments' size suggests, so the tasks are sized here and not by Spark.
+    """
+    spark, ready = fetched.table.sparkSession, fetched.table.where("NOT is_crowded").drop("is_crowded")
+    most = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(fetched.measures["ready_bytes"] // _TASK_BYTES, most), spark.sparkContext.defaultParallelism)
+    ordered = ready.repartition(n_tasks, "anchor").sortWithinPartitions("anchor", *ROW_KEY, "start")
     return ordered.mapInArrow(search.match, from_arrow_schema(_SPANS))
 
 
-def _fetch(rivals: DataFrame, passages: DataFrame, max_group: int) -> DataFrame:
+def _fetch(rivals: DataFrame, passages: DataFrame, max_group: int) -> Lookup:
     """The ``data`` of segments, each once."""
     request = F.struct("anchor", "start", "end", (F.col("n_rivals") > max_group).alias("is_crowded"))
     requests = rivals.groupBy(*ROW_KEY, "origin").agg(F.collect_list(request).alias("requests"))
-    asked = attach_findings(lookup(requests, *ROW_KEY, "origin"), passages, "inner")
+    requests = lookup(requests, *ROW_KEY, "origin")
+    asked = attach_in_place(requests, passages, "inner")
 
     def answer(data: Column, own: Column) -> Column:
         return own.withField("data", F.substring(data, own["start"] - F.col("origin") + 1, own["end"] - own["start"]))
 
     answers = let(F.col("data"), lambda data: F.transform("requests", lambda own: answer(data, own)))
-    return asked.select(*ROW_KEY, F.inline(answers)).drop("end").distinct()
+    fetched = asked.select(*ROW_KEY, F.inline(answers)).drop("end").distinct()
+    fetched = lookup(fetched, n_crowded=F.count_if("is_crowded"), ready_bytes=total_bytes(fetched, "NOT is_crowded"))
+    discard(requests.table)
+    return fetched
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
-    """Each document's ``removed_spans``, with those merged that overlap or touch."""
+def _maximal_runs(spans: DataFrame, name: str) -> DataFrame:
+    """Each document's spans as one list, with those merged that overlap or touch."""
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.distinct().withColumn("is_apart", F.col("start") > reach)
     runs = marked.withColumn("run", F.count_if("is_apart").over(in_order)).groupBy(*ROW_KEY, "run")
     runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return runs.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("span")).alias("removed_spans"))
-
-
-def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    kept = []
-    for data, spans in zip(texts.to_pylist(), removed.to_pylist()):
-        borders = [0, *(offset for span in spans for offset in (span["start"], span["end"])), len(data)]
-        parts = [data[start:end] for start, end in zip(borders[::2], borders[1::2])]
-        kept.append((b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)))
-    return pa.array(kept, pa.struct({"kept_bytes": pa.binary(), "kept_text": pa.string()}))
+    return runs.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("span")).alias(name))

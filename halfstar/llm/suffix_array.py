@@ -1,7 +1,8 @@
-"""Suffix arrays by prefix doubling, and longest previous factors from them (Crochemore and Ilie 2008)."""
+"""Suffix arrays by ranking ever longer prefixes, and longest previous factors from them (Crochemore and Ilie 2008)."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,33 +11,37 @@ import numpy as np
 class SuffixArray:
     """The suffixes of several texts in order. Each text is followed by a separator of its own, which ends matches.
 
-    Positions count through all texts and separators; ``starts`` has the position of each text.
+    Positions count through all texts and separators; ``starts`` has the position of each text. Suffixes that
+    share ``depth`` bytes may be left in any order, and their matches are then only known to be at least so long.
     """
 
-    def __init__(self, texts: Sequence[bytes]):
+    def __init__(self, texts: Sequence[bytes], depth: float = math.inf):
         ends = np.cumsum([len(text) + 1 for text in texts])
         self.starts = np.append(0, ends[:-1])
-        rank = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int32) + len(texts)
+        rank = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.uint32) + len(texts)
         rank[ends - 1] = np.arange(len(texts))
 
-        # Level k ranks the suffixes by their first 2 ** k symbols.
-        self._levels: list[np.ndarray] = []
-        n_distinct = 0
-        while n_distinct < len(rank):
-            span = 2 ** len(self._levels)
-            self._levels.append(rank)
-            pairs = rank.astype(np.int64) << 32
-            pairs[:-span] |= rank[span:]
-            self.order = np.argsort(pairs)
-            in_order = np.cumsum(np.diff(pairs[self.order], prepend=-1) != 0, dtype=np.int32)
-            rank, n_distinct = np.empty_like(rank), in_order[-1]
+        # A level ranks the suffixes by their first ``span`` symbols. The next sorts by as many such ranks as fit a key.
+        self._steps: list[tuple[int, np.ndarray]] = []
+        span, highest = 1, len(texts) + 255
+        while span == 1 or (span <= depth and highest < len(rank) - 1):
+            n_bits = highest.bit_length()
+            keys = rank.astype(np.uint64)
+            for shift in range(span, 64 // n_bits * span, span):
+                keys <<= n_bits
+                keys[:-shift] |= rank[shift:]
+                self._steps.append((span, rank))
+            self.order = np.argsort(keys)
+            keys = keys.take(self.order)
+            in_order = np.cumsum(np.append(False, keys[1:] != keys[:-1]), dtype=np.uint32)
+            span, highest, rank = 64 // n_bits * span, int(in_order[-1]), np.empty_like(rank)
             rank[self.order] = in_order
 
     def common_prefix(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes at each pair of different positions share."""
         length = np.zeros(len(one), np.int64)
-        for level, rank in reversed(list(enumerate(self._levels))):
-            length += (rank[one + length] == rank[other + length]) * 2**level
+        for span, rank in reversed(self._steps):
+            length += (rank.take(one + length) == rank.take(other + length)) * span
         return length
 
     def previous_factors(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,3 +1,4 @@
+import hashlib
 import os
 from collections import defaultdict
 
@@ -7,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm.anchors import segments
+from halfstar.llm.queries import repeated_passage_report
 from halfstar.llm.substring_dedup import dedup_substrings
 from halfstar.llm.suffix_array import SuffixArray
+from tests.checking import rows_of
 from tests.llm import corpus
 
 REPETITIVE = st.text("ab\x00", max_size=60).map(str.encode)
@@ -27,6 +30,12 @@ def brute_force(rows, min_bytes, keep_first):
     return removed
 
 
+def whole_characters(text, is_removed):
+    """The characters none of whose bytes are removed."""
+    ends = np.cumsum([0, *(len(character.encode()) for character in text)])
+    return "".join(character for character, start, end in zip(text, ends, ends[1:]) if not is_removed[start:end].any())
+
+
 def assert_equals_brute_force(spark, rows, min_bytes, keep_first, **options):
     docs = corpus.documents(spark, rows, "n_removed", "Kept_Bytes", "start", "origin")
     found = corpus.checked_rows(dedup_substrings(docs, min_bytes, keep_first, **options))
@@ -37,6 +46,7 @@ def assert_equals_brute_force(spark, rows, min_bytes, keep_first, **options):
         borders = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).tolist()
         assert [offset for span in row["removed_spans"] for offset in span.values()] == borders
         assert (row["n_removed"], row["kept_bytes"]) == (is_removed.sum(), data[~is_removed].tobytes())
+        assert row["kept_text"] == whole_characters(row["text"] or "", is_removed)
 
 
 @settings(database=None, deadline=None)
@@ -53,6 +63,16 @@ def test_previous_factors_are_the_longest_earlier_matches(texts):
         assert length == max(map(len, matches), default=0)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(REPETITIVE.map(lambda text: text * 9), min_size=1, max_size=4), st.integers(1, 60))
+def test_sorting_only_to_a_depth_changes_no_factor_within_it(texts, depth):
+    def factors(array):
+        positions, _, lengths = array.previous_factors(np.ones(len(array.order), bool))
+        return sorted(zip(positions, lengths.max(axis=0).clip(max=depth)))
+
+    assert factors(SuffixArray(texts, depth)) == factors(SuffixArray(texts))
+
+
 @settings(database=None, deadline=None)
 @given(REPETITIVE, st.integers(1, 9), st.integers(0, 8))
 def test_every_window_is_in_one_segment_and_fixes_its_anchor(data, anchor_bytes, extra_bytes):
@@ -87,3 +107,14 @@ def test_cutting_crowded_anchors_again_changes_nothing(spark, keep_first):
 def test_no_broken_character_is_left_in_the_text(spark):
     found = dedup_substrings(corpus.documents(spark, [(1, "é-shared-é"), (2, "x©-shared-èy")]), min_bytes=8)
     assert found.where("doc_id = 2").select("kept_bytes", "kept_text").first() == (b"x\xc2\xa8y", "xy")
+
+
+def test_the_report_measures_all_long_copies_and_cuts_only_later_ones(spark, awkward_corpus):
+    rows, expected = corpus.awkward_rows(), []
+    all_copies, later_copies = brute_force(rows, 400, keep_first=False), brute_force(rows, 200, keep_first=True)
+    for doc_id, text, _ in rows:
+        data, copied, later = np.frombuffer((text or "").encode(), np.uint8), all_copies[doc_id], later_copies[doc_id]
+        n_spans = (np.diff(copied, prepend=False) & copied).sum()
+        measures = len(data), copied.sum(), n_spans, hashlib.sha256(data[~copied]).hexdigest()
+        expected.append((doc_id, *measures, later.sum(), whole_characters(text or "", later)))
+    assert rows_of(repeated_passage_report(spark, awkward_corpus)) == expected
