@@ -2,12 +2,16 @@
 
 A text is covered by overlapping chunks. Learned filters slide over each chunk and keep their highest
 response, a hidden layer turns those into the chunk's log-odds, and the mean over all chunks gives the
-document's probability.
+document's probability. Training reads every chunk of its examples too. The examples stay with the executors,
+which sum their gradients; only weights travel.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +20,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.vectors import from_matrix, to_matrix
-from halfstar.llm.batches import map_texts
-from halfstar.llm.frames import store
+from halfstar.llm.batches import map_texts, text_blocks
+from halfstar.llm.examples import labelled_sample
+from halfstar.llm.frames import TEXT_SETTINGS, lookup, utf8
+from halfstar.session import defaults
 from halfstar.sources import files
 from halfstar.sources.scratch import discard
 
@@ -28,11 +33,15 @@ CHUNK_STRIDE = 240
 PADDING = 256
 
 _FILTER_BYTES = 5
+_POSITIONS = np.arange(CHUNK_BYTES - _FILTER_BYTES + 1, dtype=np.uint8)[:, None, None]
 _N_FILTERS = 32
 _N_HIDDEN = 32
 _CHUNKS_AT_ONCE = 16
-_BATCH_DOCS = 32
-_LEARNING_RATE = 0.02
+_BATCH_DOCS = 256
+# By layer. Chunks that excite no hidden unit are scored by the output bias alone, so it has the furthest to go.
+_LEARNING_RATES = (0.03, 0.03, 0.03, 0.03, 0.3)
+# Steps are few and large, so Adam's memory is shorter than usual.
+_MEAN_DECAY, _SQUARE_DECAY = 0.7, 0.9
 
 
 @dataclass(frozen=True)
@@ -61,34 +70,36 @@ class ByteNetwork:
             raise FileNotFoundError(path)
         return cls(**{name: np.array(weights, np.float32) for name, weights in json.loads(saved).items()})
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> ByteNetwork:
-        """The gradient of the mean log loss, for documents that have equally many chunks."""
-        n_docs, n_chunks, _ = chunks.shape
-        chunks = chunks.reshape(n_docs * n_chunks, -1)
-        responses = self._responses(chunks)
-        pooled = responses.max(axis=0)
-        peaks = (responses == pooled).argmax(axis=0)
+    def gradients(self, texts: pa.Array, labels: np.ndarray) -> ByteNetwork:
+        """The gradient of the summed log loss of some whole texts."""
+        windows, starts, n_chunks = _chunks(texts)
+        pooled = np.empty((len(starts), self.filters.shape[2]), self.filters.dtype)
+        peaks = np.empty(pooled.shape, np.uint8)
+        for some, responses in self._responses(windows, starts):
+            pooled[some] = responses.max(axis=0)
+            peaks[some] = ((responses == pooled[some]) * _POSITIONS).max(axis=0)
         active, log_odds = self._head(pooled)
 
-        errors = _sigmoid(log_odds.reshape(n_docs, n_chunks).mean(axis=1)) - labels
-        at_output = np.repeat(errors, n_chunks) / len(chunks)
+        at_output = np.repeat((_probabilities(log_odds, n_chunks) - labels) / n_chunks, n_chunks)
         at_hidden = np.outer(at_output, self.output) * (active > 0)
         at_pooled = at_hidden @ self.hidden.T
         at_filters = np.zeros(self.filters.shape)
         for place, table in enumerate(at_filters):
-            np.add.at(table, (np.take_along_axis(chunks, peaks + place, 1), np.arange(table.shape[1])), at_pooled)
+            cells = windows[starts[:, None], peaks + place] * table.shape[1] + np.arange(table.shape[1])
+            table.flat = np.bincount(cells.ravel(), at_pooled.ravel(), table.size)
         return ByteNetwork(
             at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), at_output @ active, at_output.sum(keepdims=True)
         )
 
-    def _responses(self, chunks: np.ndarray) -> np.ndarray:
-        """The convolution, by position, chunk and filter. On one-hot bytes it is a sum of table rows."""
-        symbols = np.ascontiguousarray(chunks.T, np.intp)
-        n_positions = len(symbols) - len(self.filters) + 1
-        responses = self.filters[0].take(symbols[:n_positions], axis=0)
-        for place, table in enumerate(self.filters[1:], 1):
-            responses += table.take(symbols[place : place + n_positions], axis=0)
-        return responses
+    def _responses(self, windows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few chunks' convolution at a time, by position, chunk and filter. On one-hot bytes it sums table rows."""
+        for first in range(0, len(starts), _CHUNKS_AT_ONCE):
+            some = slice(first, first + _CHUNKS_AT_ONCE)
+            symbols = np.ascontiguousarray(windows[starts[some]].T, np.intp)
+            responses = self.filters[0].take(symbols[: len(_POSITIONS)], axis=0)
+            for place, table in enumerate(self.filters[1:], 1):
+                responses += table.take(symbols[place : place + len(_POSITIONS)], axis=0)
+            yield some, responses
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(pooled.astype(np.float64) @ self.hidden + self.hidden_bias, 0)
@@ -97,10 +108,9 @@ class ByteNetwork:
     def _score(self, texts: pa.Array) -> pa.Array:
         windows, starts, n_chunks = _chunks(texts)
         log_odds = np.empty(len(starts))
-        for first in range(0, len(starts), _CHUNKS_AT_ONCE):
-            some = slice(first, first + _CHUNKS_AT_ONCE)
-            _, log_odds[some] = self._head(self._responses(windows[starts[some]]).max(axis=0))
-        return pa.array(_sigmoid(np.add.reduceat(log_odds, np.cumsum(n_chunks) - n_chunks) / n_chunks))
+        for some, responses in self._responses(windows, starts):
+            _, log_odds[some] = self._head(responses.max(axis=0))
+        return pa.array(_probabilities(log_odds, n_chunks))
 
 
 def fit_network(
@@ -108,30 +118,84 @@ def fit_network(
     labels: DataFrame,
     label: str,
     max_examples: int = 8000,
-    example_chunks: int = 4,
-    steps: int = 400,
+    epochs: int = 2,
+    min_steps: int = 60,
+    n_tasks: int = 8,
     seed: int = 1,
 ) -> ByteNetwork:
-    """Learn a label from the texts of at most ``max_examples`` documents, drawn by a hash of their ids.
+    """Learn a label from every byte of a ``labelled_sample`` of at most ``max_examples`` documents.
 
-    An example is ``example_chunks`` chunks spread evenly over its text, so the sample's size is fixed
-    (16 MB by default) however long the texts are. Labels other than 0 and 1 and null ids are ignored;
-    a document with both labels is an example of each. Without any example, every score is 0.5.
+    Each epoch deals all examples into new batches, and there are more ``epochs`` if ``min_steps`` needs them.
+    A batch's gradient is summed by ``n_tasks`` tasks. Without any example, every score is 0.5.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-    known = known.select("doc_id", F.col(label).cast("double").alias("label")).distinct()
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label"]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(*order).limit(max_examples)), "doc_id")
-    spread = map_texts(lambda texts: _spread_chunks(texts, example_chunks), "array<smallint>", "text")
-    examples = store(chosen.select("doc_id", "label", spread.alias("chunks")))
-    sample = examples.orderBy(*order, "chunks").limit(max_examples).toArrow()
-    discard(examples)
-    chunks = to_matrix(sample["chunks"], example_chunks * CHUNK_BYTES).reshape(-1, example_chunks, CHUNK_BYTES)
-    return _train(chunks, sample["label"].to_numpy(), steps, np.random.default_rng(seed))
+    sample = labelled_sample(docs, labels, label, max_examples, seed).withColumn("data", utf8("text")).drop("text")
+    stored = lookup(sample, n_ones=F.count_if(F.col("label") == 1))
+    network = _initial_network(stored.measures["n_ones"], stored.n_rows, np.random.default_rng(seed))
+    n_batches = math.ceil(stored.n_rows / _BATCH_DOCS)
+    schedule = list(itertools.product(range(max(epochs, math.ceil(min_steps / max(n_batches, 1)))), range(n_batches)))
+    adam, examples = _Adam(network, len(schedule)), stored.table.repartition(n_tasks).persist()
+    try:
+        for epoch, number in schedule:
+            batch = examples.where(f"pmod(xxhash64({seed}, {epoch}, doc_id, label), {n_batches}) = {number}")
+            adam.step(_summed_gradient(network, batch) * n_batches / stored.n_rows)
+    finally:
+        examples.unpersist()
+    discard(stored.table)
+    return network
+
+
+def _summed_gradient(network: ByteNetwork, examples: DataFrame) -> np.ndarray:
+    """The gradient by all weights in a row. Each task adds up its own examples and sends one such vector."""
+    n_weights = len(_flat(network))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_weights)
+        for batch in batches:
+            for block in text_blocks(batch["data"]):
+                total += _flat(network.gradients(batch["data"][block], batch["label"][block].to_numpy()))
+        yield pa.record_batch({"total": [total.tobytes()]})
 
+    with defaults(examples.sparkSession, TEXT_SETTINGS):
+        return sum(np.frombuffer(total) for (total,) in examples.mapInArrow(add_up, "total binary").collect())
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+
+class _Adam:
+    """Moves a network's weights in place, at a rate that falls to nothing over ``n_steps`` (Kingma and Ba 2015)."""
+
+    def __init__(self, network: ByteNetwork, n_steps: int):
+        self._layers, self._n_steps, self._n_done = list(vars(network).values()), n_steps, 0
+        self._mean, self._square = np.zeros((2, len(_flat(network))))
+
+    def step(self, gradient: np.ndarray) -> None:
+        pace = 1 - self._n_done / self._n_steps
+        self._n_done += 1
+        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (gradient**2 - self._square)
+        pace *= np.sqrt(1 - _SQUARE_DECAY**self._n_done) / (1 - _MEAN_DECAY**self._n_done)
+        moves = np.split(self._mean / (np.sqrt(self._square) + 1e-8), np.cumsum([own.size for own in self._layers]))
+        for weights, rate, move in zip(self._layers, _LEARNING_RATES, moves):
+            weights -= pace * rate * move.reshape(weights.shape)
+
+
+def _initial_network(n_ones: int, n_examples: int, random: np.random.Generator) -> ByteNetwork:
+    """A network that gives every text the smoothed share of label 1."""
+    layers = (
+        random.normal(0, 0.05, (_FILTER_BYTES, PADDING + 1, _N_FILTERS)),
+        random.normal(0, _N_FILTERS**-0.5, (_N_FILTERS, _N_HIDDEN)),
+        np.full(_N_HIDDEN, 0.1),
+        np.zeros(_N_HIDDEN),
+        np.log([(n_ones + 1) / (n_examples - n_ones + 1)]),
+    )
+    return ByteNetwork(*(weights.astype(np.float32) for weights in layers))
+
+
+def _flat(network: ByteNetwork) -> np.ndarray:
+    return np.concatenate([weights.ravel() for weights in vars(network).values()])
+
+
+def _probabilities(log_odds: np.ndarray, n_chunks: np.ndarray) -> np.ndarray:
+    """Each text's probability, from the log-odds of its chunks."""
+    return np.exp(-np.logaddexp(0, -np.add.reduceat(log_odds, np.cumsum(n_chunks) - n_chunks) / n_chunks))
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,31 +214,3 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n_chunks.append(len(own))
         begin = last + CHUNK_BYTES
     return sliding_window_view(symbols, CHUNK_BYTES), np.array(starts), np.array(n_chunks)
-
-
-def _spread_chunks(texts: pa.Array, n_taken: int) -> pa.Array:
-    windows, starts, n_chunks = _chunks(texts)
-    places = np.outer(n_chunks, (np.arange(n_taken) + 0.5) / n_taken).astype(int)
-    return from_matrix(windows[starts[(np.cumsum(n_chunks) - n_chunks)[:, None] + places]].reshape(len(texts), -1))
-
-
-def _train(chunks: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> ByteNetwork:
-    """Adam with a falling rate, from a network that gives every text the smoothed share of label 1."""
-    initial = (
-        random.normal(0, 0.05, (_FILTER_BYTES, PADDING + 1, _N_FILTERS)),
-        random.normal(0, _N_FILTERS**-0.5, (_N_FILTERS, _N_HIDDEN)),
-        np.full(_N_HIDDEN, 0.1),
-        np.zeros(_N_HIDDEN),
-        np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)]),
-    )
-    network = ByteNetwork(*(weights.astype(np.float32) for weights in initial))
-    moments = {name: np.zeros((2, *weights.shape)) for name, weights in vars(network).items()}
-    for step in range(1, steps + 1) if len(labels) else ():
-        batch = random.integers(len(labels), size=_BATCH_DOCS)
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for name, gradient in vars(network.gradients(chunks[batch], labels[batch])).items():
-            mean, square = moments[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            getattr(network, name)[...] -= rate * mean / (np.sqrt(square) + 1e-8)
-    return network

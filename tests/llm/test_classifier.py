@@ -1,4 +1,5 @@
 import itertools
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.llm.classifier import ByteNetwork, fit_network
+from halfstar.llm.examples import labelled_sample
 from halfstar.llm.queries import quality_scores
+from tests.checking import rows_of
 from tests.llm import corpus
 
 
@@ -17,7 +20,10 @@ def random_network(n_filters=4):
     return ByteNetwork(*(chance.normal(0, 0.4, shape) for shape in shapes))
 
 
-def plain_probability(network, chunks):
+def plain_probability(network, text):
+    symbols = list((text or "").encode())
+    symbols += [256] * (256 - len(symbols))
+    chunks = [symbols[start : start + 256] for start in range(0, len(symbols) - 256, 240)] + [symbols[-256:]]
     log_odds = []
     for chunk in chunks:
         responses = [network.filters[range(5), chunk[start : start + 5]].sum(axis=0) for start in range(len(chunk) - 4)]
@@ -34,21 +40,18 @@ def test_scores_equal_a_plain_forward_pass_over_the_whole_text(spark, tmp_path):
     found = docs.select("text", network.score("text")).collect()
     assert len(found) == len(texts)
     for text, score in found:
-        symbols = list((text or "").encode())
-        symbols += [256] * (256 - len(symbols))
-        chunks = [symbols[start : start + 256] for start in range(0, len(symbols) - 256, 240)] + [symbols[-256:]]
-        assert score == pytest.approx(plain_probability(network, chunks), abs=1e-5)
+        assert score == pytest.approx(plain_probability(network, text), abs=1e-5)
 
 
-def test_gradients_equal_finite_differences():
+def test_gradients_equal_finite_differences_for_any_number_of_chunks():
     chance, network = np.random.default_rng(1), random_network()
-    chunks, labels = chance.integers(0, 257, (3, 2, 20)), np.array([1.0, 0.0, 1.0])
+    texts, labels = ["", corpus.prose(20, 1), corpus.prose(90, 2), corpus.prose(700, 3)], np.array([1, 0, 1, 0])
 
     def loss(name, change):
         moved = ByteNetwork(**{**vars(network), name: getattr(network, name) + change})
-        return -np.mean([np.log(abs(1 - label - plain_probability(moved, own))) for own, label in zip(chunks, labels)])
+        return -sum(np.log(abs(1 - label - plain_probability(moved, text))) for text, label in zip(texts, labels))
 
-    for name, gradient in vars(network.gradients(chunks, labels)).items():
+    for name, gradient in vars(network.gradients(pa.array(map(str.encode, texts)), labels)).items():
         step = chance.normal(0, 1e-7, gradient.shape)
         assert (gradient * step).sum() == pytest.approx((loss(name, step) - loss(name, -step)) / 2, rel=1e-4)
 
@@ -79,3 +82,31 @@ def test_held_out_junk_is_found_and_its_labels_are_never_learned(spark, tmp_path
     np.testing.assert_array_equal(found.predicted, found.score >= 0.5)
     assert (found.predicted == truth)[held_out].mean() > 0.98
     assert abs(found.score - truth)[held_out].mean() < 0.05
+
+
+def test_one_block_of_junk_anywhere_in_a_long_text_is_learned(spark):
+    chance, texts = random.Random(0), [corpus.prose(1000, number) for number in range(400)]
+    for number in range(0, 400, 2):
+        at, junk = chance.randrange(len(texts[number])), "".join(chance.choices("$#%&*|<>0123 ", k=800))
+        texts[number] = texts[number][:at] + junk + texts[number][at:]
+    docs = corpus.documents(spark, enumerate(texts))
+    network = fit_network(docs, spark.range(200).selectExpr("id AS doc_id", "id % 2 AS good"), "good", min_steps=20)
+    held_out = docs.where("doc_id >= 200").select("doc_id", network.score("text")).collect()
+    assert np.mean([(score >= 0.5) == doc_id % 2 for doc_id, score in held_out]) >= 0.95
+
+
+def test_every_example_and_its_last_byte_leave_a_trace_in_the_weights(spark):
+    # A byte's weights can only move if that byte is read, and each of these ends just one text.
+    rare = dict(zip(range(3, 300, 9), range(1, 32)))
+    texts = ["x" * (50_000 if number == 3 else 300) + chr(rare.get(number, 120)) for number in range(300)]
+    docs, labels = corpus.documents(spark, enumerate(texts)), spark.range(300).selectExpr("id AS doc_id", "id % 2 AS y")
+    before, after = (fit_network(docs, labels, "y", epochs=epochs, min_steps=0).filters for epochs in (0, 2))
+    assert np.flatnonzero((before != after).any(axis=(0, 2))).tolist() == [*rare.values(), 120]
+
+
+def test_the_sample_is_bounded_in_rows_only_whatever_is_repeated(spark):
+    rows = [(number, corpus.prose(3000, number)) for number in range(30)]
+    labels = spark.range(60).selectExpr("id % 30 AS doc_id", "1 AS good")
+    repeated = rows * 3 + [(number, "🎬 another text") for number in range(30)]
+    once, again = (rows_of(labelled_sample(corpus.documents(spark, own), labels, "good", 8)) for own in (rows, repeated))
+    assert once == again and len(once) == 8 and all(rows[doc_id] == (doc_id, text) for doc_id, _, text in once)
