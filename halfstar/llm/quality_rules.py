@@ -8,16 +8,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.frames import boxed, digest, fields_of, let, lookup, store
+from halfstar.llm.frames import boxed, digest, fields_of, let, lookup, row_key, store
 from halfstar.llm.sieve import attach_findings
 from halfstar.operators.lookup import Lookup
 from halfstar.sources.scratch import discard
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
+_BRIEF_SENTENCE = r"^\s*(\S{1,20}\s+)?\S{1,20}[.!?]\s*\z"
 _WINDOW_WORDS = 3
 _POSITION_MASK = 2**31 - 1
 
@@ -34,8 +35,9 @@ class QualityRules:
     documents hold it, however large the host is. A document is depleted if under ``min_kept_share`` of its
     characters are left without such lines.
 
-    No line is spared unless asked for: those of under ``min_line_letters`` letters, which may repeat by
-    chance, or those in at most ``max_line_share`` of their host's documents.
+    A sentence of one or two words, such as "And.", recurs by chance on a large host. As a line it must also be in
+    over ``max_brief_share`` of the host's documents. No other line is spared unless asked for: those of under
+    ``min_line_letters`` letters, or those in at most ``max_line_share`` of their host's documents.
     """
 
     min_words: int = 50
@@ -44,6 +46,7 @@ class QualityRules:
     max_line_share: float = 0.0
     min_kept_share: float = 0.5
     min_line_letters: int = 1
+    max_brief_share: float = 0.02
 
     def __post_init__(self) -> None:
         if self.max_line_share < 0:
@@ -58,15 +61,21 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     letters is never frequent. Null hosts are one host. Equal texts on a host count as one document,
     so copies and repeated rows don't condemn each other.
 
+    Nor do near copies all go. A frequent line that is mostly held by documents which would be depleted is no
+    frame around other text, but part of their common article. It stays in the one of them that has the most
+    such text, and of equals in that with the lowest ``doc_id``. So one copy of an article is left whole.
+
     Frequent lines are counted and located by their hashes alone. Each text then meets only its own positions,
     so its cost doesn't grow with the number of frequent lines on its host.
     """
-    rows = boxed(docs, _OUTPUTS, host=F.xxhash64(host), digest=digest("text"))
-    text = F.coalesce("doc.text", F.lit(""))
-    texts = store(rows.select("host", "digest", _line_hashes(text, rules.min_line_letters).alias("lines")).distinct())
-    frequent = lookup(_frequent_lines(texts, rules), "host", "line")
-    removals = lookup(_positions_of(frequent, texts), "host", "digest")
-    discard(texts, frequent.table)
+    keys = {"host": F.xxhash64(host), "digest": digest("text"), "doc_key": row_key()["doc_key"]}
+    rows, text = boxed(docs, _OUTPUTS, **keys), F.coalesce("doc.text", F.lit(""))
+    marked = rows.select(*keys, F.length(text).alias("n_chars"), fields_of(_line_marks(text, rules.min_line_letters)))
+    texts = store(marked.groupBy(*marked.drop("doc_key").columns).agg(F.min("doc_key").alias("doc_key")))
+    frequent = _frequent_lines(texts, rules)
+    held = store(_holdings(frequent, texts))
+    removals = _removals(held, rules)
+    discard(texts, frequent.table, held)
 
     cleaned = attach_findings(removals, rows).select("doc", fields_of(_without_lines(text, F.col("positions"))))
     measured = cleaned.select("*", fields_of(text_measures(text)))
@@ -76,6 +85,11 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     return measured.withColumns({"base_failed": base_failed, "kept": kept}).select("doc.*", *_OUTPUTS)
 
 
+def count_words(text: Column | str) -> Column:
+    """The ``n_words`` of ``text_measures`` alone."""
+    return F.regexp_count(text, F.lit(_WORD))
+
+
 def text_measures(text: Column) -> Column:
     """A struct of counts in a text that isn't null.
 
@@ -127,27 +141,54 @@ def _n_repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(covered))
 
 
-def _line_hashes(text: Column, min_letters: int) -> Column:
-    lines = F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\n]+", "")), "\n")
-    return F.transform(lines, lambda line: F.when(F.length(line) >= max(min_letters, 1), F.xxhash64(line)))
+def _line_marks(text: Column, min_letters: int) -> Column:
+    """A struct of each line's size, with its line feed, and of its hash, which is odd for a brief sentence."""
+
+    def hashed(line: Column, letters: Column) -> Column:
+        mark = F.xxhash64(letters).bitwiseAND(~1) + line.rlike(_BRIEF_SENTENCE).cast("int")
+        return F.when(F.length(letters) >= max(min_letters, 1), mark)
 
+    def marks(lines: Column) -> Column:
+        hashes = F.zip_with(lines, F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\n]+", "")), "\n"), hashed)
+        return F.struct(F.transform(lines, lambda line: F.length(line) + 1).alias("sizes"), hashes.alias("lines"))
 
-def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    return let(F.split(text, "\n"), marks)
+
+
+def _frequent_lines(texts: DataFrame, rules: QualityRules) -> Lookup:
     """One row for each ``host`` and frequent ``line``. All counts are summed in the tasks first."""
     uses = texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     counts = uses.groupBy("host", "line").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") > rules.max_line_docs)
-    if not rules.max_line_share:
-        return counts.select("host", "line")
     sizes = texts.groupBy("host").agg(F.count("*").alias("host_docs")).where(F.col("host_docs") > rules.max_line_docs)
-    shares = lookup(sizes, "host").attach(counts, "inner", probe=texts)
-    return shares.where(F.col("n_docs") > rules.max_line_share * F.col("host_docs")).select("host", "line")
-
-
-def _positions_of(frequent: Lookup, texts: DataFrame) -> DataFrame:
-    """The ``positions`` of the frequent lines in each text that has any."""
-    lines = texts.selectExpr("host", "digest", "xxhash64(digest) AS salt", "posexplode(lines) AS (position, line)")
-    found = attach_findings(frequent, lines.where("line IS NOT NULL"), "inner")
-    return found.groupBy("host", "digest").agg(F.collect_list("position").alias("positions"))
+    sizes = lookup(sizes, "host")
+    share = F.greatest(F.when(F.col("line").bitwiseAND(1) == 1, rules.max_brief_share), F.lit(rules.max_line_share))
+    frequent = sizes.attach(counts, "inner", probe=texts).where(F.col("n_docs") > share * F.col("host_docs"))
+    frequent = lookup(frequent.select("host", "line"), "host", "line")
+    discard(sizes.table)
+    return frequent
+
+
+def _holdings(frequent: Lookup, texts: DataFrame) -> DataFrame:
+    """The ``positions`` of each frequent line in each text, and how many characters of it all such lines ``cover``."""
+    own = ("host", "digest", "doc_key", "n_chars")
+    lines = texts.select(*own, F.posexplode(F.arrays_zip("lines", "sizes")).alias("position", "mark"))
+    lines = lines.selectExpr(*own, "position", "mark.lines AS line", "mark.sizes AS size").where("line IS NOT NULL")
+    found = attach_findings(frequent, lines, "inner").repartition("host", "digest").groupBy(*own, "line")
+    held = found.agg(F.collect_list("position").alias("positions"), F.sum("size").alias("cover"))
+    return held.withColumn("cover", F.sum("cover").over(Window.partitionBy("host", "digest")))
+
+
+def _removals(held: DataFrame, rules: QualityRules) -> Lookup:
+    """The ``positions`` of the lines that each text loses, if it loses any."""
+    is_depleted = F.greatest(F.expr("n_chars - cover"), F.lit(0)) / F.col("n_chars") < rules.min_kept_share
+    fullest = F.min(F.when(is_depleted, F.struct(-F.col("cover"), "doc_key", "digest")))["digest"]
+    is_article = 2 * F.count_if(is_depleted) > F.count("*")
+    keepers = held.groupBy("host", "line").agg(F.when(is_article, fullest).alias("keeper")).dropna()
+    keepers = lookup(keepers, "host", "line")
+    lost = keepers.attach(held).where("digest IS DISTINCT FROM keeper").groupBy("host", "digest")
+    removals = lookup(lost.agg(F.flatten(F.collect_list("positions")).alias("positions")), "host", "digest")
+    discard(keepers.table)
+    return removals
 
 
 def _without_lines(text: Column, positions: Column) -> Column:

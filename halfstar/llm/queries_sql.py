@@ -44,19 +44,33 @@ repeats AS (
 ),
 sizes AS (SELECT doc_id, count(*) AS n_words, sum(length(word))::BIGINT AS word_chars FROM words GROUP BY doc_id),
 keyed AS (
-    SELECT lines.*, [source] AS host, digest, lower(regexp_replace(line, '\PL', '', 'g')) AS key
-    FROM lines JOIN (SELECT doc_id, source, md5(text) AS digest FROM texts) USING (doc_id)
+    SELECT lines.*, [source] AS host, digest, n_chars, lower(regexp_replace(line, '\PL', '', 'g')) AS key,
+           regexp_full_match(replace(line, chr(11), ' '), '\s*(\S{{1,20}}\s+)?\S{{1,20}}[.!?]\s*') AS is_brief
+    FROM lines JOIN (SELECT doc_id, source, md5(text) AS digest, length(text) AS n_chars FROM texts) USING (doc_id)
 ),
 frequent AS (
-    SELECT host, key, true AS is_frequent FROM keyed WHERE key <> ''
-    GROUP BY host, key HAVING count(DISTINCT digest) > 5
+    SELECT host, key, is_brief
+    FROM keyed JOIN (SELECT host, count(DISTINCT digest) AS host_docs FROM keyed GROUP BY host) USING (host)
+    WHERE key <> ''
+    GROUP BY host, key, is_brief, host_docs
+    HAVING count(DISTINCT digest) > greatest(5, is_brief::INT * 0.02 * host_docs)
+),
+held AS (
+    SELECT *, sum(length(line) + 1) OVER (PARTITION BY doc_id) AS cover
+    FROM keyed JOIN frequent USING (host, key, is_brief)
+),
+lost AS (
+    SELECT doc_id, place, true AS is_lost FROM held
+    WINDOW holders AS (PARTITION BY host, key, is_brief)
+    QUALIFY 2 * count(DISTINCT digest) FILTER (2 * cover > n_chars) OVER holders <= count(DISTINCT digest) OVER holders
+        OR digest <> arg_min(digest, (-cover, doc_id)) FILTER (2 * cover > n_chars) OVER holders
 ),
 cleaned AS (
-    SELECT doc_id, count(is_frequent) AS n_frequent_lines,
-           length(coalesce(string_agg(line, chr(10)) FILTER (is_frequent IS NULL), '')) AS n_kept,
+    SELECT doc_id, count(is_lost) AS n_frequent_lines,
+           length(coalesce(string_agg(line, chr(10)) FILTER (is_lost IS NULL), '')) AS n_kept,
            count(*) FILTER (has_word) - count(DISTINCT line) FILTER (has_word) AS n_dup_lines
     FROM (SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word FROM keyed)
-    LEFT JOIN frequent USING (host, key)
+    LEFT JOIN lost USING (doc_id, place)
     GROUP BY doc_id
 ),
 measured AS (

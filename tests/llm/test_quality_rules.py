@@ -1,14 +1,69 @@
+import re
+from collections import Counter, defaultdict
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import BROADCAST_SETTING
 from halfstar.llm.quality_rules import QualityRules, judge_documents, text_measures
-from tests.checking import plan_of, session_settings
+from halfstar.llm.queries import quality_rule_report
+from halfstar.llm.queries_sql import QUALITY_RULE_REPORT
+from tests.checking import assert_same, plan_of, rows_of, run_sql, session_settings
 from tests.llm import corpus
 
 MENU = corpus.prose(120, 999)
 
 
+def plain_measures(text):
+    words, lines = text.encode().split(), [line for line in text.encode().split(b"\n") if line.split()]
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    covered = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len(b"".join(words).decode()), n_symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def plain_kept_lines(texts):
+    """The lines left of each of one host's different texts, which come in order of their ids."""
+
+    def key_of(line):
+        words = line.encode().split()
+        is_brief = len(words) in (1, 2) and re.search(rb".[.!?]$", words[-1]) is not None
+        return "".join(filter(str.isalpha, line)).lower(), is_brief
+
+    holders = defaultdict(list)
+    for text in texts:
+        for key in set(map(key_of, text.split("\n"))):
+            holders[key].append(text)
+    frequent = {key for key, own in holders.items() if key[0] and len(own) > max(5, key[1] * 0.02 * len(texts))}
+    cover = {text: sum(len(line) + 1 for line in text.split("\n") if key_of(line) in frequent) for text in texts}
+
+    def stays(line, text):
+        depleted = [other for other in holders[key_of(line)] if 2 * cover[other] > len(other)]
+        is_article = 2 * len(depleted) > len(holders[key_of(line)])
+        return key_of(line) not in frequent or (is_article and text == max(depleted, key=cover.get))
+
+    return {text: [line for line in text.split("\n") if stays(line, text)] for text in texts}
+
+
+def test_the_report_equals_plain_python_and_its_sql(spark, tmp_path):
+    rows = corpus.awkward_rows()
+    rows += [(number, f"{MENU}\n{corpus.prose(9 * number, 500 + number % 3)}", "hot") for number in range(1, 30)]
+    rows += [(number, corpus.prose(55, number) + "\nSo." * (number < 107), None) for number in range(100, 500)]
+    pq.write_table(corpus.table(rows), tmp_path / "documents.parquet")
+    rows, expected = sorted((doc_id, text or "", host) for doc_id, text, host in rows), []
+    kept = {host: plain_kept_lines({text: 0 for _, text, own in rows if own == host}) for host in (None, "hot")}
+    for doc_id, text, host in rows:
+        measures, lines = plain_measures(text), kept[host][text]
+        failed = measures[0] < 50 or 2 * measures[4] > measures[0]
+        share, n_lost = len("\n".join(lines)) / len(text) if text else 1, text.count("\n") + 1 - len(lines)
+        expected.append((doc_id, *measures, failed, not failed and share >= 0.5, n_lost, share))
+    report = quality_rule_report(spark, str(tmp_path))
+    assert rows_of(report) == expected
+    assert_same(report, run_sql(tmp_path, QUALITY_RULE_REPORT))
+
+
 def test_measures_by_hand(spark):
     cases = {
         "": (0, 0, 0, 0, 0),
@@ -57,7 +112,26 @@ def test_long_texts_lose_exactly_their_frequent_lines(spark):
     n_shared = [len(shared)] * 6 + [1, 2, 3, 4, 7, 8]
     rows = [(number, "\n".join([*shared[:n], own[number], shared[0]])) for number, n in enumerate(n_shared)]
     found = judge_documents(corpus.documents(spark, rows)).select("doc_id", "kept_text", "n_frequent_lines")
-    assert sorted(found.collect()) == [(number, own[number], n + 1) for number, n in enumerate(n_shared)]
+    expected = [(number, own[number], n + 1) for number, n in enumerate(n_shared)]
+    # The first long text keeps the lines that mostly long ones hold.
+    expected[0] = (0, "\n".join([*shared[1:], own[0]]), 2)
+    assert sorted(found.collect()) == expected
+
+
+@pytest.mark.usefixtures("either_join")
+def test_the_fullest_of_many_edited_copies_keeps_the_article_but_not_the_hosts_footer(spark):
+    article, footer = corpus.prose(600, 700).split("\n"), "Published by the invented evening paper"
+    edits = [[*article[:at], corpus.prose(12, 800 + at), *article[at + 1 :]] for at in range(20)]
+    texts = [*("\n".join(lines) for lines in [*edits, article[:30], article]), *map(corpus.prose, [90] * 30, range(30))]
+    judged = judge_documents(corpus.documents(spark, enumerate(f"{text}\n{footer}" for text in texts)))
+    assert sorted(judged.where("kept").select("doc_id", "kept_text").collect()) == list(enumerate(texts))[21:]
+
+
+def test_a_chance_sentence_stays_on_a_large_host_while_its_footers_go(spark):
+    own = [corpus.prose(60, number) + "\nAnd." * (number < 9) + "\nOf the!" * (number < 7) for number in range(500)]
+    added = ["\nAll rights reserved." * (number < 6) + "\nRead more..." * (number % 9 == 0) for number in range(500)]
+    judged = judge_documents(corpus.documents(spark, enumerate(map(str.__add__, own, added))))
+    assert sorted(judged.select("doc_id", "kept_text").collect()) == list(enumerate(own))
 
 
 @pytest.mark.parametrize("limit", ["32m", "480", "-1"], ids=["broadcast", "sifted", "shuffled"])
