@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return documents again. Every result is written as Parquet to a shared folder, so a
-lost executor never repeats an earlier stage.
+the last return the ``DOCUMENT_COLUMNS`` again; every stage ignores and drops any other column. Texts of any
+length are processed whole, and an empty table stays empty. Every result is written as Parquet to a shared
+folder, so a lost executor never repeats an earlier stage.
+
+No stage passes on a stub that it has made: a text that it cuts to under ``MIN_WORDS`` words goes. The two
+that count lines leave an article whole in at least one of its near copies, and the next two remove the rest.
 """
 
 from __future__ import annotations
@@ -12,8 +16,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.frames import TEXT_SETTINGS, store
 from halfstar.llm.line_dedup import dedup_lines
-from halfstar.llm.quality_rules import judge_documents
-from halfstar.llm.queries import packed_pieces
+from halfstar.llm.quality_rules import QualityRules, count_words, judge_documents
+from halfstar.llm.queries import PASSAGE_BYTES, packed_pieces
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.substring_dedup import dedup_substrings
 from halfstar.session import defaults
@@ -21,14 +25,14 @@ from halfstar.sources.scratch import discard
 from halfstar.sources.tables import read_table, write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Fifty words of prose take about 300 bytes, and this many even if they average only three letters.
-PASSAGE_BYTES = 200
+MIN_WORDS, MIN_KEPT_SHARE = QualityRules.min_words, QualityRules.min_kept_share
 
 
 def _edited(docs: DataFrame) -> DataFrame:
-    """Documents with their ``kept_text`` in place of their text."""
+    """Documents with their ``kept_text`` in place of their text, unless the edit has left too little of it."""
+    is_sound = (F.col("kept_text") == F.coalesce("text", F.lit(""))) | (count_words("kept_text") >= MIN_WORDS)
     changes = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
-    return docs.withColumns(changes).select(*DOCUMENT_COLUMNS)
+    return docs.where(is_sound).withColumns(changes).select(*DOCUMENT_COLUMNS)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +41,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a long line that five documents share only in the last of them. Every row stays; a null text is emptied."""
-    return _edited(dedup_lines(docs))
+    """Leave a long line that five documents share only in the last of them, and in texts that mostly consist of such.
+
+    A null text is emptied.
+    """
+    return _edited(dedup_lines(docs, min_kept_share=MIN_KEPT_SHARE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first copy of every passage of ``PASSAGE_BYTES``. Every row stays; a null text is emptied."""
+    """Keep only the first copy of every passage of ``PASSAGE_BYTES``. A null text is emptied."""
     return _edited(dedup_substrings(docs, min_bytes=PASSAGE_BYTES, keep_first=True))
 
 

@@ -7,9 +7,10 @@ without ASCII white space at its ends and with A-Z in lower case. The index hold
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -80,28 +81,34 @@ class LineIndex:
         discard(shared.table)
         return cls(shards, n_shards, min_chars)
 
-    def drop_lines(self, docs: DataFrame, min_docs: int = 5, probes_per_task: int = 1_000_000) -> DataFrame:
+    def drop_lines(
+        self, docs: DataFrame, min_docs: int = 5, min_kept_share: float = 0.0, probes_per_task: int = 1_000_000
+    ) -> DataFrame:
         """Add ``n_lines``, ``n_dropped`` and ``kept_text``.
 
         A key that ``min_docs`` documents hold loses all its lines, except in the rows with the largest
-        ``doc_id`` among them. An index within the broadcast limit goes to the documents. A larger one
-        stays in its shards, and the documents send their hashes there.
+        ``doc_id`` among them. A text that would keep under ``min_kept_share`` of its bytes is a copy of
+        others rather than a page with their boilerplate. It is left whole, for near-dedup to find.
+
+        An index within the broadcast limit goes to the documents. A larger one stays in its shards, and the
+        documents send their hashes there.
         """
         if min_docs < 2:
             raise ValueError("A shared line is in at least two documents.")
+        without = functools.partial(_without, min_kept_share=min_kept_share)
         if self.shards.is_small:
-            return with_fields(docs, self._probe_in_place(min_docs))
+            return with_fields(docs, self._probe_in_place(min_docs, without))
         losses = lookup(self._probe_at_shards(docs, min_docs, probes_per_task), *ROW_KEY)
         min_chars = self.min_chars
 
         def work(texts: pa.Array, lost: pa.Array) -> pa.Array:
             pairs = zip(texts.to_pylist(), lost.to_pylist())
-            return pa.array([_without(text, _hashes(text, min_chars), set(own or ())) for text, own in pairs], _RESULT)
+            return pa.array([without(text, _hashes(text, min_chars), set(own or ())) for text, own in pairs], _RESULT)
 
         rows = attach_in_place(losses, boxed(docs, _RESULT.names, **row_key()))
         return rows.select("doc.*", fields_of(map_texts(work, _RESULT_COLUMNS, "doc.text", "lost")))
 
-    def _probe_in_place(self, min_docs: int) -> Column:
+    def _probe_in_place(self, min_docs: int, without: Callable[..., tuple]) -> Column:
         table, n_shards, min_chars = self.shards.table, self.n_shards, self.min_chars
         arrays = table.sparkSession.sparkContext.broadcast(table.toArrow().to_pylist())
 
@@ -116,7 +123,7 @@ class LineIndex:
                 here = homes == row["shard"]
                 is_lost[here] = _Shard.parse(row).drops(keys[here], askers[here], min_docs)
             lost = map(set, map(itertools.compress, probes, np.split(is_lost, np.cumsum(n_probes))))
-            return pa.array(map(_without, texts, hashes, lost), _RESULT)
+            return pa.array(map(without, texts, hashes, lost), _RESULT)
 
         return map_texts(work, _RESULT_COLUMNS, "text", row_key()["doc_key"], block_bytes=_PROBE_BYTES)
 
@@ -140,9 +147,9 @@ class LineIndex:
         return lost.distinct().groupBy(*ROW_KEY).agg(F.collect_list("hash").alias("lost"))
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, min_kept_share: float = 0.0) -> DataFrame:
     """Index the documents' own lines and apply ``LineIndex.drop_lines``. Every row is kept, if need be empty."""
-    return LineIndex.build(docs, min_chars).drop_lines(docs, min_docs)
+    return LineIndex.build(docs, min_chars).drop_lines(docs, min_docs, min_kept_share)
 
 
 def _hashes(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -151,8 +158,12 @@ def _hashes(text: bytes, min_chars: int) -> list[bytes | None]:
     return [xxh3_128_digest(key) if len(key.decode(errors="replace")) >= min_chars else None for key in keys]
 
 
-def _without(text: bytes, hashes: list[bytes | None], lost: Container[bytes]) -> tuple[int, int, str]:
+def _without(
+    text: bytes, hashes: list[bytes | None], lost: Container[bytes], min_kept_share: float
+) -> tuple[int, int, str]:
     kept = [line for line, key in zip(text.split(b"\n"), hashes) if key not in lost]
+    if len(b"\n".join(kept)) < min_kept_share * len(text):
+        kept = text.split(b"\n")
     return len(hashes), len(hashes) - len(kept), b"\n".join(kept).decode(errors="replace")
 
 
