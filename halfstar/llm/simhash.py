@@ -21,6 +21,7 @@ from halfstar.llm.batches import group_starts, map_texts, whole_groups
 from halfstar.llm.clusters import component_roots
 from halfstar.llm.frames import ROW_KEY, boxed, lookup, row_key, store
 from halfstar.llm.trie_join import Trie
+from halfstar.sources.scratch import discard
 from halfstar.sources.tables import stacked
 
 _SEED = 42
@@ -96,7 +97,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's id, key and ``fingerprint``, and the ``root`` fingerprint of its component."""
     keyed = docs.select("doc_id", "text").withColumns({**row_key(), "fingerprint": simhash("text", shingle_words)})
     prints = store(keyed.drop("text"))
-    roots = component_roots(spanning_links(prints, max_distance)).keyed_as("fingerprint")
+    links = spanning_links(prints, max_distance)
+    roots = component_roots(links).keyed_as("fingerprint")
+    discard(links)
     return roots.attach_once(prints).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
@@ -112,18 +115,23 @@ def spanning_links(prints: DataFrame, max_distance: int, max_group: int = 4096)
             firsts = keys[trie.components(max_distance)]
             yield pa.record_batch({"node": keys, "other": firsts}).filter(keys != firsts)
 
-    grouped = _bounded_groups(prints, max_distance + 1, max_group).repartition("group")
-    return grouped.sortWithinPartitions("group", "fingerprint").mapInArrow(join_groups, "node bigint, other bigint")
+    groups, scratch = _bounded_groups(prints, max_distance + 1, max_group)
+    ordered = groups.repartition("group").sortWithinPartitions("group", "fingerprint")
+    links = store(ordered.mapInArrow(join_groups, "node bigint, other bigint"))
+    discard(*scratch)
+    return links
 
 
-def _bounded_groups(prints: DataFrame, n_blocks: int, max_group: int) -> DataFrame:
-    """Groups of at most ``max_group`` fingerprints, such that any two that link share one.
+def _bounded_groups(prints: DataFrame, n_blocks: int, max_group: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Groups of at most ``max_group`` fingerprints, such that any two that link share one, and their scratch tables.
 
     A group agrees on the bits of its mask. If it is too large, its other bits are cut into blocks in
     turn: two members that link agree on one of those as well.
     """
     rows, masks, groups = store(prints.selectExpr("fingerprint", "0L AS mask").distinct()), [0], []
+    scratch = []
     while masks:
+        scratch.append(rows)
         wider = F.create_map(*(part for mask in masks for part in (F.lit(mask), _wider_masks(mask, n_blocks))))
         rows = rows.withColumn("mask", F.explode(wider[F.col("mask")]))
         if groups:
@@ -131,10 +139,10 @@ def _bounded_groups(prints: DataFrame, n_blocks: int, max_group: int) -> DataFra
         keyed = rows.withColumn("group", F.expr("xxhash64(mask, fingerprint & mask)"))
         crowded = keyed.groupBy("group", "mask").count().where(F.col("count") > max_group)
         crowded = lookup(crowded, "group", "mask", masks=F.collect_set("mask"))
-        masks = crowded.measures["masks"]
+        masks, scratch = crowded.measures["masks"], [*scratch, rows, crowded.table]
         groups.append((crowded.attach(keyed, "left_anti") if masks else keyed).select("group", "fingerprint"))
         rows = crowded.attach(keyed, "left_semi").drop("group")
-    return stacked(groups)
+    return stacked(groups), scratch
 
 
 def _wider_masks(mask: int, n_blocks: int) -> Column:
