@@ -2,13 +2,13 @@
 
 Every byte of a word starts as a row with its position, its token and the token after it. A recursive
 query joins those rows to the merge table and contracts each word's leftmost pair of lowest rank, until
-no pair is left. The ids are those that the tiktoken library gives without special tokens.
+no pair is left. Long words go through the same query piece by piece. The ids are those that the tiktoken
+library gives without special tokens.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import lists_of, map_texts, text_blocks
 from halfstar.llm.frames import with_fields
+from halfstar.llm.long_words import PIECE_BYTES, contract_in_pieces
 from halfstar.llm.vocabulary import WORD_BLOCK_BYTES, encode_by_word, newer_characters
 
 # How byte-level vocabularies of the GPT-2 kind cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The query rewrites a word once per merge, which is quadratic in its length. Longer words use a heap instead.
-_LONGEST_QUERY_WORD = 256
 _QUERY_ROWS = 2**18
 _WORD_LISTS = pa.list_(pa.string())
 
-_CONTRACT_PAIRS = f"""
+_CONTRACT_PAIRS = """
 WITH RECURSIVE symbols(word, pos, token, successor, is_final) AS (
     SELECT word, pos, token, successor, false FROM letters
     UNION ALL
@@ -45,8 +44,8 @@ WITH RECURSIVE symbols(word, pos, token, successor, is_final) AS (
     FROM symbols
     LEFT JOIN (
         SELECT word,
-               min(merged * {_LONGEST_QUERY_WORD} + pos) // {_LONGEST_QUERY_WORD} AS merged,
-               min(merged * {_LONGEST_QUERY_WORD} + pos) % {_LONGEST_QUERY_WORD} AS site
+               (min((merged::BIGINT << 32) | pos) >> 32)::INT AS merged,
+               (min((merged::BIGINT << 32) | pos) & 2147483647)::INT AS site
         FROM symbols JOIN merges USING (token, successor)
         WHERE NOT is_final
         GROUP BY word
@@ -95,31 +94,64 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """A text's ids; none if it is null or empty. They depend on that text alone."""
-        return map_texts(self._encode, "array<int>", text, block_bytes=WORD_BLOCK_BYTES)
+        return map_texts(_Coder(self).encode, "array<int>", text, block_bytes=WORD_BLOCK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; none for a null list. An id that is null or unknown is an error."""
+        coder = _Coder(self)
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            return self._decode(lists)
+            return coder.decode(lists)
 
         return decode(ids)
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Add each text's ``ids`` and the bytes ``decoded`` from them, in one Python worker instead of two."""
+        coder = _Coder(self)
 
         def work(texts: pa.Array) -> pa.Array:
-            ids = self._encode(texts)
-            return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+            ids = coder.encode(texts)
+            return pa.StructArray.from_arrays([ids, coder.decode(ids)], ["ids", "decoded"])
 
         both = map_texts(work, "ids array<int>, decoded binary", "text", block_bytes=WORD_BLOCK_BYTES)
         return with_fields(docs, both)
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
+
+class _Coder:
+    """A codec at work. Each task has a copy, which keeps its database from block to block."""
+
+    def __init__(self, codec: BytePairCodec):
+        self.vocabulary, self.merges, self.pattern, self.newer = vars(codec).values()
+        self._connection = None
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         words = pa.concat_arrays([self._split(texts[block]) for block in text_blocks(texts)])
         return encode_by_word(words, self._encode_words)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids, ends = lists.flatten(), np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+        parts: list[list[bytes]] = [[] for _ in range(len(lists))]
+        for start in range(0, len(ids), _QUERY_ROWS):
+            tokens = ids[start : start + _QUERY_ROWS]
+            lengths = np.diff((ends - start).clip(0, len(tokens)), prepend=0)
+            lines = np.repeat(np.arange(len(lists), dtype=np.int32), lengths)
+            rows = pa.table({"line": lines, "pos": np.arange(len(tokens), dtype=np.int32), "token": tokens})
+            spelled = self._database().register("tokens", rows).execute(_SPELL_TOKENS).fetchall()
+            if sum(n_known for *_, n_known in spelled) < len(tokens):
+                raise ValueError("Some ids are not in the vocabulary.")
+            for line, data, _ in spelled:
+                parts[line].append(data)
+        return pa.array(map(b"".join, parts), pa.binary())
+
+    def _database(self) -> duckdb.DuckDBPyConnection:
+        """A database in the task's own memory, on the one core that Spark has given it."""
+        if self._connection is None:
+            self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+            self._connection.from_arrow(self.merges).create("merges")
+            self._connection.from_arrow(self.vocabulary).select("token, hex(bytes) AS spelling").create("spellings")
+        return self._connection
+
     def _split(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words. As in tiktoken, a ``newer`` character is neither a letter nor a digit."""
         pattern = regex.compile(self.pattern)
@@ -138,57 +170,39 @@ class BytePairCodec:
         """The ids of each word. One that is itself a token is taken as it is."""
         words = words.cast(pa.binary())
         tokens, lengths = self._tokens_of(words), pc.binary_length(words).to_numpy()
-        whole = np.flatnonzero(tokens >= 0)
-        found = [(whole, np.zeros_like(whole), tokens[whole])]
-
-        short = np.flatnonzero((tokens < 0) & (lengths > 0) & (lengths <= _LONGEST_QUERY_WORD))
-        short_words, byte_tokens = words.take(short), self._tokens_of(pa.array([bytes([byte]) for byte in range(256)]))
-        with _connect() as database:
-            database.from_arrow(self.merges).create("merges")
-            for block in text_blocks(short_words, _QUERY_ROWS):
-                database.register("letters", _letters(short_words[block], byte_tokens))
-                word, pos, token = database.execute(_CONTRACT_PAIRS).fetchnumpy().values()
-                found.append((short[block][word], pos, token))
-
-        long = np.flatnonzero((tokens < 0) & (lengths > _LONGEST_QUERY_WORD))
-        ranks = dict(zip(*self.vocabulary.to_pydict().values())) if len(long) else {}
-        for word in long:
-            ids = _contract_with_heap(words[word].as_py(), ranks)
-            found.append((np.full(len(ids), word), np.arange(len(ids)), ids))
-
-        word, pos, token = map(np.concatenate, zip(*found))
-        n_ids = np.bincount(word, minlength=len(words))
-        ordered = np.empty(len(token), np.int32)
-        ordered[(np.cumsum(n_ids) - n_ids)[word] + pos] = token
-        return lists_of(ordered, n_ids)
+        is_new, is_one_piece = tokens < 0, (lengths > 0) & (lengths <= PIECE_BYTES)
+        whole, short, long = map(np.flatnonzero, (~is_new, is_new & is_one_piece, is_new & ~is_one_piece))
+        sewn = pa.array(contract_in_pieces(words.take(long).to_pylist(), self._spell_out), pa.list_(pa.binary()))
+        found = (
+            lists_of(tokens[whole], np.ones_like(whole)),
+            self._contract(words.take(short)),
+            pa.ListArray.from_arrays(sewn.offsets, self._tokens_of(sewn.values)),
+        )
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([whole, short, long])))
+
+    def _contract(self, words: pa.Array) -> pa.ListArray:
+        """The ids that are left of each string of bytes once the query finds no more pairs."""
+        byte_tokens = self._tokens_of(pa.array([bytes([byte]) for byte in range(256)]))
+        found = [lists_of(byte_tokens[:0], [])]
+        for block in text_blocks(words, _QUERY_ROWS):
+            database = self._database().register("letters", _letters(words[block], byte_tokens))
+            word, pos, token = database.execute(_CONTRACT_PAIRS).fetchnumpy().values()
+            n_ids, ordered = np.bincount(word), np.empty(len(token), np.int32)
+            ordered[(np.cumsum(n_ids) - n_ids)[word] + pos] = token
+            found.append(lists_of(ordered, n_ids))
+        return pa.concat_arrays(found)
+
+    def _spell_out(self, stretches: list[bytes]) -> list[list[bytes]]:
+        """``_contract``, with the tokens' bytes in place of their ids."""
+        ids = self._contract(pa.array(stretches, pa.binary()))
+        spelled = self.vocabulary["bytes"].take(pc.index_in(ids.values, self.vocabulary["token"])).combine_chunks()
+        return pa.ListArray.from_arrays(ids.offsets, spelled).to_pylist()
 
     def _tokens_of(self, words: pa.Array) -> np.ndarray:
         """The id of each word that is a token, else -1."""
         places = pc.index_in(words, self.vocabulary["bytes"].combine_chunks())
         return self.vocabulary["token"].take(places).fill_null(-1).to_numpy()
 
-    def _decode(self, lists: pa.ListArray) -> pa.Array:
-        ids, ends = lists.flatten(), np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-        parts: list[list[bytes]] = [[] for _ in range(len(lists))]
-        with _connect() as database:
-            database.from_arrow(self.vocabulary).select("token, hex(bytes) AS spelling").create("spellings")
-            for start in range(0, len(ids), _QUERY_ROWS):
-                tokens = ids[start : start + _QUERY_ROWS]
-                lengths = np.diff((ends - start).clip(0, len(tokens)), prepend=0)
-                lines = np.repeat(np.arange(len(lists), dtype=np.int32), lengths)
-                rows = pa.table({"line": lines, "pos": np.arange(len(tokens), dtype=np.int32), "token": tokens})
-                spelled = database.register("tokens", rows).execute(_SPELL_TOKENS).fetchall()
-                if sum(n_known for *_, n_known in spelled) < len(tokens):
-                    raise ValueError("Some ids are not in the vocabulary.")
-                for line, data, _ in spelled:
-                    parts[line].append(data)
-        return pa.array(map(b"".join, parts), pa.binary())
-
-
-def _connect() -> duckdb.DuckDBPyConnection:
-    """A database in the task's own memory, on the one core that Spark has given it."""
-    return duckdb.connect(config={"threads": 1, "temp_directory": ""})
-
 
 def _letters(words: pa.Array, byte_tokens: np.ndarray) -> pa.Table:
     """One row per byte. A word's last one has the successor -1."""
@@ -201,25 +215,3 @@ def _letters(words: pa.Array, byte_tokens: np.ndarray) -> pa.Table:
     word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     pos = np.arange(len(tokens), dtype=np.int32) - (ends - lengths)[word]
     return pa.table({"word": word, "pos": pos, "token": tokens, "successor": successors})
-
-
-def _contract_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The query's merges, in the same order, for one long word. A token is known by the offset where it starts."""
-    end_of, start_before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
-    offers: list[tuple[int, int, int, int]] = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and (middle := end_of[start]) < len(word):
-            end = end_of[middle]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(offers, (rank, start, middle, end))
-
-    for start in range(len(word)):
-        offer(start)
-    while offers:
-        _, start, middle, end = heapq.heappop(offers)
-        if end_of[start] == middle and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            offer(start_before[start])
-            offer(start)
-    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]

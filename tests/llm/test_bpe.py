@@ -4,11 +4,13 @@ import random
 import subprocess
 import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
+from halfstar.llm import bpe, long_words
 from halfstar.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from halfstar.llm.queries import byte_pair_report
 from halfstar.llm.vocabulary import tokenizer_file
@@ -26,6 +28,10 @@ def library_encoder(codec):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def encode_in_one_task(codec, texts):
+    return bpe._Coder(codec).encode(pa.array(texts, pa.binary())).to_pylist()
+
+
 def jumbles(alphabet, lengths):
     chance = random.Random(0)
     return ["".join(chance.choices(alphabet, k=length)) for length in lengths]
@@ -59,6 +65,33 @@ def test_ranks_in_any_order_merge_as_in_tiktoken(spark):
     assert all(ids == encode(text) for text, ids in docs.select("text", codec.encode("text")).collect())
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_seams_are_mended_however_far_a_merge_reaches(monkeypatch, seed):
+    monkeypatch.setattr(long_words, "PIECE_BYTES", 3 + seed)
+    monkeypatch.setattr(bpe, "newer_characters", lambda: "#")
+    chance, chain = random.Random(seed), "cdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    # Along the chain, each pair's fate depends on that of the next, or of the one before.
+    pairs = [chain[start : start + 2] for start in range(len(chain) - 1)][:: (-1) ** seed]
+    short = ["".join(letters) for length in range(2, 7) for letters in itertools.product("ab", repeat=length)]
+    tokens = [bytes([byte]) for byte in range(256)] + [token.encode() for token in pairs + chance.sample(short, 90)]
+    codec = BytePairCodec.from_ranks({token: rank for rank, token in enumerate(tokens)})
+    words = [*jumbles("ab", range(65, 200, 9)), "b" + "a" * 300, "ab" * 99, chain * 2, f"a{chain}a{chain[1:]}"]
+    assert encode_in_one_task(codec, words) == list(map(library_encoder(codec), words))
+
+
+def test_the_query_merges_long_words_in_few_runs_over_short_stretches(monkeypatch, codec):
+    letters, lengths = bpe._letters, []
+
+    def watched(stretches, byte_tokens):
+        lengths.append([len(stretch) for stretch in stretches.to_pylist()])
+        return letters(stretches, byte_tokens)
+
+    monkeypatch.setattr(bpe, "_letters", watched)
+    words = [*jumbles("etaoinshrdlu", [100_000]), *jumbles("漢字かな", [10_000]), " " + "a" * 100_000, " " + "=" * 70_000]
+    assert encode_in_one_task(codec, words) == list(map(library_encoder(codec), words))
+    assert len(lengths) < 20 and max(map(max, lengths)) < 1000 and 100_000 < sum(map(sum, lengths)) < 300_000
+
+
 def test_any_ids_decode_to_bytes_and_unknown_ones_are_an_error(spark, codec):
     half_a_character = library_encoder(codec)("🎬")[:1]
     lists = spark.createDataFrame([(None,), ([],), (half_a_character,)], "ids array<int>")
