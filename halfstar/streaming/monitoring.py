@@ -15,10 +15,12 @@ from halfstar.functions.dates import WEEK
 from halfstar.operators.catalogue import catalogue_lookup, with_week
 from halfstar.operators.comparison import TARGET_RMSE
 from halfstar.operators.effects import EffectModel
+from halfstar.operators.lookup import Lookup
+from halfstar.operators.matching import match_requests
 from halfstar.operators.registry import serving_model
 from halfstar.plans.models import fit_effects
-from halfstar.sources.scratch import output_folder
-from halfstar.sources.tables import read_input, stream_input
+from halfstar.sources.scratch import discard, materialize, output_folder
+from halfstar.sources.tables import read_input, stacked, stream_input
 from halfstar.streaming.feed import valid_events
 from halfstar.streaming.runner import Pace, run_batches, without_copies
 from halfstar.streaming.tables import open_table
@@ -66,43 +68,43 @@ def stream_model_error(
     return table.read()
 
 
-def match_requests(requests: DataFrame, events: DataFrame, max_wait: int = WEEK, n_pieces: int = 4) -> DataFrame:
-    """Pair each request with the ratings of its user and movie that follow within ``max_wait`` seconds.
-
-    Time is cut into periods of that length, and a request is offered to its own period and the next.
-    A much asked pair is thus spread over its periods and never compared across its whole history.
-    Within a period its requests are dealt to ``n_pieces`` tasks, each of which gets a copy of the events.
-    """
-    offered = requests.withColumn("period", F.expr(f"explode(array(ts div {max_wait}, ts div {max_wait} + 1))"))
-    answers = events.withColumn("period", F.expr(f"ts div {max_wait}")).withColumnRenamed("ts", "rated_ts")
-    offered = offered.withColumn("piece", F.expr(f"pmod(hash(request_id), {n_pieces})"))
-    answers = answers.withColumn("piece", F.expr(f"explode(sequence(0, {n_pieces - 1}))"))
-    return (
-        offered.join(answers, ["user_id", "movie_id", "period", "piece"])
-        .withColumn("wait_seconds", F.expr("rated_ts - ts"))
-        .where(F.col("wait_seconds").between(0, max_wait))
-        .drop("period", "piece", "rated_ts")
-    )
-
-
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Match served predictions with the ratings that follow within a week, however late either arrives.
 
-    Appends to ``request_outcomes``.
+    Appends to ``request_outcomes``. Every request and event is held once, in ``seen_requests`` and ``seen_events``,
+    and each batch is joined to those. Only the rows of a pair that is hot in that join are copied.
     """
     folder = output_folder(spark, output_dir, "stream_request_outcomes")
     predict = _predictor(spark, data_dir, folder, model_dir)
     table = open_table(spark, folder, "request_outcomes")
-
-    def add(matches: DataFrame, number: int) -> None:
-        outcomes = predict(matches).selectExpr(
+    seen_requests, seen_events = (open_table(spark, folder, name) for name in ("seen_requests", "seen_events"))
+
+    def add_outcomes(requests: DataFrame, events: DataFrame, number: int) -> None:
+        spans = requests.unionByName(events, allowMissingColumns=True).groupBy("user_id", "movie_id")
+        spans = spans.agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+        pairs = Lookup.store(spans, "user_id", "movie_id", earliest=F.min("earliest"), latest=F.max("latest"))
+        is_near = F.col("ts").between(F.lit(pairs.measures["earliest"]) - WEEK, F.lit(pairs.measures["latest"]) + WEEK)
+        old_requests, old_events = (
+            materialize(pairs.attach(seen.read().where(is_near), "left_semi")) for seen in (seen_requests, seen_events)
+        )
+        new_matches = match_requests(requests, events.unionByName(old_events)), match_requests(old_requests, events)
+        outcomes = predict(stacked(matches for matches, _ in new_matches)).selectExpr(
             "request_id", "event_id", "wait_seconds", "prediction", "rating", "rating - prediction AS error"
         )
         table.append(outcomes, number)
-
-    requests = stream_input(spark, data_dir, "score_requests", pace.files_per_batch)
-    matches = match_requests(without_copies(requests.dropna(), "request_id"), valid_events(spark, data_dir, pace))
-    run_batches(matches, add, folder, pace)
+        discard(pairs.table, old_requests, old_events, *(grid.table for _, grid in new_matches))
+
+    def add(arrivals: DataFrame, number: int) -> None:
+        requests = arrivals.drop("event_id", "rating").where("request_id IS NOT NULL")
+        events = arrivals.drop("request_id").where("event_id IS NOT NULL")
+        # The outcomes come first, so a batch that is repeated never meets its own rows among the old ones.
+        if number >= table.next_version:
+            add_outcomes(requests, events, number)
+        seen_requests.append(requests.sortWithinPartitions("ts"), number)
+        seen_events.append(events.sortWithinPartitions("ts"), number)
+
+    asked = without_copies(stream_input(spark, data_dir, "score_requests", pace.files_per_batch).dropna(), "request_id")
+    run_batches(asked.unionByName(valid_events(spark, data_dir, pace), allowMissingColumns=True), add, folder, pace)
     return table.read()

@@ -23,6 +23,8 @@ _SCHEMAS = {
     "weekly_charts": "week date, movie_id bigint, title string, n bigint, rank int",
     "latest_ratings": "user_id bigint, movie_id bigint, event_id bigint, rating double, ts bigint, n_events bigint",
     "weekly_errors": "week date, n bigint, n_cold bigint, bias double, rmse double, meets_target boolean",
+    "seen_requests": SCHEMAS["score_requests"],
+    "seen_events": "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint",
     "request_outcomes": (
         "request_id bigint, event_id bigint, wait_seconds bigint, prediction double, rating double, error double"
     ),

@@ -57,12 +57,12 @@ def model_dir(spark, awkward_dir, tmp_path_factory):
     return str(folder / "model")
 
 
-def stop_at_second_batch(monkeypatch, after_commit: bool) -> None:
-    """Make the first table of the second batch fail, just before or just after it is committed."""
+def stop_at_second_batch(monkeypatch, after_commit: bool, table: str = "") -> None:
+    """Make a table of the second batch, by default the first, fail just before or just after it is committed."""
     write_note = files.write_note
 
     def failing(spark, path, text=""):
-        is_target = "/_commits/0000000001-" in path
+        is_target = f"{table}/_commits/0000000001-" in path
         if after_commit or not is_target:
             write_note(spark, path, text)
         if is_target:
@@ -96,6 +96,19 @@ def test_a_stopped_stream_resumes(spark, tmp_path, monkeypatch, model_dir, job,
     assert_same(job(spark, data_dir, **options), run_sql(data_dir, sql))
 
 
+def test_requests_and_events_are_held_once_even_after_a_stop_midway(spark, tmp_path, monkeypatch, model_dir):
+    data_dir, output = Arrivals(tmp_path / "data").deliver(0, 1), str(tmp_path / "output")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_at_second_batch(patch, after_commit=True, table="seen_requests")
+        monitoring.stream_request_outcomes(spark, data_dir, output, model_dir, FILE_BY_FILE)
+    outcomes = monitoring.stream_request_outcomes(spark, data_dir, output, model_dir, FILE_BY_FILE)
+    assert_same(outcomes, run_sql(data_dir, monitoring_sql.STREAM_REQUEST_OUTCOMES))
+    events = run_sql(data_dir, f"SELECT DISTINCT * EXCLUDE (received_at) FROM rating_feed WHERE {IS_VALID}")
+    requests = run_sql(data_dir, "SELECT DISTINCT * FROM score_requests WHERE COLUMNS(*) IS NOT NULL")
+    assert_same(open_table(spark, output, "seen_events").read(), events)
+    assert_same(open_table(spark, output, "seen_requests").read(), requests)
+
+
 def test_a_running_stream_can_be_read_after_each_batch(spark, tmp_path):
     arrivals, output = Arrivals(tmp_path / "data"), str(tmp_path / "output")
     with ThreadPoolExecutor(1) as pool:
