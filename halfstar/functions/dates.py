@@ -25,3 +25,9 @@ def utc_year(ts: str = "ts") -> Column:
 def midnight_seconds(date: str) -> Column:
     """The start of a date in epoch seconds, as a double."""
     return F.unix_date(date) * float(DAY)
+
+
+def epoch_seconds(zoneless: str) -> Column:
+    """A timestamp without a zone, read as UTC, in whole seconds rounded down."""
+    of_day = 3600 * F.hour(zoneless) + 60 * F.minute(zoneless) + F.second(zoneless)
+    return F.unix_date(F.col(zoneless).cast("date")).cast("bigint") * DAY + of_day
