@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scale import is_valid
-from halfstar.operators import quality, sketches, splits
+from halfstar.operators import cleaning, quality, sketches, splits
 from halfstar.operators.catalogue import enrich
+from halfstar.operators.lookup import Lookup
 from halfstar.operators.sampling import Lottery, stratified_holdout
 from halfstar.plans.inputs import catalogue, model_split, valid_ratings
 from halfstar.session import concurrently
@@ -18,6 +19,7 @@ from halfstar.sources.tables import local_table, read_input, write_table
 
 __all__ = [
     "rating_quality_audit",
+    "clean_catalogue",
     "enrich_ratings",
     "cold_start_status",
     "stratified_split",
@@ -33,6 +35,21 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit(read_input(spark, data_dir, "ratings"), catalogue(spark, data_dir))
 
 
+def clean_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split years from titles, unify the genres' spellings, and merge movies that are listed twice with their ratings.
+
+    Writes ``cleaned_movies`` (only the kept ones), ``movie_id_map`` and ``merged_ratings``, which has every row of
+    the log. Each listed movie is returned with ``n``, the number of rows that its kept id now has.
+    """
+    folder = output_folder(spark, output_dir, "clean_catalogue")
+    movies = cleaning.clean_movies(catalogue(spark, data_dir))
+    write_table(movies.where("movie_id = kept_id").drop("kept_id"), folder, "cleaned_movies")
+    id_map = write_table(movies.select("movie_id", "kept_id"), folder, "movie_id_map")
+    log = write_table(cleaning.move_ratings(read_input(spark, data_dir, "ratings"), id_map), folder, "merged_ratings")
+    counts = Lookup.store(log.groupBy(F.col("movie_id").alias("kept_id")).agg(F.count("*").alias("n")), "kept_id")
+    return counts.attach(movies).fillna(0, "n")
+
+
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of the log, valid or not, its movie's title and genres, its time and its week."""
     log = read_input(spark, data_dir, "ratings")

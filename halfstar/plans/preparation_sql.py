@@ -54,3 +54,19 @@ gaps AS (
 SELECT side, count(*) AS n, count(*) / (SELECT count(*) FROM rated) AS share, count(DISTINCT user_id) AS n_users,
     count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating, stddev_pop(rating) AS sd, max_level_gap
 FROM sides JOIN gaps USING (side) GROUP BY side, max_level_gap"""
+
+CLEAN_CATALOGUE = r"""
+WITH tidied AS (
+    SELECT movie_id, trim(regexp_replace(nfc_normalize(COLUMNS('title|genres')), '[ \t]+', ' ', 'g'), ' ') AS "\0"
+    FROM movies),
+cleaned AS (
+    SELECT movie_id, nullif(trim(regexp_replace(title, '\([0-9]{4}\)$', ''), ' '), '') AS name,
+        try_cast(regexp_extract(title, '\(([0-9]{4})\)$', 1) AS INTEGER) AS year,
+        nullif(array_to_string(list_sort(list_distinct(
+            [nullif(lower(trim(piece, ' ')), '') FOR piece IN string_split(genres, '|')])), '|'), '') AS genres
+    FROM tidied),
+merged AS (
+    SELECT *, if(name IS NULL OR year IS NULL, movie_id, min(movie_id) OVER (PARTITION BY lower(name), year)) AS kept_id
+    FROM cleaned)
+SELECT movie_id, kept_id, name, year, genres, coalesce(sum(own) OVER (PARTITION BY kept_id), 0)::BIGINT AS n
+FROM merged LEFT JOIN (SELECT movie_id, count(*) AS own FROM ratings GROUP BY movie_id) USING (movie_id)"""
