@@ -1,7 +1,8 @@
 """Shards of even or bounded size that never divide a group, by best-fit-decreasing bin packing.
 
 Spark sums and ranks the groups. The packing needs only how many groups there are of each size, and
-answers with ranges of ranks, so no list of groups is ever in one place.
+answers with ranges of ranks, so no list of groups is ever in one place. Sizes are exact: k different ones add
+up to over k * k / 2, so even 100 TB have at most 14 million.
 """
 
 from __future__ import annotations
@@ -17,10 +18,6 @@ from halfstar.llm.frames import boxed, lookup, store
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import discard
 
-# Sizes are rounded up to this many binary digits. That adds nothing below 65,536 and at most 0.004% above,
-# and leaves under 1.7 million distinct sizes in any corpus.
-_SIZE_BITS = 16
-
 
 def assign_shards(
     rows: DataFrame, size: Column, group: Column, *, n_shards: int | None = None, capacity: int | None = None
@@ -35,7 +32,7 @@ def assign_shards(
     if (n_shards is None) == (capacity is None) or (n_shards or capacity or 0) < 1:
         raise ValueError("Give either n_shards or capacity, as a positive number.")
     keyed = boxed(rows, ["shard"], key=group, size=F.greatest(size.cast("bigint"), F.lit(1)))
-    groups = store(keyed.groupBy("key").agg(_rounded_up(F.sum("size")).alias("size")))
+    groups = store(keyed.groupBy("key").agg(F.sum("size").alias("size")))
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
     runs = fit_into(histogram, n_shards) if n_shards else best_fit_decreasing(histogram, capacity)
 
@@ -47,15 +44,14 @@ def assign_shards(
     return homes.attach(keyed).select("doc.*", "shard")
 
 
-def _rounded_up(size: Column) -> Column:
-    unit = F.pow(2, F.greatest(F.length(F.bin(size)) - _SIZE_BITS, F.lit(0))).cast("bigint")
-    return size + F.pmod(-size, unit)
-
-
 def number_slots(sharded: DataFrame) -> DataFrame:
-    """Add each row's ``slot`` in its shard, gapless from 0 in order of ``doc_id``. Many tasks share a large shard."""
-    rows = store(boxed(sharded, ["slot"], shard=F.col("shard"), doc_id=F.col("doc_id")))
-    numbered = number_rows(rows, ["shard", "doc_id"], "number")
+    """Add each row's ``slot`` in its shard, gapless from 0. Many tasks share a large shard.
+
+    Slots follow ``doc_id``, nulls first. Rows under one id follow a hash of all their columns.
+    """
+    rows = boxed(sharded, ["slot"], shard=F.col("shard"), doc_id=F.col("doc_id"))
+    rows = store(rows.withColumn("tie", F.hash(F.col("doc").cast("string"))))
+    numbered = number_rows(rows, ["shard", "doc_id", "tie"], "number")
     discard(rows)
     firsts = lookup(numbered.groupBy("shard").agg(F.min("number").alias("first")), "shard")
     return firsts.attach(numbered).select("doc.*", (F.col("number") - F.col("first")).alias("slot"))

@@ -1,5 +1,8 @@
+import hashlib
+import itertools
 import math
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.bin_packing import RoomTree, best_fit_decreasing, fit_into
 from halfstar.llm.queries import shard_manifest
 from halfstar.llm.sharding import assign_shards, number_slots, write_shards
-from tests.checking import run_sql
+from tests.checking import rows_of, run_sql
 from tests.llm import corpus
 
 SIZES = st.lists(st.integers(1, 40), max_size=60)
@@ -82,6 +85,28 @@ def test_huge_sizes_never_overfill_a_shard_and_shards_are_written(spark, tmp_pat
     assert {n for _, n in spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count().collect()} == {3}
 
 
+def test_large_groups_that_fit_exactly_share_a_shard(spark):
+    rows = spark.range(2).selectExpr("id AS doc_id", "65537 AS size")
+    for capacity, shards in [(131_074, [0, 0]), (131_073, [0, 1])]:
+        found = assign_shards(rows, F.col("size"), F.col("doc_id"), capacity=capacity)
+        assert sorted(row.shard for row in found.collect()) == shards
+
+
+def test_every_column_of_the_manifest_equals_packing_the_texts_one_by_one(spark, awkward_corpus):
+    texts, sizes = {doc_id: (text or "").encode() for doc_id, text, _ in corpus.awkward_rows()}, Counter()
+    for data in texts.values():
+        sizes[data] += len(data) + 8
+    found = rows_of(shard_manifest(spark, awkward_corpus))
+    held = [{texts[row[0]] for row in found if row[4] == shard} for shard in range(24)]
+    capacity = max(sum(map(sizes.get, own)) for own in held if len(own) > 1)
+    groups = sorted(sizes, key=lambda data: (-sizes[data], hashlib.md5(data).digest()))
+    shards, slots = dict(zip(groups, one_by_one(sizes.values(), capacity))), defaultdict(itertools.count)
+    assert found == [
+        (doc_id, len(data) + 8, zlib.crc32(data), "bytes", shards[data], next(slots[shards[data]]), None)
+        for doc_id, data in texts.items()
+    ]
+
+
 def test_either_a_count_or_a_capacity_is_needed(spark):
     with pytest.raises(ValueError):
         assign_shards(corpus.documents(spark, []), F.lit(1), F.col("text"))
