@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.bpe import BytePairCodec
+from halfstar.llm.chunking import Chunker, as_hex
 from halfstar.llm.classifier import fit_network
 from halfstar.llm.collocations import mine_collocations
 from halfstar.llm.frames import digest, lookup, store, utf8
@@ -76,6 +77,18 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
     )
 
 
+def revision_report(docs: DataFrame) -> DataFrame:
+    """Fingerprint each ``text``, and tell how much of it its ``edited`` version and the ``next`` document contain."""
+    return Chunker().compare(docs, "edited", "next").select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"),
+        F.sha2(utf8("edited"), 256).alias("edited_sha256"),
+        *(as_hex(name).alias(name) for name in ("fingerprint", "edited_fingerprint")),
+        "near_edited",
+        "near_next",
+    )
+
+
 def line_dedup_report(spark: SparkSession, data_dir: str, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Drop long lines that many documents share from all but the last of them, and count the losses."""
     cleaned = dedup_lines(_texts(spark, data_dir), min_chars, min_docs)

@@ -1,8 +1,12 @@
+import hashlib
 import itertools
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
+from halfstar.llm import chunking
 from halfstar.llm.chunking import Chunker, as_hex, containment, gear_hashes
+from halfstar.llm.queries import revision_report
 from tests.llm import corpus
 
 GEAR = [int(gear_hashes(bytes([byte]))[0]) for byte in range(256)]
@@ -51,6 +55,37 @@ def test_containment_is_the_share_of_bytes_in_common_chunks_and_survives_shifts(
     assert found[:4] == pytest.approx([1, 1, 6000 / len(text), 0], abs=0.08)
 
 
+def revisions(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string, next string")
+    return corpus.with_clashes(docs, "fingerprint", "Near_Edited", "next_fingerprint", "n_chars")
+
+
+def test_the_report_equals_plain_chunking_on_odd_long_and_repeated_rows(spark):
+    def fingerprint(text):
+        digests = (xxh3_64_intdigest(chunk) & chunking._DIGEST_MASK | len(chunk) for chunk in chunk_set(text))
+        return "".join(f"{digest:016x}" for digest in sorted(digests))
+
+    def share(part, whole):
+        own = chunk_set(part)
+        return sum(map(len, own & chunk_set(whole))) / sum(map(len, own)) if part else float(not whole)
+
+    texts = [*corpus.ODD_TEXTS, corpus.prose(40_000, 1), corpus.prose(300, 2)]
+    triples = [(text, text and text[:-400] + "edit", following) for text, following in zip(texts, [*texts[1:], None])]
+    rows = [(doc_id, *triple) for doc_id, triple in zip(itertools.cycle([None, 1, 1]), triples + triples[-1:] * 3)]
+    expected = [
+        (doc_id, len(text or ""), hashlib.sha256((edited or "").encode()).hexdigest())
+        + (fingerprint(text), fingerprint(edited), share(text, edited), share(text, following))
+        for doc_id, text, edited, following in rows
+    ]
+    assert revision_report(revisions(spark, rows)).collect() == expected
+    assert revision_report(revisions(spark, [])).collect() == []
+
+
+def test_comparing_keeps_other_columns_and_replaces_its_own(spark):
+    (row,) = corpus.checked_rows(Chunker().compare(revisions(spark, [(1, "same", "same", None)]), "edited", "next"))
+    assert (row["near_edited"], row["near_next"], row["next_fingerprint"]) == (1, 0, [])
+
+
 def test_chunks_cannot_be_shorter_than_the_hash_window():
     with pytest.raises(ValueError):
         Chunker(min_bytes=8)

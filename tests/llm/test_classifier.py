@@ -108,5 +108,6 @@ def test_the_sample_is_bounded_in_rows_only_whatever_is_repeated(spark):
     rows = [(number, corpus.prose(3000, number)) for number in range(30)]
     labels = spark.range(60).selectExpr("id % 30 AS doc_id", "1 AS good")
     repeated = rows * 3 + [(number, "🎬 another text") for number in range(30)]
-    once, again = (rows_of(labelled_sample(corpus.documents(spark, own), labels, "good", 8)) for own in (rows, repeated))
+    samples = (labelled_sample(corpus.documents(spark, own), labels, "good", 8) for own in (rows, repeated))
+    once, again = map(rows_of, samples)
     assert once == again and len(once) == 8 and all(rows[doc_id] == (doc_id, text) for doc_id, _, text in once)

@@ -111,7 +111,8 @@ def test_collocations_equal_brute_force_with_ties_at_the_cut_off(spark):
 
 def test_the_report_equals_brute_force(spark, tmp_path):
     langs, texts = zip(*made_up_rows())
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "lang": langs, "text": texts}), tmp_path / "documents.parquet")
+    table = pa.table({"doc_id": range(len(texts)), "lang": langs, "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
     found = rows_of(top_collocations(spark, str(tmp_path)))
     assert found == plain_collocations(made_up_rows(), 30, 2000)
     assert {"new york", "ad hoc rule of"} <= {row[2] for row in found} and "ad hoc" not in {row[2] for row in found}

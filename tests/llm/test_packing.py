@@ -1,7 +1,9 @@
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +21,24 @@ def library_ids(name, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def plain_harmonic(lengths, capacity=2048, max_padding=32):
+    """The full sequences and the leftover pieces, as (doc_id, start, length), from placing pieces one at a time."""
+    counts = [*range(1, 9), 10, 12, 15, 18, 22, 27, 33, 41, 51, 63, 78]
+    full, still_open = [], defaultdict(list)
+    for doc_id, n_ids in lengths.items():
+        start = 0
+        while start < n_ids:
+            length = min(n_ids - start, capacity)
+            if not any(0 <= capacity // count - length <= max_padding for count in counts):
+                length = max(capacity // count for count in counts if capacity // count < length)
+            count = max(count for count in counts if count * length <= capacity)
+            still_open[count].append((doc_id, start, length))
+            if len(still_open[count]) == count:
+                full.append(still_open.pop(count))
+            start += length
+    return full, sorted(piece for pieces in still_open.values() for piece in pieces)
+
+
 def assert_gapless(pieces, key, position):
     pieces = pieces.sort_values([key, position])
     assert (pieces[position] == pieces.groupby(key).length.cumsum() - pieces.length).all()
@@ -84,3 +104,14 @@ def test_the_manifest_places_every_id_once_with_little_padding(spark, request, f
         assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
     filled = pieces.groupby("sequence_id").length.sum()
     assert filled.max() <= 2048 and filled.mean() > 0.96 * 2048
+
+
+def test_the_manifest_of_one_file_equals_a_plain_harmonic_packer(spark, tmp_path):
+    texts = [*corpus.ODD_TEXTS, *(corpus.prose(int(1.02**number), number) for number in range(400))]
+    pq.write_table(corpus.table(enumerate(texts)), tmp_path / "documents.parquet")
+    full, left = plain_harmonic(dict(enumerate(len(ids) + 1 for ids in library_ids("word_bpe_49k.json", texts))))
+    sequences = defaultdict(list)
+    for row in packing_manifest(spark, str(tmp_path)).orderBy("sequence_id", "offset").collect():
+        sequences[row.sequence_id].append(row[:3])
+    found = list(sequences.values())
+    assert found[: len(full)] == full and sorted(piece for pieces in found[len(full) :] for piece in pieces) == left
