@@ -63,7 +63,7 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
 
     Nor do near copies all go. A frequent line that is mostly held by documents which would be depleted is no
     frame around other text, but part of their common article. It stays in the one of them that has the most
-    such text, and of equals in that with the lowest ``doc_id``. So one copy of an article is left whole.
+    such text, then the least of it twice, then the lowest ``doc_id``. So one copy of an article is left whole.
 
     Frequent lines are counted and located by their hashes alone. Each text then meets only its own positions,
     so its cost doesn't grow with the number of frequent lines on its host.
@@ -169,19 +169,23 @@ def _frequent_lines(texts: DataFrame, rules: QualityRules) -> Lookup:
 
 
 def _holdings(frequent: Lookup, texts: DataFrame) -> DataFrame:
-    """The ``positions`` of each frequent line in each text, and how many characters of it all such lines ``cover``."""
+    """The ``positions`` of each frequent line in each text, with two sizes of all such lines in that text.
+
+    They ``cover`` some of its characters, and would have the size ``content`` without their repeats.
+    """
     own = ("host", "digest", "doc_key", "n_chars")
     lines = texts.select(*own, F.posexplode(F.arrays_zip("lines", "sizes")).alias("position", "mark"))
     lines = lines.selectExpr(*own, "position", "mark.lines AS line", "mark.sizes AS size").where("line IS NOT NULL")
     found = attach_findings(frequent, lines, "inner").repartition("host", "digest").groupBy(*own, "line")
-    held = found.agg(F.collect_list("position").alias("positions"), F.sum("size").alias("cover"))
-    return held.withColumn("cover", F.sum("cover").over(Window.partitionBy("host", "digest")))
+    sizes = {"cover": F.sum("size"), "content": F.max("size")}
+    held = found.agg(F.collect_list("position").alias("positions"), *(size.alias(name) for name, size in sizes.items()))
+    return held.withColumns({name: F.sum(name).over(Window.partitionBy("host", "digest")) for name in sizes})
 
 
 def _removals(held: DataFrame, rules: QualityRules) -> Lookup:
     """The ``positions`` of the lines that each text loses, if it loses any."""
     is_depleted = F.greatest(F.expr("n_chars - cover"), F.lit(0)) / F.col("n_chars") < rules.min_kept_share
-    fullest = F.min(F.when(is_depleted, F.struct(-F.col("cover"), "doc_key", "digest")))["digest"]
+    fullest = F.min(F.when(is_depleted, F.struct(-F.col("content"), "cover", "doc_key", "digest")))["digest"]
     is_article = 2 * F.count_if(is_depleted) > F.count("*")
     keepers = held.groupBy("host", "line").agg(F.when(is_article, fullest).alias("keeper")).dropna()
     keepers = lookup(keepers, "host", "line")

@@ -56,14 +56,18 @@ frequent AS (
     HAVING count(DISTINCT digest) > greatest(5, is_brief::INT * 0.02 * host_docs)
 ),
 held AS (
-    SELECT *, sum(length(line) + 1) OVER (PARTITION BY doc_id) AS cover
-    FROM keyed JOIN frequent USING (host, key, is_brief)
+    SELECT *, sum(length(line) + 1) OVER text AS cover, sum(length(line) + 1) FILTER (copy = 1) OVER text AS content
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY doc_id, key, is_brief ORDER BY length(line) DESC) AS copy
+        FROM keyed JOIN frequent USING (host, key, is_brief)
+    )
+    WINDOW text AS (PARTITION BY doc_id)
 ),
 lost AS (
     SELECT doc_id, place, true AS is_lost FROM held
     WINDOW holders AS (PARTITION BY host, key, is_brief)
     QUALIFY 2 * count(DISTINCT digest) FILTER (2 * cover > n_chars) OVER holders <= count(DISTINCT digest) OVER holders
-        OR digest <> arg_min(digest, (-cover, doc_id)) FILTER (2 * cover > n_chars) OVER holders
+        OR digest <> arg_min(digest, (-content, cover, doc_id)) FILTER (2 * cover > n_chars) OVER holders
 ),
 cleaned AS (
     SELECT doc_id, count(is_lost) AS n_frequent_lines,

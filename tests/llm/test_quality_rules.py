@@ -1,3 +1,4 @@
+import functools
 import re
 from collections import Counter, defaultdict
 
@@ -39,10 +40,15 @@ def plain_kept_lines(texts):
     frequent = {key for key, own in holders.items() if key[0] and len(own) > max(5, key[1] * 0.02 * len(texts))}
     cover = {text: sum(len(line) + 1 for line in text.split("\n") if key_of(line) in frequent) for text in texts}
 
+    @functools.cache
+    def fullness(text):
+        sizes = {key_of(line): len(line) + 1 for line in sorted(text.split("\n"), key=len)}
+        return sum(sizes[key] for key in frequent & set(sizes)), -cover[text]
+
     def stays(line, text):
         depleted = [other for other in holders[key_of(line)] if 2 * cover[other] > len(other)]
         is_article = 2 * len(depleted) > len(holders[key_of(line)])
-        return key_of(line) not in frequent or (is_article and text == max(depleted, key=cover.get))
+        return key_of(line) not in frequent or (is_article and text == max(depleted, key=fullness))
 
     return {text: [line for line in text.split("\n") if stays(line, text)] for text in texts}
 
@@ -122,9 +128,10 @@ def test_long_texts_lose_exactly_their_frequent_lines(spark):
 def test_the_fullest_of_many_edited_copies_keeps_the_article_but_not_the_hosts_footer(spark):
     article, footer = corpus.prose(600, 700).split("\n"), "Published by the invented evening paper"
     edits = [[*article[:at], corpus.prose(12, 800 + at), *article[at + 1 :]] for at in range(20)]
-    texts = [*("\n".join(lines) for lines in [*edits, article[:30], article]), *map(corpus.prose, [90] * 30, range(30))]
+    texts = ["\n".join(lines) for lines in [*edits, article[:30], article * 2, article]]
+    texts += [corpus.prose(90, number) for number in range(30)]
     judged = judge_documents(corpus.documents(spark, enumerate(f"{text}\n{footer}" for text in texts)))
-    assert sorted(judged.where("kept").select("doc_id", "kept_text").collect()) == list(enumerate(texts))[21:]
+    assert sorted(judged.where("kept").select("doc_id", "kept_text").collect()) == list(enumerate(texts))[22:]
 
 
 def test_a_chance_sentence_stays_on_a_large_host_while_its_footers_go(spark):
