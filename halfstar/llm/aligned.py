@@ -6,6 +6,8 @@ row came from, put in that split's order, and zipped with a second scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from halfstar.session import defaults
 
 # A monotonically increasing id has its partition's number above this many bits.
 _ROW_BITS = 33
+_REGROUPING = re.compile("Exchange|Coalesce|Limit|TakeOrdered")
 
 
 def attach_in_place(findings: Lookup, rows: DataFrame, how: str = "left", probe: DataFrame | None = None) -> DataFrame:
@@ -48,7 +51,7 @@ def attach_in_place(findings: Lookup, rows: DataFrame, how: str = "left", probe:
 
 def _is_plain_scan(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan()
-    return bool(rows.inputFiles()) and plan.collectLeaves().size() == 1 and "Exchange" not in plan.toString()
+    return bool(rows.inputFiles()) and plan.collectLeaves().size() == 1 and not _REGROUPING.search(plan.toString())
 
 
 def _with_raw_text(kind: T.DataType) -> T.DataType:

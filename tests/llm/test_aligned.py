@@ -38,6 +38,14 @@ def test_an_empty_table_is_fine_and_rows_that_change_are_an_error(spark):
         attach_in_place(findings, rows.select(F.unix_micros(F.now()).alias("key"))).collect()
 
 
+@pytest.mark.usefixtures("shuffled")
+def test_rows_without_a_fixed_order_take_an_ordinary_join(spark):
+    rows = store(spark.range(50).toDF("key"))
+    findings = lookup(rows.selectExpr("key", "-key AS finding"), "key")
+    for regrouped in (rows.repartition(2), rows.limit(9), rows.orderBy("key").limit(9), rows.coalesce(2)):
+        assert "Join" in plan_of(attach_in_place(findings, regrouped))
+
+
 @pytest.mark.parametrize("operator", [dedup_lines, drop_near_duplicates, dedup_substrings])
 def test_without_any_broadcast_operators_give_the_same_rows_in_the_same_order(spark, operator):
     rows = corpus.awkward_rows()
