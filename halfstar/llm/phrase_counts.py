@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,7 +137,7 @@ class _Counting:
                     if len(block.codes):
                         yield block
 
-    def frequent(self, lang: str, trie: PhraseTrie, counts: np.ndarray) -> pa.Table:
+    def frequent(self, lang: str, trie: PhraseTrie, counts: np.ndarray) -> pa.RecordBatch:
         states = np.flatnonzero(counts >= self.min_count)
         return _rows(lang, trie.spell(states), counts[states])
 
@@ -156,11 +156,11 @@ def _heavy_buckets(texts: DataFrame, job: _Counting, n_ranges: int) -> np.ndarra
             steps = [_packed(np.diff(part % 2**_RANGE_BITS, prepend=0).astype("<u4")) for part in parts]
             yield pa.record_batch({"range": [part[0] >> _RANGE_BITS for part in parts], "steps": steps})
 
-    def total(tallies: pa.Table) -> pa.Table:
+    def total(key: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2**_RANGE_BITS, np.int64)
-        for steps in tallies["steps"]:
-            np.add.at(totals, np.cumsum(_unpacked(steps, "<u4"), dtype=np.int64), 1)
-        return pa.table({"range": tallies["range"][:1], "bits": [np.packbits(totals >= job.min_count).tobytes()]})
+        for steps in _unpacked(tallies, "steps"):
+            np.add.at(totals, np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64), 1)
+        yield pa.record_batch({"range": key, "bits": [np.packbits(totals >= job.min_count).tobytes()]})
 
     tallies = texts.mapInArrow(tally, "range bigint, steps binary")
     ranges = store(tallies.groupBy("range").applyInArrow(total, "range bigint, bits binary"))
@@ -193,13 +193,13 @@ def _candidate_tries(texts: DataFrame, job: _Counting, max_bytes: int) -> _Tries
         for (lang, shard), parts in found.items():
             yield pa.record_batch({"lang": [lang], "shard": [shard], "lines": [_packed(_as_lines(_union(parts)))]})
 
-    def build(nominated: pa.Table) -> pa.Table:
+    def build(key: tuple[pa.Scalar, ...], nominated: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.Array] = []
-        for lines in nominated["lines"]:
-            _gather(parts, _from_lines(zstandard.decompress(lines.as_py())))
+        for lines in _unpacked(nominated, "lines"):
+            _gather(parts, _from_lines(lines))
         trie = PhraseTrie.build(_union(parts))
         arrays = {"words": _as_lines(trie.words), "base": trie.base.tobytes(), "check": trie.check.tobytes()}
-        return pa.Table.from_pylist([{"lang": nominated["lang"][0].as_py(), **arrays}])
+        yield pa.RecordBatch.from_pylist([{"lang": key[0], **arrays}])
 
     nominated = texts.mapInArrow(nominate, "lang string, shard bigint, lines binary").groupBy("lang", "shard")
     built = lookup(nominated.applyInArrow(build, "lang string, words binary, base binary, check binary"))
@@ -224,12 +224,13 @@ def _count_in_place(texts: DataFrame, job: _Counting, tries: _Tries) -> DataFram
         for (lang, shard), counts in visits.items():
             yield pa.record_batch({"lang": [lang], "shard": [shard], "counts": [_packed(counts)]})
 
-    def total(visits: pa.Table) -> pa.Table:
-        lang, shard = visits["lang"][0].as_py(), visits["shard"][0].as_py()
-        counts = sum(_unpacked(own, "<i8") for own in visits["counts"])
+    def total(key: tuple[pa.Scalar, ...], visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lang, shard = (part.as_py() for part in key)
+        counts = sum(np.frombuffer(own, "<i8") for own in _unpacked(visits, "counts"))
         if shard == _ALL_WORDS:
-            return _rows(lang, [b""], counts)
-        return job.frequent(lang, PhraseTrie(*shared.value[lang][shard]), counts)
+            yield _rows(lang, [b""], counts)
+        else:
+            yield job.frequent(lang, PhraseTrie(*shared.value[lang][shard]), counts)
 
     visits = texts.mapInArrow(visit, "lang string, shard bigint, counts binary")
     return visits.groupBy("lang", "shard").applyInArrow(total, _COUNT_COLUMNS)
@@ -252,8 +253,8 @@ def _count_at_shards(texts: DataFrame, job: _Counting) -> DataFrame:
 
     def count(sent: pa.Table) -> pa.Table:
         lang, length = sent["lang"][0].as_py(), sent["length"][0].as_py()
-        block = _Block.parse(lang, b"\n".join(map(zstandard.decompress, sent["lines"].to_pylist())), length)
-        weights = np.concatenate([_unpacked(own, "<i8") for own in sent["n"]])
+        block = _Block.parse(lang, b"\n".join(_unpacked(sent.to_batches(), "lines")), length)
+        weights = np.frombuffer(b"".join(_unpacked(sent.to_batches(), "n")), "<i8")
         found = [_rows(lang, [b""], [weights.sum()])[: length == 1]]
         buckets = dict(block.hashes())[length][::length] % (_BUCKETS * len(weights))
         candidates = np.flatnonzero(np.bincount(buckets, weights)[buckets] >= job.min_count) * length
@@ -261,7 +262,7 @@ def _count_at_shards(texts: DataFrame, job: _Counting) -> DataFrame:
             trie = PhraseTrie.build(block.spell(block.distinct(candidates, length)[0], length))
             *_, (starts, states) = trie.walk(block.words, block.codes, block.reach * (block.reach == length))
             found.append(job.frequent(lang, trie, np.bincount(states, weights[starts // length]).astype(int)))
-        return pa.concat_tables(found)
+        return pa.Table.from_batches(found)
 
     sent = texts.mapInArrow(send, "lang string, length bigint, shard bigint, lines binary, n binary")
     return sent.groupBy("lang", "length", "shard").applyInArrow(count, _COUNT_COLUMNS)
@@ -310,8 +311,8 @@ def _union(parts: list[pa.Array]) -> pa.Array:
     return pa.chunked_array(parts).unique()
 
 
-def _rows(lang: str, phrases: Iterable[bytes], counts: Iterable[int]) -> pa.Table:
-    return pa.table([pa.repeat(lang, len(counts)), phrases, counts], _COUNTS)
+def _rows(lang: str, phrases: Sequence[bytes], counts: Sequence[int]) -> pa.RecordBatch:
+    return pa.record_batch([pa.repeat(lang, len(counts)), phrases, counts], _COUNTS)
 
 
 def _as_lines(texts: pa.Array) -> bytes:
@@ -326,5 +327,5 @@ def _packed(data: bytes | np.ndarray) -> bytes:
     return zstandard.compress(data, 1)
 
 
-def _unpacked(data: pa.BinaryScalar, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data.as_py()), kind)
+def _unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[bytes]:
+    return (zstandard.decompress(data.as_py()) for batch in batches for data in batch[column])
