@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import lists_of, map_texts, text_blocks
 from halfstar.llm.frames import with_fields
 from halfstar.llm.long_words import PIECE_BYTES, contract_in_pieces
-from halfstar.llm.vocabulary import WORD_BLOCK_BYTES, encode_by_word, newer_characters
+from halfstar.llm.vocabulary import WORD_BLOCK_BYTES, WordMemory, encode_by_word, newer_characters
 
 # How byte-level vocabularies of the GPT-2 kind cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,15 +119,15 @@ class BytePairCodec:
 
 
 class _Coder:
-    """A codec at work. Each task has a copy, which keeps its database from block to block."""
+    """A codec at work. Each task has a copy, which keeps its database and the words it has met from block to block."""
 
     def __init__(self, codec: BytePairCodec):
         self.vocabulary, self.merges, self.pattern, self.newer = vars(codec).values()
-        self._connection = None
+        self._memory, self._connection = WordMemory(), None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = pa.concat_arrays([self._split(texts[block]) for block in text_blocks(texts)])
-        return encode_by_word(words, self._encode_words)
+        return encode_by_word(words, lambda distinct: self._memory.recall(distinct, self._encode_words))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, ends = lists.flatten(), np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -22,6 +22,8 @@ from halfstar.llm.batches import lists_of, text_blocks
 WORD_BLOCK_BYTES = 16 * 2**20
 
 _CALL_BYTES = 4096
+_MEMORY_BYTES = 32 * 2**20
+_ID_LISTS = pa.list_(pa.int32())
 _SPACING_SAMPLE = " One  two,\nthree\t4 \r\n'five'\x0b\x0cé ́ "
 
 
@@ -54,6 +56,26 @@ def encode_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.ListArra
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 
+class WordMemory:
+    """The ids of up to ``max_bytes`` of words. A full memory keeps its older half, as common words are met first."""
+
+    def __init__(self, max_bytes: int = _MEMORY_BYTES):
+        self._words, self._ids, self._max_bytes = pa.array([], pa.string()), pa.array([], _ID_LISTS), max_bytes
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words. ``encode`` is asked for those of the new ones."""
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, encode(new)])
+        ids = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        return ids
+
+
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library, as a function from texts to ids. It adds no special tokens.
 
@@ -61,11 +83,10 @@ class JsonTokenizer:
     remembered from call to call. That changes no result.
     """
 
-    def __init__(self, definition: str, memory_bytes: int = 32 * 2**20):
-        self._definition, self._memory_bytes = definition, memory_bytes
+    def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES):
+        self._definition, self._memory = definition, WordMemory(memory_bytes)
         self._tokenizer: Tokenizer | None = None
         self._drops_spacing = self._passes_plain_words = False
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def load(cls, path: str | Path) -> JsonTokenizer:
@@ -78,7 +99,8 @@ class JsonTokenizer:
             self._start()
         if not self._drops_spacing:
             return self._encode(texts)
-        return encode_by_word(pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False)), self._recall)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        return encode_by_word(words, lambda distinct: self._memory.recall(distinct, self._encode_new))
 
     def _start(self) -> None:
         """Build the tokenizer where it is used, and find out from samples which shortcuts it allows."""
@@ -92,29 +114,19 @@ class JsonTokenizer:
         plain = pa.array([string.ascii_lowercase, *filter(str.isalpha, map(str.lower, added))])
         self._passes_plain_words = self._encode_plain(plain).equals(self._encode(plain))
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. A full memory keeps its older half, as common words are met first."""
-        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
         is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False) & self._passes_plain_words
-        plain, others = np.flatnonzero((places < 0) & is_plain), np.flatnonzero((places < 0) & ~is_plain)
-        places[np.concatenate([plain, others])] = len(self._words) + np.arange(len(plain) + len(others))
-        plain, others = words.take(plain), words.take(others)
-        self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), self._encode(others)])
-        self._words = pa.concat_arrays([self._words, plain, others])
-        ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        return ids
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([self._encode_plain(words.take(plain)), self._encode(words.take(others))])
+        return ids.take(np.argsort(np.concatenate([plain, others])))
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         """Words that normalizing and splitting would leave as they are go straight to the model, which is faster."""
         tokenize = self._tokenizer.model.tokenize
-        return pa.array([[token.id for token in tokenize(word)] for word in words.to_pylist()], self._ids.type)
+        return pa.array([[token.id for token in tokenize(word)] for word in words.to_pylist()], _ID_LISTS)
 
     def _encode(self, parts: pa.Array) -> pa.ListArray:
-        ids = [self._ids[:0]]
+        ids = [pa.array([], _ID_LISTS)]
         for block in text_blocks(parts, _CALL_BYTES):
             strings = [part.decode(errors="replace") for part in parts[block].cast(pa.binary()).to_pylist()]
             found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
