@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import contextlib
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.scale import STEP, half_steps
 from halfstar.operators.effects import DEFAULT_LAM
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.operators.matching import join_on_grid, pair_grid
@@ -17,31 +17,35 @@ from halfstar.session import concurrently
 from halfstar.sources.scratch import discard, materialize
 
 _BEFORE_ALL = -(2**63)
+_PAIR = ("user_id", "movie_id")
 
 
-def totals_before(probes: DataFrame, events: DataFrame, key: str, *values: str) -> DataFrame:
-    """Give each probe the sums of some whole-numbered ``values`` over the events of its ``key`` before its ``time``.
+@contextlib.contextmanager
+def totals_before(probes: DataFrame, events: DataFrame, keys: Sequence[str], *values: str) -> Iterator[DataFrame]:
+    """For the length of a block: the probes, with sums of ``values`` over their key's events before their ``time``.
 
     Keys and times are whole numbers and never null. Both sides are sorted together by range, so a key of any
     size is shared by many tasks. Each task sums what it sees, and is told afterwards what its first key had
     gathered in the tasks before.
     """
-    steps = events.groupBy(key, "time").agg(*(F.sum(name).alias(name) for name in values))
-    asking = probes.withColumns({name: F.lit(0).cast("bigint") for name in values}).selectExpr("*", "false AS _is_step")
+    steps = events.groupBy(*keys, "time").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in values))
+    asking = probes.selectExpr("*", *(f"0 AS {name}" for name in values), "false AS _is_step")
     both = asking.unionByName(steps.selectExpr("*", "true AS _is_step"), allowMissingColumns=True)
-    ordered = both.repartitionByRange(key, "time", "_is_step", F.hash(*probes.columns))
-    ordered = ordered.sortWithinPartitions(key, "time", "_is_step").withColumn("_task", F.spark_partition_id())
+    ordered = both.repartitionByRange(*keys, "time", "_is_step", F.hash(*probes.columns))
+    ordered = ordered.sortWithinPartitions(*keys, "time", "_is_step").withColumn("_task", F.spark_partition_id())
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The probes with their sums within the task, and the task's last row again as a step."""
         last = None
         for batch in filter(len, batches):
-            columns, keys = dict(zip(batch.schema.names, batch.columns)), batch[key].to_numpy()
-            firsts = np.searchsorted(keys, keys)
+            columns, is_new = dict(zip(batch.schema.names, batch.columns)), np.zeros(len(batch), bool)
+            for key in keys:
+                is_new[1:] |= np.diff(batch[key].to_numpy()) != 0
+            firsts = np.maximum.accumulate(is_new * np.arange(len(batch)))
+            goes_on = last and all(batch[key][0].as_py() == last[key] for key in keys)
             for name in values:
                 running = np.append(0, np.cumsum(batch[name].to_numpy()))
-                carried = (keys == last[key]) * last[name] if last else 0
-                columns[name] = running[1:] - running[firsts] + carried
+                columns[name] = running[1:] - running[firsts] + ((firsts == 0) * last[name] if goes_on else 0)
             summed = pa.RecordBatch.from_pydict(columns, batch.schema)
             (last,) = summed[-1:].to_pylist()
             yield summed.filter(~batch["_is_step"].to_numpy(zero_copy_only=False))
@@ -49,53 +53,94 @@ def totals_before(probes: DataFrame, events: DataFrame, key: str, *values: str)
             yield pa.RecordBatch.from_pylist([last | {"_is_step": True}], summed.schema)
 
     local = materialize(ordered.mapInArrow(accumulate, ordered.schema))
-    so_far = (F.sum(name).over(Window.partitionBy(key).orderBy("_task")).alias(f"_{name}") for name in values)
+    so_far = (F.sum(name).over(Window.partitionBy(*keys).orderBy("_task")).alias(f"_{name}") for name in values)
     next_task = F.lead("_task").over(Window.orderBy("_task")).alias("_task")
-    handed_on = Lookup.store(local.where("_is_step").select(key, *so_far, next_task), "_task", key)
+    handed_on = Lookup.store(local.where("_is_step").select(*keys, *so_far, next_task), "_task", *keys)
     totals = (f"{name} + coalesce(_{name}, 0) AS {name}" for name in values)
-    return handed_on.attach(local.where("NOT _is_step")).selectExpr(*probes.columns, *totals)
+    yield handed_on.attach(local.where("NOT _is_step")).selectExpr(*probes.columns, *totals)
+    discard(local, handed_on.table)
 
 
 def scores_as_of(requests: DataFrame, ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """For each request, the mean and the movie and user effects of a fit on the ratings ``known`` before its ``ts``.
 
-    No model is fitted per request. The mean and a movie's effect follow from running totals. A user's effect needs
-    the effects that the movies of their own history had at that moment, so the work is the sum of the lengths of
-    those histories. A null time has no history, and a null id no rows in it.
+    No model is fitted per request: all three follow from running totals. A null time has no history, and a null
+    id no rows in it.
     """
-    rated = ratings.select("user_id", "movie_id", F.col("known").alias("time"), half_steps().alias("steps"))
-    rated = rated.groupBy("user_id", "movie_id", "time").agg(F.count("*").alias("n"), F.sum("steps").alias("steps"))
-    asked = requests.selectExpr("request_id", "user_id", "movie_id", f"coalesce(ts, {_BEFORE_ALL}) AS time").distinct()
-    rated, asked = concurrently(ratings.sparkSession, lambda: materialize(rated), lambda: materialize(asked))
-    weight = f"(n + {float(lam)!r}D)"
-
-    def overall() -> Lookup:
-        times = asked.selectExpr("0L AS site", "time").distinct()
-        totals = totals_before(times, rated.selectExpr("*", "0L AS site"), "site", "n", "steps")
-        return Lookup.of(totals.selectExpr("time", "n AS n_known", f"try_divide({STEP}D * steps, n) AS mu"), "time")
-
-    def by_movie() -> Lookup:
-        totals = totals_before(asked.select("movie_id", "time").dropna().distinct(), rated, "movie_id", "n", "steps")
-        totals = totals.selectExpr("movie_id", "time", "n AS n_movie", f"{STEP}D * steps AS movie_total")
-        return Lookup.of(totals, "movie_id", "time")
-
-    def by_user() -> Lookup:
-        moments = asked.select("user_id", "time").dropna().distinct()
-        own = rated.selectExpr("user_id", "movie_id", "time AS known", "n AS own_n", "steps AS own_steps")
-        histories = join_on_grid(moments, own, pair_grid(moments, own, ["user_id"])).where("known < time").drop("known")
-        # With each movie's effect at (total - n * mu) / (n + lam), a user's residuals sum to excess - mu * pull.
-        sums = totals_before(histories, rated, "movie_id", "n", "steps").groupBy("user_id", "time").agg(
-            F.expr("sum(own_n) AS n_user"),
-            F.expr(f"{STEP}D * sum(own_steps - own_n * (steps / {weight})) AS excess"),
-            F.expr(f"sum(own_n * (1 - n / {weight})) AS pull"),
-        )
-        return Lookup.store(sums, "user_id", "time")
-
-    rows = attach_all(asked, *concurrently(ratings.sparkSession, by_user, by_movie, overall))
+    spark, penalty = ratings.sparkSession, f"{float(lam)!r}D"
+    rated = ratings.groupBy(*_PAIR, F.col("known").alias("time"))
+    rated = rated.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    asked = requests.selectExpr("request_id", *_PAIR, f"coalesce(ts, {_BEFORE_ALL}) AS time").distinct()
+    rated, asked = concurrently(spark, lambda: materialize(rated), lambda: materialize(asked))
+
+    def as_of(keys: Sequence[str], *columns: str) -> Lookup:
+        with totals_before(asked.select(*keys, "time").dropna().distinct(), rated, keys, "n", "total") as totals:
+            return Lookup.store(totals.selectExpr(*keys, "time", *columns), *keys, "time")
+
+    lookups = concurrently(
+        spark,
+        lambda: _user_sums(asked.select("user_id", "time").dropna().distinct(), rated, penalty),
+        lambda: as_of(["movie_id"], "n AS n_movie", "total AS movie_total"),
+        lambda: as_of([], "n AS n_known", "try_divide(total, n) AS mu"),
+    )
     discard(rated)
-    rows = rows.fillna(0, ["n_movie", "n_user"]).selectExpr(
+    rows = attach_all(asked, *lookups).fillna(0, ["n_movie", "n_user"]).selectExpr(
         *("request_id", "n_known", "n_movie", "n_user", "mu"),
-        f"if(n_movie > 0, (movie_total - n_movie * mu) / (n_movie + {float(lam)!r}D), 0D) AS b_movie",
-        f"if(n_user > 0, (excess - mu * pull) / (n_user + {float(lam)!r}D), 0D) AS b_user",
+        f"if(n_movie > 0, (movie_total - n_movie * mu) / (n_movie + {penalty}), 0D) AS b_movie",
+        f"if(n_user > 0, (excess - mu * pull) / (n_user + {penalty}), 0D) AS b_user",
     )
     return rows.withColumn("prediction", F.expr("mu + b_movie + b_user"))
+
+
+def _user_sums(moments: DataFrame, rated: DataFrame, penalty: str) -> Lookup:
+    """At each of a user's moments: their ``n_user`` ratings, of which movie effects leave ``excess - mu * pull``.
+
+    A movie's effect is ``(total - n * mu) / (n + lam)``, so both sums can be had without the mean.
+    """
+    readings = movie_readings(moments, rated)
+    settled, unsettled = readings.where("times IS NOT NULL"), readings.where("times IS NULL").drop("times")
+    with (
+        totals_before(unsettled, rated.withColumnRenamed("n", "times"), _PAIR, "times") as counted,
+        totals_before(settled.unionByName(counted), rated, ["movie_id"], "n", "total") as read,
+    ):
+        parts = read.groupBy("user_id", F.col("moment").alias("time"), "is_followed").agg(
+            F.expr(f"-sum(sign * times * (total / (n + {penalty}))) AS excess"),
+            F.expr(f"-sum(sign * times * (n / (n + {penalty}))) AS pull"),
+        )
+        parts = materialize(parts)
+    own = rated.selectExpr("user_id", "time", "n AS n_user", "total AS excess", "n AS pull")
+    changes, names = own.unionByName(parts.where("is_followed"), allowMissingColumns=True), ("n_user", "excess", "pull")
+    with totals_before(moments, changes, ["user_id"], *names) as running:
+        both = running.unionByName(parts.where("NOT is_followed"), allowMissingColumns=True).groupBy("user_id", "time")
+        sums = Lookup.store(both.agg(*(F.sum(name).alias(name) for name in names)), "user_id", "time")
+    discard(readings, parts)
+    return sums
+
+
+def movie_readings(moments: DataFrame, rated: DataFrame) -> DataFrame:
+    """The times at which each movie of a user has to be looked up, for the user's effect at their moments.
+
+    A movie is read at every moment of the user, unless it changes less often. Then it ``is_followed``: it is read
+    before and after each change, with opposite signs. So neither a hot user nor a hot movie multiplies the work.
+    How many ``times`` the user has rated the movie is null where that is not yet their final count.
+    """
+    steps = rated.select("movie_id", "time").distinct()
+    sizes = (
+        Lookup.store(moments.groupBy("user_id").agg(F.count("*").alias("n_moments")), "user_id"),
+        Lookup.store(rated.groupBy("movie_id").agg(F.count("*").alias("n_changes")), "movie_id"),
+    )
+    pairs = rated.groupBy(*_PAIR).agg(*map(F.expr, ("min(time) AS since", "max(time) AS latest", "sum(n) AS times")))
+    pairs = attach_all(pairs, *sizes, how="inner")
+    pairs = materialize(pairs.selectExpr("* EXCEPT (n_moments, n_changes)", "2 * n_changes < n_moments AS is_followed"))
+
+    looked_up, followed = pairs.where("NOT is_followed"), pairs.where("is_followed")
+    grids = pair_grid(looked_up, moments, ["user_id"]), pair_grid(followed, steps, ["movie_id"])
+    at_moments = join_on_grid(looked_up, moments, grids[0]).selectExpr("*", "time AS read_at", "1 AS sign")
+    around = "stack(2, time, -1, time + 1, 1) AS (read_at, sign)"
+    readings = at_moments.unionByName(join_on_grid(followed, steps, grids[1]).selectExpr("*", around))
+    readings = readings.where("since < read_at").selectExpr(
+        *_PAIR, "is_followed", "sign", "time AS moment", "read_at AS time", "if(latest < read_at, times, NULL) AS times"
+    )
+    readings = materialize(readings)
+    discard(pairs, *(lookup.table for lookup in (*sizes, *grids)))
+    return readings
