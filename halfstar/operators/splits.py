@@ -57,9 +57,16 @@ class Split:
         return self.of("validation").drop("side")
 
     @functools.cached_property
+    def histograms(self) -> tuple[list[int], list[int]]:
+        """How often train and how often test have each rating level, from one scan."""
+        return self.of("train", "test").agg(level_counts("side = 'train'"), level_counts("side = 'test'")).first()
+
+    @property
     def mean_model(self) -> EffectModel:
         """The model that knows only the size and the mean of train."""
-        return EffectModel.fit(self.train, effects=())
+        counts, _ = self.histograms
+        total = sum(n * level for n, level in zip(counts, LEVELS))
+        return EffectModel(total / sum(counts) if total else None, None, sum(counts), {})
 
     @classmethod
     def store(cls, rows: DataFrame, folder: str | None = None) -> Split:
