@@ -40,6 +40,7 @@ _ENDS = np.eye(len(LEVELS))[[0, 1, -1]]
 _EVIDENCE = ("movie_counts", "user_counts", "user_total", "user_squares")
 # A user's spread and levels, and a movie's levels, count as much as the site's after this many ratings.
 _USER_PRIOR, _MOVIE_PRIOR = 10, 30
+_LEAST_CHANCE = 1e-7
 _ROWS_AT_ONCE = 256
 _MAX_PASSES = 40
 # The fit stops when a further step would lower the mean log loss by less.
@@ -122,7 +123,8 @@ class StarModel:
         @F.arrow_udf("array<double>")
         def probabilities(*evidence: pa.Array) -> pa.Array:
             blocks = (site.terms([column[some] for column in evidence]) for some in _blocks(len(evidence[0])))
-            return from_matrix(np.vstack([np.exp(_log_chances(terms, weights)) for terms in blocks]))
+            chances = np.exp(np.vstack([_log_chances(terms, weights) for terms in blocks]))
+            return from_matrix((chances + _LEAST_CHANCE) / (1 + len(LEVELS) * _LEAST_CHANCE))
 
         nothing = [F.lit([0] * len(LEVELS))] * 2 + [F.lit(0.0)] * 2
         evidence = (F.coalesce(name, empty) for name, empty in zip(_EVIDENCE, nothing))

@@ -209,3 +209,8 @@ def test_factor_recommendations_follow_each_users_taste(spark, tmp_path):
     lists = recommendation.factor_model_recommendations(spark, data_dir, k=3).toPandas()
     assert len(lists) == 3 * 40
     assert (lists.user_id % 2 == lists.movie_id % 2).all()
+
+
+def test_a_blend_without_training_rows_predicts_nothing(spark, tmp_path):
+    data_dir = made_up.write_folder(tmp_path, ratings=made_up.numbered([(1, 1, 3.0, 0)] * 2))
+    assert [row[1:] for row in recommendation.blended_predictions(spark, data_dir).collect()] == [(3.0, *[None] * 4)]

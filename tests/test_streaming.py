@@ -109,6 +109,11 @@ def test_requests_and_events_are_held_once_even_after_a_stop_midway(spark, tmp_p
     assert_same(open_table(spark, output, "seen_requests").read(), requests)
 
 
+def test_a_batch_without_any_usable_row_matches_nothing(spark, tmp_path, model_dir):
+    data_dir = made_up.write_folder(tmp_path, score_requests=[(1, None, 1, 0)], rating_feed=[(1, 1, 1, 3.7, 0, 0)])
+    assert monitoring.stream_request_outcomes(spark, data_dir, model_dir=model_dir).isEmpty()
+
+
 def test_a_running_stream_can_be_read_after_each_batch(spark, tmp_path):
     arrivals, output = Arrivals(tmp_path / "data"), str(tmp_path / "output")
     with ThreadPoolExecutor(1) as pool:
