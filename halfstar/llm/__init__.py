@@ -1,6 +1,6 @@
-"""Preparing text for language-model training: filter, deduplicate, tokenize, pack and shard.
+"""Preparing text for language-model training: filter, deduplicate, mine, tokenize, pack and shard.
 
-Operators take a table of documents with an integer ``doc_id`` and a ``text``, and all follow these rules:
+Text operators take a table of documents with an integer ``doc_id`` and a ``text``, and all follow these rules:
 
 * Texts are processed whole, however long, and a null text is an empty one.
 * Other columns pass through unchanged. One that has the name of an output column is replaced by it.
