@@ -1,16 +1,17 @@
 """DataFrame operators. They know nothing about data folders.
 
 Preparing data
-    ``parsing``, ``catalogue``, ``quality``, ``sampling``, ``splits``, ``incremental``
+    ``parsing``, ``catalogue``, ``quality``, ``cleaning``, ``sampling``, ``splits``, ``incremental``
 Describing it
     ``profiles``, ``charts``, ``trend``, ``sketches``, ``graph``, ``reports``
 The additive model
     ``effects`` fits one model, ``family`` many structures, and ``sweep`` with ``residual_sums`` many
-    penalties. ``tuning``, ``comparison`` and ``diagnostics`` build on them; ``ridge`` fits jointly.
+    penalties. ``tuning``, ``comparison`` and ``diagnostics`` build on them; ``ridge`` fits jointly, and
+    ``history`` as of past moments.
 What the additive model leaves
-    ``similarity``, ``neighbours``, ``factors``, ``blend``, ``components``, ``segments``
+    ``similarity``, ``neighbours``, ``factors``, ``blend``, ``components``, ``segments``, ``stars``
 Recommending
     ``recommend`` from a shared ranking, ``retrieval`` from factors
 Building blocks for large and skewed tables
-    ``lookup``, ``skew``, ``blocks``, ``ranking``
+    ``lookup``, ``skew``, ``matching``, ``blocks``, ``ranking``
 """
