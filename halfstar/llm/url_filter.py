@@ -20,6 +20,7 @@ from halfstar.sources.scratch import discard
 
 ALLOW, BLOCK = "allow", "block"
 
+_VERDICTS = (ALLOW, BLOCK)
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _START, _END = "\x02", "\x03"
@@ -38,14 +39,22 @@ class Rule(NamedTuple):
     path: str
 
 
+class HeldOut(NamedTuple):
+    """On examples that the model hasn't counted: the shares judged right, and the probabilities' squared error."""
+
+    n_urls: int
+    allow_recall: float
+    block_recall: float
+    brier_score: float
+
+
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, and the longest fitting ``rule`` with its ``verdict``, or nulls.
 
     Host and path are empty for a null URL or one without ``://``. Of equally long rules the first wins.
     """
     url = F.coalesce("url", F.lit(""))
-    host = F.translate(F.regexp_extract(url, _PARTS, 1), _UPPER, _UPPER.lower())
-    parsed = pages.withColumns({"host": host, "path": F.regexp_extract(url, _PARTS, 2)})
+    parsed = pages.withColumns({"host": _host(url), "path": F.regexp_extract(url, _PARTS, 2)})
     names, verdicts = [F.lit(None).cast("string")], [F.lit(None).cast("string")]
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
@@ -60,66 +69,79 @@ class UrlModel:
 
     For every run of up to ``order`` characters that was seen, ``weights`` has under each verdict the
     ``share`` that its last character gets after the others, and the ``escape`` share that the whole
-    run, as a context, leaves to shorter contexts. Any keys before ``run`` tell several pairs of models apart;
-    the pages to score then have those columns too, with equal values for equal URLs.
+    run, as a context, leaves to shorter contexts. A key before ``run`` tells the folds' models apart.
     """
 
     weights: Lookup
     order: int
     threshold: float = 0.0
     slope: float = 1.0
+    held_out: HeldOut | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, order: int = 5) -> UrlModel:
+    def fit(cls, examples: DataFrame, order: int = 5, fold_by_host: bool = False) -> UrlModel:
         """Learn from all distinct pairs of ``url`` and ``verdict``.
 
-        For calibration, each fifth of them is scored by the others' counts. The threshold lies midway
-        between the two verdicts' mean held-out scores, and the slope is that of two equally likely normal
+        They are counted once, by fifths. For calibration each fifth is scored by the totals less its own counts;
+        ``fold_by_host`` keeps a host's URLs in one fifth, which shows how unseen hosts fare. The threshold lies
+        midway between the two verdicts' mean held-out scores, and the slope is that of two equally likely normal
         distributions. If a verdict lies in one fifth only, or those scores don't separate the verdicts, the
         plain ratio decides. If either verdict has no example at all, all odds are even.
         """
-        known = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
-        known = store(known.select(F.coalesce("url", F.lit("")).alias("url"), "verdict").distinct())
-        fold = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)).cast("int")
-        model = cls(lookup(_weights(known, order), "run"), order)
-        n_folds = [n for _, n in known.groupBy("verdict").agg(F.count_distinct(fold)).collect()]
-        if len(n_folds) < 2:
-            return replace(model, slope=0.0)
-        if min(n_folds) < 2:
-            return model
-
-        others = known.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(_CALIBRATION_FOLDS))), fold)))
-        trial = cls(lookup(_weights(others, order, "fold"), "fold", "run"), order)
-        scored = trial.score(known.withColumn("fold", fold)).groupBy("verdict")
-        found = scored.agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()
-        discard(trial.weights.table)
-        (_, allow_mean, allow_variance), (_, block_mean, block_variance) = sorted(found)
-        if allow_mean <= block_mean:
-            return model
-        variance = max((allow_variance + block_variance) / 2, _UNIT)
-        return replace(model, threshold=(allow_mean + block_mean) / 2, slope=(allow_mean - block_mean) / variance)
+        known = examples.where(F.col("verdict").isin(*_VERDICTS)).withColumn("url", F.coalesce("url", F.lit("")))
+        fold = F.pmod(F.xxhash64(_host("url") if fold_by_host else "url"), F.lit(_CALIBRATION_FOLDS)).cast("int")
+        n_folds = {name: F.size(F.collect_set(F.when(F.col("verdict") == name, F.col("fold")))) for name in _VERDICTS}
+        known = lookup(known.select("url", "verdict").distinct().withColumn("fold", fold), **n_folds)
+        counts = store(_run_counts(known, order))
+        totals = counts.withColumns({"is_used": F.lit(True), **{name: _total(name) for name in _VERDICTS}})
+        model, fewest = cls(lookup(_weights(totals), "run"), order), min(map(known.measures.get, _VERDICTS))
+        if fewest > 1:
+            trial = cls(lookup(_weights(_without_each_fold(counts), "fold"), "fold", "run"), order)
+            scores = trial._mean_ratios(known).table
+            model = model._calibrated(scores)
+            discard(trial.weights.table, scores)
+        discard(known.table, counts)
+        return model if fewest else replace(model, slope=0.0)
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Add each ``url``'s ``log_ratio`` per character and its ``allow_probability``. A null URL is an empty one."""
-        by = self.weights.keys[:-1]
-        urls = pages.select(*by, F.coalesce("url", F.lit("")).alias("url")).distinct()
-        urls = store(urls.withColumn("digest", digest("url")))
-        gram = F.explode(_grams("url", self.order))
-        grams = urls.select(*by, "digest", F.xxhash64("digest").alias("salt"), gram.alias("gram"))
-        ratios = lookup(self._log_ratios(store(grams.select(*by, "gram").distinct())), *by, "gram")
-        mean = F.sum("units") * _UNIT / F.count("*")
-        scores = lookup(ratios.attach(grams).groupBy("digest").agg(mean.alias("log_ratio")), "digest")
-        discard(urls, ratios.table)
-
+        urls = lookup(pages.select(F.coalesce("url", F.lit("")).alias("url")).distinct())
+        scores = self._mean_ratios(urls)
+        discard(urls.table)
         rows = scores.attach(boxed(pages, ["log_ratio", "allow_probability"], digest=digest("url")))
-        probability = (1 + F.tanh(self.slope * (F.col("log_ratio") - self.threshold) / 2)) / 2
-        return rows.select("doc.*", "log_ratio", probability.alias("allow_probability"))
+        return rows.select("doc.*", "log_ratio", self._probability().alias("allow_probability"))
+
+    def _probability(self) -> Column:
+        return (1 + F.tanh(self.slope * (F.col("log_ratio") - self.threshold) / 2)) / 2
+
+    def _calibrated(self, scores: DataFrame) -> UrlModel:
+        found = scores.groupBy("verdict").agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()
+        model, ((_, allow_mean, allow_variance), (_, block_mean, block_variance)) = self, sorted(found)
+        if allow_mean > block_mean:
+            variance = max((allow_variance + block_variance) / 2, _UNIT)
+            model = replace(self, threshold=(allow_mean + block_mean) / 2, slope=(allow_mean - block_mean) / variance)
+        is_allowed, chance = F.col("verdict") == ALLOW, model._probability()
+        is_right, miss = ((chance >= 0.5) == is_allowed).cast("int"), chance - is_allowed.cast("int")
+        recalls = (F.avg(F.when(F.col("verdict") == name, is_right)) for name in _VERDICTS)
+        return replace(model, held_out=HeldOut(*scores.agg(F.count("*"), *recalls, F.avg(miss**2)).first()))
+
+    def _mean_ratios(self, urls: Lookup) -> Lookup:
+        """Distinct rows with the ``digest`` and the ``log_ratio`` of their ``url`` in its place."""
+        by, others = self.weights.keys[:-1], urls.table.drop("url").columns
+        grams = _dealt(urls).select(*others, digest("url").alias("digest"), _grams("url", self.order).alias("gram"))
+        grams = grams.withColumn("salt", F.xxhash64("digest")).withColumn("gram", F.explode("gram"))
+        distinct = store(grams.select(*by, "gram").distinct())
+        ratios = lookup(self._log_ratios(distinct), *by, "gram")
+        mean = F.sum("units") * _UNIT / F.count("*")
+        scores = lookup(ratios.attach(grams).groupBy("digest", *others).agg(mean.alias("log_ratio")), "digest")
+        discard(distinct, ratios.table)
+        return scores
 
     def _log_ratios(self, grams: DataFrame) -> DataFrame:
         """For each ``gram``, the log ratio of the two probabilities of its last character, in ``units``."""
         by = self.weights.keys[:-1]
-        shares = self.weights.select(*(f"{verdict}_share" for verdict in (ALLOW, BLOCK)))
-        escapes = self.weights.select(*(f"{verdict}_escape" for verdict in (ALLOW, BLOCK)))
+        shares = self.weights.select(*(f"{verdict}_share" for verdict in _VERDICTS))
+        escapes = self.weights.select(*(f"{verdict}_escape" for verdict in _VERDICTS))
         escapes = escapes.derive(escapes.table.withColumnRenamed("run", "context")).keyed_by(*by, "context")
         endings = _endings(grams, self.order).withColumn("salt", F.xxhash64("gram"))
         levels = escapes.attach(shares.attach(endings), probe=endings)
@@ -145,7 +167,13 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 5, min_pro
     """
     model = UrlModel.fit(apply_rules(pages.select("url"), rules), order)
     predicted = F.when(F.col("allow_probability") >= min_probability, ALLOW).otherwise(BLOCK)
-    return apply_rules(model.score(pages), rules).withColumn("verdict", F.coalesce("verdict", predicted))
+    scored = model.score(pages)
+    discard(model.weights.table)
+    return apply_rules(scored, rules).withColumn("verdict", F.coalesce("verdict", predicted))
+
+
+def _host(url: Column | str) -> Column:
+    return F.translate(F.regexp_extract(url, _PARTS, 1), _UPPER, _UPPER.lower())
 
 
 def _grams(url: str, order: int) -> Column:
@@ -160,22 +188,47 @@ def _endings(grams: DataFrame, order: int) -> DataFrame:
     return runs.withColumn("run", F.right("gram", "length")).withColumn("context", F.expr("left(run, length - 1)"))
 
 
-def _weights(examples: DataFrame, order: int, *by: str) -> DataFrame:
-    """Only the longest runs are counted in the URLs; the shorter ones are summed from those counts."""
-    verdicts = (ALLOW, BLOCK)
-    grams = examples.select(*by, "verdict", F.explode(_grams("url", order)).alias("gram"))
-    counts = grams.groupBy(*by, "gram").agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts))
-    runs = _endings(counts, order).groupBy(*by, "context", "run").agg(*(F.sum(name).alias(name) for name in verdicts))
+def _dealt(urls: Lookup) -> DataFrame:
+    """URLs take few bytes for the work that they make, so a small table of them is dealt to all cores."""
+    cores = urls.table.sparkSession.sparkContext.defaultParallelism
+    return urls.table.repartition(cores) if urls.is_small else urls.table
+
+
+def _run_counts(examples: Lookup, order: int) -> DataFrame:
+    """For each ``run`` and its ``context``, under each verdict, a list of its counts by ``fold``.
+
+    Only the longest runs are counted in the URLs; the shorter ones are summed from those counts.
+    """
+    folds = range(_CALIBRATION_FOLDS)
+    cells = {f"{name}_{fold}": f"verdict = '{name}' AND fold = {fold}" for name in _VERDICTS for fold in folds}
+    grams = _dealt(examples).withColumn("gram", F.explode(_grams("url", order)))
+    counts = (F.count_if(F.expr(condition)).alias(cell) for cell, condition in cells.items())
+    lists = (F.array(*(F.sum(cell) for cell in cells if cell.startswith(name))).alias(name) for name in _VERDICTS)
+    return _endings(grams.groupBy("gram").agg(*counts), order).groupBy("context", "run").agg(*lists)
+
+
+def _total(verdict: str) -> Column:
+    return sum(F.col(verdict)[fold] for fold in range(_CALIBRATION_FOLDS))
+
+
+def _without_each_fold(counts: DataFrame) -> DataFrame:
+    """For each ``fold``, the counts of all the others, and whether the fold itself has a use for the run."""
+    folds = counts.withColumn("fold", F.explode(F.lit(list(range(_CALIBRATION_FOLDS)))))
+    own = {name: F.col(name)[F.col("fold")] for name in _VERDICTS}
+    return folds.withColumns({"is_used": sum(own.values()) > 0, **{name: _total(name) - own[name] for name in own}})
+
 
+def _weights(runs: DataFrame, *by: str) -> DataFrame:
+    """The shares of the runs that are marked ``is_used``, and the escape shares of their contexts."""
     # A context has at most one row per character of the alphabet.
     context = Window.partitionBy(*by, "context")
     as_run, as_context = [F.col("run")], [F.col("context").alias("run")]
-    for name in verdicts:
+    for name in _VERDICTS:
         n_kinds = F.count_if(F.col(name) > 0).over(context)
         total = F.sum(name).over(context) + n_kinds
         share, escape = f"{name}_share", f"{name}_escape"
         runs = runs.withColumns({share: F.try_divide(name, total), escape: F.try_divide(n_kinds, total)})
         as_run += [F.col(share), F.lit(None).cast("double").alias(escape)]
         as_context += [F.lit(None).cast("double").alias(share), F.col(escape)]
-    both = runs.select(*by, F.inline(F.array(F.struct(*as_run), F.struct(*as_context))))
+    both = runs.where("is_used").select(*by, F.inline(F.array(F.struct(*as_run), F.struct(*as_context))))
     return both.groupBy(*by, "run").agg(*(F.max(name).alias(name) for name in both.drop(*by, "run").columns))

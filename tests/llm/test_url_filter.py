@@ -76,6 +76,17 @@ def test_scores_and_calibration_equal_plain_counting(spark):
     assert [row["log_ratio"] for row in found] == pytest.approx([ratio(row["url"]) for row in found], abs=1e-8)
     means = [np.mean([ratio(url, fold[url]) for url, kind in examples if kind == side]) for side in (ALLOW, BLOCK)]
     assert len(found) == len(urls) and model.threshold == pytest.approx(np.mean(means))
+    chances = 1 / (1 + np.exp([model.slope * (model.threshold - ratio(url, fold[url])) for url, _ in examples]))
+    misses = np.abs(chances.reshape(2, -1) - [[1], [0]])
+    assert model.held_out == pytest.approx((len(examples), *(misses < 0.5).mean(axis=1), (misses**2).mean()))
+
+
+def test_held_out_hosts_show_when_a_model_knows_only_names(spark):
+    hosts = sorted(set(corpus.prose(200, 3).split()), key=lambda word: (-len(word), word))[:60]
+    urls = [(f"http://{host}.example/{page}", at % 2) for at, host in enumerate(hosts) for page in range(10)]
+    known = spark.createDataFrame([(url, (ALLOW, BLOCK)[side]) for url, side in urls], "url string, verdict string")
+    by_url, by_host = (UrlModel.fit(known, fold_by_host=by_host).held_out for by_host in (False, True))
+    assert min(by_url.allow_recall, by_url.block_recall) > 0.9 and by_host.allow_recall + by_host.block_recall < 1.3
 
 
 def test_urls_beyond_the_rules_follow_those_that_they_resemble(spark):
