@@ -44,7 +44,7 @@ _RANGE_BITS = 20
 _CANDIDATES_PER_TRIE = 500_000
 _MIN_BYTES_PER_CANDIDATE = 8
 # A text's phrases of up to four words take about eight times its bytes.
-_TEXT_BYTES_PER_SHARD = 2**21
+_TEXT_BYTES_PER_SHARD = 2**22
 # The shard under which a task reports how many words it has read.
 _ALL_WORDS = -1
 _COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.binary(), "n": pa.int64()})
@@ -244,17 +244,17 @@ def _count_at_shards(texts: DataFrame, job: _Counting) -> DataFrame:
         for block in job.blocks(batches):
             for length, hashes in block.hashes():
                 starts, weights = block.distinct(np.flatnonzero(block.reach >= length), length)
-                phrases, common = block.spell(starts, length), {"lang": block.lang, "length": length}
-                yield pa.RecordBatch.from_pylist([
-                    common
-                    | {"shard": shard, "lines": _packed(_as_lines(phrases.take(own))), "n": _packed(weights[own])}
-                    for shard, own in _by_value((hashes[starts] >> 31) % n_shards)
-                ])
+                homes = (hashes[starts] >> 31) % n_shards
+                order, (shards, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
+                lines = pc.binary_join(lists_of(block.spell(starts[order], length), sizes), b"\n")
+                group = pa.repeat(block.lang, len(shards)), np.full(len(shards), length), shards
+                columns = [*group, lines, lists_of(weights[order].astype(np.int32), sizes)]
+                yield pa.record_batch(columns, ["lang", "length", "shard", "lines", "weights"])
 
     def count(sent: pa.Table) -> pa.Table:
         lang, length = sent["lang"][0].as_py(), sent["length"][0].as_py()
-        block = _Block.parse(lang, b"\n".join(_unpacked(sent.to_batches(), "lines")), length)
-        weights = np.frombuffer(b"".join(_unpacked(sent.to_batches(), "n")), "<i8")
+        block = _Block.parse(lang, _as_lines(sent["lines"].combine_chunks()), length)
+        weights = pc.list_flatten(sent["weights"]).to_numpy()
         found = [_rows(lang, [b""], [weights.sum()])[: length == 1]]
         buckets = dict(block.hashes())[length][::length] % (_BUCKETS * len(weights))
         candidates = np.flatnonzero(np.bincount(buckets, weights)[buckets] >= job.min_count) * length
@@ -264,7 +264,7 @@ def _count_at_shards(texts: DataFrame, job: _Counting) -> DataFrame:
             found.append(job.frequent(lang, trie, np.bincount(states, weights[starts // length]).astype(int)))
         return pa.Table.from_batches(found)
 
-    sent = texts.mapInArrow(send, "lang string, length bigint, shard bigint, lines binary, n binary")
+    sent = texts.mapInArrow(send, "lang string, length bigint, shard bigint, lines binary, weights array<int>")
     return sent.groupBy("lang", "length", "shard").applyInArrow(count, _COUNT_COLUMNS)
 
 
