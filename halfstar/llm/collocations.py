@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.frames import lookup, store
 from halfstar.llm.phrase_counts import count_phrases
 from halfstar.operators.lookup import Lookup, attach_all
-from halfstar.operators.ranking import top_k_per_group
-from halfstar.session import defaults
+from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import discard
 
 # Scores are Dice coefficients in millionths.
@@ -62,9 +61,10 @@ def rank_collocations(counts: DataFrame, nested_percent: int = 80, per_lang: int
     parts = wide.selectExpr("lang", "wide_a", "stack(2, head, wide_l, tail, wide_r) AS (phrase, n)")
     nested = parts.where(100 * F.col("wide_a") >= nested_percent * F.col("n")).select("lang", "phrase").distinct()
 
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    with defaults(counts.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_lang)}):
-        best = store(top_k_per_group(weakest.join(nested, ["lang", "phrase"], "left_anti"), ["lang"], order, per_lang))
-    discard(cuts)
-    sizes = lookup(counts.where("phrase = ''").select("lang", "n"), "lang")
-    return sizes.attach(best).selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    scored = store(weakest.join(nested, ["lang", "phrase"], "left_anti"))
+    numbered = number_rows(scored, ["lang", F.desc("score"), F.desc("a"), "phrase"], "number")
+    discard(cuts, scored)
+    firsts = numbered.groupBy("lang").agg(F.min("number").alias("first"))
+    langs = lookup(firsts.join(counts.where("phrase = ''").drop("phrase"), "lang"), "lang")
+    ranked = langs.attach(numbered).withColumn("rank", F.expr("number - first + 1")).where(F.col("rank") <= per_lang)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
