@@ -130,11 +130,13 @@ def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = reading.words.dictionary_encode()
             docs, words = _distinct_pairs(reading.docs, same.indices.to_numpy()[reading.codes])
             coded = pa.concat_arrays(reading._replace(words=same.dictionary).entries()).dictionary_encode()
-            entries = coded.indices.fill_null(-1).to_numpy().reshape(-1, len(same.dictionary))[:, words]
-            docs, entries = np.broadcast_to(docs, entries.shape)[entries >= 0], entries[entries >= 0]
-            toxic, clean = entries[is_toxic[docs]], entries[~is_toxic[docs]]
-            held = _distinct_pairs(docs[is_toxic[docs]], toxic)[1]
-            counts = (np.bincount(own, minlength=len(coded.dictionary)) for own in (held, toxic, clean))
+            # An entry's number by kind and word. The one after the last stands for none.
+            n_entries, in_toxic = len(coded.dictionary), is_toxic[docs]
+            entries = coded.indices.fill_null(n_entries).to_numpy().reshape(-1, len(same.dictionary))
+            by_word = (np.bincount(words[own], minlength=entries.shape[1]) for own in (in_toxic, ~in_toxic))
+            uses = (np.bincount(entries.ravel(), np.tile(own, len(entries))).astype(int) for own in by_word)
+            held = np.concatenate([_distinct_pairs(docs[in_toxic], kind[words[in_toxic]])[1] for kind in entries])
+            counts = (own[:n_entries] for own in (np.bincount(held, minlength=n_entries), *uses))
             yield pa.record_batch([coded.dictionary, *counts], ["entry", "n_docs", "toxic", "clean"])
 
 
