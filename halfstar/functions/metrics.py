@@ -40,7 +40,7 @@ def standard_error() -> Column:
     return F.expr("if(n > 1, sqrt(greatest(n * squares - total * total, 0D) / (n - 1)) / n, NULL)")
 
 
-def shrunk_effect(mu: float | None, lam: float | None) -> Column:
+def shrunk_effect(mu: Column | float | None, lam: float | None) -> Column:
     """The mean distance of a level's ``n`` rows from ``mu``, pulled to 0 by ``lam`` imagined rows."""
     n = F.col("n")
     return (F.col("total") - n * F.lit(mu).cast("double")) / (n + F.lit(lam).cast("double"))

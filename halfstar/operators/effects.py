@@ -28,6 +28,8 @@ ALL_EFFECTS = tuple(LEVEL_COLUMNS)
 MOVIE_USER = ("movie", "user")
 TIMELESS_EFFECTS = ("movie", "user", "genres")
 DEFAULT_LAM = 5.0
+# The subfolders that fits into one model folder take in turn.
+_SLOTS = ("blue", "green")
 
 
 def model_name(effects: Sequence[str]) -> str:
@@ -57,24 +59,35 @@ class EffectModel:
         lam: float | None = DEFAULT_LAM,
         mu: float | None = None,
         weight: str = "1L",
+        folder: str | None = None,
     ) -> EffectModel:
         """Fit on valid ratings that have a column for each effect's level, in one aggregation per effect.
 
         ``mu`` defaults to the mean of the rows. ``weight`` names a column that says how many ratings a
         row stands for. A null ``lam``, left by a tuning run without a winner, gives null effects.
+
+        With ``folder`` the model is saved while it is fitted, so each table is written once. The tables go beside
+        those of the model that is there, which stays loadable until the new one is complete.
         """
         # From here on a row stands for n ratings, and total is what the effects so far leave of their sum.
         rows = rows.withColumns({"n": F.expr(weight), "total": F.expr(f"{weight} * rating")})
         sums = F.sum("n").alias("n"), F.sum("total").alias("total")
+        slot = _free_slot(rows.sparkSession, folder) if folder else None
         if not effects:
             n_ratings, mean = rows.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
-            return cls(mean if mu is None else mu, lam, n_ratings, {})
+            mu = mean if mu is None else mu
 
         tables, interim = {}, []
         for position, effect in enumerate(effects, 1):
             key = LEVEL_COLUMNS[effect]
-            grouped = rows.groupBy(key).agg(*sums)
-            levels = Lookup.store(grouped, key, null_is_key=has_null_level(effect), n=F.sum("n"), total=F.sum("total"))
+            grouped, write = rows.groupBy(key).agg(*sums), materialize
+            if folder:
+                # The subquery reuses the shuffle of the sums, so the mean takes no scan of its own.
+                mean = grouped.selectExpr("sum(total) / sum(n)").scalar() if mu is None else mu
+                grouped = grouped.withColumn("value", shrunk_effect(mean, lam))
+                write = functools.partial(write_table, folder=f"{folder}/{slot}", name=effect)
+            totals = {"n": F.sum("n"), "total": F.sum("total")}
+            levels = Lookup.store(grouped, key, null_is_key=has_null_level(effect), write=write, **totals)
             n_ratings = levels.measures["n"] or 0
             if mu is None and n_ratings:
                 mu = levels.measures["total"] / n_ratings
@@ -90,7 +103,10 @@ class EffectModel:
                 rows = materialize(rows.groupBy("week", "genres").agg(*sums) if only_coarse else rows)
                 interim.append(rows)
         discard(*interim)
-        return cls(mu, lam, n_ratings, tables)
+        model = cls(mu, lam, n_ratings, tables)
+        if folder:
+            model._write_manifest(rows.sparkSession, folder, slot=slot)
+        return model
 
     @property
     def mean(self) -> Column:
@@ -133,8 +149,11 @@ class EffectModel:
         files.write_note(spark, f"{folder}/model.json")
         writes = (functools.partial(write_table, levels.table, folder, name) for name, levels in self.tables.items())
         concurrently(spark, *writes)
+        self._write_manifest(spark, folder)
+
+    def _write_manifest(self, spark: SparkSession, folder: str, **more: str) -> None:
         sizes = {name: {"n_rows": levels.n_rows, "n_bytes": levels.n_bytes} for name, levels in self.tables.items()}
-        manifest = {"mu": self.mu, "lam": self.lam, "n_ratings": self.n_ratings, "effects": sizes}
+        manifest = {"mu": self.mu, "lam": self.lam, "n_ratings": self.n_ratings, "effects": sizes, **more}
         files.write_note(spark, f"{folder}/model.json", json.dumps(manifest, indent=2))
 
     @staticmethod
@@ -146,15 +165,22 @@ class EffectModel:
     def load(cls, spark: SparkSession, folder: str) -> EffectModel:
         """A model that ``save`` wrote."""
         manifest = files.read_manifest(spark, f"{folder}/model.json")
-        sizes = manifest["effects"]
-        stored = concurrently(spark, *(functools.partial(read_table, spark, folder, effect) for effect in sizes))
-        tables = {
-            effect: Lookup(table, (LEVEL_COLUMNS[effect],), null_is_key=has_null_level(effect), **sizes[effect])
-            for effect, table in zip(sizes, stored)
-        }
+        sizes, home = manifest["effects"], f"{folder}/{manifest['slot']}" if "slot" in manifest else folder
+
+        def read(effect: str) -> Lookup:
+            table, keys = read_table(spark, home, effect), (LEVEL_COLUMNS[effect],)
+            return Lookup(table, keys, null_is_key=has_null_level(effect), **sizes[effect]).select("n", "value")
+
+        reads = [functools.partial(read, effect) for effect in sizes]
+        tables = dict(zip(sizes, concurrently(spark, *reads))) if reads else {}
         return cls(manifest["mu"], manifest["lam"], manifest["n_ratings"], tables)
 
 
+def _free_slot(spark: SparkSession, folder: str) -> str:
+    taken = json.loads(files.read_note(spark, f"{folder}/model.json") or "{}").get("slot")
+    return next(slot for slot in _SLOTS if slot != taken)
+
+
 def error_summary(predictions: DataFrame) -> DataFrame:
     """One row for the output of ``predict``: ``n``, ``n_unscored`` and ``rmse``."""
     return predictions.agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.operators.skew import find_hot_keys
-from halfstar.sources.scratch import materialize, materialize_measured
+from halfstar.sources.scratch import Writer, materialize, materialize_measured
 
 # Spark holds its broadcast threshold against compressed file sizes; in memory the same rows take about this much more.
 _IN_MEMORY_FACTOR = 6
@@ -35,9 +35,11 @@ class Lookup:
     broadcast_bytes: int | None = None
 
     @classmethod
-    def store(cls, table: DataFrame, *keys: str, null_is_key: bool = False, **measures: Column) -> Lookup:
+    def store(
+        cls, table: DataFrame, *keys: str, null_is_key: bool = False, write: Writer = materialize, **measures: Column
+    ) -> Lookup:
         """Compute a table once and measure it. Further named aggregates end up in ``measures``."""
-        stored, found = materialize_measured(table, n_rows=F.count("*"), n_bytes=total_bytes(table), **measures)
+        stored, found = materialize_measured(table, write, n_rows=F.count("*"), n_bytes=total_bytes(table), **measures)
         return cls(stored, keys, found["n_rows"], found["n_bytes"], null_is_key, found)
 
     @classmethod

@@ -209,11 +209,10 @@ def fit_effects(
 ) -> DataFrame:
     """Fit the mean and all four effects on every valid rating, and list them.
 
-    Writes ``model``.
+    Writes ``model``. One that is already there can be loaded and used until the new one is complete.
     """
-    model = EffectModel.fit(model_rows(spark, data_dir), ALL_EFFECTS, lam)
-    model.save(f"{output_folder(spark, output_dir, 'fit_effects')}/model")
-    return model.to_table()
+    folder = f"{output_folder(spark, output_dir, 'fit_effects')}/model"
+    return EffectModel.fit(model_rows(spark, data_dir), ALL_EFFECTS, lam, folder=folder).to_table()
 
 
 def score_with_saved_model(

@@ -12,7 +12,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 _OBSERVATION_SECONDS = 30
 
+# Stores rows, and returns them as stored.
+Writer = Callable[[DataFrame], DataFrame]
+
 _folders: WeakKeyDictionary[DataFrame, files.NewFolder] = WeakKeyDictionary()
 
 
@@ -68,14 +71,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and take named aggregates of the rows on the way instead of in a second scan.
+def materialize_measured(
+    rows: DataFrame, write: Writer = materialize, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` or another ``write``, with named aggregates taken on the way instead of in a second scan.
 
     They arrive as a listener event. Should a busy cluster drop it, the stored table is scanned after all.
     """
     observation, found = Observation(), {}
     aggregates = [column.alias(name) for name, column in measures.items()]
-    stored = materialize(rows.observe(observation, *aggregates))
+    stored = write(rows.observe(observation, *aggregates))
     listener = threading.Thread(target=lambda: found.update(observation.get), daemon=True)
     listener.start()
     listener.join(_OBSERVATION_SECONDS)

@@ -99,6 +99,35 @@ def test_a_saved_model_scores_without_the_log(spark, awkward_dir, tmp_path):
     assert_same(answers, run_sql(awkward_dir, models_sql.SCORE_WITH_SAVED_MODEL))
 
 
+def test_fitting_into_a_folder_writes_each_table_once(spark, train, tmp_path, monkeypatch):
+    parquet, written = type(train.write).parquet, []
+
+    def noted(writer, path, **options):
+        written.append(path.rpartition("/")[2].partition("-")[0].removesuffix(".parquet"))
+        parquet(writer, path, **options)
+
+    expected = EffectModel.fit(train, ALL_EFFECTS, 1)
+    monkeypatch.setattr(type(train.write), "parquet", noted)
+    fitted = EffectModel.fit(train, ALL_EFFECTS, 1, folder=str(tmp_path))
+    # The one scratch table holds the joint sums of weeks and genres.
+    assert written == ["movie", "user", "table", "week", "genres"]
+    for model in fitted, EffectModel.load(spark, str(tmp_path)):
+        assert_same(model.to_table(), expected.to_table())
+
+
+def test_a_saved_model_outlasts_a_failed_refit_and_its_readers_a_finished_one(spark, train, tmp_path):
+    folder, effects = str(tmp_path), ["movie", "user"]
+    first = rows_of(EffectModel.fit(train, effects, 0, folder=folder).to_table())
+    with pytest.raises(Exception, match="stopped by the test"):
+        broken = train.withColumn("user_id", F.raise_error("stopped by the test").cast("bigint"))
+        EffectModel.fit(broken, effects, 9, folder=folder)
+    reader = EffectModel.load(spark, folder)
+    assert reader.lam == 0
+
+    second = rows_of(EffectModel.fit(train, effects, 1, folder=folder).to_table())
+    assert rows_of(reader.to_table()) == first != second == rows_of(EffectModel.load(spark, folder).to_table())
+
+
 def test_a_half_written_model_cannot_be_loaded(spark, tmp_path):
     (tmp_path / "model.json").touch()
     with pytest.raises(FileNotFoundError):
