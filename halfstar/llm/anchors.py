@@ -10,26 +10,73 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from halfstar.llm.batches import group_starts
 
 _MULTIPLIER = 0x9E3779B1
-_WINDOWS_AT_ONCE = 2**17
-
-
-def segments(data: bytes, window_bytes: int, anchor_bytes: int) -> Iterator[tuple[int, int, int]]:
-    """The offsets of each segment's start, end and anchor. Every window of the text lies in exactly one."""
-    for base in range(0, len(data) - window_bytes + 1, _WINDOWS_AT_ONCE):
-        hashes = np.frombuffer(data[base : base + _WINDOWS_AT_ONCE + window_bytes - 1], np.uint8).astype(np.uint32)
-        for step in _doubling_steps(anchor_bytes):
-            hashes = hashes[:-step] * pow(_MULTIPLIER, step, 2**32) + hashes[step:]
-        lowest = (hashes * _MULTIPLIER).astype(np.int64) << 31 | np.arange(len(hashes))
-        for step in _doubling_steps(window_bytes - anchor_bytes + 1):
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-        starts = group_starts(lowest)
-        borders = [*starts.tolist(), len(lowest)]
-        for start, stop, anchor in zip(borders, borders[1:], (lowest[starts] % 2**31).tolist()):
-            yield base + start, base + stop + window_bytes - 1, base + anchor
+_WINDOWS_AT_ONCE = 2**16
+
+
+def segments(data: bytes, ends: np.ndarray, window_bytes: int, anchor_bytes: int) -> Iterator[np.ndarray]:
+    """The segments of texts that lie in a row and stop at ``ends``, a bounded number at a time.
+
+    The four rows of an array hold each segment's text, and the offsets in ``data`` of its start, end and anchor.
+    Every window of a text lies in exactly one segment, and a text is cut alike wherever it lies.
+    """
+    base, n_windows = 0, len(data) - window_bytes + 1
+    cuts = np.union1d(ends, ends - window_bytes + 1)
+    while base < n_windows:
+        lowest = _minimizers(data[base : base + _WINDOWS_AT_ONCE + 2 * window_bytes], window_bytes, anchor_bytes)
+        # What follows the last border may go on, and is left for the next turn.
+        first, last = np.searchsorted(cuts, [base, base + len(lowest) + 1])
+        borders = np.union1d(base + group_starts(lowest), cuts[first:last])
+        starts, stops = borders[:-1], borders[1:] + window_bytes - 1
+        texts = np.searchsorted(ends, starts, "right")
+        found = np.stack([texts, starts, stops, base + lowest[starts - base] % 2**31])[:, stops <= ends[texts]]
+        if found.size:
+            yield found
+        base = int(borders[-1])
+
+
+def shared_extents(
+    data: bytes, ends: np.ndarray, groups: np.ndarray, window_bytes: int, anchor_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For segments in a row, where the part starts and ends that may share a window with another of its group.
+
+    Equal windows have their anchor in the same place. So none reaches further from it, on either side, than
+    its segment agrees with some other.
+    """
+    _, starts, _, anchors = np.concatenate(list(segments(data, ends, window_bytes, anchor_bytes)), axis=1)
+    width = window_bytes - anchor_bytes + 1
+    leading_up_to = sliding_window_view(np.pad(np.frombuffer(data, np.uint8), width), width)
+    before = _longest_agreement(leading_up_to[anchors, ::-1], groups)
+    after = _longest_agreement(leading_up_to[anchors + anchor_bytes + width], groups)
+    return np.maximum(starts, anchors - before), np.minimum(ends, anchors + anchor_bytes + after)
+
+
+def _longest_agreement(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """How many of each row's first bytes, short of all, another row of its group begins with too."""
+    order = np.lexsort((np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), groups))
+    rows, groups = rows[order], groups[order]
+    differs = rows[1:] != rows[:-1]
+    differs[:, -1] = True
+    common, longest = differs.argmax(axis=1) * (groups[1:] == groups[:-1]), np.empty_like(order)
+    longest[order] = np.maximum(np.append(common, 0), np.append(0, common))
+    return longest
+
+
+def _minimizers(data: bytes, window_bytes: int, anchor_bytes: int) -> np.ndarray:
+    """For each window, its anchor's hash above 31 bits for the anchor's offset."""
+    hashes = np.frombuffer(data, np.uint8).astype(np.uint32)
+    for step in _doubling_steps(anchor_bytes):
+        hashes = hashes[:-step] * pow(_MULTIPLIER, step, 2**32) + hashes[step:]
+    lowest, spare = (hashes * _MULTIPLIER).astype(np.int64), np.arange(len(hashes))
+    lowest <<= 31
+    lowest |= spare
+    for step in _doubling_steps(window_bytes - anchor_bytes + 1):
+        lowest, spare = np.minimum(lowest[:-step], lowest[step:], out=spare[: len(lowest) - step]), lowest
+    return lowest
 
 
 def _doubling_steps(length: int) -> Iterator[int]:

@@ -53,6 +53,19 @@ def map_texts(
     return in_blocks(utf8(text), *more)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, as Spark pays for each one that it receives."""
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= min_rows:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, n_rows = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, block_rows: int) -> Iterator[pa.Table]:
     """Cut rows that are sorted by a number into blocks of about ``block_rows``, never inside a group."""
     unfinished: list[pa.RecordBatch] = []

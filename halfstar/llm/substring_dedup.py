@@ -6,8 +6,8 @@ by the anchor of their first ``min_bytes`` bytes, which keeps all that match so
 1. Texts are cut into anchored segments, of which only hashes are shuffled at first. A segment that is
    alone under its anchor matches nothing.
 2. Equal segments are combined before any text moves, and the earliest stands for them all.
-3. The different segments of an anchor are fetched and joined in corpus order. In their suffix array, a
-   position whose longest previous factor reaches ``min_bytes`` starts a later copy.
+3. The different segments of an anchor are fetched, trimmed to what another may share, and joined in corpus order.
+   In their suffix array, a position whose longest previous factor reaches ``min_bytes`` starts a later copy.
 4. An anchor with too many segments, as at the edge of a very common passage, is cut again with longer
    anchors. At full length an anchor has one segment, so every group ends up bounded.
 """
@@ -20,14 +20,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from halfstar.llm.aligned import attach_in_place
-from halfstar.llm.anchors import segments
-from halfstar.llm.batches import text_blocks, whole_groups
+from halfstar.llm.anchors import segments, shared_extents
+from halfstar.llm.batches import gathered, text_blocks, whole_groups
 from halfstar.llm.frames import ROW_KEY, boxed, let, lookup, row_key, store, utf8
 from halfstar.llm.suffix_array import SuffixArray
 from halfstar.operators.lookup import Lookup, total_bytes
@@ -36,7 +37,8 @@ from halfstar.sources.tables import stacked
 
 _SPANS = pa.schema({"doc_key": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 _MARKS = pa.schema([*_SPANS, ("origin", pa.int32()), ("anchor", pa.int64()), ("digest", pa.int64())])
-_BLOCK_SEGMENTS = 100
+_TRIMMED_AT_ONCE, _SORTED_AT_ONCE = 2000, 100
+_MARKS_PER_BATCH = 10_000
 _TASK_BYTES = 4 * 2**20
 _TASKS_PER_PARTITION = 16
 _LONGEST_CHARACTER = 4
@@ -145,37 +147,45 @@ class _Search:
 
     def mark(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The place and the hashes of each segment of some passages."""
-        for batch in batches:
-            for block in text_blocks(batch["data"]):
-                marks = [
-                    (doc_key, text_key, origin + start, origin + end, origin, anchor, digest)
-                    for doc_key, text_key, origin, data in zip(*batch[block].to_pydict().values())
-                    for start, end, anchor, digest in self._marks(data)
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(marks, pa.struct(_MARKS)))
-
-    def _marks(self, data: bytes) -> Iterator[tuple[int, int, int | None, int | None]]:
-        """A passage's distinct segments. Its own repeats, of which a periodic text is full, are runs without hashes."""
-        seen: dict[tuple[int, int], tuple[int, int]] = {}
-        repeats: list[list[int]] = []
-        sources = set()
-        for start, end, at in segments(data, self.min_bytes, self.anchor_bytes):
-            hashes = xxh3_64_intdigest(data[at : at + self.anchor_bytes]), xxh3_64_intdigest(data[start:end])
-            if hashes not in seen:
-                seen[hashes] = start, end
-                yield start, end, hashes[0] - 2**63, hashes[1] - 2**63
-                continue
-            sources.add(seen[hashes])
-            if repeats and start <= repeats[-1][1]:
-                repeats[-1][1] = end
-            else:
-                repeats.append([start, end])
-        for start, end in repeats if self.keep_first else [*repeats, *sorted(sources)]:
-            yield start, end, None, None
+        blocks = (batch[block] for batch in batches for block in text_blocks(batch["data"]))
+        return gathered((marks for passages in blocks for marks in self._marks(passages)), _MARKS_PER_BATCH)
+
+    def _marks(self, passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """A passage's repeats of its own nearby segments, of which a periodic text is full, are runs without hashes."""
+        data, text_ends = _in_a_row(passages["data"])
+        doc_keys, text_keys, origins = (passages[name].to_numpy() for name in (*ROW_KEY, "origin"))
+        shifts = origins - np.append(0, text_ends[:-1])
+
+        def rows(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray, *hashes: np.ndarray) -> pa.RecordBatch:
+            places = doc_keys[texts], text_keys[texts], starts + shifts[texts], ends + shifts[texts], origins[texts]
+            return pa.record_batch([*places, *(hashes or [pa.nulls(len(texts), pa.int64())] * 2)], _MARKS)
+
+        for texts, starts, ends, at in segments(data, text_ends, self.min_bytes, self.anchor_bytes):
+            anchors, digests = _hashes(data, at, at + self.anchor_bytes), _hashes(data, starts, ends)
+            order = np.argsort(digests, kind="stable")
+            is_same = ~np.diff(np.stack([texts, anchors, digests])[:, order]).any(axis=0)
+            sources, repeats = order[:-1][is_same], order[1:][is_same]
+            yield rows(*(np.delete(own, repeats) for own in (texts, starts, ends, anchors, digests)))
+            if len(repeats):
+                gone = np.sort(repeats) if self.keep_first else np.union1d(sources, repeats)
+                is_apart = starts[gone[1:]] >= ends[gone[:-1]]
+                firsts, lasts = gone[np.append(True, is_apart)], gone[np.append(is_apart, True)]
+                yield rows(texts[firsts], starts[firsts], ends[lasts])
+
+    def _trim(self, rivals: pa.Table) -> pa.RecordBatch:
+        """Of all segments of some anchors, only the parts in which a window can match."""
+        (data, ends), anchors = _in_a_row(rivals["data"]), rivals["anchor"].to_numpy()
+        begins, stops = shared_extents(data, ends, anchors, self.min_bytes, self.anchor_bytes)
+        kept = stops - begins >= self.min_bytes
+        columns = {name: rivals[name].to_numpy()[kept] for name in ("anchor", *ROW_KEY)}
+        starts = rivals["start"].to_numpy() + begins - np.append(0, ends[:-1])
+        parts = pa.array(_slices(data, begins[kept], stops[kept]), pa.binary())
+        return pa.record_batch(columns | {"start": starts[kept], "data": parts})
 
     def match(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans in segments that come by anchor and then in corpus order."""
-        for block in whole_groups(batches, "anchor", _BLOCK_SEGMENTS):
+        trimmed = map(self._trim, whole_groups(batches, "anchor", _TRIMMED_AT_ONCE))
+        for block in whole_groups(trimmed, "anchor", _SORTED_AT_ONCE):
             texts = block["data"].to_pylist()
             suffixes = SuffixArray(texts, self.min_bytes)
             starts_window = np.zeros(len(suffixes.order), bool)
@@ -195,6 +205,19 @@ class _Search:
             yield pa.record_batch([*keys, begins + shift, stops + shift + self.min_bytes - 1], _SPANS)
 
 
+def _in_a_row(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
+    """Texts without anything between them, and where each ends."""
+    return b"".join(texts.to_pylist()), np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+
+
+def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    return (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, _slices(data, starts, ends)), np.uint64, len(starts)).view(np.int64)
+
+
 def _combine_copies(passages: DataFrame, search: _Search) -> tuple[DataFrame, DataFrame]:
     """The spans that go because a whole segment repeats, and the different segments that share an anchor."""
     marks = store(passages.mapInArrow(search.mark, from_arrow_schema(_MARKS)))

@@ -1,13 +1,14 @@
 import hashlib
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm.anchors import segments
+from halfstar.llm.anchors import segments, shared_extents
 from halfstar.llm.queries import repeated_passage_report
 from halfstar.llm.substring_dedup import dedup_substrings
 from halfstar.llm.suffix_array import SuffixArray
@@ -36,6 +37,15 @@ def whole_characters(text, is_removed):
     return "".join(character for character, start, end in zip(text, ends, ends[1:]) if not is_removed[start:end].any())
 
 
+def segments_of(texts, window_bytes, anchor_bytes):
+    """For each text, the offsets in it of its segments' starts, ends and anchors."""
+    offsets, found = np.cumsum([0, *map(len, texts)]), [[] for _ in texts]
+    for some in segments(b"".join(texts), offsets[1:], window_bytes, anchor_bytes):
+        for text, *places in some.T.tolist():
+            found[text].append([place - offsets[text] for place in places])
+    return found
+
+
 def assert_equals_brute_force(spark, rows, min_bytes, keep_first, **options):
     docs = corpus.documents(spark, rows, "n_removed", "Kept_Bytes", "start", "origin")
     found = corpus.checked_rows(dedup_substrings(docs, min_bytes, keep_first, **options))
@@ -77,7 +87,7 @@ def test_sorting_only_to_a_depth_changes_no_factor_within_it(texts, depth):
 @given(REPETITIVE, st.integers(1, 9), st.integers(0, 8))
 def test_every_window_is_in_one_segment_and_fixes_its_anchor(data, anchor_bytes, extra_bytes):
     window_bytes, starts, anchors = anchor_bytes + extra_bytes, [], defaultdict(set)
-    for start, end, anchor in segments(data, window_bytes, anchor_bytes):
+    for start, end, anchor in segments_of([data], window_bytes, anchor_bytes)[0]:
         for window in range(start, end - window_bytes + 1):
             starts.append(window)
             anchors[data[window : window + window_bytes]].add(anchor - window)
@@ -85,6 +95,38 @@ def test_every_window_is_in_one_segment_and_fixes_its_anchor(data, anchor_bytes,
     assert all(len(offsets) == 1 and 0 <= min(offsets) <= extra_bytes for offsets in anchors.values())
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(REPETITIVE, min_size=1, max_size=6), st.integers(1, 9), st.integers(0, 8), st.integers(1, 30))
+def test_a_text_is_cut_alike_whatever_lies_around_it(texts, anchor_bytes, extra_bytes, windows_at_once):
+    sizes = anchor_bytes + extra_bytes, anchor_bytes
+    alone = [segments_of([text], *sizes)[0] for text in texts]
+    with mock.patch("halfstar.llm.anchors._WINDOWS_AT_ONCE", windows_at_once):
+        assert segments_of(texts, *sizes) == alone
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(REPETITIVE, max_size=6), st.integers(1, 4), st.integers(0, 6))
+def test_trimming_keeps_every_repeated_window_and_nothing_of_a_lone_segment(texts, anchor_bytes, extra_bytes):
+    texts, size = [*texts, b"0123456789"], anchor_bytes + extra_bytes
+    cut = [(text, *own) for text, found in zip(texts, segments_of(texts, size, anchor_bytes)) for own in found]
+    parts = [text[start:end] for text, start, end, _ in cut]
+    groups = np.array([int.from_bytes(text[at : at + anchor_bytes], "big") for text, _, _, at in cut])
+    data, ends = b"".join(parts), np.cumsum([len(part) for part in parts])
+    uses = Counter(part[start : start + size] for part in parts for start in range(len(part) - size + 1))
+
+    begins, stops = shared_extents(data, ends, groups, size, anchor_bytes)
+    for part, end, begin, stop in zip(parts, ends, begins, stops):
+        repeated = (start for start in range(end - len(part), end - size + 1) if uses[data[start : start + size]] > 1)
+        assert end - len(part) <= begin <= stop <= end and all(begin <= start <= stop - size for start in repeated)
+    assert stops[-1] - begins[-1] == anchor_bytes
+
+
+def test_a_repeated_row_is_no_copy_of_itself_where_it_shares_a_passage(spark):
+    passage = corpus.prose(90, 0)
+    first, second = (f"{corpus.prose(80, seed)} {passage} {corpus.prose(80, seed + 10)}" for seed in (1, 2))
+    assert_equals_brute_force(spark, [(1, first)] * 4 + [(2, second)] * 2, 200, keep_first=True)
+
+
 def test_later_copies_go_and_the_first_stays(spark):
     exactly, one_short = "".join(f"{number:03d}," for number in range(100)), "".join(map(str, range(100, 233)))
     rows = corpus.awkward_rows()
