@@ -251,18 +251,23 @@ def _match_suffixes(fetched: Lookup, search: _Search) -> DataFrame:
 
 
 def _fetch(rivals: DataFrame, passages: DataFrame, max_group: int) -> Lookup:
-    """The ``data`` of segments, each once."""
+    """The ``data`` of segments, each once. Only repeated rows answer twice, and only then does that take a shuffle."""
     request = F.struct("anchor", "start", "end", (F.col("n_rivals") > max_group).alias("is_crowded"))
     requests = rivals.groupBy(*ROW_KEY, "origin").agg(F.collect_list(request).alias("requests"))
-    requests = lookup(requests, *ROW_KEY, "origin")
+    requests = lookup(requests, *ROW_KEY, "origin", n_segments=F.expr("coalesce(sum(size(requests)), 0)"))
     asked = attach_in_place(requests, passages, "inner")
 
     def answer(data: Column, own: Column) -> Column:
         return own.withField("data", F.substring(data, own["start"] - F.col("origin") + 1, own["end"] - own["start"]))
 
+    def measured(rows: DataFrame) -> Lookup:
+        return lookup(rows, n_crowded=F.count_if("is_crowded"), ready_bytes=total_bytes(rows, "NOT is_crowded"))
+
     answers = let(F.col("data"), lambda data: F.transform("requests", lambda own: answer(data, own)))
-    fetched = asked.select(*ROW_KEY, F.inline(answers)).drop("end").distinct()
-    fetched = lookup(fetched, n_crowded=F.count_if("is_crowded"), ready_bytes=total_bytes(fetched, "NOT is_crowded"))
+    fetched = measured(asked.select(*ROW_KEY, F.inline(answers)).drop("end"))
+    if fetched.n_rows > requests.measures["n_segments"]:
+        repeated, fetched = fetched.table, measured(fetched.table.distinct())
+        discard(repeated)
     discard(requests.table)
     return fetched
 
