@@ -228,8 +228,9 @@ def _combine_copies(passages: DataFrame, search: _Search) -> tuple[DataFrame, Da
     place = F.struct(*_SPANS.names, "origin")
     variants = candidates.groupBy("anchor", "digest")
     variants = store(variants.agg(F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("is_copied")))
-    copied = lookup(variants.where("is_copied").drop("is_copied"), "anchor", "digest")
-    copies = copied.attach(candidates, "inner").where(place != F.col("first") if search.keep_first else "true")
+    copied = variants.where("is_copied").select("anchor", "digest", F.xxhash64("first").alias("first_hash"))
+    copied, is_later = lookup(copied, "anchor", "digest"), F.xxhash64(place) != F.col("first_hash")
+    copies = copied.attach(candidates, "inner").where(is_later if search.keep_first else "true")
     copies = store(stacked(rows.select(*_SPANS.names) for rows in (copies, marks.where("anchor IS NULL"))))
 
     sizes = lookup(variants.groupBy("anchor").agg(F.count("*").alias("n_rivals")).where("n_rivals > 1"), "anchor")
