@@ -6,8 +6,9 @@
 3. The candidates' tries are broadcast. All positions of a block of text advance through them together, word by
    word. The states that they reach are counted, and the tasks' counts are summed.
 
-Where buckets or tries are too large to broadcast, each shard of them stays in one task, and the blocks send
-it their distinct phrases.
+Where buckets or tries are too large to broadcast, each shard of them stays in one task, and the blocks send it their
+distinct phrases, one length at a time. A bitmap of the frequent phrases of one length holds back those of the next
+that Apriori rules out. It needs a few bits where a trie needs many bytes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -31,6 +33,7 @@ from halfstar.llm.frames import lookup, store, utf8
 from halfstar.llm.tokens import tokenize
 from halfstar.operators.lookup import Lookup
 from halfstar.sources.scratch import discard
+from halfstar.sources.tables import stacked
 
 UNKNOWN_LANG = "und"
 
@@ -43,7 +46,8 @@ _BUCKETS = 5
 _RANGE_BITS = 20
 _CANDIDATES_PER_TRIE = 500_000
 _MIN_BYTES_PER_CANDIDATE = 8
-# A text's phrases of up to four words take about eight times its bytes.
+_BITS_PER_FREQUENT_PHRASE = 64
+# A text's phrases of four words take about three times its bytes.
 _TEXT_BYTES_PER_SHARD = 2**22
 # The shard under which a task reports how many words it has read.
 _ALL_WORDS = -1
@@ -70,8 +74,11 @@ def count_phrases(
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), utf8("text").alias("data"))
     job = _Counting(min_count, max_words, texts.agg(F.sum(F.length("data"))).first()[0] or 1)
     tries = _candidate_tries(texts, job, broadcast_bytes)
-    counts = _count_at_shards(texts, job) if tries is None else _count_in_place(texts, job, tries)
-    return store(counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n")))
+    parts = _count_by_length(texts, job, broadcast_bytes) if tries is None else [_count_in_place(texts, job, tries)]
+    phrases = stacked(parts).groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
+    counts = store(phrases.agg(F.sum("n").alias("n")))
+    discard(*parts)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -236,23 +243,53 @@ def _count_in_place(texts: DataFrame, job: _Counting, tries: _Tries) -> DataFram
     return visits.groupBy("lang", "shard").applyInArrow(total, _COUNT_COLUMNS)
 
 
-def _count_at_shards(texts: DataFrame, job: _Counting) -> DataFrame:
-    """Take the phrases to the shard of their hash. A block sends each once, with its weight."""
+def _count_by_length(texts: DataFrame, job: _Counting, max_bytes: int) -> list[DataFrame]:
+    """The stored counts of each length in turn, until one has no frequent phrase."""
+    levels = [lookup(_count_at_shards(texts, job, 1, None))]
+    while len(levels) < job.max_words and levels[-1].n_rows:
+        shorter = _frequent_bits(levels[-1], len(levels), max_bytes)
+        levels.append(lookup(_count_at_shards(texts, job, len(levels) + 1, shorter)))
+        if shorter:
+            shorter.destroy()
+    return [level.table for level in levels]
+
+
+def _frequent_bits(level: Lookup, length: int, max_bytes: int) -> Broadcast | None:
+    """A bitmap with the buckets of some counted phrases set, or None if ``max_bytes`` allow under a bit for each."""
+    n_ranges = min(math.ceil(_BITS_PER_FREQUENT_PHRASE * level.n_rows / 2**_RANGE_BITS), 8 * max_bytes >> _RANGE_BITS)
+    if n_ranges << _RANGE_BITS < level.n_rows:
+        return None
+    phrases = level.table.selectExpr("lang", "phrase AS data")
+    bitmap = _heavy_buckets(phrases, _Counting(min_count=1, max_words=length, n_bytes=level.n_bytes), n_ranges)
+    return phrases.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _count_at_shards(texts: DataFrame, job: _Counting, length: int, shorter: Broadcast | None) -> DataFrame:
+    """Take the phrases of one length to the shard of their hash. A block sends each once, with its weight.
+
+    A phrase stays behind if, without its first or its last word, it is missing from the bitmap ``shorter``.
+    """
     n_shards = math.ceil(job.n_bytes / _TEXT_BYTES_PER_SHARD)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in job.blocks(batches):
-            for length, hashes in block.hashes():
-                starts, weights = block.distinct(np.flatnonzero(block.reach >= length), length)
-                homes = (hashes[starts] >> 31) % n_shards
-                order, (shards, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
-                lines = pc.binary_join(lists_of(block.spell(starts[order], length), sizes), b"\n")
-                group = pa.repeat(block.lang, len(shards)), np.full(len(shards), length), shards
-                columns = [*group, lines, lists_of(weights[order].astype(np.int32), sizes)]
-                yield pa.record_batch(columns, ["lang", "length", "shard", "lines", "weights"])
+            is_wanted = block.reach >= length
+            for n_words, hashes in itertools.islice(block.hashes(), length):
+                if shorter and n_words == length - 1:
+                    may_be_frequent = _is_set(shorter.value, hashes)
+                    is_wanted[:-1] &= may_be_frequent[:-1] & may_be_frequent[1:]
+            if not is_wanted.any():
+                continue
+            starts, weights = block.distinct(np.flatnonzero(is_wanted), length)
+            homes = (hashes[starts] >> 31) % n_shards
+            order, (shards, sizes) = np.argsort(homes, kind="stable"), np.unique(homes, return_counts=True)
+            lines = pc.binary_join(lists_of(block.spell(starts[order], length), sizes), b"\n")
+            weights = lists_of(weights[order].astype(np.int32), sizes)
+            langs = pa.repeat(block.lang, len(shards))
+            yield pa.record_batch({"lang": langs, "shard": shards, "lines": lines, "weights": weights})
 
     def count(sent: pa.Table) -> pa.Table:
-        lang, length = sent["lang"][0].as_py(), sent["length"][0].as_py()
+        lang = sent["lang"][0].as_py()
         block = _Block.parse(lang, _as_lines(sent["lines"].combine_chunks()), length)
         weights = pc.list_flatten(sent["weights"]).to_numpy()
         found = [_rows(lang, [b""], [weights.sum()])[: length == 1]]
@@ -264,8 +301,8 @@ def _count_at_shards(texts: DataFrame, job: _Counting) -> DataFrame:
             found.append(job.frequent(lang, trie, np.bincount(states, weights[starts // length]).astype(int)))
         return pa.Table.from_batches(found)
 
-    sent = texts.mapInArrow(send, "lang string, length bigint, shard bigint, lines binary, weights array<int>")
-    return sent.groupBy("lang", "length", "shard").applyInArrow(count, _COUNT_COLUMNS)
+    sent = texts.mapInArrow(send, "lang string, shard bigint, lines binary, weights array<int>")
+    return sent.groupBy("lang", "shard").applyInArrow(count, _COUNT_COLUMNS)
 
 
 def _candidates(block: _Block, heavy: np.ndarray, n_shards: int) -> Iterator[tuple[int, pa.Array]]:
@@ -275,8 +312,7 @@ def _candidates(block: _Block, heavy: np.ndarray, n_shards: int) -> Iterator[tup
         if length == 1:
             first_words = hashes
         starts = np.flatnonzero(may_be_frequent & (block.reach >= length))
-        buckets = hashes[starts] % (8 * len(heavy))
-        starts = starts[heavy[buckets >> 3] << (buckets & 7) & 128 > 0]
+        starts = starts[_is_set(heavy, hashes[starts])]
         is_candidate = np.zeros(len(block.codes) + 1, bool)
         is_candidate[starts] = True
         may_be_frequent = is_candidate[:-1] & is_candidate[1:]
@@ -285,6 +321,11 @@ def _candidates(block: _Block, heavy: np.ndarray, n_shards: int) -> Iterator[tup
             yield shard, block.spell(starts[own], length)
 
 
+def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    buckets = hashes % (8 * len(bitmap))
+    return bitmap[buckets >> 3] << (buckets & 7) & 128 > 0
+
+
 def _load_tries(built: Lookup) -> _Tries:
     tries: _Tries = {}
     for lang, words, *arrays in built.table.collect():

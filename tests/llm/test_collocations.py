@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from halfstar.llm import phrase_counts
 from halfstar.llm.collocations import mine_collocations, rank_collocations
 from halfstar.llm.double_array import PhraseTrie
+from halfstar.llm.frames import lookup
 from halfstar.llm.phrase_counts import count_phrases
 from halfstar.llm.queries import top_collocations
 from tests.checking import rows_of
@@ -85,7 +86,7 @@ def test_the_arrays_stay_full_although_some_words_precede_all_others():
     assert (trie.check >= 0).mean() > 0.8
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**26, 0], ids=["in place", "at shards"])
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 2**10, 0], ids=["in place", "pruned at shards", "at shards"])
 @pytest.mark.parametrize("min_count", [1, 7])
 def test_counts_equal_plain_counting(spark, monkeypatch, broadcast_bytes, min_count):
     # Crowded buckets and several shards, as on a large corpus.
@@ -97,6 +98,14 @@ def test_counts_equal_plain_counting(spark, monkeypatch, broadcast_bytes, min_co
     assert rows_of(count_phrases(documents(spark, rows), min_count, 4, broadcast_bytes)) == sorted(expected)
 
 
+def test_a_phrase_travels_only_if_both_its_shorter_parts_are_in_the_bitmap(spark):
+    texts = spark.createDataFrame([("en", b"a b c d. b c"), ("de", b"b c")], "lang string, data binary")
+    words = lookup(spark.createDataFrame([("en", b"b"), ("en", b"c"), ("de", b"b")], "lang string, phrase binary"))
+    job, shorter = phrase_counts._Counting(1, 2, 15), phrase_counts._frequent_bits(words, 1, 2**17)
+    assert len(shorter.value) == 2**17 and phrase_counts._frequent_bits(words, 1, 2**17 - 1) is None
+    assert phrase_counts._count_at_shards(texts, job, 2, shorter).collect() == [("en", b"b c", 2)]
+
+
 def test_a_very_long_text_is_counted_whole(spark):
     rows = [("en", "to and fro " * 500_000 + "the end. " * 30), ("en", f"{'x' * 300_000} y," * 30)]
     found = {row.phrase: row.n for row in count_phrases(documents(spark, rows)).collect()}
