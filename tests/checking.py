@@ -61,6 +61,12 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle files that a local session holds."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 @contextlib.contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""
