@@ -41,7 +41,7 @@ _EVIDENCE = ("movie_counts", "user_counts", "user_total", "user_squares")
 # A user's spread and levels, and a movie's levels, count as much as the site's after this many ratings.
 _USER_PRIOR, _MOVIE_PRIOR = 10, 30
 _LEAST_CHANCE = 1e-7
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 512
 _MAX_PASSES = 40
 # The fit stops when a further step would lower the mean log loss by less.
 _TOLERANCE = 1e-5
@@ -55,6 +55,11 @@ class Site(NamedTuple):
 
     def terms(self, evidence: Sequence[pa.Array], own: np.ndarray | None = None) -> np.ndarray:
         """The model's terms by row, level and number. Each row's ``own`` rating, if given, is left out of its sums."""
+        features, mix = self.features(evidence, own)
+        return (mix @ features).transpose(2, 0, 1)
+
+    def features(self, evidence: Sequence[pa.Array], own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The terms as a product: features by level, number and row, and their mix by level, term and feature."""
         movie, user = (to_matrix(counts, len(LEVELS)) for counts in evidence[:2])
         total, squares = (sums.to_numpy() for sums in evidence[2:])
         shares, mu = np.array(self.shares), _STARS @ self.shares
@@ -78,9 +83,14 @@ class Site(NamedTuple):
             (habits, [_IS_HALF]),
             ([b_movie + b_user, width], _ENDS),
         ]
-        by_row, by_level = zip(*(term for factors in products for term in itertools.product(*factors)))
-        seen = [np.log1p(user / (shares * _USER_PRIOR)), np.log1p(movie / (shares * _MOVIE_PRIOR))]
-        return np.dstack([np.column_stack(by_row)[:, None] * np.column_stack(by_level), *seen])
+        seen = [np.log1p(user / (shares * _USER_PRIOR)).T, np.log1p(movie / (shares * _MOVIE_PRIOR)).T]
+        products.append((seen, [np.ones(len(LEVELS))]))
+        uses = [(values, scales) for by_row, scales in products for values in by_row]
+        features = np.empty((len(LEVELS), len(uses), len(movie)))
+        for number, (values, _) in enumerate(uses):
+            features[:, number] = values
+        numbers, by_level = zip(*((number, scale) for number, (_, scales) in enumerate(uses) for scale in scales))
+        return features, np.array(by_level).T[:, :, None] * np.eye(len(uses))[list(numbers)]
 
 
 @dataclass(frozen=True)
@@ -186,13 +196,7 @@ def _derivatives(site: Site, weights: np.ndarray, examples: DataFrame) -> tuple[
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 + size + size**2)
         for block in (batch[some] for batch in batches for some in _blocks(len(batch))):
-            own = block["rating"].to_numpy()
-            terms, is_given = site.terms(block.columns[:-1], own), own[:, None] == _STARS
-            log_chances = _log_chances(terms, weights)
-            expected = np.einsum("rl,rlt->rt", np.exp(log_chances), terms)
-            scaled = (terms * np.exp(log_chances / 2)[..., None]).reshape(-1, size)
-            gradient, curvature = (expected - terms[is_given]).sum(axis=0), scaled.T @ scaled - expected.T @ expected
-            sums += np.hstack([-log_chances[is_given].sum(), gradient, curvature.ravel()])
+            sums += _block_derivatives(site, weights, block)
         yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
 
     totals = np.zeros(1 + size + size**2)
@@ -200,3 +204,20 @@ def _derivatives(site: Site, weights: np.ndarray, examples: DataFrame) -> tuple[
         found = examples.mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value").toArrow()
     totals[found[0].to_numpy()] = found[1].to_numpy()
     return totals[0], totals[1 : 1 + size], totals[1 + size :].reshape(size, size)
+
+
+def _block_derivatives(site: Site, weights: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
+    """A block's sums, end to end. They are taken over the features, which are half as many as the terms."""
+    own = block["rating"].to_numpy()
+    (features, mix), is_given = site.features(block.columns[:-1], own), own == _STARS[:, None]
+    scores = ((weights @ mix)[:, None] @ features)[:, 0]
+    scores -= scores.max(axis=0)
+    odds = np.exp(scores)
+    total = odds.sum(axis=0)
+    chances = odds / total
+    weighted = features * chances[:, None]
+    expected = np.hstack(mix) @ weighted.reshape(-1, len(own))
+    gradient = (mix @ (features @ (chances - is_given)[:, :, None])).sum(axis=0)
+    squares = (mix @ (weighted @ features.transpose(0, 2, 1)) @ mix.transpose(0, 2, 1)).sum(axis=0)
+    loss = np.log(total).sum() - scores[is_given].sum()
+    return np.hstack([loss, gradient.ravel(), (squares - expected @ expected.T).ravel()])

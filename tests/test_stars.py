@@ -4,7 +4,7 @@ import pytest
 
 from halfstar.functions.vectors import from_matrix
 from halfstar.operators.splits import Split
-from halfstar.operators.stars import Site, StarModel
+from halfstar.operators.stars import _EVIDENCE, Site, StarModel, _block_derivatives
 from halfstar.plans.preparation import development_split
 from halfstar.plans.recommendation import star_probabilities
 from tests import made_up
@@ -61,3 +61,17 @@ def test_leaving_a_rating_out_gives_the_terms_of_a_history_without_it():
 def test_without_ratings_all_levels_are_equally_likely(frame):
     (row,) = StarModel.fit(frame("ratings", [])).predict(frame("score_requests", [(1, 1, 1, 0)])).collect()
     assert row.probabilities == pytest.approx([0.1] * 10)
+
+
+def test_derivatives_from_features_equal_those_from_all_terms():
+    site, chance = Site([0.1] * 10, 0.8), np.random.default_rng(0)
+    levels = chance.integers(0, 10, 40)
+    own, counts = (levels + 1) / 2, (from_matrix(chance.integers(1, 4, (40, 10))) for _ in range(2))
+    block = pa.record_batch([*counts, chance.normal(size=40), np.full(40, 30.0), own], [*_EVIDENCE, "rating"])
+    terms = site.terms(block.columns[:-1], own)
+    weights = chance.normal(0, 0.1, terms.shape[2])
+    chances = np.exp(terms @ weights) / np.exp(terms @ weights).sum(axis=1, keepdims=True)
+    centred, given = terms - np.einsum("rl,rlt->rt", chances, terms)[:, None], (np.arange(40), levels)
+    curvature = np.einsum("rl,rls,rlt->st", chances, centred, centred)
+    expected = np.hstack([-np.log(chances[given]).sum(), -centred[given].sum(axis=0), curvature.ravel()])
+    np.testing.assert_allclose(_block_derivatives(site, weights, block), expected, atol=1e-9)
