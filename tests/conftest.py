@@ -70,3 +70,12 @@ def tastes(spark, tmp_path_factory):
     data_dir = made_up.write_folder(folder / "data", ratings=made_up.numbered(rows))
     development_split(spark, data_dir, str(folder / "split"))
     return {"data_dir": data_dir, "split_dir": str(folder / "split")}
+
+
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory):
+    """3000 ratings by 300 users, of which four in five go to eight popular movies."""
+    pairs = ((index // 10, index % 10 if index % 5 else 10 + index // 5) for index in range(3000))
+    ratings = [(user, movie, 1.0 + (user + user // 3 * movie) % 5, user % 4 * made_up.WEEK) for user, movie in pairs]
+    movies = [(movie, None, ["Heist|Road", "Ghost", None][movie % 3]) for movie in range(2, 600)]
+    return made_up.write_folder(tmp_path_factory.mktemp("skewed"), ratings=made_up.numbered(ratings), movies=movies)
