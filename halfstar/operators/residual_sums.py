@@ -23,7 +23,7 @@ from halfstar.operators.blocks import Blocks, large_keys, map_blocks
 from halfstar.operators.effects import LEVEL_COLUMNS
 from halfstar.operators.lookup import Lookup
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import discard, materialize
 
 SUM_COLUMNS = ("n_fit", "n_held", "n_cold", "fit_sum", "held_sum")
 
@@ -89,12 +89,10 @@ def level_sums(
     blocks = Blocks.deal(rows, movies.measures["n"], large_users, "rating_id", block_rows)
     kernel = _Kernel(settings, folds, movies.measures["means"], later)
 
-    def with_movies(part: DataFrame) -> DataFrame:
-        return movies.attach(part, probe=rows).drop("rating_id", "movie_id", "pieces", "n")
-
-    inputs = with_movies(blocks.rows)
+    rated, unread = movies.attach_skewed(blocks.rows), ("rating_id", "movie_id", "pieces", "n")
+    inputs = rated.drop(*unread)
     if large_users.n_rows:
-        theirs = blocks.gather(with_movies(blocks.rows.where("pieces > 1")))
+        theirs = blocks.gather(rated.where("pieces > 1").drop(*unread))
         whole = _whole_user_sums(materialize(map_blocks(theirs, kernel.user_sums, _USER_SUMS)))
         inputs = inputs.unionByName(whole, allowMissingColumns=True)
     totals = (
@@ -104,7 +102,9 @@ def level_sums(
         .groupBy("fold", "setting", "effect", "level")
         .agg(*(F.sum(name).alias(name) for name in SUM_COLUMNS))
     )
-    return Lookup.store(totals, "fold", "setting", "effect", "level")
+    sums = Lookup.store(totals, "fold", "setting", "effect", "level")
+    discard(rated)
+    return sums
 
 
 def _whole_user_sums(partial: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.lookup import Lookup, attach_all
 from halfstar.operators.sampling import Lottery
 from halfstar.operators.skew import spread
+from halfstar.session import defaults
 from halfstar.sources import files
 from halfstar.sources.scratch import discard, materialize, materialize_measured
 from halfstar.sources.tables import table_path, write_table
@@ -24,6 +25,9 @@ TEST_SHARE = Fraction(1, 5)
 SIDES = ("train", "test", "dropped", "validation")
 
 _PARTITIONS = ("part", "side")
+# With a file open for every side, a task need not sort its rows. Spark starts sorting once it reaches this number.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": str(len(SIDES) + 1)}
+_store_packed = functools.partial(materialize, packed=True)
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,8 @@ class Split:
         """
         rows = rows.withColumn("part", F.expr("if(side = 'validation', side, 'dev')"))
         if not folder:
-            return cls(materialize(rows, _PARTITIONS).drop("part"))
+            with defaults(rows.sparkSession, _UNSORTED):
+                return cls(_store_packed(rows, _PARTITIONS).drop("part"))
         stored = write_table(rows, folder, "sides", _PARTITIONS)
         # An empty partitioned table has no file to tell its columns.
         files.write_note(rows.sparkSession, f"{table_path(folder, 'sides')}/_columns", stored.schema.toDDL())
@@ -136,7 +141,7 @@ def _with_tickets(ratings: DataFrame, *lotteries: Lottery) -> tuple[DataFrame, l
     rows = spread(ratings, "rating_id")
     for lottery in lotteries:
         rows = lottery.with_tickets(rows)
-    rows, found = materialize_measured(rows, counts=level_counts())
+    rows, found = materialize_measured(rows, _store_packed, counts=level_counts())
     return rows, found["counts"]
 
 
@@ -148,7 +153,7 @@ def _set_validation_aside(rows: DataFrame, counts: Sequence[int], lottery: Lotte
     drawn = attach_all(rows.where("drawn"), *_lost_keys(rows)).select(
         *columns, F.when(_is_covered(), "validation").otherwise("dev").alias("side"), (~_is_covered()).alias("returned")
     )
-    drawn, found = materialize_measured(drawn, held=level_counts(where="NOT returned"))
+    drawn, found = materialize_measured(drawn, _store_packed, held=level_counts(where="NOT returned"))
     undrawn = rows.where("NOT drawn").selectExpr(*columns, "'dev' AS side", "false AS returned")
     return undrawn.unionByName(drawn), [n - held for n, held in zip(counts, found["held"])]
 

@@ -58,12 +58,18 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once into a scratch table, which lasts until ``discard`` or the application's end."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), packed: bool = False) -> DataFrame:
+    """Compute the rows once into a scratch table, which lasts until ``discard`` or the application's end.
+
+    ``packed`` suits plain ratings: whole numbers are stored as differences, and other values by dictionary.
+    """
     spark = rows.sparkSession
     folder = files.NewFolder(spark, _scratch_folder(spark, shared_folder(spark)), "table")
     # Ids, hashes and residuals hardly repeat, so a dictionary pays only for text.
     encoding = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
+    if packed:
+        encoding = {f"parquet.enable.dictionary#{name}": kind != "bigint" for name, kind in rows.dtypes}
+        encoding["parquet.writer.version"] = "v2"
     with defaults(spark, QUERY_SETTINGS):
         writer = rows.write.mode("append").option("parquet.enable.dictionary", False).options(**encoding)
         writer.parquet(folder.path, partitionBy=list(partition_by) or None)
