@@ -67,6 +67,18 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
+@contextlib.contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, says how many rows each of its stages wrote to a shuffle."""
+    context, sizes = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield sizes
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), range(first_job, context.dagScheduler().numTotalJobs())
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 @contextlib.contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""
