@@ -2,12 +2,12 @@
 
 Each scan sums, for every level of every effect, what the variants have left so far. Variants that
 agree in their first effects share those sums, so all 24 orders of four effects take four scans.
-For many penalties of one structure, ``sweep`` is the better tool.
+For many penalties of one structure, ``sweep`` is the better tool, and for errors alone ``variant_errors``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -60,15 +60,6 @@ class ModelFamily:
         )
         return " - ".join(["rating", "double(NULL)" if self.mu is None else f"{self.mu!r}D", *values])
 
-    def score(self, rows: DataFrame, named: Mapping[str, Variant]) -> DataFrame:
-        """``model`` and ``rmse`` for every named variant, from one scan; null if any row is unscored."""
-        errors = []
-        for name, variant in named.items():
-            seen = " AND ".join(["true", *(f"count(n_{term.effect}) = count(*)" for term in variant)])
-            errors.append(f"'{name}', if({seen}, sqrt(sum(pow({self.residual(variant)}, 2)) / count(*)), NULL)")
-        totals = self.attach(rows).agg(F.expr(f"map({', '.join(errors)}) AS errors"))
-        return totals.select(F.explode("errors").alias("model", "rmse"))
-
     def _sum_residuals(self, rows: DataFrame, effects: Sequence[str]) -> None:
         """Rebuild the tables of these effects in one aggregation, in which a row counts once for each."""
         sums = []

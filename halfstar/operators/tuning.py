@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_year
 from halfstar.functions.hashing import hashed_fold
 from halfstar.operators.effects import ALL_EFFECTS, DEFAULT_LAM, LEVEL_COLUMNS, MOVIE_USER, TIMELESS_EFFECTS, model_name
-from halfstar.operators.family import ModelFamily, variant_of
+from halfstar.operators.family import variant_of
 from halfstar.operators.residual_sums import Folds, Penalties
 from halfstar.operators.splits import Split
 from halfstar.operators.sweep import holdout_errors
+from halfstar.operators.variant_errors import variant_errors
 from halfstar.sources.scratch import discard, materialize
 from halfstar.sources.tables import local_table
 
@@ -105,7 +106,7 @@ def ablation(split: Split, lam: float = DEFAULT_LAM) -> DataFrame:
 def order_comparison(split: Split, lam: float = DEFAULT_LAM) -> DataFrame:
     """The test error of every order in which the four effects can be fitted."""
     orders = {model_name(order): variant_of(order, lam) for order in itertools.permutations(ALL_EFFECTS)}
-    return ModelFamily(split.train, orders.values()).score(split.test, orders)
+    return variant_errors(split.train, split.test, orders)
 
 
 def cross_validation(rows: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds: int = 5, seed: int = 1) -> DataFrame:
