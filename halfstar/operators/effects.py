@@ -70,7 +70,8 @@ class EffectModel:
         those of the model that is there, which stays loadable until the new one is complete.
         """
         # From here on a row stands for n ratings, and total is what the effects so far leave of their sum.
-        rows = rows.withColumns({"n": F.expr(weight), "total": F.expr(f"{weight} * rating")})
+        keys = dict.fromkeys(LEVEL_COLUMNS[effect] for effect in effects)
+        rows = rows.selectExpr(*keys, f"{weight} AS n", f"{weight} * rating AS total")
         sums = F.sum("n").alias("n"), F.sum("total").alias("total")
         slot = _free_slot(rows.sparkSession, folder) if folder else None
         if not effects:

@@ -54,3 +54,10 @@ def test_large_effects_are_exact_and_only_keys_are_sent_to_the_users(spark, skew
         assert_same(EffectModel.fit(model_rows(spark, skewed_dir), effects).to_table(), expected)
     (rows,) = sent
     assert set(map(str, rows.schema.types)) <= {"int64", "date32[day]"}
+
+
+def test_only_what_the_fit_reads_is_sent_to_the_rare_movies(spark, skewed_dir):
+    effects = ["movie", "user"]
+    with shuffled_to_meet(spark, "movie_id") as sent:
+        EffectModel.fit(model_rows(spark, skewed_dir, effects), effects)
+    assert [rows.column_names for rows in sent] == [["movie_id", "user_id", "n", "total"]]
