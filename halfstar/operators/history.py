@@ -3,75 +3,175 @@
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.operators.effects import DEFAULT_LAM
 from halfstar.operators.lookup import Lookup, attach_all
-from halfstar.operators.matching import join_on_grid, pair_grid
+from halfstar.operators.matching import PAIRS_PER_PIECE, join_on_grid, pair_grid
+from halfstar.operators.parcels import PARCELS, in_parcels, pack, unpack
 from halfstar.session import concurrently
-from halfstar.sources.scratch import discard, materialize
+from halfstar.sources.scratch import discard, materialize, materialize_measured, resting_on
+
+SLICE_ROWS = 2_000_000
+# A user is busy if their ratings times their moments exceed this many times their sum, or one task's pairs.
+BUSY_FROM = 100
 
 _BEFORE_ALL = -(2**63)
 _PAIR = ("user_id", "movie_id")
+_SAMPLES_PER_SLICE = 100
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @contextlib.contextmanager
 def totals_before(probes: DataFrame, events: DataFrame, keys: Sequence[str], *values: str) -> Iterator[DataFrame]:
     """For the length of a block: the probes, with sums of ``values`` over their key's events before their ``time``.
 
-    Keys and times are whole numbers and never null. Both sides are sorted together by range, so a key of any
-    size is shared by many tasks. Each task sums what it sees, and is told afterwards what its first key had
-    gathered in the tasks before.
+    Keys and times are whole numbers and never null. Both sides are cut into the same slices of time, so a key of
+    any size is shared by many tasks, and the probes of one moment stay together. Each slice sums its own events,
+    and is told what the keys that it asks for had gathered in the slices before. The events are read three times.
     """
-    steps = events.groupBy(*keys, "time").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in values))
-    asking = probes.selectExpr("*", *(f"0 AS {name}" for name in values), "false AS _is_step")
-    both = asking.unionByName(steps.selectExpr("*", "true AS _is_step"), allowMissingColumns=True)
-    ordered = both.repartitionByRange(*keys, "time", "_is_step", F.hash(*probes.columns))
-    ordered = ordered.sortWithinPartitions(*keys, "time", "_is_step").withColumn("_task", F.spark_partition_id())
-
-    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The probes with their sums within the task, and the task's last row again as a step."""
-        last = None
-        for batch in filter(len, batches):
-            columns, is_new = dict(zip(batch.schema.names, batch.columns)), np.zeros(len(batch), bool)
-            for key in keys:
-                is_new[1:] |= np.diff(batch[key].to_numpy()) != 0
-            firsts = np.maximum.accumulate(is_new * np.arange(len(batch)))
-            goes_on = last and all(batch[key][0].as_py() == last[key] for key in keys)
-            for name in values:
-                running = np.append(0, np.cumsum(batch[name].to_numpy()))
-                columns[name] = running[1:] - running[firsts] + ((firsts == 0) * last[name] if goes_on else 0)
-            summed = pa.RecordBatch.from_pydict(columns, batch.schema)
-            (last,) = summed[-1:].to_pylist()
-            yield summed.filter(~batch["_is_step"].to_numpy(zero_copy_only=False))
-        if last:
-            yield pa.RecordBatch.from_pylist([last | {"_is_step": True}], summed.schema)
-
-    local = materialize(ordered.mapInArrow(accumulate, ordered.schema))
-    so_far = (F.sum(name).over(Window.partitionBy(*keys).orderBy("_task")).alias(f"_{name}") for name in values)
-    next_task = F.lead("_task").over(Window.orderBy("_task")).alias("_task")
-    handed_on = Lookup.store(local.where("_is_step").select(*keys, *so_far, next_task), "_task", *keys)
-    totals = (f"{name} + coalesce(_{name}, 0) AS {name}" for name in values)
-    yield handed_on.attach(local.where("NOT _is_step")).selectExpr(*probes.columns, *totals)
-    discard(local, handed_on.table)
+    probes, found = materialize_measured(probes, n=F.count("*"), first=F.min("time"), last=F.max("time"))
+    first, last = (_BEFORE_ALL if found[end] is None else found[end] for end in ("first", "last"))
+    # No probe can tell the events before the first one apart, and none sees those from the last one on.
+    time = F.greatest("time", F.lit(max(first - 1, _BEFORE_ALL))).cast("bigint").alias("time")
+    sums = events.agg(*(F.sum(name).alias(name) for name in values)).schema
+    amounts = (F.coalesce(field.name, F.lit(0)).cast(field.dataType).alias(field.name) for field in sums)
+    steps = events.where(F.col("time") < last).select(*(F.col(key).cast("bigint") for key in keys), time, *amounts)
+
+    n_rows = found["n"] + steps.count()
+    count = max(math.ceil(n_rows / SLICE_ROWS), probes.sparkSession.sparkContext.defaultParallelism)
+    share = min(count * _SAMPLES_PER_SLICE / max(n_rows, 1), 1.0)
+    times = np.sort(probes.select("time").union(steps.select("time")).sample(share, 0).toArrow()["time"].to_numpy())
+    cuts = times[np.arange(1, count) * len(times) // count] if len(times) else times
+    slices = _Slices(cuts, list(keys), list(values), to_arrow_schema(probes.schema), to_arrow_schema(steps.schema))
+
+    def gathered(parcels: DataFrame) -> DataFrame:
+        return parcels.repartitionById(count, "block")
+
+    asking = in_parcels(probes.withColumn("block", F.hash(*probes.columns)), slices.pack_probes)
+    adding = in_parcels(steps.withColumn("block", F.hash(*keys, "time")), slices.pack_steps)
+    sliced = gathered(asking.withColumn("is_step", F.lit(False)).union(adding.withColumn("is_step", F.lit(True))))
+    turnovers = gathered(sliced.groupBy("block").applyInArrow(lambda parcels: slices.turnovers(parcels), PARCELS))
+    openings = gathered(turnovers.groupBy("block").applyInArrow(lambda parcels: slices.openings(parcels), PARCELS))
+    met = sliced.groupBy("block").cogroup(openings.groupBy("block"))
+    yield met.applyInArrow(lambda own, opened: slices.answers(own, opened), T.StructType([*probes.schema, *sums]))
+    discard(probes)
+
+
+@dataclass(frozen=True)
+class _Slices:
+    """The work of ``totals_before`` within tasks. A time that recurs among the ``cuts`` fills several slices."""
+
+    cuts: np.ndarray
+    keys: list[str]
+    values: list[str]
+    probes: pa.Schema
+    steps: pa.Schema
+
+    def pack_probes(self, probes: pa.Table) -> pa.Table:
+        """Parcels for the slices. The hash in ``block`` picks one from the first half of those that a time has."""
+        probes = probes.take(np.lexsort([probes[name].to_numpy() for name in (*self.keys, "time")]))
+        first, last = self._reach(probes)
+        return pack(_with(probes, block=first + probes["block"].to_numpy() % ((last - first) // 2 + 1)))
+
+    def pack_steps(self, events: pa.Table) -> pa.Table:
+        """The same for events, summed by key and time. They take the second half, as they come after the probes."""
+        steps = _summed(events, [*self.keys, "time", "block"], self.values)
+        steps = steps.sort_by([(name, "ascending") for name in (*self.keys, "time")])
+        first, last = self._reach(steps)
+        return pack(_with(steps, block=last - steps["block"].to_numpy() % ((last - first) // 2 + 1)))
+
+    def turnovers(self, parcels: pa.Table) -> pa.Table:
+        """What one slice adds to each key and whether it ``asks`` for it, dealt by key. Its number is the ``time``."""
+        asked, steps = self._opened(parcels, pa.schema(self.probes.field(name) for name in self.keys or ["time"]))
+        asking, adding, n_keys = _numbered(asked, steps, self.keys)
+        columns, mixed = {}, np.zeros(n_keys, np.uint64)
+        for key in self.keys:
+            ids = columns[key] = np.empty(n_keys, np.int64)
+            ids[asking], ids[adding] = asked[key].to_numpy(), steps[key].to_numpy()
+            mixed = (mixed + ids.view(np.uint64)) * _MULTIPLIER
+        for name in self.values:
+            amounts = steps[name].to_numpy()
+            columns[name] = np.zeros(n_keys, amounts.dtype)
+            np.add.at(columns[name], adding, amounts)
+        columns["time"] = np.full(n_keys, parcels["block"][0].as_py(), np.int64)
+        columns["asks"] = np.bincount(asking, minlength=n_keys) > 0
+        columns["block"] = ((mixed >> np.uint64(32)) % (len(self.cuts) + 1)).astype(np.int32)
+        return pack(pa.table(columns).sort_by([(name, "ascending") for name in self.keys or ["time"]]))
+
+    def openings(self, parcels: pa.Table) -> pa.Table:
+        """From all turnovers of some keys: their totals at the start of each slice that asks for them."""
+        turnovers = unpack(parcels["parcel"], self.steps.append(pa.field("asks", pa.bool_())))
+        asked = turnovers.filter(turnovers["asks"]).select([*self.keys, "time"])
+        return pack(_with_totals(asked, turnovers, self.keys, self.values).rename_columns({"time": "block"}))
+
+    def answers(self, parcels: pa.Table, openings: pa.Table) -> pa.Table:
+        """One slice's probes with their totals."""
+        probes, steps = self._opened(parcels, self.probes)
+        opened = unpack(openings["parcel"], self.steps.remove(len(self.keys)))
+        opened = _with(opened, time=np.full(len(opened), _BEFORE_ALL))
+        steps = pa.concat_tables([steps, opened], promote_options="default")
+        return _with_totals(probes, steps, self.keys, self.values)
+
+    def _reach(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        times = rows["time"].to_numpy()
+        return np.searchsorted(self.cuts, times, "left"), np.searchsorted(self.cuts, times, "right")
+
+    def _opened(self, parcels: pa.Table, probes: pa.Schema) -> tuple[pa.Table, pa.Table]:
+        both, is_step = parcels["parcel"], parcels["is_step"].to_numpy()
+        return unpack(both.filter(~is_step), probes), unpack(both.filter(is_step), self.steps)
+
+
+def _with(rows: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
+def _summed(rows: pa.Table, keys: Sequence[str], values: Sequence[str]) -> pa.Table:
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+    return sums.rename_columns({f"{name}_sum": name for name in values})
+
+
+def _numbered(probes: pa.Table, steps: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Both tables' keys as gapless numbers from 0, and how many there are."""
+    numbers, n_keys = np.zeros(len(probes) + len(steps), np.int64), 1
+    for position, key in enumerate(keys):
+        encoded = pa.array(np.concatenate([probes[key].to_numpy(), steps[key].to_numpy()])).dictionary_encode()
+        if position:
+            encoded = pa.array(numbers * len(encoded.dictionary) + encoded.indices.to_numpy()).dictionary_encode()
+        numbers, n_keys = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    return numbers[: len(probes)], numbers[len(probes) :], n_keys
+
+
+def _with_totals(probes: pa.Table, steps: pa.Table, keys: Sequence[str], values: Sequence[str]) -> pa.Table:
+    """The probes, with the sums over their key's steps at earlier times."""
+    asking, adding, n_keys = _numbered(probes, steps, keys)
+    times, ranks = np.unique(steps["time"].to_numpy(), return_inverse=True)
+    places = adding * (len(times) + 1) + ranks
+    order = np.argsort(places)
+    starts = np.append(0, np.cumsum(np.bincount(adding, minlength=n_keys)))[asking]
+    ends = np.searchsorted(places[order], asking * (len(times) + 1) + np.searchsorted(times, probes["time"].to_numpy()))
+    running = {name: np.append(0, np.cumsum(steps[name].to_numpy()[order])) for name in values}
+    return _with(probes, **{name: sums[ends] - sums[starts] for name, sums in running.items()})
 
 
 def scores_as_of(requests: DataFrame, ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """For each request, the mean and the movie and user effects of a fit on the ratings ``known`` before its ``ts``.
 
     No model is fitted per request: all three follow from running totals. A null time has no history, and a null
-    id no rows in it.
+    id no rows in it. The ratings are read several times, so they should come from stored tables.
     """
     spark, penalty = ratings.sparkSession, f"{float(lam)!r}D"
-    rated = ratings.groupBy(*_PAIR, F.col("known").alias("time"))
-    rated = rated.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    asked = requests.selectExpr("request_id", *_PAIR, f"coalesce(ts, {_BEFORE_ALL}) AS time").distinct()
-    rated, asked = concurrently(spark, lambda: materialize(rated), lambda: materialize(asked))
+    rated = ratings.selectExpr(*_PAIR, "known AS time", "1L AS n", "rating AS total")
+    asked = materialize(requests.selectExpr("request_id", *_PAIR, f"coalesce(ts, {_BEFORE_ALL}) AS time").distinct())
 
     def as_of(keys: Sequence[str], *columns: str) -> Lookup:
         with totals_before(asked.select(*keys, "time").dropna().distinct(), rated, keys, "n", "total") as totals:
@@ -83,7 +183,6 @@ def scores_as_of(requests: DataFrame, ratings: DataFrame, lam: float = DEFAULT_L
         lambda: as_of(["movie_id"], "n AS n_movie", "total AS movie_total"),
         lambda: as_of([], "n AS n_known", "try_divide(total, n) AS mu"),
     )
-    discard(rated)
     rows = attach_all(asked, *lookups).fillna(0, ["n_movie", "n_user"]).selectExpr(
         *("request_id", "n_known", "n_movie", "n_user", "mu"),
         f"if(n_movie > 0, (movie_total - n_movie * mu) / (n_movie + {penalty}), 0D) AS b_movie",
@@ -97,13 +196,17 @@ def _user_sums(moments: DataFrame, rated: DataFrame, penalty: str) -> Lookup:
 
     A movie's effect is ``(total - n * mu) / (n + lam)``, so both sums can be had without the mean.
     """
+    moments = materialize(moments)
     readings = movie_readings(moments, rated)
     settled, unsettled = readings.where("times IS NOT NULL"), readings.where("times IS NULL").drop("times")
+    repeated = Lookup.store(unsettled.select(*_PAIR).distinct(), *_PAIR)
+    repeats = repeated.attach(rated.withColumnRenamed("n", "times"), "left_semi")
     with (
-        totals_before(unsettled, rated.withColumnRenamed("n", "times"), _PAIR, "times") as counted,
+        totals_before(unsettled, repeats, _PAIR, "times") as counted,
         totals_before(settled.unionByName(counted), rated, ["movie_id"], "n", "total") as read,
     ):
-        parts = read.groupBy("user_id", F.col("moment").alias("time"), "is_followed").agg(
+        # Both readings around a change belong to the time of that change.
+        parts = read.groupBy("user_id", F.expr("time - int(is_followed AND sign > 0) AS time"), "is_followed").agg(
             F.expr(f"-sum(sign * times * (total / (n + {penalty}))) AS excess"),
             F.expr(f"-sum(sign * times * (n / (n + {penalty}))) AS pull"),
         )
@@ -113,34 +216,55 @@ def _user_sums(moments: DataFrame, rated: DataFrame, penalty: str) -> Lookup:
     with totals_before(moments, changes, ["user_id"], *names) as running:
         both = running.unionByName(parts.where("NOT is_followed"), allowMissingColumns=True).groupBy("user_id", "time")
         sums = Lookup.store(both.agg(*(F.sum(name).alias(name) for name in names)), "user_id", "time")
-    discard(readings, parts)
+    discard(moments, readings, repeated.table, parts)
     return sums
 
 
 def movie_readings(moments: DataFrame, rated: DataFrame) -> DataFrame:
     """The times at which each movie of a user has to be looked up, for the user's effect at their moments.
 
+    Each rating is read at every later moment of its user. Only busy users, for whom that would multiply the work,
+    have their ratings grouped by movie and compared with the movies' changes first.
+    """
+    sides = rated.selectExpr("user_id", "false AS asks").union(moments.selectExpr("user_id", "true AS asks"))
+    sizes = sides.groupBy("user_id").agg(F.expr("count_if(asks) AS n_moments"), F.expr("count(*) AS n_both"))
+    n_readings = F.expr("double(n_moments) * greatest(n_both - n_moments, 1)")
+    is_busy = n_readings > F.least(BUSY_FROM * F.col("n_both"), F.lit(PAIRS_PER_PIECE))
+    busy = Lookup.store(sizes.where(is_busy).drop("n_both"), "user_id")
+
+    lists = busy.select().attach(moments, "left_anti").groupBy("user_id")
+    calm = Lookup.store(lists.agg(F.sort_array(F.collect_list("time")).alias("moments")), "user_id")
+    readings = calm.attach(rated.selectExpr(*_PAIR, "time AS since", "n AS times"), "inner", packed=True)
+    readings = readings.withColumn("time", F.explode("moments")).where("since < time")
+    readings = readings.selectExpr(*_PAIR, "false AS is_followed", "1 AS sign", "time", "times")
+    if not busy.n_rows:
+        return resting_on(readings, calm.table, busy.table)
+    others = _busy_readings(busy.select().attach(moments, "left_semi"), rated, busy)
+    return resting_on(readings.unionByName(others), calm.table, busy.table, others)
+
+
+def _busy_readings(moments: DataFrame, rated: DataFrame, busy: Lookup) -> DataFrame:
+    """The ``movie_readings`` of the users whose ``n_moments`` are given.
+
     A movie is read at every moment of the user, unless it changes less often. Then it ``is_followed``: it is read
     before and after each change, with opposite signs. So neither a hot user nor a hot movie multiplies the work.
     How many ``times`` the user has rated the movie is null where that is not yet their final count.
     """
-    steps = rated.select("movie_id", "time").distinct()
-    sizes = (
-        Lookup.store(moments.groupBy("user_id").agg(F.count("*").alias("n_moments")), "user_id"),
-        Lookup.store(rated.groupBy("movie_id").agg(F.count("*").alias("n_changes")), "movie_id"),
-    )
-    pairs = rated.groupBy(*_PAIR).agg(*map(F.expr, ("min(time) AS since", "max(time) AS latest", "sum(n) AS times")))
-    pairs = attach_all(pairs, *sizes, how="inner")
+    changes = Lookup.store(rated.groupBy("movie_id").agg(F.count("*").alias("n_changes")), "movie_id")
+    pairs = busy.attach(rated, "inner").groupBy(*_PAIR, "n_moments")
+    pairs = changes.attach(pairs.agg(*map(F.expr, ("min(time) AS since", "max(time) AS latest", "sum(n) AS times"))))
     pairs = materialize(pairs.selectExpr("* EXCEPT (n_moments, n_changes)", "2 * n_changes < n_moments AS is_followed"))
 
     looked_up, followed = pairs.where("NOT is_followed"), pairs.where("is_followed")
+    watched = Lookup.store(followed.select("movie_id").distinct(), "movie_id")
+    steps = materialize(watched.attach(rated.select("movie_id", "time"), "left_semi").distinct())
     grids = pair_grid(looked_up, moments, ["user_id"]), pair_grid(followed, steps, ["movie_id"])
     at_moments = join_on_grid(looked_up, moments, grids[0]).selectExpr("*", "time AS read_at", "1 AS sign")
     around = "stack(2, time, -1, time + 1, 1) AS (read_at, sign)"
     readings = at_moments.unionByName(join_on_grid(followed, steps, grids[1]).selectExpr("*", around))
     readings = readings.where("since < read_at").selectExpr(
-        *_PAIR, "is_followed", "sign", "time AS moment", "read_at AS time", "if(latest < read_at, times, NULL) AS times"
+        *_PAIR, "is_followed", "sign", "read_at AS time", "if(latest < read_at, times, NULL) AS times"
     )
     readings = materialize(readings)
-    discard(pairs, *(lookup.table for lookup in (*sizes, *grids)))
+    discard(pairs, steps, *(lookup.table for lookup in (changes, watched, *grids)))
     return readings

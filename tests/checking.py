@@ -75,10 +75,21 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     yield sizes
     context.listenerBus().waitUntilEmpty()
     tracker, jobs = spark.sparkContext.statusTracker(), range(first_job, context.dagScheduler().numTotalJobs())
-    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Past 1000 stages Spark forgets the skipped ones, which wrote nothing, but keeps the last 900 that ran.
+    assert len(stages) < 900
+    for stage in filter(tracker.getStageInfo, stages):
         sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
 
 
+@contextlib.contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, has the sizes of the shuffle files that it left."""
+    before, sizes = shuffle_files(spark), []
+    yield sizes
+    sizes += [path.stat().st_size for path in shuffle_files(spark) - before]
+
+
 @contextlib.contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""
