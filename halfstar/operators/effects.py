@@ -121,22 +121,25 @@ class EffectModel:
         """``mu`` as a column; null if the model saw no rating."""
         return F.lit(self.mu).cast("double")
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add each effect as ``b_<effect>`` and its support as ``n_<effect>``; null for unseen levels."""
+    def attach(self, rows: DataFrame, packed: bool = False) -> DataFrame:
+        """Add each effect as ``b_<effect>`` and its support as ``n_<effect>``; null for unseen levels.
+
+        ``packed`` shuffles fewer bytes to meet large effects, but a later grouping by user can't reuse that shuffle.
+        """
         lookups = (
             table.select(F.expr(f"n AS n_{effect}"), F.expr(f"value AS b_{effect}"))
             for effect, table in self.tables.items()
         )
-        return attach_all(rows, *lookups)
+        return attach_all(rows, *lookups, packed=packed)
 
-    def predict(self, rows: DataFrame, unseen_as_zero: bool = False) -> DataFrame:
+    def predict(self, rows: DataFrame, unseen_as_zero: bool = False, packed: bool = False) -> DataFrame:
         """``attach``, plus the unclipped ``prediction`` and ``n_unseen``, the number of unknown levels.
 
         An unknown level makes the prediction null, unless ``unseen_as_zero`` lets it add nothing.
         """
         terms = (F.expr(f"coalesce(b_{effect}, 0D)" if unseen_as_zero else f"b_{effect}") for effect in self.tables)
         unseen = " + ".join(["0", *(f"int(n_{effect} IS NULL)" for effect in self.tables)])
-        return self.attach(rows).withColumns({"prediction": sum(terms, self.mean), "n_unseen": F.expr(unseen)})
+        return self.attach(rows, packed).withColumns({"prediction": sum(terms, self.mean), "n_unseen": F.expr(unseen)})
 
     def residuals(self, rows: DataFrame) -> DataFrame:
         """``predict``, plus ``residual``: what the model leaves of each rating."""

@@ -124,7 +124,7 @@ class Lookup:
         if self.is_small or self._broadcast_limit <= 0:
             return self.attach_once(rows)
         head = self._most_used(rows, self._broadcast_limit // _HEADS_PER_PLAN)
-        rest = materialize(self.attach(head.select().attach(rows, "left_anti")))
+        rest = materialize(self.attach(head.select().attach(rows, "left_anti"), packed=True))
         return resting_on(head.attach(rows, "inner").unionByName(rest), head.table, rest)
 
     def _most_used(self, rows: DataFrame, max_bytes: int) -> Lookup:

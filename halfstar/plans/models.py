@@ -15,7 +15,7 @@ from halfstar.operators.splits import Split
 from halfstar.operators.tuning import LAM_GRID, penalty_curves
 from halfstar.plans.inputs import level_adder, model_rows, model_split
 from halfstar.session import concurrently
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import discard, materialize, output_folder
 from halfstar.sources.tables import read_input, write_table
 
 __all__ = [
@@ -228,6 +228,9 @@ def score_with_saved_model(
         fit_effects(spark, data_dir, folder)
     model = serving_model(spark, model_dir or f"{folder}/model")
     add_levels = level_adder(spark, data_dir, list(model.tables))
-    requests = add_levels(read_input(spark, data_dir, "score_requests").distinct())
-    answers = model.predict(requests, unseen_as_zero=True).select("request_id", "prediction", "n_unseen")
-    return write_table(answers, folder, "predictions")
+    # Large tables scan the requests for their hot keys, and each scan would shuffle them again to drop the copies.
+    requests = materialize(read_input(spark, data_dir, "score_requests").distinct())
+    answers = model.predict(add_levels(requests), unseen_as_zero=True, packed=True)
+    answers = write_table(answers.select("request_id", "prediction", "n_unseen"), folder, "predictions")
+    discard(requests)
+    return answers
