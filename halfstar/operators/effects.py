@@ -191,7 +191,7 @@ def _taken_off(fitted: Lookup, rows: DataFrame, levels: Sequence[str]) -> DataFr
     """What an effect takes off the ``total`` of each week and genres. Genres travel as numbers, not as text."""
 
     def summed(sent: DataFrame, keys: Sequence[str]) -> DataFrame:
-        met = fitted.attach(sent.select(*fitted.keys, *keys, "n"), probe=rows)
+        met = fitted.attach(sent.select(*fitted.keys, *keys, "n"), probe=rows, packed=True)
         return met.groupBy(*keys).agg(F.expr("0L AS n"), F.expr("-sum(n * _fitted) AS total"))
 
     if "genres" not in levels:

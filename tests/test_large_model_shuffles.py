@@ -26,3 +26,9 @@ def test_requests_are_shuffled_as_rows_only_once_to_drop_copies(spark, dense_dir
         answers = models.score_with_saved_model(spark, dense_dir, model_dir=f"{tmp_path}/model")
     assert_same(answers, run_sql(dense_dir, models_sql.SCORE_WITH_SAVED_MODEL))
     assert sum(sizes) < 1.5 * 6000
+
+
+def test_a_fit_shuffles_no_rating_as_a_row(spark, dense_dir):
+    with session_settings(spark, SMALL_BROADCASTS), shuffled_rows(spark) as sizes:
+        assert_same(models.fit_effects(spark, dense_dir), run_sql(dense_dir, models_sql.FIT_EFFECTS))
+    assert max(sizes) < 3000
