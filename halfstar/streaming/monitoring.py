@@ -36,7 +36,7 @@ def _predictor(
         fit_effects(spark, data_dir, folder)
     model = serving_model(spark, model_dir or f"{folder}/model")
     genres = catalogue_lookup(read_input(spark, data_dir, "movies"), "genres")
-    return lambda rows: model.predict(with_week(genres.attach(rows)), unseen_as_zero=True)
+    return lambda rows: model.predict(with_week(genres.attach(rows, packed=True)), unseen_as_zero=True, packed=True)
 
 
 def stream_model_error(
@@ -81,20 +81,31 @@ def stream_request_outcomes(
     table = open_table(spark, folder, "request_outcomes")
     seen_requests, seen_events = (open_table(spark, folder, name) for name in ("seen_requests", "seen_events"))
 
-    def add_outcomes(requests: DataFrame, events: DataFrame, number: int) -> None:
+    def seen_before(requests: DataFrame, events: DataFrame) -> list[DataFrame]:
+        """The requests and the events of earlier batches that could match those of this one."""
         spans = requests.unionByName(events, allowMissingColumns=True).groupBy("user_id", "movie_id")
         spans = spans.agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
         pairs = Lookup.store(spans, "user_id", "movie_id", earliest=F.min("earliest"), latest=F.max("latest"))
         is_near = F.col("ts").between(F.lit(pairs.measures["earliest"]) - WEEK, F.lit(pairs.measures["latest"]) + WEEK)
-        old_requests, old_events = (
+        near = [
             materialize(pairs.attach(seen.read().where(is_near), "left_semi")) for seen in (seen_requests, seen_events)
-        )
-        new_matches = match_requests(requests, events.unionByName(old_events)), match_requests(old_requests, events)
-        outcomes = predict(stacked(matches for matches, _ in new_matches)).selectExpr(
+        ]
+        discard(pairs.table)
+        return near
+
+    def add_outcomes(requests: DataFrame, events: DataFrame, number: int) -> None:
+        sides, old = [(requests, events)], []
+        if seen_requests.next_version or seen_events.next_version:
+            old_requests, old_events = old = seen_before(requests, events)
+            sides = [(requests, events.unionByName(old_events)), (old_requests, events)]
+        new_matches = [match_requests(*pair) for pair in sides]
+        # Every large table of the model looks for its hot keys among the matches, which would repeat their join.
+        matched = materialize(stacked(matches for matches, _ in new_matches))
+        outcomes = predict(matched).selectExpr(
             "request_id", "event_id", "wait_seconds", "prediction", "rating", "rating - prediction AS error"
         )
         table.append(outcomes, number)
-        discard(pairs.table, old_requests, old_events, *(grid.table for _, grid in new_matches))
+        discard(matched, *old, *(grid.table for _, grid in new_matches))
 
     def add(arrivals: DataFrame, number: int) -> None:
         requests = arrivals.drop("event_id", "rating").where("request_id IS NOT NULL")
