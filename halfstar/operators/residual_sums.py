@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import from_matrix, to_matrix
-from halfstar.operators.blocks import Blocks, large_keys, map_blocks
+from halfstar.operators.blocks import Blocks, large_keys
 from halfstar.operators.effects import LEVEL_COLUMNS
 from halfstar.operators.lookup import Lookup
 from halfstar.session import concurrently
@@ -92,11 +92,11 @@ def level_sums(
     rated, unread = movies.attach_skewed(blocks.rows), ("rating_id", "movie_id", "pieces", "n")
     inputs = rated.drop(*unread)
     if large_users.n_rows:
-        theirs = blocks.gather(rated.where("pieces > 1").drop(*unread))
-        whole = _whole_user_sums(materialize(map_blocks(theirs, kernel.user_sums, _USER_SUMS)))
+        theirs = rated.where("pieces > 1").drop(*unread)
+        whole = _whole_user_sums(materialize(blocks.map_packed(theirs, kernel.user_sums, _USER_SUMS)))
         inputs = inputs.unionByName(whole, allowMissingColumns=True)
     totals = (
-        map_blocks(blocks.gather(inputs), kernel.level_sums, _LEVEL_SUMS)
+        blocks.map_packed(inputs, kernel.level_sums, _LEVEL_SUMS)
         .selectExpr("*", "posexplode(fit_sums) AS (setting, fit_sum)")
         .withColumn("held_sum", F.expr("held_sums[setting]"))
         .groupBy("fold", "setting", "effect", "level")

@@ -143,7 +143,7 @@ def deliver_final_model(split: Split, curves: DataFrame, folder: str) -> DataFra
     _, predictions = concurrently(
         curves.sparkSession,
         lambda: model.save(f"{folder}/model"),
-        lambda: write_table(model.predict(split.validation), folder, "validation_predictions"),
+        lambda: write_table(model.predict(split.validation, packed=True), folder, "validation_predictions"),
     )
     return comparison.final_score(model, predictions)
 

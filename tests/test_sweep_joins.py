@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.residual_sums import Folds, Penalties, level_sums
 from halfstar.plans.inputs import valid_ratings
-from tests.checking import assert_same
+from tests.checking import assert_same, shuffled_rows
 from tests.test_skewed_joins import shuffled_to_meet
 
 
@@ -13,3 +13,11 @@ def test_the_sweep_shuffles_only_ratings_of_rare_movies_by_movie(spark, skewed_d
     with shuffled_to_meet(spark, "movie_id") as sent:
         assert_same(level_sums(*sweep).table, expected)
     assert sum(map(len, sent)) == 600
+
+
+def test_ratings_reach_their_users_blocks_in_parcels(spark):
+    columns = "id AS rating_id", "id div 400 AS user_id", "id % 23 AS movie_id", "3D AS rating", "int(id % 4) AS fold"
+    with shuffled_rows(spark) as sizes:
+        sums = level_sums(spark.range(20_000).selectExpr(*columns), [], [Penalties.shared(5.0)], Folds([0]), 10_000)
+    assert sums.table.select("n_fit", "n_held", "held_sum").collect() == [(15_000, 5000, 0.0)]
+    assert sum(sizes) < 1000
