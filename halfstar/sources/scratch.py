@@ -72,7 +72,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), packed: bool
         encoding["parquet.writer.version"] = "v2"
     with defaults(spark, QUERY_SETTINGS):
         writer = rows.write.mode("append").option("parquet.enable.dictionary", False).options(**encoding)
-        writer.parquet(folder.path, partitionBy=list(partition_by) or None)
+        writer.parquet(folder.path, partitionBy=list(partition_by) or None, compression="zstd")
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[stored] = folder
     return stored
