@@ -129,7 +129,8 @@ def split_development(
         rows = attach_all(rows, *lost)
     else:
         # Only the drawn rows need the answer, so only they are shuffled for it.
-        rows = rows.where("NOT drawn").unionByName(attach_all(rows.where("drawn"), *lost), allowMissingColumns=True)
+        drawn = attach_all(rows.where("drawn").drop(inner.ticket), *lost, packed=True)
+        rows = rows.where("NOT drawn").unionByName(drawn, allowMissingColumns=True)
     side = F.when(~in_dev, "validation").when(~F.col("drawn"), "train").when(_is_covered(), "test").otherwise("dropped")
     split = Split.store(rows.select(*ratings.columns, side.alias("side")), folder)
     discard(ticketed)
@@ -150,7 +151,7 @@ def _set_validation_aside(rows: DataFrame, counts: Sequence[int], lottery: Lotte
     draw = lottery.draw(rows, counts)
     rows = rows.withColumns({"stratum": draw.stratum, "drawn": draw.drawn}).drop(lottery.ticket)
     columns = rows.drop("drawn").columns
-    drawn = attach_all(rows.where("drawn"), *_lost_keys(rows)).select(
+    drawn = attach_all(rows.where("drawn"), *_lost_keys(rows), packed=True).select(
         *columns, F.when(_is_covered(), "validation").otherwise("dev").alias("side"), (~_is_covered()).alias("returned")
     )
     drawn, found = materialize_measured(drawn, _store_packed, held=level_counts(where="NOT returned"))
@@ -161,11 +162,14 @@ def _set_validation_aside(rows: DataFrame, counts: Sequence[int], lottery: Lotte
 def _lost_keys(rows: DataFrame) -> list[Lookup]:
     """The movies and the users whose rows are all ``drawn``, from one scan. Far more keep a row than lose all."""
     keys = rows.selectExpr("stack(2, 0, movie_id, 1, user_id) AS (kind, id)", "drawn")
-    lost = Lookup.store(keys.groupBy("kind", "id").agg(F.bool_and("drawn").alias("is_lost")).where("is_lost"), "id")
-    return [
-        lost.derive(lost.table.where(F.col("kind") == kind).selectExpr("id", f"is_lost AS lost_{key}")).keyed_as(key)
+    lost = keys.groupBy("kind", "id").agg(F.bool_and("drawn").alias("is_lost")).where("is_lost")
+    lost, found = materialize_measured(lost, counts=F.expr("array(count_if(kind = 0), count_if(kind = 1))"))
+    # Each kind has its own size, so the few movies are still broadcast when the users are too many.
+    tables = {
+        key: lost.where(F.col("kind") == kind).selectExpr(f"id AS {key}", f"is_lost AS lost_{key}")
         for kind, key in enumerate(["movie_id", "user_id"])
-    ]
+    }
+    return [Lookup.bounded(table, key, max_rows=n) for (key, table), n in zip(tables.items(), found["counts"])]
 
 
 def _is_covered() -> Column:
