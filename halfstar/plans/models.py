@@ -192,7 +192,7 @@ def scored_test_rows(
     """The four-effect model of the training rows, and the test rows with its predictions."""
     split = model_split(spark, data_dir, split_dir)
     model = EffectModel.fit(split.train, ALL_EFFECTS, lam)
-    return model, model.predict(split.test)
+    return model, model.predict(split.test, packed=True)
 
 
 def predict_ratings(

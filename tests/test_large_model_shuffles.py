@@ -32,3 +32,11 @@ def test_a_fit_shuffles_no_rating_as_a_row(spark, dense_dir):
     with session_settings(spark, SMALL_BROADCASTS), shuffled_rows(spark) as sizes:
         assert_same(models.fit_effects(spark, dense_dir), run_sql(dense_dir, models_sql.FIT_EFFECTS))
     assert max(sizes) < 3000
+
+
+def test_held_out_ratings_are_predicted_in_parcels(spark, dense_dir):
+    with session_settings(spark, SMALL_BROADCASTS):
+        predictions = models.predict_ratings(spark, dense_dir)
+        with shuffled_rows(spark) as sizes:
+            assert_same(predictions, run_sql(dense_dir, models_sql.PREDICT_RATINGS))
+    assert sum(sizes) < 500
