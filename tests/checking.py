@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,9 +68,18 @@ def shuffle_files(spark: SparkSession) -> set[Path]:
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
-@contextlib.contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
     """A list that, once the block has ended, says how many rows each of its stages wrote to a shuffle."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def moved_bytes(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
+    """A list that, once the block has ended, says how many bytes each of its stages shuffled, spilled and wrote."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes())
+
+
+@contextlib.contextmanager
+def _per_stage(spark: SparkSession, measure: Callable[[JavaObject], int]) -> Iterator[list[int]]:
     context, sizes = spark.sparkContext._jsc.sc(), []
     first_job = context.dagScheduler().numTotalJobs()
     yield sizes
@@ -79,7 +89,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     # Past 1000 stages Spark forgets the skipped ones, which wrote nothing, but keeps the last 900 that ran.
     assert len(stages) < 900
     for stage in filter(tracker.getStageInfo, stages):
-        sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        sizes.append(measure(context.statusStore().lastStageAttempt(stage)))
 
 
 @contextlib.contextmanager
