@@ -1,8 +1,11 @@
 """With too many users and movies for a broadcast, jobs stay exact and their rows meet the effects in parcels."""
 
+import functools
+
 import pytest
 
-from halfstar.plans import models, models_sql
+from halfstar.operators.factors import FactorModel, Sweeps
+from halfstar.plans import models, models_sql, recommendation
 from tests import made_up
 from tests.checking import assert_same, run_sql, session_settings, shuffled_rows
 from tests.test_skewed_joins import SMALL_BROADCASTS
@@ -40,3 +43,13 @@ def test_held_out_ratings_are_predicted_in_parcels(spark, dense_dir):
         with shuffled_rows(spark) as sizes:
             assert_same(predictions, run_sql(dense_dir, models_sql.PREDICT_RATINGS))
     assert sum(sizes) < 500
+
+
+def test_factor_predictions_shuffle_no_rating_as_a_row(spark, dense_dir, monkeypatch):
+    monkeypatch.setattr(FactorModel, "fit", functools.partial(FactorModel.fit, sweeps=Sweeps(limit=1)))
+    expected = recommendation.factor_model_predictions(spark, dense_dir).toArrow()
+    with session_settings(spark, SMALL_BROADCASTS):
+        predictions = recommendation.factor_model_predictions(spark, dense_dir)
+        with shuffled_rows(spark) as sizes:
+            assert_same(predictions, expected)
+    assert sum(sizes) < 500
